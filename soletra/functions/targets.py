@@ -1,0 +1,19 @@
+"""Expressions over the yearly target columns and the rate."""
+
+from soletra.schema import RATE_RANGE, TARGET_YEARS, target_column
+
+
+def own_year_target(level: str) -> str:
+    """The level's target for the row's own year; null for years that have no target column."""
+    choices = " ".join(f"WHEN {year} THEN {target_column(level, year)}" for year in TARGET_YEARS)
+    return f"CASE year {choices} END"
+
+
+def is_percentage(rate: str) -> str:
+    """Whether a rate lies in the valid range, ends included."""
+    return f"({rate} BETWEEN {RATE_RANGE[0]} AND {RATE_RANGE[1]})"
+
+
+def first_loaded(value: str) -> str:
+    """Aggregate: the group's first non-null value in the order of loading."""
+    return f"min_by({value}, IF({value} IS NULL, NULL, row_no))"
