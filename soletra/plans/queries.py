@@ -13,8 +13,6 @@ from soletra.sources.sinks import write_partitioned
 
 log = logging.getLogger(__name__)
 
-PUBLISHED_YEAR = 2024
-
 
 def _municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_municipalities(dataset.table(spark, data_dir, "municipality_directory"))
@@ -136,7 +134,7 @@ def gold_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Gold, register it in a new database of the session's catalog, and rank the states by name of table."""
     database = f"literacy_gold_{uuid.uuid4().hex}"
     serving.register_gold(spark, _built_gold(spark, data_dir), database)
-    return serving.state_means(spark, database, PUBLISHED_YEAR)
+    return serving.state_means(spark, database, serving.PUBLISHED_YEAR)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The landing folder of JSON Lines. A malformed line is flagged and set aside; it never stops a read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from soletra import storage
 from soletra.functions.parsing import trimmed
@@ -10,21 +11,14 @@ from soletra.sources.json_events import event_fields, with_json
 from soletra.sources.sinks import write_table
 
 _ENDINGS = ("json", "ndjson", "jsonl")
-# Spark names the text files that the landing job writes like this.
-_LANDED_PARTS = "part-*.txt"
 _DATE_FOLDER = r"(?:^|/)dt=(\d{4}-\d\d-\d\d)/"
 
 
-def _any_case(word: str) -> str:
-    return "".join(f"[{letter}{letter.upper()}]" for letter in word)
-
-
-def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path` and `line` of JSON Lines files at any depth; an absent folder has none."""
-    if not storage.exists(spark, folder):
-        return empty_frame(spark, table_schema(file_path=TEXT, line=TEXT))
-    names = ",".join([*(f"*.{_any_case(ending)}" for ending in _ENDINGS), _LANDED_PARTS])
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The `file_path` and `line` of JSON Lines files at any depth, including the text parts of the landing job."""
+    any_case = ["*." + "".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in _ENDINGS]
+    names = "{" + ",".join([*any_case, "part-*.txt"]) + "}"
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     return lines.selectExpr("_metadata.file_path", "value AS line")
 
 
@@ -57,7 +51,13 @@ def scan_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     return scanned
 
 
+def well_formed_events(parsed: DataFrame) -> DataFrame:
+    """The events among parsed lines, with their sequence number and landing date."""
+    return parsed.where("NOT corrupt").select("sequence_number", "dt", *EVENT.names)
+
+
 def landed_events(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
-    """The well-formed events of a landing folder, with their landing date and sequence number."""
-    scanned = scan_lines(folder_lines(spark, folder), quarantine)
-    return scanned.where("NOT corrupt").select("sequence_number", "dt", *EVENT.names)
+    """The well-formed events of a landing folder; an absent folder has none."""
+    if storage.exists(spark, folder):
+        return well_formed_events(scan_lines(read_lines(spark.read, folder), quarantine))
+    return well_formed_events(parse_lines(empty_frame(spark, table_schema(file_path=TEXT, line=TEXT))))
