@@ -27,7 +27,8 @@ def level_rate_correlation(panel: DataFrame) -> DataFrame:
     """Each level's mean share, and its correlation with the rate over rows that have all nine levels."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in LEVEL_COLUMNS)
     shares = with_blank_row(panel.select("literacy_rate", *LEVEL_COLUMNS)).selectExpr(
-        f"IF({complete}, literacy_rate, NULL) AS rate", f"posexplode(array({', '.join(LEVEL_COLUMNS)})) AS (level_no, share)"
+        f"IF({complete}, literacy_rate, NULL) AS rate",
+        f"posexplode(array({', '.join(LEVEL_COLUMNS)})) AS (level_no, share)",
     )
     related = linear_relation(shares, ["level_no"], "share", "rate", F.expr("avg(share) AS mean_share"))
     extremes = {"most_negative": F.asc_nulls_last("correlation"), "most_positive": F.desc_nulls_last("correlation")}

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soletra.functions.indicator import is_percentage
 from soletra.functions.parsing import padded_id
-from soletra.functions.targets import is_percentage
 
 PERCENT_POINTS = (5, 25, 50, 75, 95)
 # Quantiles are off by at most one part in this many of the values.

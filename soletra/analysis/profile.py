@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
+from soletra.functions.indicator import region_code
 from soletra.functions.parsing import identifier, text_literals
+from soletra.operators.cardinality import distinct_counts
 from soletra.operators.ranking import summary_rank
-from soletra.operators.reshape import long_form, union_all, with_blank_row
-from soletra.schema import LEVEL_COLUMNS, REGIONS, TARGET_BAND
+from soletra.operators.reshape import long_form
+from soletra.schema import LEVEL_COLUMNS, TARGET_BAND, TARGET_LEVELS, TARGET_YEARS, target_column
 
 DIMENSIONS = ("region", "state_name", TARGET_BAND)
 
@@ -36,25 +37,22 @@ def null_profile(panel: DataFrame) -> DataFrame:
     )
 
 
-def distinct_counts(table: DataFrame) -> DataFrame:
-    """Per column: the exact number of `distinct_values` besides null, whether it `has_nulls`, and its least value."""
-    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    textual = [column for column in table.columns if column not in numeric]
-    marked = with_blank_row(table.selectExpr("*", "true AS _is_row"))
-    cells = union_all(
-        [
-            long_form(marked, textual, ["_is_row"], value="text", kind="STRING"),
-            long_form(marked, numeric, ["_is_row"], value="number"),
-        ]
+def missing_by_family(panel: DataFrame) -> DataFrame:
+    """Per year and family of columns: rows that have all, some or none of it, and the share of its cells missing."""
+    families = {"proficiency_levels": LEVEL_COLUMNS}
+    families |= {f"{level}_targets": [target_column(level, year) for year in TARGET_YEARS] for level in TARGET_LEVELS}
+    cells = ", ".join(
+        f"'{family}', {len(columns)}, {' + '.join(f'int({column} IS NULL)' for column in columns)}"
+        for family, columns in families.items()
     )
     return (
-        cells.distinct()
-        .groupBy("column_name")
+        panel.selectExpr("year", f"stack({len(families)}, {cells}) AS (family, width, missing)")
+        .groupBy("family", "year")
         .agg(
-            F.expr("count(text) + count(number) AS distinct_values"),
-            F.expr("count_if(_is_row AND text IS NULL AND number IS NULL) > 0 AS has_nulls"),
-            F.expr("min(text) AS least_text"),
-            F.expr("min(number) AS least_number"),
+            F.expr("count_if(missing = 0) AS complete_rows"),
+            F.expr("count_if(missing > 0 AND missing < width) AS partial_rows"),
+            F.expr("count_if(missing = width) AS empty_rows"),
+            F.expr("100D * sum(missing) / sum(width) AS null_percent"),
         )
     )
 
@@ -72,8 +70,11 @@ def column_cardinality(panel: DataFrame) -> DataFrame:
 
 def category_counts(panel: DataFrame) -> DataFrame:
     """Rows and municipalities per category. Regions rank north to south, states by size and bands by name."""
-    known_region = f"IF(dimension = 'region', nullif(array_position(array({text_literals(REGIONS)}), category), 0), NULL)"
-    order = F.expr(known_region).asc_nulls_last(), F.expr(f"IF(dimension = '{TARGET_BAND}', 0, -row_count)"), "category"
+    order = (
+        F.expr(f"IF(dimension = 'region', {region_code('category')}, NULL)").asc_nulls_last(),
+        F.expr(f"IF(dimension = '{TARGET_BAND}', 0, -row_count)"),
+        "category",
+    )
     return (
         by_dimension(panel, ["municipality_id"])
         .groupBy("dimension", "category")

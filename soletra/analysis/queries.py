@@ -37,6 +37,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_profile(dataset.panel(spark, data_dir))
 
 
+def missing_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether levels and targets are missing as whole blocks or cell by cell, per year."""
+    return profile.missing_by_family(dataset.panel(spark, data_dir))
+
+
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values per column, with the constant columns flagged."""
     return profile.column_cardinality(dataset.panel(spark, data_dir))

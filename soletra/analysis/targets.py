@@ -4,19 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soletra.analysis.profile import by_dimension
-from soletra.functions.targets import first_loaded, own_year_target
+from soletra.functions.indicator import first_loaded, own_year_target
 from soletra.modeling.labels import LABEL_TARGET, label_by_target
 from soletra.operators.correlation import linear_relation
-from soletra.operators.dedup import first_per_key
+from soletra.operators.dedup import last_loaded
 from soletra.operators.ranking import with_row_number
 from soletra.schema import KEY, TARGET_LEVELS, TARGET_YEARS, target_column
 
 
-def latest_loads(panel: DataFrame, *columns: str) -> DataFrame:
-    """The given columns or expressions from the row that was loaded last for each municipality and year."""
-    return first_per_key(panel.selectExpr("row_no", *KEY, *columns), KEY, ["-row_no"]).drop("row_no")
-
-
 def target_trajectory(panel: DataFrame) -> DataFrame:
     """The mean planned path of each level over the target years, taken over all rows."""
     cells = []
@@ -49,9 +44,10 @@ def target_attainment(panel: DataFrame, target: str = LABEL_TARGET) -> DataFrame
 def support_priority_queue(panel: DataFrame, year: int = 2023) -> DataFrame:
     """All municipalities by how far a year's rate lies below the next year's target, nationally and per state."""
     next_target = f"{target_column('municipality', year + 1)} AS next_target"
+    loads = panel.where(F.col("year") == year).selectExpr("row_no", *KEY, "state_code", "literacy_rate", next_target)
     shortfalls = (
-        latest_loads(panel.where(F.col("year") == year), "state_code", "literacy_rate", next_target)
-        .drop("year")
+        last_loaded(loads, KEY)
+        .drop("year", "row_no")
         .selectExpr("*", "next_target - literacy_rate AS shortfall")
         .where("shortfall IS NOT NULL")
     )
@@ -63,9 +59,10 @@ def worsening_gap_watchlist(panel: DataFrame) -> DataFrame:
     """Municipalities that are below target in all of two or more years, and further below each time."""
     gap = f"literacy_rate - {own_year_target('municipality')} AS gap"
     worsens = "forall(transform(gaps, (this, i) -> this.gap < coalesce(get(gaps, i - 1).gap, 0)), fell -> fell)"
+    loads = panel.where(F.col("year").isin(*TARGET_YEARS)).selectExpr("row_no", *KEY, "state_code", gap)
     # A municipality's list has at most one entry per target year.
     return (
-        latest_loads(panel.where(F.col("year").isin(*TARGET_YEARS)), "state_code", gap)
+        last_loaded(loads, KEY)
         .where("gap IS NOT NULL")
         .groupBy("municipality_id")
         .agg(F.expr("sort_array(collect_list(struct(year, gap, state_code))) AS gaps"))

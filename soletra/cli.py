@@ -20,7 +20,8 @@ from soletra.quality.gate import enforce
 from soletra.schema import DOWNLOAD_FILE, EVENT, STREAM_RECORD
 from soletra.session import build_session
 from soletra.sources.landing import landed_events
-from soletra.sources.parquet import read_declared, read_panel, read_stored
+from soletra.sources.panel import SILVER_TABLE, find_panel, read_panel
+from soletra.sources.parquet import read_declared, read_stored
 from soletra.sources.sinks import write_summary, write_table
 from soletra.sources.stamps import fingerprint
 from soletra.streaming import events, monitors, records, runner
@@ -54,7 +55,7 @@ def _backtest(args: Namespace) -> split.Backtest:
 
 
 def _panel(spark: SparkSession, args: Namespace) -> DataFrame:
-    return export.find_panel(spark, args.silver).rows
+    return find_panel(spark, args.silver).rows
 
 
 def _clean_tables(spark: SparkSession, args: Namespace) -> CleanTables:
@@ -148,7 +149,8 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Judge the saved model on the test year."""
-    return evaluation.evaluate_holdout(split.holdout_rows(split.read_split(spark, args.splits)), args.model, args.reports)
+    test = split.holdout_rows(split.read_split(spark, args.splits))
+    return evaluation.evaluate_holdout(test, args.model, args.reports)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -223,7 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     years.add_argument("--test-year", type=int, default=split.DEFAULT_BACKTEST.test_year)
     years.add_argument("--target", default=split.DEFAULT_BACKTEST.target, help="the column that a rate must reach")
     pace = argparse.ArgumentParser(add_help=False)
-    pace.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default stop when caught up")
+    pace.add_argument("--every", help="run for good at an interval such as '1 minute', instead of catching up")
     pace.add_argument("--files-per-batch", type=int, default=runner.MAX_FILES_PER_BATCH)
     feed = argparse.ArgumentParser(add_help=False, parents=[pace])
     feed.add_argument("--format", choices=("landed", "parquet"), default="landed", help="how the events are stored")
@@ -239,7 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument(f"--{layer.name}", help=f"{_LOCATIONS[layer.name]}, if not below the root")
     options = command("validate", _validate, "table", "reports")
     options.add_argument("--directory", help="the municipality directory; without it ids are not checked")
-    options.add_argument("--name", default=silver.TABLE_NAME, help="the table's name in the report")
+    options.add_argument("--name", default=SILVER_TABLE, help="the table's name in the report")
     command("repair", _repair, "table")
     options = command("register", _register, "gold")
     options.add_argument("--database", default="literacy_gold")

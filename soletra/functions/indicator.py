@@ -1,6 +1,7 @@
-"""Expressions over the yearly target columns and the rate."""
+"""Expressions over the columns of the literacy indicator: targets, rates, regions and load order."""
 
-from soletra.schema import RATE_RANGE, TARGET_YEARS, target_column
+from soletra.functions.parsing import text_literals
+from soletra.schema import RATE_RANGE, REGIONS, TARGET_YEARS, target_column
 
 
 def own_year_target(level: str) -> str:
@@ -14,6 +15,11 @@ def is_percentage(rate: str) -> str:
     return f"({rate} BETWEEN {RATE_RANGE[0]} AND {RATE_RANGE[1]})"
 
 
+def region_code(region: str) -> str:
+    """A region's number from north to south, by exact name; null for anything else."""
+    return f"int(nullif(array_position(array({text_literals(REGIONS)}), {region}), 0))"
+
+
 def first_loaded(value: str) -> str:
     """Aggregate: the group's first non-null value in the order of loading."""
     return f"min_by({value}, IF({value} IS NULL, NULL, row_no))"

@@ -15,6 +15,8 @@ MISSING_MARKERS = (
 )
 
 _DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+# Nearly every value looks like this, and then needs no trimming and cannot overflow.
+_PLAIN_DECIMAL = r"^\d{1,15}+\.\d*+\z"
 _DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
@@ -48,7 +50,10 @@ def upper_code(text: str) -> str:
 def number(text: str) -> str:
     """Finite decimal text as a double. A plain cast would also let in `1.5d`, `inf` and `nan`."""
     value = f"try_cast({trimmed(text)} AS DOUBLE)"
-    return f"CASE WHEN {trimmed(text)} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN try_cast({text} AS DOUBLE)
+        WHEN {trimmed(text)} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value}
+    END"""
 
 
 def whole_number(text: str) -> str:

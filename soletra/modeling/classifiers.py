@@ -113,7 +113,7 @@ def _fit_logistic(data: TrainingSet, setting: Setting) -> Transformer:
         regParam=1 / (setting.c_value * data.label_rows.total()),
         standardization=False,
         maxIter=1000,
-        tol=1e-10,
+        tol=1e-7,
     ).fit(varying.transform(rotation.transform(examples)))
     return LinearScorer(fitted.intercept, rotation.pc.toArray()[:, :axes] @ fitted.coefficients.toArray())
 
@@ -173,7 +173,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows)
     linear = isinstance(model.stages[-1], LinearScorer)
     probability = F.expr("1 / (1 + exp(-log_odds))") if linear else vector_to_array("class_probabilities")[1]
-    return scored.select(*rows.columns, probability.alias("probability")).selectExpr("*", "int(probability > 0.5) AS prediction")
+    chances = scored.select(*rows.columns, probability.alias("probability"))
+    return chances.selectExpr("*", "int(probability > 0.5) AS prediction")
 
 
 def save_model(model: PipelineModel, folder: str) -> None:

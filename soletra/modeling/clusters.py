@@ -20,7 +20,7 @@ _CENTERS = table_schema(cluster=INT, cluster_no=INT, **{f"{trait}_center": DOUBL
 
 
 def _profiles(panel: DataFrame, years: Backtest) -> DataFrame:
-    """The three traits of each municipality that has them, from the rows loaded last."""
+    """The region and the three traits of each municipality that has them, from the rows loaded last."""
 
     def latest(column: str, year: int) -> str:
         return f"max_by({column}, IF(year = {year}, row_no, NULL))"
@@ -30,6 +30,7 @@ def _profiles(panel: DataFrame, years: Backtest) -> DataFrame:
         panel.where(f"year IN ({years.train_year}, {years.test_year})")
         .groupBy("municipality_id")
         .agg(
+            F.expr(f"{latest('region', years.test_year)} AS region"),
             F.expr(f"{rate} AS literacy_rate"),
             F.expr(f"{rate} - {latest(years.target, years.test_year)} AS gap"),
             F.expr(f"{rate} - {latest('literacy_rate', years.train_year)} AS yearly_change"),
@@ -49,14 +50,16 @@ def _standardized(profiles: DataFrame) -> DataFrame | None:
         for trait, (mean, deviation) in zip(TRAITS, moments, strict=True)
     ]
     vector = array_to_vector(F.array(*(f"{trait}_z" for trait in TRAITS)))
-    return checkpointed(lay_out(profiles, count, ["municipality_id"]).selectExpr("*", *scores).withColumn("features", vector))
+    points = lay_out(profiles, count, ["municipality_id"]).selectExpr("*", *scores)
+    return checkpointed(points.withColumn("features", vector))
 
 
 def _k_means(points: DataFrame, clusters: int) -> tuple[DataFrame, list[Row]]:
     """The points with their `cluster`, and the clusters' means; a start that leaves a cluster empty is redrawn."""
     means = [F.expr(f"avg({trait}_z) AS {trait}_center") for trait in TRAITS]
     for seed in range(SEED, SEED + _STARTS):
-        assigned = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-3, predictionCol="cluster").fit(points).transform(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-3, predictionCol="cluster").fit(points)
+        assigned = model.transform(points)
         centers = assigned.groupBy("cluster").agg(*means).collect()
         if len(centers) == clusters or len(centers) == points.select(*TRAITS).distinct().count():
             return assigned, centers
@@ -76,3 +79,12 @@ def vulnerability_clusters(panel: DataFrame, years: Backtest = DEFAULT_BACKTEST,
     return assigned.join(small_frame(panel.sparkSession, numbered, _CENTERS), "cluster").selectExpr(
         *profiles.columns, "cluster_no", f"sqrt({squares}) AS distance"
     )
+
+
+def regional_mix(clustered: DataFrame) -> DataFrame:
+    """How each region's municipalities divide among the clusters, which shows inequality between regions."""
+    return (
+        clustered.groupBy("region", "cluster_no")
+        .agg(F.expr("count(*) AS municipalities"), *(F.expr(f"avg({trait}) AS avg_{trait}") for trait in TRAITS))
+        .selectExpr("*", "municipalities / sum(municipalities) OVER (PARTITION BY region) AS share_of_region")
+    )

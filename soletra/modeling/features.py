@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from soletra.analysis.profile import distinct_counts
+from soletra.functions.indicator import region_code
 from soletra.functions.parsing import text_literals
-from soletra.schema import LEVEL_COLUMNS, REGIONS, TARGET_BAND, TARGET_LEVELS, TARGET_YEARS, target_column
+from soletra.operators.cardinality import distinct_counts
+from soletra.schema import LEVEL_COLUMNS, TARGET_BAND, TARGET_LEVELS, TARGET_YEARS, target_column
 
 CATEGORICAL_FEATURES = ("state_name", "region")
 NUMERIC_FEATURES = (
@@ -16,7 +17,7 @@ NUMERIC_FEATURES = (
     "region_code",
 )
 FEATURES = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
-REGION_CODE = f"int(nullif(array_position(array({text_literals(REGIONS)}), region), 0)) AS region_code"
+REGION_CODE = f"{region_code('region')} AS region_code"
 
 IDENTIFIERS = ("municipality_id", "year", "municipality_name", "source")
 # The outcome itself, and what was measured with it or computed from it, in Silver and in Gold.
@@ -43,7 +44,7 @@ def _sum_of_present(columns: Sequence[str]) -> str:
 
 
 def derived_features(panel: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
-    """Beside the `keep` columns: level sums, presence flags, the municipal-to-state target difference, the region code."""
+    """Level sums, presence flags, the municipal-to-state target difference and the region code, after `keep`."""
     municipal, state = target_column("municipality", 2024), target_column("state", 2024)
     return panel.selectExpr(
         *keep,

@@ -22,5 +22,6 @@ def group_folds(rows: DataFrame, group: str = "municipality_id", folds: int = FO
 
 def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add a `fold` by dealing out the shuffled rows of one label after the other, which keeps the class balance."""
-    dealt = with_row_number(rows.selectExpr("*", f"xxhash64(row_no, {seed}) AS _draw"), "_turn", ["label", "_draw", "row_no"])
+    drawn = rows.selectExpr("*", f"xxhash64(row_no, {seed}) AS _draw")
+    dealt = with_row_number(drawn, "_turn", ["label", "_draw", "row_no"])
     return dealt.selectExpr(*rows.columns, f"int((_turn - 1) % {folds}) AS fold")

@@ -5,10 +5,10 @@ import logging
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from soletra.analysis.targets import latest_loads
 from soletra.modeling.classifiers import weighted_inputs
 from soletra.modeling.preparation import learn_preparations
-from soletra.schema import RATE_RANGE
+from soletra.operators.dedup import last_loaded
+from soletra.schema import KEY, RATE_RANGE
 from soletra.storage import checkpointed
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,8 @@ _PLACE = ("state_code", "region")
 
 def _histories(panel: DataFrame) -> DataFrame:
     """Per municipality and rated year: what was known by then, and the `next_rate` if the very next year has one."""
-    rated = latest_loads(panel, *_PLACE, "literacy_rate AS last_rate").where("last_rate IS NOT NULL")
+    loads = panel.selectExpr("row_no", *KEY, *_PLACE, "literacy_rate AS last_rate")
+    rated = last_loaded(loads, KEY).where("last_rate IS NOT NULL")
     in_time = "OVER (PARTITION BY municipality_id ORDER BY year)"
     return rated.selectExpr(
         "*",
@@ -54,5 +55,9 @@ def forecast_next_year(panel: DataFrame) -> DataFrame:
     errors = predicted.selectExpr("avg(pow(next_rate - predicted_rate, 2))", "avg(pow(next_rate - last_rate, 2))")
     log.info("mean squared error on %d examples: %s for the model, %s for persistence", example_count, *errors.first())
     return predicted.where(f"year = {latest_year}").selectExpr(
-        "municipality_id", "year + 1 AS forecast_year", "last_rate", "predicted_rate", f"{example_count}L AS train_examples"
+        "municipality_id",
+        "year + 1 AS forecast_year",
+        "last_rate",
+        "predicted_rate",
+        f"{example_count}L AS train_examples",
     )

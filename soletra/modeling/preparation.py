@@ -14,7 +14,7 @@ from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from soletra.operators.distribution import summarize_values
@@ -24,10 +24,15 @@ from soletra.session import run_concurrently
 MISSING_CATEGORY = "missing"
 
 
-def _text_array(values: Sequence[str]):
+def _text_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
+def _indicators(slot: str, size: int) -> str:
+    """An array with 1 at the slot, counted from 1; slot 0 stands for an unseen value and gives all zeros."""
+    return f"IF({slot} = 0, array_repeat(0D, {size}), array_insert(array_repeat(0D, {size - 1}), int({slot}), 1D))"
+
+
 class FeaturePreparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the model's `inputs` as an array and as the vector `features`: scaled numbers, then indicators."""
 
@@ -54,9 +59,9 @@ class FeaturePreparation(Transformer, DefaultParamsReadable, DefaultParamsWritab
         blocks = [f"CAST(array({numbers if self.inputs else 0}) AS ARRAY<DOUBLE>)"]
         slots = {}
         for feature, values in self.getOrDefault(self.categories).items():
-            slot, size = f"_{feature}_slot", len(values)
+            slot = f"_{feature}_slot"
             slots[slot] = F.array_position(_text_array(values), F.expr(f"coalesce({feature}, '{MISSING_CATEGORY}')"))
-            blocks.append(f"IF({slot} = 0, array_repeat(0D, {size}), array_insert(array_repeat(0D, {size - 1}), int({slot}), 1D))")
+            blocks.append(_indicators(slot, len(values)))
         encoded = rows.withColumns(slots).selectExpr(*rows.columns, f"concat({', '.join(blocks)}) AS inputs")
         return encoded.withColumn("features", array_to_vector("inputs"))
 

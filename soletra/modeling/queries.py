@@ -21,14 +21,14 @@ from soletra.modeling import (
 from soletra.modeling.classifiers import CANDIDATES, CHOSEN, Setting
 from soletra.modeling.training_set import whole_training_set
 from soletra.modeling.workflow import run_raw_to_model
-from soletra.operators.classification import class_report, confusion_counts
+from soletra.operators.classification import class_report, confusion_cells, confusion_counts
 from soletra.operators.reshape import union_all
 from soletra.plans.bronze import dataset_bronze
 from soletra.plans.cleaning import clean_tables
 from soletra.schema import KEY
 from soletra.session import run_concurrently
 from soletra.sources import dataset
-from soletra.sources.parquet import read_panel
+from soletra.sources.panel import read_panel
 from soletra.sources.stamps import fingerprint
 
 
@@ -182,6 +182,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_report(confusion_counts(_holdout_predictions(spark, data_dir)))
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen model's four confusion cells in the test year, as counts and shares."""
+    return confusion_cells(confusion_counts(_holdout_predictions(spark, data_dir)))
+
+
 def errors_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the chosen model goes wrong in the test year."""
     return evaluation.errors_by(_holdout_predictions(spark, data_dir), "region")
@@ -248,7 +253,12 @@ def roc_area_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vulnerability_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of municipalities by rate, gap to target and yearly change."""
-    return clusters.vulnerability_clusters(dataset.panel(spark, data_dir))
+    return clusters.vulnerability_clusters(dataset.panel(spark, data_dir)).drop("region")
+
+
+def clusters_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each region's municipalities in each of those groups."""
+    return clusters.regional_mix(clusters.vulnerability_clusters(dataset.panel(spark, data_dir)))
 
 
 def next_year_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from soletra.errors import TrainingError, require_columns
 from soletra.modeling.features import FEATURES, REGION_CODE, column_verdicts
 from soletra.modeling.labels import LABEL_TARGET, label_by_target
-from soletra.plans.export import find_panel
 from soletra.schema import DOUBLE, INT, KEY, LONG, PANEL, TEXT, table_schema
 from soletra.session import run_concurrently
+from soletra.sources.panel import find_panel
 from soletra.sources.parquet import read_declared, with_all_columns
 from soletra.sources.sinks import write_partitioned
 from soletra.sources.stamps import Stamp, fingerprint, produce_once

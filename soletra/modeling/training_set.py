@@ -40,7 +40,7 @@ class TrainingSet:
     def encoded(self, merge_copies: bool) -> DataFrame:
         """`features`, `label`, `copies` and the `weight` that gives each label the same total, computed once.
 
-        A learner that only adds up weights may take the merged examples, whose number does not grow with the table.
+        A learner that only adds up weights may take the merged examples, which are far fewer in a large table.
         """
         with self._lock:
             if merge_copies not in self._encoded:
@@ -63,7 +63,8 @@ def training_sets(rows: DataFrame, folds: int) -> list[TrainingSet]:
     examples = checkpointed(rows.groupBy(*FEATURES, "label", "fold").agg(F.expr("count(*) AS copies")))
     scoped = examples.selectExpr("*", f"explode(array_remove(sequence(0, {folds}), fold)) AS scope")
     label_rows, example_counts = defaultdict(Counter), Counter()
-    for scope, label, row_count, example_count in scoped.groupBy("scope", "label").agg(F.sum("copies"), F.count("*")).collect():
+    per_label = scoped.groupBy("scope", "label").agg(F.sum("copies"), F.count("*"))
+    for scope, label, row_count, example_count in per_label.collect():
         label_rows[scope][label] = row_count
         example_counts[scope] += example_count
     sizes = {scope: label_rows[scope].total() for scope in range(folds + 1)}

@@ -9,6 +9,7 @@ from soletra.modeling.training_set import whole_training_set
 from soletra.plans import export, silver
 from soletra.plans.cleaning import CleanTables
 from soletra.schema import DOUBLE, INT, TEXT, table_schema
+from soletra.sources.panel import EXPORT_TABLE, SILVER_TABLE
 from soletra.sources.parquet import read_declared
 from soletra.sources.sinks import write_table
 from soletra.sources.stamps import produce_once
@@ -30,7 +31,7 @@ def run_raw_to_model(
     `input_version` identifies the raw inputs, for instance by `stamps.fingerprint`. A step runs only if its
     result is incomplete or the step before it has changed. A failed quality gate stops the run before training.
     """
-    silver_path, export_path = f"{folder}/{silver.TABLE_NAME}", f"{folder}/{export.TABLE_NAME}"
+    silver_path, export_path = f"{folder}/{SILVER_TABLE}", f"{folder}/{EXPORT_TABLE}"
     predictions_path = f"{folder}/predictions"
 
     def build() -> dict:
@@ -41,7 +42,8 @@ def run_raw_to_model(
         classifiers.save_model(classifiers.fit(data, setting), folder)
 
     def predict() -> None:
-        scored = classifiers.score(classifiers.load_model(spark, folder), split.holdout_rows(split.read_split(spark, folder)))
+        test = split.holdout_rows(split.read_split(spark, folder))
+        scored = classifiers.score(classifiers.load_model(spark, folder), test)
         places = silver.read_silver(spark, folder).where(f"year = {backtest.test_year}")
         placed = scored.join(places.select("municipality_id", "state_code"), "municipality_id")
         write_table(placed.select(*PREDICTIONS.names), predictions_path)

@@ -20,6 +20,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *ag
     return rows.groupBy(*key).agg(first, *aggregates).select("*", "_kept.*").drop("_kept")
 
 
+def last_loaded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep each key's row with the highest `row_no`, whatever its values."""
+    return first_per_key(rows, key, ["-row_no"])
+
+
 def duplicate_counts(keys: DataFrame, datasets: Sequence[str]) -> DataFrame:
     """From one row per `dataset` and key with its number of `copies`: what deduplication removes from each.
 

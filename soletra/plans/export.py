@@ -1,39 +1,27 @@
-"""Finding a stored Silver table, and exporting it for analysts under Portuguese names."""
+"""The export of Silver for analysts, under Portuguese column names."""
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from soletra import storage
 from soletra.errors import JobError, require_columns
-from soletra.plans import silver
 from soletra.schema import SILVER
-from soletra.sources.fallback import LoadedTable, first_with_rows
-from soletra.sources.parquet import read_declared, read_panel
+from soletra.sources.panel import EXPORT_TABLE, find_panel
+from soletra.sources.parquet import read_declared
 from soletra.sources.sinks import write_partitioned
 from soletra.sources.translation import PORTUGUESE_NAMES, translate
 
 log = logging.getLogger(__name__)
 
-TABLE_NAME = "indicador_alfabetizacao"
 EXPORT = StructType([StructField(PORTUGUESE_NAMES[field.name], field.dataType) for field in SILVER])
 
 
-def find_panel(spark: SparkSession, *locations: str) -> LoadedTable:
-    """Load the first location that holds rows. Each is a table, or a folder with Silver or its export inside."""
-    paths = []
-    for location in locations:
-        inside = [f"{location}/{name}" for name in (silver.TABLE_NAME, TABLE_NAME)]
-        paths += [path for path in inside if storage.exists(spark, path)] or [location]
-    return first_with_rows("Silver", {path: partial(read_panel, spark, path) for path in paths})
-
-
 def export_translated(spark: SparkSession, locations: Sequence[str], export_folder: str) -> int:
     """Write Silver under Portuguese names, one partition per year, and return the number of partitions."""
-    found, path = find_panel(spark, *locations), f"{export_folder}/{TABLE_NAME}"
+    found, path = find_panel(spark, *locations), f"{export_folder}/{EXPORT_TABLE}"
     if storage.qualified(spark, found.source) == storage.qualified(spark, path):
         raise JobError(f"the export would replace its own source, {path}")
     require_columns(found.rows, ["literacy_rate", "year"])
@@ -47,4 +35,4 @@ def export_translated(spark: SparkSession, locations: Sequence[str], export_fold
 
 def read_export(spark: SparkSession, export_folder: str) -> DataFrame:
     """The table that `export_translated` wrote into the folder."""
-    return read_declared(spark, f"{export_folder}/{TABLE_NAME}", EXPORT)
+    return read_declared(spark, f"{export_folder}/{EXPORT_TABLE}", EXPORT)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from soletra.errors import require_columns
-from soletra.functions.targets import first_loaded, own_year_target
+from soletra.functions.indicator import first_loaded, own_year_target
 from soletra.operators.reshape import union_all
-from soletra.plans.export import find_panel
 from soletra.schema import (
     BOOLEAN,
     DOUBLE,
@@ -25,6 +24,7 @@ from soletra.schema import (
     table_schema,
 )
 from soletra.session import run_concurrently
+from soletra.sources.panel import find_panel
 from soletra.sources.parquet import read_declared, with_all_columns
 from soletra.sources.sinks import write_partitioned, write_summary
 

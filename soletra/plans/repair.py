@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from soletra import storage
 from soletra.errors import require_columns
 from soletra.functions.parsing import null_if_nan
-from soletra.operators.dedup import first_per_key
+from soletra.operators.dedup import last_loaded
 from soletra.operators.reshape import union_all
 from soletra.schema import PARTITIONING
 from soletra.sources.parquet import read_declared, read_stored
@@ -16,6 +16,7 @@ from soletra.sources.sinks import in_partitions, partitions_of, write_partitione
 
 log = logging.getLogger(__name__)
 
+_PLACED_KEY = (*PARTITIONING, "municipality_id")
 # Readers of the table skip folders whose name starts with an underscore.
 _RECOVERY = "_repair"
 _RECOVERED = "_RECOVERED"
@@ -35,14 +36,14 @@ def repair_partitions(spark: SparkSession, path: str) -> DataFrame:
     ]
     rescued = [read_stored(spark, folder) for folder in leftovers]
     stored = read_declared(spark, path, rescued[0].schema) if rescued else read_stored(spark, path)
-    require_columns(stored, ["row_no", "municipality_id", "literacy_rate", *PARTITIONING])
-    table = union_all([stored, *rescued]).dropDuplicates(["row_no", "municipality_id", *PARTITIONING]) if rescued else stored
+    require_columns(stored, ["row_no", "literacy_rate", *_PLACED_KEY])
+    table = union_all([stored, *rescued]).dropDuplicates(["row_no", *_PLACED_KEY]) if rescued else stored
 
     counts = F.expr("count(*) AS rows_before"), F.expr("count(DISTINCT struct(municipality_id)) AS municipalities")
     before = storage.checkpointed(table.groupBy(*PARTITIONING).agg(*counts))
     affected = partitions_of(before.where("rows_before > municipalities")).union(*map(partitions_of, rescued))
     if affected:
-        survivors = first_per_key(in_partitions(table, affected), [*PARTITIONING, "municipality_id"], ["-row_no"])
+        survivors = last_loaded(in_partitions(table, affected), _PLACED_KEY)
         with storage.recovery_folder(spark, f"{path}/{_RECOVERY}") as saved:
             survivors.select(*table.columns).write.parquet(saved)
             write_partitioned(read_declared(spark, saved, table.schema), path, keep_other_partitions=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from soletra import storage
 from soletra.errors import MissingInputError
-from soletra.functions.targets import is_percentage
+from soletra.functions.indicator import is_percentage
 from soletra.operators.dedup import duplicate_counts, first_per_key
 from soletra.operators.reshape import union_all
 from soletra.plans.bronze import read_bronze
@@ -21,12 +21,12 @@ from soletra.quality.report import Validation
 from soletra.schema import EVENT, KEY, SILVER
 from soletra.session import empty_frame, run_concurrently
 from soletra.sources.landing import landed_events
+from soletra.sources.panel import SILVER_TABLE
 from soletra.sources.parquet import read_declared
 from soletra.sources.sinks import write_partitioned
 
 log = logging.getLogger(__name__)
 
-TABLE_NAME = "literacy_indicator"
 KEPT = "kept"
 # Why a merged row stays out of Silver; the first rule that applies names the reason.
 DROP_RULES = {
@@ -87,6 +87,11 @@ def integrate(measurements: DataFrame, tables: CleanTables) -> DataFrame:
     )
 
 
+def kept_rows(integrated: DataFrame) -> DataFrame:
+    """The integrated rows that no rule drops, with exactly Silver's columns."""
+    return integrated.where(f"outcome = '{KEPT}'").selectExpr(*SILVER.names)
+
+
 def drop_audit(judged: DataFrame) -> DataFrame:
     """The number of rows per `outcome`, in the order of the rules, zeros included."""
     outcomes = [*DROP_RULES, KEPT]
@@ -121,20 +126,19 @@ def build_silver(
     The joins run once, into scratch Parquet, so the gate judges exactly the rows that are then published.
     """
     spark = tables.results.sparkSession
-    raw_events = empty_frame(spark, EVENT) if events is None else events
-    integrated = integrate(merge_measurements(tables.results, clean_events(raw_events)), tables)
-    judged = storage.staged(integrated.selectExpr(*SILVER.names, "outcome", "batch_rows", "event_rows"), "silver")
-    silver = judged.where(f"outcome = '{KEPT}'").selectExpr(*SILVER.names)
-
-    passes = (
-        lambda: _row_counts(judged, tables),
-        lambda: enforce(silver, TABLE_NAME, standard_checks(tables.municipalities), report_folder),
-    )
-    row_counts, validation = run_concurrently(spark, call, passes)
-    if not (validation.total_rows or allow_empty):
-        raise MissingInputError(f"no row is left for Silver: {row_counts}")
-    path = f"{silver_folder}/{TABLE_NAME}"
-    write_partitioned(silver, path)
+    cleaned_events = clean_events(empty_frame(spark, EVENT) if events is None else events)
+    integrated = integrate(merge_measurements(tables.results, cleaned_events), tables)
+    path, audit_columns = f"{silver_folder}/{SILVER_TABLE}", ("outcome", "batch_rows", "event_rows")
+    with storage.staging(integrated.selectExpr(*SILVER.names, *audit_columns), "silver") as judged:
+        silver = kept_rows(judged)
+        passes = (
+            lambda: _row_counts(judged, tables),
+            lambda: enforce(silver, SILVER_TABLE, standard_checks(tables.municipalities), report_folder),
+        )
+        row_counts, validation = run_concurrently(spark, call, passes)
+        if not (validation.total_rows or allow_empty):
+            raise MissingInputError(f"no row is left for Silver: {row_counts}")
+        write_partitioned(silver, path)
     return SilverRun(path, row_counts, validation)
 
 
@@ -154,4 +158,4 @@ def build_from_layers(
 
 def read_silver(spark: SparkSession, silver_folder: str) -> DataFrame:
     """The table that `build_silver` wrote into the folder."""
-    return read_declared(spark, f"{silver_folder}/{TABLE_NAME}", SILVER)
+    return read_declared(spark, f"{silver_folder}/{SILVER_TABLE}", SILVER)

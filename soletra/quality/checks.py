@@ -89,7 +89,7 @@ class ValueRange(RowCheck):
         self.description = f"{column} lies within {low}..{high}"
         self._value = f"try_cast({identifier(column)} AS DOUBLE)"
         self.violation = f"coalesce({self._value} NOT BETWEEN {low} AND {high}, false)"
-        self.details = f"coalesce('values run from ' || min({self._value}) || ' to ' || max({self._value}), 'no values')"
+        self.details = f"coalesce('values from ' || min({self._value}) || ' to ' || max({self._value}), 'no values')"
 
     def findings(self, table: DataFrame) -> DataFrame:
         """One row of counts and extremes; without the column every row fails."""

@@ -12,7 +12,8 @@ from soletra.quality.checks import Check, KnownIds, NotNull, UniqueKey, ValidCat
 from soletra.schema import KEY, LONG, PANEL, TEXT, table_schema
 from soletra.session import run_concurrently, small_frame
 from soletra.sources import dataset
-from soletra.sources.parquet import read_declared, read_panel, read_stored
+from soletra.sources.panel import read_panel
+from soletra.sources.parquet import read_declared, read_stored
 
 _GATED_LOAD = table_schema(load_name=TEXT, total_rows=LONG, failed_checks=TEXT, status=TEXT, rows_published=LONG)
 

@@ -10,10 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Also applied to a session that someone else has built, unless its owner has set them.
+RUNTIME_DEFAULTS = {
+    # Fused code over all of Silver's columns takes the JIT so long to compile that it ran five times slower.
+    "spark.sql.codegen.maxFields": "32",
+    # Parsing files and opening a writer per partition cost far more per byte than Spark's default assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 SETTINGS = {
+    **RUNTIME_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming batches and cross-validation folds run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Joins here often follow an aggregation on the same key; split hot partitions even then.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs several JVM calls per expression.

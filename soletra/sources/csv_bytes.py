@@ -12,9 +12,11 @@ import logging
 import re
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -35,11 +37,17 @@ cloudpickle.register_pickle_by_value(soletra)
 LATIN_1 = "latin-1"
 _TEXTS = ArrayType(TEXT)
 _PARSED = table_schema(problem=TEXT, encoding=TEXT, column_names=_TEXTS, record_no=LONG, cells=_TEXTS)
-_RECORDS_PER_BATCH = 10_000
+_BATCH_RECORDS = 10_000
 # Lone surrogates cannot occur in decoded text, so they can mark the end of input and stand in for a bare CR.
 _END, _BARE_RETURN = "\ud800", "\ud801"
 
 
+class _Chunk(NamedTuple):
+    file: dict
+    first_record_no: int
+    records: Sequence[list[str] | None]
+
+
 def _decode(file_name: str, content: bytes) -> tuple[str, str]:
     raw = gzip.decompress(content) if file_name.endswith(".gz") else content
     try:
@@ -70,29 +78,40 @@ def _checked_header(text: str) -> list[str]:
     return header
 
 
-def _batch(schema: pa.Schema, file: dict, first_record_no: int, records: list) -> pa.RecordBatch:
-    varying = {"record_no": range(first_record_no, first_record_no + len(records)), "cells": records}
-    columns = [
-        pa.array(varying[field.name], field.type)
-        if field.name in varying
-        else pa.repeat(pa.scalar(file.get(field.name), field.type), len(records))
-        for field in schema
-    ]
-    return pa.record_batch(columns, schema=schema)
+def _chunks(file: dict, with_records: bool) -> Iterator[_Chunk]:
+    try:
+        text, file["encoding"] = _decode(file["file_name"], file.pop("content"))
+        header = _checked_header(text)
+    except (csv.Error, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        yield _Chunk({**file, "problem": str(error)}, 0, [None])
+        return
+    file["column_names"] = [normalize_header(name) for name in header]
+    for number, records in enumerate(itertools.batched(_records(text) if with_records else [header], _BATCH_RECORDS)):
+        yield _Chunk(file, number * _BATCH_RECORDS, records)
+
+
+def _to_arrow(chunks: Sequence[_Chunk], schema: pa.Schema) -> pa.RecordBatch:
+    sizes = [len(chunk.records) for chunk in chunks]
+    files = pa.RecordBatch.from_pylist([chunk.file for chunk in chunks], schema)
+    repeated = files.take(np.repeat(np.arange(len(chunks)), sizes))
+    columns = dict(zip(schema.names, repeated.columns, strict=True))
+    columns["record_no"] = np.concatenate([chunk.first_record_no + np.arange(len(chunk.records)) for chunk in chunks])
+    columns["cells"] = [record for chunk in chunks for record in chunk.records]
+    return pa.RecordBatch.from_pydict(columns, schema)
 
 
 def _parse(batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_records: bool) -> Iterator[pa.RecordBatch]:
+    """Output batches have a bounded size: large files are cut up, and small ones share a batch."""
+    pending, pending_records = [], 0
     for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        try:
-            text, file["encoding"] = _decode(file["file_name"], file.pop("content"))
-            header = _checked_header(text)
-        except (csv.Error, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            yield _batch(schema, {**file, "problem": str(error)}, 0, [None])
-            continue
-        file["column_names"] = [normalize_header(name) for name in header]
-        chunks = itertools.batched(_records(text) if with_records else [header], _RECORDS_PER_BATCH)
-        for chunk_no, chunk in enumerate(chunks):
-            yield _batch(schema, file, chunk_no * _RECORDS_PER_BATCH, list(chunk))
+        for chunk in _chunks(file, with_records):
+            pending.append(chunk)
+            pending_records += len(chunk.records)
+            if pending_records >= _BATCH_RECORDS:
+                yield _to_arrow(pending, schema)
+                pending, pending_records = [], 0
+    if pending:
+        yield _to_arrow(pending, schema)
 
 
 def parse_files(files: DataFrame, with_records: bool = True) -> DataFrame:

@@ -40,7 +40,8 @@ def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
     found = _inspect(spark, path)
     if found.spans_lines and found.quotes % 2:
         raise UnreadableFileError(f"{path}: a quote is never closed")
-    dialect = {"escape": '"', "multiLine": bool(found.spans_lines), "encoding": "UTF-8" if found.is_utf8 else "ISO-8859-1"}
+    encoding = "UTF-8" if found.is_utf8 else "ISO-8859-1"
+    dialect = {"escape": '"', "multiLine": bool(found.spans_lines), "encoding": encoding}
     header = spark.read.csv(path, **dialect).first()
     if header is None:
         raise UnreadableFileError(f"{path}: there is no header")

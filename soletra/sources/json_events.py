@@ -9,8 +9,8 @@ from soletra.session import set_defaults
 # The field under which the landing job keeps a record's place in the stream.
 SEQUENCE_FIELD = "_sequence_number"
 
-# Strings, and integers: those beyond 64 bits are parsed as decimals of 19 or more digits.
-_TEXT_KINDS = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
+# Integers beyond 64 bits are parsed as decimals of 19 or more digits.
+_INTEGER_KINDS = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 _NUMBER_READERS = {INT: whole_number, DOUBLE: number}
 
 
@@ -31,23 +31,25 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def _text_field(value: str) -> str:
+    kind = f"schema_of_variant({value})"
+    return f"IF({kind} = 'STRING' OR {kind} RLIKE r'{_INTEGER_KINDS}', try_cast({value} AS STRING), NULL)"
+
+
 def event_fields(parsed: DataFrame, *keep: str) -> DataFrame:
     """The `keep` columns of `with_json` rows, the landed `sequence_number` and the typed event fields.
 
     A field that is absent or of the wrong kind is null, without affecting the others.
     """
-    raw = [
-        f"IF(json_kind = 'object', try_variant_get(_json, '$[0].{name}'), NULL) AS {name}"
-        for name in (SEQUENCE_FIELD, *EVENT.names)
-    ]
-    as_text, typed = [], []
+    raw, as_text, typed = [f"{SEQUENCE_FIELD} BIGINT"], [], []
     for field in EVENT:
         name, read_number = field.name, _NUMBER_READERS.get(field.dataType)
-        accepted = "true" if read_number else f"schema_of_variant({name}) RLIKE r'{_TEXT_KINDS}'"
-        as_text.append(f"IF({accepted}, try_cast({name} AS STRING), NULL) AS {name}")
+        raw.append(f"{name} {'STRING' if read_number else 'VARIANT'}")
+        as_text.append(f"_raw.{name}" if read_number else f"{_text_field(f'_raw.{name}')} AS {name}")
         typed.append(f"{read_number(name)} AS {name}" if read_number else name)
+    fields = f"try_variant_get(IF(json_kind = 'object', _json, NULL), '$[0]', 'STRUCT<{', '.join(raw)}>') AS _raw"
     return (
-        parsed.selectExpr(*keep, *raw)
-        .selectExpr(*keep, f"try_cast({SEQUENCE_FIELD} AS BIGINT) AS sequence_number", *as_text)
+        parsed.selectExpr(*keep, fields)
+        .selectExpr(*keep, f"_raw.{SEQUENCE_FIELD} AS sequence_number", *as_text)
         .selectExpr(*keep, "sequence_number", *typed)
     )

@@ -1,14 +1,19 @@
 """Parquet files and partitioned folders, read with stable types."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from soletra import storage
 from soletra.errors import MissingInputError
-from soletra.operators.reshape import without_nan
-from soletra.schema import KEY, PANEL
-from soletra.sources.translation import ENGLISH_NAMES, translate
+from soletra.schema import PANEL
+from soletra.session import RUNTIME_DEFAULTS, set_defaults
+from soletra.sources.translation import ENGLISH_NAMES
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    set_defaults(spark, RUNTIME_DEFAULTS)
+    return spark.read
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -18,7 +23,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     their declared type from the paths. An empty folder gives no rows.
     """
     try:
-        table = spark.read.schema(schema).parquet(path)
+        table = _reader(spark).schema(schema).parquet(path)
     except AnalysisException as error:
         if storage.exists(spark, path):
             raise
@@ -32,7 +37,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     Silver's columns, in either language, keep their declared type even where only the paths hold them.
     """
     try:
-        table = spark.read.option("mergeSchema", True).parquet(path)
+        table = _reader(spark).option("mergeSchema", True).parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -47,17 +52,6 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return table if schema.simpleString() == table.schema.simpleString() else spark.read.schema(schema).parquet(path)
 
 
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored Silver table or its Portuguese export as a panel: English names, no NaN, and a `row_no`.
-
-    A gated table holds each key once and has no order of loading, so a hash of the key identifies its rows.
-    """
-    table = without_nan(translate(read_stored(spark, path), ENGLISH_NAMES))
-    if "row_no" in table.columns or not set(KEY) <= set(table.columns):
-        return table
-    return table.selectExpr(f"xxhash64({', '.join(KEY)}) AS row_no", "*")
-
-
 def with_all_columns(table: DataFrame, schema: StructType) -> DataFrame:
     """Add, as typed nulls, the schema's columns that every load has omitted."""
     absent = [field for field in schema if field.name not in table.columns]

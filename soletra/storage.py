@@ -106,8 +106,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _through_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute the rows once into scratch Parquet, for later passes that each read only a part of them."""
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, purpose), *partition_by)
+
+
+@contextmanager
+def staging(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `staged`, for rows that are not needed after the block: their space is given back at once."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield _through_parquet(rows, folder)
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)

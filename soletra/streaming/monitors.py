@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from soletra import storage
+from soletra.functions.indicator import own_year_target
 from soletra.functions.parsing import utc_date
-from soletra.functions.targets import own_year_target
 from soletra.plans import silver
 from soletra.plans.cleaning import clean_events
 from soletra.schema import DATE, DOUBLE, INT, LONG, TEXT, table_schema
@@ -69,20 +69,24 @@ def track_state_progress(
 
 
 def feed_quality(spark: SparkSession, job_folder: str) -> KeyedTable:
-    """The table that `monitor_quality` keeps. It is small, so every batch stores all of it."""
+    """The table that `monitor_quality` keeps."""
     return KeyedTable(spark, f"{job_folder}/feed_quality", _FEED_QUALITY, ["event_date", "source"])
 
 
 def monitor_quality(events: DataFrame, municipalities: DataFrame, job_folder: str) -> DataStreamWriter:
     """Count, per UTC day and sender, the events under the first of Silver's sanity rules that they break.
 
-    A batch is reduced to counts per municipality before it meets the cleaned directory, so a hot id does not skew the join.
+    A batch is reduced to counts per municipality before it meets the cleaned directory, so a hot id does
+    not skew the join.
     """
     named = municipalities.where("municipality_name IS NOT NULL").selectExpr("municipality_id", "true AS known")
     known_ids = storage.staged(named, "lookup")
     table = feed_quality(events.sparkSession, job_folder)
     judged = clean_events(events).selectExpr(
-        f"{utc_date('event_time')} AS event_date", "source", "municipality_id", f"{silver.outcome(_VALUE_RULES)} AS outcome"
+        f"{utc_date('event_time')} AS event_date",
+        "source",
+        "municipality_id",
+        f"{silver.outcome(_VALUE_RULES)} AS outcome",
     )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from soletra.schema import BOOLEAN, LONG, TEXT, table_schema
 from soletra.session import run_concurrently, small_frame
 from soletra.sources.json_events import SEQUENCE_FIELD, with_json
-from soletra.streaming.runner import for_each_batch
+from soletra.streaming.runner import for_each_batch, job_id
 from soletra.streaming.tables import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def _counts() -> list[Column]:
     return [F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()]
 
 
-def _landed_lines(valid: DataFrame, batch_id: int) -> DataFrame:
+def _landed_lines(valid: DataFrame, batch_name: str) -> DataFrame:
     """Each payload's own text on one line, with the sequence number added as a last field.
 
     A payload that is no object is wrapped in one. Line breaks can only be white space in valid JSON.
@@ -56,7 +56,7 @@ def _landed_lines(valid: DataFrame, batch_id: int) -> DataFrame:
     return valid.selectExpr("arrived_at", "sequence_number", "json_kind", text).selectExpr(
         f"""concat({opening}, '"{SEQUENCE_FIELD}":', coalesce(string(sequence_number), 'null'), '}}') AS line""",
         "date(arrived_at) AS dt",
-        f"{batch_id} AS batch_id",
+        f"'{batch_name}' AS batch",
     )
 
 
@@ -73,30 +73,31 @@ def batch_counts(spark: SparkSession, job_folder: str) -> AppendTable:
 def land_records(records: DataFrame, landing_folder: str, job_folder: str) -> DataStreamWriter:
     """Land valid records as JSON Lines under `dt=<UTC arrival date>`, and quarantine the rest.
 
-    A landing folder belongs to one job folder, whose checkpoint numbers the batches.
+    Each batch of each job has a subfolder of its own, which a replay of that batch replaces.
     """
     spark = records.sparkSession
+    quarantine, count_log = rejected_records(spark, job_folder), batch_counts(spark, job_folder)
 
-    def write_lines(decoded: DataFrame, batch_id: int) -> None:
-        writer = _landed_lines(decoded.where("reason IS NULL"), batch_id).write.partitionBy("dt", "batch_id")
+    def write_lines(valid: DataFrame, batch_id: int) -> None:
+        writer = _landed_lines(valid, f"{job_id(spark, job_folder)}-{batch_id}").write.partitionBy("dt", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(landing_folder)
 
     def land(decoded: DataFrame, batch_id: int) -> None:
         decoded.persist()
         try:
             counts = {"batch_no": batch_id, **decoded.agg(*_counts()).first().asDict()}
-            writes = [lambda: batch_counts(spark, job_folder).append(small_frame(spark, [counts], _BATCH_COUNTS), batch_id)]
+            writes = [lambda: count_log.append(small_frame(spark, [counts], _BATCH_COUNTS), batch_id)]
             if counts["records_written"]:
-                writes.append(lambda: write_lines(decoded, batch_id))
+                writes.append(lambda: write_lines(decoded.where("reason IS NULL"), batch_id))
             if counts["errors"]:
-                discarded = decoded.where("reason IS NOT NULL")
-                writes.append(lambda: rejected_records(spark, job_folder).append(discarded, batch_id))
+                writes.append(lambda: quarantine.append(decoded.where("reason IS NOT NULL"), batch_id))
             run_concurrently(spark, call, writes)
             log.info("landed %s", counts)
         finally:
             decoded.unpersist()
 
-    return for_each_batch(decode(records), job_folder, land)
+    only_if_rejected = F.expr("IF(reason IS NULL, NULL, payload_base64)")
+    return for_each_batch(decode(records).withColumn("payload_base64", only_if_rejected), job_folder, land)
 
 
 def delivery_counts(spark: SparkSession, job_folder: str) -> KeyedTable:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from soletra.modeling import clusters, forecast, queries
+from soletra.sources import dataset
 from tests.helpers import by_key, panel_of, values_of
 
 
@@ -18,8 +19,12 @@ def test_clusters_are_a_stable_local_optimum(spark, data_dir):
     distances = np.linalg.norm(points.to_numpy()[:, None] - centers.to_numpy(), axis=2)
     assert np.allclose(found["distance"], distances[np.arange(len(found)), found["cluster_no"] - 1])
     assert np.mean(distances.argmin(axis=1) + 1 == found["cluster_no"]) >= 0.99
-    again = values_of(queries.vulnerability_clusters(spark, data_dir), "municipality_id", "cluster_no")
-    assert dict(again) == found["cluster_no"].to_dict()
+
+    again = clusters.vulnerability_clusters(dataset.panel(spark, data_dir).repartition(5))
+    assert dict(values_of(again, "municipality_id", "cluster_no")) == found["cluster_no"].to_dict()
+    shares = again.toPandas().groupby("region")["cluster_no"].value_counts(normalize=True)
+    mix = by_key(clusters.regional_mix(again).dropna(), "region", "cluster_no")
+    assert {key: row["share_of_region"] for key, row in mix.items()} == pytest.approx(shares.to_dict())
 
 
 def test_few_distinct_points_give_fewer_clusters(spark):

@@ -8,7 +8,8 @@ import pytest
 from soletra.errors import JobError, MissingColumnsError, MissingInputError
 from soletra.plans import dashboard, export, gold, serving
 from soletra.schema import DOUBLE, INT, PANEL, TEXT, table_schema
-from soletra.sources.parquet import read_declared, read_panel
+from soletra.sources.panel import find_panel, read_panel
+from soletra.sources.parquet import read_declared
 from soletra.sources.translation import PORTUGUESE_NAMES, translate
 from tests.helpers import NAN, data_files, panel_of, panel_rows, values_of, write_parquet
 
@@ -107,7 +108,7 @@ def test_loads_with_different_columns_read_as_one_table(spark, folder):
 def test_export_takes_the_first_location_with_rows_and_reads_back(spark, built, folder):
     for _ in range(2):
         assert export.export_translated(spark, [f"{folder}/absent", f"{built}/silver.parquet"], folder) == 2
-    assert values_of(export.find_panel(spark, folder).rows, "literacy_rate") == [(None,), (50.0,), (64.0,), (64.0,)]
+    assert values_of(find_panel(spark, folder).rows, "literacy_rate") == [(None,), (50.0,), (64.0,), (64.0,)]
     with pytest.raises(JobError, match="its own source"):
         export.export_translated(spark, [folder], folder)
 

@@ -132,6 +132,11 @@ def test_scores_are_zero_where_undefined_and_balanced_over_present_labels(spark)
     assert (scores.accuracy, scores.balanced_accuracy, scores.precision, scores.recall, scores.f1) == (0.75, 0.75, 0, 0, 0)
 
 
+def test_confusion_cells(spark):
+    cells = classification.confusion_cells(spark.sql("SELECT 6L AS tn, 2L AS fp, 0L AS fn, 2L AS tp"))
+    assert values_of(cells, "*") == [(0, 0, 6, 0.6, 0.75), (0, 1, 2, 0.2, 0.25), (1, 0, 0, 0, 0), (1, 1, 2, 0.2, 1)]
+
+
 def test_class_report(spark):
     report = by_key(classification.class_report(spark.sql("SELECT 6L AS tn, 2L AS fp, 1L AS fn, 1L AS tp")), "line")
     expected = {

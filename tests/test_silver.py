@@ -11,6 +11,7 @@ from soletra.quality.gate import QualityGateError
 from soletra.schema import EVENT, SILVER
 from soletra.session import small_frame
 from soletra.sources import deliveries
+from soletra.sources.panel import SILVER_TABLE
 from tests.helpers import DELIVERY, NAN, bronze_of, by_key, event, values_of
 
 
@@ -73,4 +74,4 @@ def test_a_failed_check_leaves_a_report_and_no_table(spark, folder):
 def test_nothing_is_written_when_no_row_is_left(spark, folder):
     with pytest.raises(MissingInputError, match="no row is left"):
         build(spark, folder, {deliveries.STATES: []})
-    assert not Path(folder, silver.TABLE_NAME).exists()
+    assert not Path(folder, SILVER_TABLE).exists()
