@@ -1,17 +1,15 @@
 """The five families of classifiers. A fitted model is a pipeline of its feature preparation and its classifier."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassificationModel,
     GBTClassifier,
-    LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -20,7 +18,9 @@ from pyspark.sql import functions as F
 
 from soletra import storage
 from soletra.errors import MissingInputError, TrainingError
+from soletra.modeling import logistic
 from soletra.modeling.folds import SEED
+from soletra.modeling.preparation import InputVector, number_array, on_line
 from soletra.modeling.training_set import TrainingSet
 
 # The deepest tree that Spark ML can grow; it stands for "no limit".
@@ -40,6 +40,11 @@ class Setting:
     min_leaf_rows: int | None = None
     learning_rate: float | None = None
 
+    @property
+    def shared_fit(self) -> "Setting":
+        """What settings must agree in to share a fit: all but C and the number of trees."""
+        return replace(self, c_value=None, trees=None)
+
     def __str__(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in asdict(self).items() if value is not None)
 
@@ -58,14 +63,8 @@ CANDIDATES = {
 CHOSEN = Setting("logistic", c_value=0.1)
 
 
-def weighted_inputs(weights: Mapping[int, float], offset: float = 0.0) -> str:
-    """Expression for the offset plus the `inputs` at the given positions, each times its weight."""
-    terms = [f"double('{weight}') * inputs[{position}]" for position, weight in weights.items()]
-    return " + ".join([f"double('{offset}')", *terms])
-
-
 class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds `log_odds`, a linear function of the prepared `inputs`."""
+    """Adds `log_odds`, a linear function of the prepared inputs."""
 
     line = Param(Params._dummy(), "line", "the intercept, followed by one coefficient per input")
 
@@ -79,8 +78,7 @@ class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return self.getOrDefault(self.line)[1:]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        log_odds = weighted_inputs(dict(enumerate(self.coefficients)), self.getOrDefault(self.line)[0])
-        return rows.selectExpr("*", f"{log_odds} AS log_odds")
+        return rows.selectExpr("*", f"{on_line(number_array(self.getOrDefault(self.line)))} AS log_odds")
 
 
 def _require_both_labels(data: TrainingSet) -> None:
@@ -88,56 +86,57 @@ def _require_both_labels(data: TrainingSet) -> None:
         raise TrainingError("the train rows must have both labels")
 
 
-def _fit_majority(data: TrainingSet, _: Setting) -> Transformer:
+def _fit_majority(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
     sign = 1 if data.label_rows[1] > data.label_rows[0] else -1
-    return LinearScorer(sign * _CERTAIN_LOG_ODDS, [0.0] * len(data.preparation.inputs))
-
+    constant = LinearScorer(sign * _CERTAIN_LOG_ODDS, [0.0] * len(data.preparation.input_names))
+    return [PipelineModel([data.preparation, constant]) for _ in settings]
 
-def _fit_logistic(data: TrainingSet, setting: Setting) -> Transformer:
-    """Minimize C times the weighted log loss plus half the squared coefficients.
 
-    States determine regions and state targets, so the inputs are collinear and the optimizer would crawl.
-    The fit therefore runs on their principal axes: a rotation changes neither the loss nor the penalty,
-    and an axis without variance has weight zero at the optimum. That takes a fraction of the passes.
-    """
+def _fit_logistic(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
     _require_both_labels(data)
-    examples, inputs = data.encoded(merge_copies=True), len(data.preparation.inputs)
-    rotation = PCA(k=max(inputs, 1), inputCol="features", outputCol="rotated").fit(examples)
-    axes = int((rotation.explainedVariance.toArray() > 1e-12).sum())
-    if not axes:
-        return LinearScorer(0.0, [0.0] * inputs)
-    varying = VectorSlicer(inputCol="rotated", outputCol="varying", indices=list(range(axes)))
-    fitted = LogisticRegression(
-        featuresCol="varying",
-        weightCol="weight",
-        regParam=1 / (setting.c_value * data.label_rows.total()),
-        standardization=False,
-        maxIter=1000,
-        tol=1e-7,
-    ).fit(varying.transform(rotation.transform(examples)))
-    return LinearScorer(fitted.intercept, rotation.pc.toArray()[:, :axes] @ fitted.coefficients.toArray())
-
-
-def _grow(learner: Estimator, data: TrainingSet, setting: Setting) -> Transformer:
-    """Fit a tree learner. It needs the single rows only if it resamples them or counts them in its leaves."""
-    learner.setMaxDepth(setting.max_depth or DEEPEST_TREE).setMinInstancesPerNode(setting.min_leaf_rows or 1)
-    learner.setMaxBins(_SPLIT_CANDIDATES).setSeed(SEED).setProbabilityCol("class_probabilities")
-    needs_rows = isinstance(learner, RandomForestClassifier) or learner.getMinInstancesPerNode() > 1
-    return learner.fit(data.encoded(merge_copies=not needs_rows))
+    c_values = [setting.c_value for setting in settings]
+    lines = logistic.fit_lines(data.weighted(merge_copies=True), len(data.preparation.input_names), c_values)
+    return [PipelineModel([data.preparation, LinearScorer(line[0], line[1:])]) for line in lines]
 
 
-def _fit_tree(data: TrainingSet, setting: Setting) -> Transformer:
-    return _grow(DecisionTreeClassifier(weightCol="weight"), data, setting)
+def _fit_tree(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
+    return _grow(DecisionTreeClassifier(weightCol="weight"), data, settings)
 
 
-def _fit_forest(data: TrainingSet, setting: Setting) -> Transformer:
-    return _grow(RandomForestClassifier(numTrees=setting.trees, weightCol="weight", cacheNodeIds=True), data, setting)
+def _fit_forest(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
+    trees = max(setting.trees for setting in settings)
+    return _grow(RandomForestClassifier(numTrees=trees, weightCol="weight", cacheNodeIds=True), data, settings)
 
 
-def _fit_boosted(data: TrainingSet, setting: Setting) -> Transformer:
+def _fit_boosted(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
     _require_both_labels(data)
-    learner = GBTClassifier(maxIter=setting.trees, stepSize=setting.learning_rate, weightCol="copies")
-    return _grow(learner, data, setting)
+    trees = max(setting.trees for setting in settings)
+    return _grow(GBTClassifier(maxIter=trees, stepSize=settings[0].learning_rate, weightCol="copies"), data, settings)
+
+
+def _grow(learner: Estimator, data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
+    """Fit a tree learner once. It needs the single rows only if it resamples them or counts them in its leaves."""
+    learner.setMaxDepth(settings[0].max_depth or DEEPEST_TREE).setMinInstancesPerNode(settings[0].min_leaf_rows or 1)
+    learner.setMaxBins(_SPLIT_CANDIDATES).setSeed(SEED).setProbabilityCol("class_probabilities")
+    needs_rows = isinstance(learner, RandomForestClassifier) or learner.getMinInstancesPerNode() > 1
+    fitted = learner.fit(data.vectors(merge_copies=not needs_rows))
+    return [
+        PipelineModel([data.preparation, InputVector(), _first_trees(data.rows.sparkSession, fitted, setting.trees)])
+        for setting in settings
+    ]
+
+
+def _first_trees(spark: SparkSession, model: Transformer, count: int | None) -> Transformer:
+    """The ensemble of a model's first trees. PySpark has no call for this, so the JVM class is built directly."""
+    if count is None or count == model.getNumTrees:
+        return model
+    fitted = model._to_java()
+    build = getattr(spark._jvm.org.apache.spark.ml.classification, type(model).__name__)
+    if isinstance(model, GBTClassificationModel):
+        shortened = build(model.uid, fitted.trees()[:count], fitted.treeWeights()[:count])
+    else:
+        shortened = build(model.uid, fitted.trees()[:count], model.numFeatures, model.numClasses)
+    return type(model)(shortened).setProbabilityCol(model.getProbabilityCol())
 
 
 _LEARNERS = {
@@ -149,23 +148,20 @@ _LEARNERS = {
 }
 
 
-def fit(data: TrainingSet, setting: Setting) -> PipelineModel:
-    """Fit one setting. All families but 'boosted' and 'majority' give both labels the same total weight."""
+def fit_variants(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
+    """One model for each of some settings with the same `shared_fit`, for the price of the most expensive.
+
+    All families but 'boosted' and 'majority' give both labels the same total weight.
+    """
     if not data.label_rows:
         raise TrainingError("there are no train rows")
-    return PipelineModel([data.preparation, _LEARNERS[setting.family](data, setting)])
+    (shared,) = {setting.shared_fit for setting in settings}
+    return _LEARNERS[shared.family](data, settings)
 
 
-def first_trees(spark: SparkSession, model: PipelineModel, count: int) -> PipelineModel:
-    """The ensemble of a model's first trees, which saves fitting the smaller ensemble by itself."""
-    preparation, ensemble = model.stages
-    fitted = ensemble._to_java()
-    build = getattr(spark._jvm.org.apache.spark.ml.classification, type(ensemble).__name__)
-    if isinstance(ensemble, GBTClassificationModel):
-        shortened = build(ensemble.uid, fitted.trees()[:count], fitted.treeWeights()[:count])
-    else:
-        shortened = build(ensemble.uid, fitted.trees()[:count], ensemble.numFeatures, ensemble.numClasses)
-    return PipelineModel([preparation, type(ensemble)(shortened).setProbabilityCol(ensemble.getProbabilityCol())])
+def fit(data: TrainingSet, setting: Setting) -> PipelineModel:
+    """Fit one setting."""
+    return fit_variants(data, [setting])[0]
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ import logging
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from soletra.modeling.classifiers import weighted_inputs
-from soletra.modeling.preparation import learn_preparations
+from soletra.modeling.preparation import InputVector, learn_preparations, number_array, on_line
 from soletra.operators.dedup import last_loaded
 from soletra.schema import KEY, RATE_RANGE
 from soletra.storage import checkpointed
@@ -39,8 +38,8 @@ def _with_expected_change(histories: DataFrame, example_count: int) -> DataFrame
     )
     preparation = learn_preparations(examples, {0: example_count}, _HISTORY, _PLACE)[0]
     learner = LinearRegression(solver="normal", regParam=1 / example_count, standardization=False)
-    model = learner.fit(preparation.transform(examples))
-    change = weighted_inputs(dict(enumerate(model.coefficients.toArray())), model.intercept)
+    model = learner.fit(InputVector().transform(preparation.transform(examples)))
+    change = on_line(number_array([model.intercept, *model.coefficients.toArray()]))
     return preparation.transform(histories).selectExpr(*histories.columns, f"{change} AS expected_change")
 
 

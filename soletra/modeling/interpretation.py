@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from soletra.modeling.classifiers import weighted_inputs
 from soletra.modeling.features import FEATURES
+from soletra.modeling.preparation import number_array
 from soletra.schema import DOUBLE, INT, TEXT, table_schema
 from soletra.session import small_frame
 
@@ -14,7 +14,7 @@ INPUTS_SHOWN = 20
 
 
 def _strongest(spark: SparkSession, model: PipelineModel, values: Iterable[float], name: str, count: int) -> DataFrame:
-    named = zip((input_name for _, input_name in model.stages[0].inputs), values, strict=False)
+    named = zip(model.stages[0].input_names, values, strict=False)
     strongest = sorted(named, key=lambda pair: (-abs(pair[1]), pair[0]))[:count]
     rows = [{"rank_no": rank, "feature": feature, name: value} for rank, (feature, value) in enumerate(strongest, 1)]
     return small_frame(spark, rows, table_schema(rank_no=INT, feature=TEXT, **{name: DOUBLE}))
@@ -37,11 +37,11 @@ def linear_contributions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     For a linear model these are the exact Shapley values: they and `base_value` add up to the `log_odds`.
     """
     preparation, scorer = model.stages
-    terms = {feature: {} for feature in FEATURES}
-    for position, (feature, _) in enumerate(preparation.inputs):
-        terms[feature][position] = scorer.coefficients[position]
+    weights, effect = number_array([0, *scorer.coefficients]), dict.fromkeys(FEATURES, "0D")
+    for term, feature in enumerate(preparation.features):
+        effect[feature] = f"terms[{term}].value * {weights}[terms[{term}].position]"
     effects = model.transform(rows).selectExpr(
-        "row_no", "municipality_id", "log_odds", *(f"{weighted_inputs(terms[name])} AS {name}" for name in FEATURES)
+        "row_no", "municipality_id", "log_odds", *(f"{effect[name]} AS {name}" for name in FEATURES)
     )
     means = effects.selectExpr(*(f"coalesce(avg({name}), 0) AS {name}" for name in (*FEATURES, "log_odds"))).first()
     cells = ", ".join(f"'{name}', {name} - double('{means[name]}')" for name in FEATURES)

@@ -7,7 +7,7 @@ exact median and the population deviation, and learns them for all cross-validat
 import json
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from operator import call
 
 from pyspark.ml import Transformer
@@ -33,8 +33,22 @@ def _indicators(slot: str, size: int) -> str:
     return f"IF({slot} = 0, array_repeat(0D, {size}), array_insert(array_repeat(0D, {size - 1}), int({slot}), 1D))"
 
 
+def number_array(values: Iterable[float]) -> str:
+    """Expression for an array of doubles that keeps every digit."""
+    return f"from_json('{json.dumps([float(value) for value in values])}', 'array<double>')"
+
+
+def on_line(line: str) -> str:
+    """Expression for a linear function of a row's `terms`; the array `line` has the intercept, then the weights."""
+    return f"aggregate(terms, {line}[0], (total, term) -> total + term.value * {line}[term.position])"
+
+
 class FeaturePreparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the model's `inputs` as an array and as the vector `features`: scaled numbers, then indicators."""
+    """Adds a model's inputs, the scaled numbers followed by the indicators, in a dense and a sparse form.
+
+    `inputs` has every value. `terms` has one `position`, counted from 1, and `value` per feature, so its
+    size does not grow with the categories; an unseen category has the value 0.
+    """
 
     scaling = Param(Params._dummy(), "scaling", "per numeric feature, its fill value, mean and scale")
     categories = Param(Params._dummy(), "categories", "per categorical feature, the values seen in training")
@@ -44,38 +58,55 @@ class FeaturePreparation(Transformer, DefaultParamsReadable, DefaultParamsWritab
         self._set(scaling=scaling or {}, categories=categories or {})
 
     @property
-    def inputs(self) -> list[tuple[str, str]]:
-        """The feature and the name of each input, in order; indicators are named like `region=Sul`."""
+    def features(self) -> list[str]:
+        """The features that were kept, in the order of the terms."""
+        return [*self.getOrDefault(self.scaling), *self.getOrDefault(self.categories)]
+
+    @property
+    def input_names(self) -> list[str]:
+        """The name of each input; indicators are named like `region=Sul`."""
         seen = self.getOrDefault(self.categories)
-        numbers = [(feature, feature) for feature in self.getOrDefault(self.scaling)]
-        return numbers + [(feature, f"{feature}={value}") for feature, values in seen.items() for value in values]
+        indicators = [f"{feature}={value}" for feature, values in seen.items() for value in values]
+        return [*self.getOrDefault(self.scaling), *indicators]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        numbers = ", ".join(
+        numbers = [
             f"(coalesce(nanvl(double({feature}), NULL), double('{fill}')) - double('{mean}')) / double('{scale}')"
             for feature, (fill, mean, scale) in self.getOrDefault(self.scaling).items()
-        )
-        # Spark ML rejects empty vectors, so a model without any usable feature gets a single zero.
-        blocks = [f"CAST(array({numbers if self.inputs else 0}) AS ARRAY<DOUBLE>)"]
-        slots = {}
+        ]
+        blocks, terms = [f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)"], list(enumerate(numbers, 1))
+        slots, offset = {}, len(numbers)
         for feature, values in self.getOrDefault(self.categories).items():
             slot = f"_{feature}_slot"
             slots[slot] = F.array_position(_text_array(values), F.expr(f"coalesce({feature}, '{MISSING_CATEGORY}')"))
             blocks.append(_indicators(slot, len(values)))
-        encoded = rows.withColumns(slots).selectExpr(*rows.columns, f"concat({', '.join(blocks)}) AS inputs")
-        return encoded.withColumn("features", array_to_vector("inputs"))
+            terms.append((f"{offset} + greatest({slot}, 1)", f"sign({slot})"))
+            offset += len(values)
+        sparse = ", ".join(f"struct(int({position}) AS position, {value} AS value)" for position, value in terms)
+        return rows.withColumns(slots).selectExpr(
+            *rows.columns,
+            f"concat({', '.join(blocks)}) AS inputs",
+            f"CAST(array({sparse}) AS ARRAY<STRUCT<position INT, value DOUBLE>>) AS terms",
+        )
 
     def matrix(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The inputs in long form: each row's scaled numbers, and only those of its indicators that are 1."""
-        names = _text_array([name for _, name in self.inputs])
+        name = F.element_at(_text_array(self.input_names), F.col("position"))
         return (
             self.transform(rows)
-            .selectExpr(*keep, "posexplode(inputs) AS (position, feature_value)")
-            .where(f"position < {len(self.getOrDefault(self.scaling))} OR feature_value = 1")
-            .select(*keep, F.get(names, "position").alias("feature"), "feature_value")
+            .selectExpr(*keep, "inline(terms) AS (position, feature_value)")
+            .where(f"position <= {len(self.getOrDefault(self.scaling))} OR feature_value = 1")
+            .select(*keep, name.alias("feature"), "feature_value")
         )
 
 
+class InputVector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the `inputs` as the vector `features`. Spark ML rejects an empty one, so that becomes a single zero."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("features", array_to_vector(F.expr("IF(size(inputs) = 0, array(0D), inputs)")))
+
+
 def _scaling(summary: Row | None, rows: int) -> list[float] | None:
     """Fill value, mean and scale after filling, worked out from the summary before; None if nothing varies."""
     if summary is None:

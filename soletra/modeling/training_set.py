@@ -1,4 +1,4 @@
-"""Training rows as Spark ML needs them: encoded, weighted, and laid out the same way in every run."""
+"""Training rows as the learners need them: encoded, weighted, and laid out the same way in every run."""
 
 import math
 import threading
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soletra.modeling.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from soletra.modeling.preparation import FeaturePreparation, learn_preparations
+from soletra.modeling.preparation import FeaturePreparation, InputVector, learn_preparations
 from soletra.storage import checkpointed
 
 # Declaring both classes saves each fit a pass over the labels, and holds even if one class is absent.
@@ -34,28 +34,30 @@ class TrainingSet:
     example_count: int
     label_rows: Counter
     preparation: FeaturePreparation
-    _encoded: dict[bool, DataFrame] = field(default_factory=dict, init=False)
+    _vectors: dict[bool, DataFrame] = field(default_factory=dict, init=False)
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False)
 
-    def encoded(self, merge_copies: bool) -> DataFrame:
-        """`features`, `label`, `copies` and the `weight` that gives each label the same total, computed once.
+    def weighted(self, merge_copies: bool) -> DataFrame:
+        """The prepared inputs, `label`, `copies`, and the `weight` that gives each label the same total.
 
         A learner that only adds up weights may take the merged examples, which are far fewer in a large table.
         """
-        with self._lock:
-            if merge_copies not in self._encoded:
-                self._encoded[merge_copies] = self._encode(merge_copies)
-            return self._encoded[merge_copies]
-
-    def _encode(self, merge_copies: bool) -> DataFrame:
         if merge_copies:
             rows = lay_out(self.examples, self.example_count, self.examples.columns)
         else:
             rows = lay_out(self.rows.selectExpr("*", "1L AS copies"), self.label_rows.total(), ["row_no"])
         share = self.label_rows.total() / len(self.label_rows)
         weight = f"copies * {share}D / IF(label = 1, {self.label_rows[1]}, {self.label_rows[0]}) AS weight"
-        label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-        return checkpointed(self.preparation.transform(rows).select("features", label, "copies", F.expr(weight)))
+        return self.preparation.transform(rows).selectExpr("inputs", "terms", "label", "copies", weight)
+
+    def vectors(self, merge_copies: bool) -> DataFrame:
+        """The weighted rows with `features` for Spark ML, computed once for all the fits that share this set."""
+        with self._lock:
+            if merge_copies not in self._vectors:
+                rows = InputVector().transform(self.weighted(merge_copies))
+                label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
+                self._vectors[merge_copies] = checkpointed(rows.select("features", label, "copies", "weight"))
+            return self._vectors[merge_copies]
 
 
 def training_sets(rows: DataFrame, folds: int) -> list[TrainingSet]:

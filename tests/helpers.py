@@ -67,8 +67,11 @@ def assert_same_rows(actual, expected, rounded=()):
         return
     assert set(actual[0]) == set(expected[0])
     columns = sorted(actual[0], key=lambda name: any(isinstance(row[name], float) for row in actual))
-    left, right = (sorted(([_plain(row[c]) for c in columns] for row in rows), key=_sort_key) for rows in (actual, expected))
-    for found, wanted in zip(left, right, strict=True):
+
+    def in_order(rows):
+        return sorted(([_plain(row[name]) for name in columns] for row in rows), key=_sort_key)
+
+    for found, wanted in zip(in_order(actual), in_order(expected), strict=True):
         for name, a, b in zip(columns, found, wanted, strict=True):
             if isinstance(a, float) and b is not None:
                 same = math.isclose(a, b, rel_tol=1e-8, abs_tol=0.0100001 if name in rounded else 1e-8)
@@ -112,6 +115,10 @@ def event(event_id, municipality_id="1100015", year=2026, rate=70.0, at="2026-03
     }
 
 
+def place(*cells):
+    return dict(zip(deliveries.MUNICIPALITIES.columns, cells, strict=True))
+
+
 def result(municipality_id, year, rate, network="3"):
     return {"id_municipio": municipality_id, "ano": year, "rede": network, "taxa_alfabetizacao": rate}
 
@@ -120,8 +127,8 @@ def result(municipality_id, year, rate, network="3"):
 DELIVERY = {
     deliveries.STATES: [{"sigla": "RO", "nome": "Rondônia"}, {"sigla": " ba", "nome": "Bahia"}],
     deliveries.MUNICIPALITIES: [
-        {"id_municipio": "1100015", "sigla_uf": "ro", "nome": "Vila Alta", "nome_uf": "Rondônia", "nome_regiao": "Norte"},
-        {"id_municipio": "290010", "sigla_uf": "BA", "nome": "São Brás", "nome_uf": "Bahia", "nome_regiao": "Nordeste"},
+        place("1100015", "ro", "Vila Alta", "Rondônia", "Norte"),
+        place("290010", "BA", "São Brás", "Bahia", "Nordeste"),
     ],
     deliveries.NATIONAL_TARGETS: [{"ano": "2024", "meta_alfabetizacao_2024": "60"}],
     deliveries.STATE_TARGETS: [

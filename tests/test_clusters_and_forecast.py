@@ -33,7 +33,8 @@ def test_few_distinct_points_give_fewer_clusters(spark):
         for name, rate in {"a": 80.0, "b": 40.0, "c": 80.0}.items()
         for year in (2023, 2024)
     ]
-    found = values_of(clusters.vulnerability_clusters(panel_of(spark, *rows)), "municipality_id", "cluster_no", "distance")
+    clustered = clusters.vulnerability_clusters(panel_of(spark, *rows))
+    found = values_of(clustered, "municipality_id", "cluster_no", "distance")
     assert found == [("a", 2, pytest.approx(0)), ("b", 1, 0), ("c", 2, pytest.approx(0))]
     assert clusters.vulnerability_clusters(panel_of(spark)).collect() == []
 
@@ -42,7 +43,8 @@ def test_the_forecast_beats_persistence_on_a_year_it_has_not_seen(spark):
     draw, rows, hidden = random.Random(5), [], {}
     for number in range(150):
         level, region = draw.uniform(30, 70), draw.choice(["Sul", "Norte", None])
-        *known, hidden[str(number)] = (level + (4 if region == "Sul" else 1) * step + draw.gauss(0, 3) for step in range(4))
+        growth = 4 if region == "Sul" else 1
+        *known, hidden[str(number)] = (level + growth * step + draw.gauss(0, 3) for step in range(4))
         place = {"municipality_id": str(number), "region": region}
         rows += [{**place, "year": year, "literacy_rate": rate} for year, rate in enumerate(known, 2023)]
     found = by_key(forecast.forecast_next_year(panel_of(spark, *rows)), "municipality_id")

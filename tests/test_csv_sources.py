@@ -20,7 +20,7 @@ from tests.helpers import by_key, rows_of, settings, values_of
 
 READABLE = {
     "plain.csv": b"a,b\n1, x \n\n1, x \nNA,\"n/a\"\nshort\n",
-    "marked.csv": '﻿"Região",b\r\né,"x,""y"""\r\n'.encode(),
+    "marked.csv": '\ufeff"Região",b\r\né,"x,""y"""\r\n'.encode(),
     "latin.csv": "Região,b\nback\\,5\" tall\nçã,\"\"".encode("latin-1"),
     "breaks.csv.gz": gzip.compress(b'a,b\n"two\n\nlines",2\n3,4\n'),
     "header_only.csv": b"a,b\n",
@@ -63,7 +63,7 @@ def read_by_hand(name, content):
     except (EOFError, OSError, zlib.error):
         return None
     is_utf8 = raw.decode(errors="ignore").encode() == raw
-    records = split_by_hand(raw.decode().removeprefix("﻿") if is_utf8 else raw.decode("latin-1"))
+    records = split_by_hand(raw.decode().removeprefix("\ufeff") if is_utf8 else raw.decode("latin-1"))
     if ".csv" not in name or not records or max(map(len, records)) > len(records[0]):
         return None
     padded = [(record + [""] * len(records[0]))[: len(records[0])] for record in records[1:]]
@@ -87,7 +87,7 @@ def cells_found(frame):
 
 def downloads(contents, folder="first", first_id=0):
     numbered = enumerate(contents.items(), first_id)
-    return [{"file_id": at, "folder": folder, "file_name": name, "content": content} for at, (name, content) in numbered]
+    return [{"file_id": at, "folder": folder, "file_name": name, "content": data} for at, (name, data) in numbered]
 
 
 @pytest.fixture(scope="module")
@@ -97,11 +97,12 @@ def stored_files(data_dir):
 
 def test_odd_files_in_a_table(spark):
     many = b"a\n" + b"".join(b"%d\n" % number for number in range(25_000))
-    others = {"bare_return.csv": b"a\nx\ry\n", "wide.csv": b"a\n" + b"x" * 200_000, "many.csv": many, "notes.txt": b"a\n1\n"}
-    files = downloads(READABLE | UNREADABLE | others)
+    others = {"bare_return.csv": b"a\nx\ry\n", "wide.csv": b"a\n" + b"x" * 200_000, "many.csv": many}
+    files = downloads(READABLE | UNREADABLE | others | {"notes.txt": b"a\n1\n"})
     frame = small_frame(spark, files, DOWNLOAD_FILE)
     assert cells_found(csv_bytes.text_cells(frame)) == cells_by_hand(files)
-    assert set(by_key(csv_bytes.irregular_files(csv_bytes.parse_files(frame)), "file_name")) == {"latin.csv", *UNREADABLE}
+    irregular = csv_bytes.irregular_files(csv_bytes.parse_files(frame))
+    assert set(by_key(irregular, "file_name")) == {"latin.csv", *UNREADABLE}
 
 
 def test_cells_of_all_downloads(spark, data_dir, stored_files):
@@ -113,7 +114,8 @@ def test_headers_of_all_downloads(spark, data_dir, stored_files):
     for file in stored_files:
         header, _ = read_by_hand(file["file_name"], file["content"]) or ([], [])
         names = [normalize_header(raw) for raw in header]
-        expected += [(file["file_id"], at + 1, raw, names[at], names.count(names[at]) > 1) for at, raw in enumerate(header)]
+        for column_no, (raw, name) in enumerate(zip(header, names, strict=True), 1):
+            expected.append((file["file_id"], column_no, raw, name, names.count(name) > 1))
     assert values_of(queries.csv_header_normalization(spark, data_dir), "*") == sorted(expected)
 
 

@@ -32,7 +32,8 @@ def built(spark, tmp_path_factory):
 
 
 def test_reaching_is_unknown_only_without_a_target(spark, built):
-    assert values_of(gold.TARGET_VS_RESULT.read(spark, built), "year", "gap_municipality", "reached_target_municipality") == [
+    comparison = gold.TARGET_VS_RESULT.read(spark, built)
+    assert values_of(comparison, "year", "gap_municipality", "reached_target_municipality") == [
         (2023, None, None),
         (2024, None, False),
         (2024, 0.0, True),
@@ -42,7 +43,8 @@ def test_reaching_is_unknown_only_without_a_target(spark, built):
 
 def test_the_series_takes_the_first_loaded_target(spark, built):
     series = gold.TIME_EVOLUTION.read(spark, built).where("year = 2024 AND aggregation_level = 'state'")
-    assert values_of(series, "municipalities_assessed", "avg_literacy_rate", "literacy_target", "gap") == [(3, 64, 70, -6)]
+    measures = "municipalities_assessed", "avg_literacy_rate", "literacy_target", "gap"
+    assert values_of(series, *measures) == [(3, 64, 70, -6)]
     assert len(data_files(f"{built}/time_evolution")) == 1
 
 
@@ -69,7 +71,8 @@ def test_registering_again_changes_nothing_and_never_repoints_a_table(spark, bui
     assert {table.tableType for table in spark.catalog.listTables("served")} == {"EXTERNAL"}
     points, served_by = dashboard.refresh_dashboard(spark, serving.GoldSources("served", [built]))
     assert set(served_by.values()) == {"catalog"}
-    assert {chart for (chart,) in values_of(points, "chart")} == {"national", "states", "gap", "ranking", "top", "bottom"}
+    charts = {chart for (chart,) in values_of(points, "chart")}
+    assert charts == {"national", "states", "gap", "ranking", "top", "bottom"}
     with pytest.raises(JobError, match="does not point to"):
         serving.register_gold(spark, folder, "served")
 
@@ -93,14 +96,16 @@ def test_a_text_export_gets_its_types_back(spark, folder):
 
 def test_ties_at_the_extremes_go_to_the_row_loaded_first(spark, built):
     extremes = dashboard.top_and_bottom(gold.MUNICIPALITY_INDICATOR.read(spark, built), count=1)
-    assert values_of(extremes, "side", "municipality_id", "label") == [("bottom", "0000003", None), ("top", "0000003", None)]
+    found = values_of(extremes, "side", "municipality_id", "label")
+    assert found == [("bottom", "0000003", None), ("top", "0000003", None)]
 
 
 def test_loads_with_different_columns_read_as_one_table(spark, folder):
     assert read_declared(spark, folder, PANEL).collect() == []
-    write_parquet(f"{folder}/year=2023/state_code=01/a.parquet", [{"municipality_id": "007"}], table_schema(municipality_id=TEXT))
-    later = table_schema(municipality_id=TEXT, literacy_rate=DOUBLE)
-    write_parquet(f"{folder}/year=2024/state_code=01/a.parquet", [{"municipality_id": "007", "literacy_rate": 1.5}], later)
+    loads = {2023: table_schema(municipality_id=TEXT), 2024: table_schema(municipality_id=TEXT, literacy_rate=DOUBLE)}
+    row = {"municipality_id": "007", "literacy_rate": 1.5}
+    for year, schema in loads.items():
+        write_parquet(f"{folder}/year={year}/state_code=01/a.parquet", [row], schema)
     for table in (read_declared(spark, folder, PANEL), read_panel(spark, folder)):
         assert values_of(table, "year", "state_code", "literacy_rate") == [(2023, "01", None), (2024, "01", 1.5)]
 

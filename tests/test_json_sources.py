@@ -19,7 +19,8 @@ def test_only_a_lone_object_is_well_formed(spark):
     others = ['{"year": 1} x', '{"year": 1}{}', '{"year": 1},2', '{"year": 1}]', '{"year": 1', '[{"year": 1}]', "null"]
     others += ["7", "{'year': 1}", '{"year": NaN}', '{"year": 1,}']
     rows = parsed(spark, [" \t", "", *objects, *others])
-    assert {line: row["corrupt"] for line, row in rows.items()} == dict.fromkeys(objects, False) | dict.fromkeys(others, True)
+    corrupt = {line: row["corrupt"] for line, row in rows.items()}
+    assert corrupt == dict.fromkeys(objects, False) | dict.fromkeys(others, True)
     assert [rows[line]["year"] for line in objects] == [None, 1, 2]
     assert {rows[line]["year"] for line in others} == {None}
     assert (rows["{}"]["line_no"], rows["{}"]["dt"]) == (3, date(2026, 3, 2))
@@ -30,7 +31,10 @@ def test_each_field_is_typed_by_itself(spark):
         "municipality_id": {'" 007"': " 007", "7": "7", "1" * 25: "1" * 25, "7.0": None, "true": None, "[7]": None},
         "source": {'"revis\\u00e3o"': "revisão", '"true"': "true", '{"a": 1}': None, "null": None},
         "year": {"2026": 2026, "2026.0": 2026, '" 2026 "': 2026, "2026.5": None, '"x"': None, "true": None},
-        "literacy_percentage": {"61.5": 61.5, "6e1": 60.0, '"61.5"': 61.5, '"61,5"': None, '"NaN"': None, "1e999": None},
+        "literacy_percentage": {
+            **{"61.5": 61.5, "6e1": 60.0, '"61.5"': 61.5},
+            **dict.fromkeys(['"61,5"', '"NaN"', "1e999"]),
+        },
     }
     lines = {(name, text): f'{{"event_id": "e", "{name}": {text}}}' for name, texts in cases.items() for text in texts}
     rows = parsed(spark, list(lines.values()))

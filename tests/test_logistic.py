@@ -11,7 +11,7 @@ from soletra.modeling.classifiers import CHOSEN
 from soletra.modeling.training_set import whole_training_set
 from soletra.sources import dataset
 from tests import exact_models
-from tests.helpers import by_key, rows_of
+from tests.helpers import by_key, rows_of, values_of
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,8 @@ def test_holdout_evaluation(spark, rows, holdout, model_folder, folder):
     stored = spark.read.parquet(f"{folder}/test_predictions").toPandas().set_index("row_no")
     assert stored["probability"].to_dict() == pytest.approx(holdout["probability"].to_dict(), abs=1e-3)
     assert report["model"]["f1"] == pytest.approx(exact_models.f1_score(stored["label"], stored["prediction"]))
-    assert report["model"]["roc_auc"] == pytest.approx(exact_models.area_under_curve(stored["label"], stored["probability"]))
+    area = exact_models.area_under_curve(stored["label"], stored["probability"])
+    assert report["model"]["roc_auc"] == pytest.approx(area)
     assert report["always_1"]["tp"] == report["always_0"]["fn"] == holdout["label"].sum()
     assert (report["always_1"]["balanced_accuracy"], report["always_1"]["roc_auc"]) == (0.5, None)
     assert spark.read.parquet(f"{folder}/roc_points").count() == stored["probability"].nunique()
@@ -90,7 +91,7 @@ def test_nothing_is_evaluated_without_a_saved_model(rows, folder):
 def test_error_analysis(model, rows):
     predictions = classifiers.score(model, split.holdout_rows(rows))
     scored = predictions.toPandas().assign(wrong=lambda frame: frame["label"] != frame["prediction"])
-    shares = {region: row["error_share"] for region, row in by_key(evaluation.errors_by(predictions, "region"), "region").items()}
+    shares = dict(values_of(evaluation.errors_by(predictions, "region"), "region", "error_share"))
     assert shares == pytest.approx(scored.groupby("region")["wrong"].mean().to_dict(), abs=5.01e-4)
     bins = by_key(evaluation.error_histogram(predictions), "error_kind", "bin_no")
     for kind, label in (("false_positive", 0), ("false_negative", 1)):

@@ -111,12 +111,16 @@ def test_correlations_use_pairwise_complete_rows(spark):
     cells = by_key(pairwise_correlations(table, ["a", "b", "c"]), "column_a", "column_b")
     assert len(cells) == pairwise_correlations(table.limit(0), ["a", "b", "c"]).count() == 9
     assert cells["b", "a"]["correlation"] == pytest.approx(np.corrcoef([1, 2, 4], [2, 1, 9])[0, 1])
-    assert (cells["a", "c"]["pair_count"], cells["a", "c"]["correlation"], cells["c", "c"]["correlation"]) == (1, None, 1)
+    assert (cells["a", "c"]["pair_count"], cells["a", "c"]["correlation"]) == (1, None)
+    assert cells["c", "c"]["correlation"] == 1
 
 
 def test_roc_area_counts_ties_half(sliced):
     draw = random.Random(3)
-    scores = {"yes": [float(draw.randrange(5, 30)) for _ in range(40)], "no": [float(draw.randrange(20)) for _ in range(50)]}
+    scores = {
+        "yes": [float(draw.randrange(5, 30)) for _ in range(40)],
+        "no": [float(draw.randrange(20)) for _ in range(50)],
+    }
     scored = frame_of(sliced, scores).selectExpr(
         "value AS score", "int(group = 'yes') AS positives", "int(group = 'no') AS negatives"
     )
@@ -129,7 +133,8 @@ def test_roc_area_counts_ties_half(sliced):
 
 def test_scores_are_zero_where_undefined_and_balanced_over_present_labels(spark):
     scores = classification.with_scores(spark.sql("SELECT 3L AS tn, 1L AS fp, 0L AS fn, 0L AS tp")).first()
-    assert (scores.accuracy, scores.balanced_accuracy, scores.precision, scores.recall, scores.f1) == (0.75, 0.75, 0, 0, 0)
+    assert (scores.accuracy, scores.balanced_accuracy) == (0.75, 0.75)
+    assert (scores.precision, scores.recall, scores.f1) == (0, 0, 0)
 
 
 def test_confusion_cells(spark):

@@ -22,7 +22,8 @@ def read_all(spark, reader, texts):
         (parsing.padded_id, {" 7\t": "0000007", "\xa01100015 ": "1100015", "11000159": "11000159", None: None}),
         (parsing.upper_code, {" ro\xa0": "RO", "": "", None: None}),
         (parsing.number, {" 61.5\xa0": 61.5, "+.5": 0.5, "5.": 5.0, "-1e2": -100.0, "1E+1": 10.0}),
-        (parsing.number, dict.fromkeys(["", "NA", "nan", "inf", "-", "61,5", "1.5d", "72.4%", "1e999", "0x10", "٣", None])),
+        (parsing.number, dict.fromkeys(["", "NA", "nan", "inf", "-", None])),
+        (parsing.number, dict.fromkeys(["61,5", "1.5d", "72.4%", "1e999", "0x10", "٣"])),
         (parsing.whole_number, {"2023": 2023, " 2023.0 ": 2023, "2.023e3": 2023}),
         (parsing.whole_number, dict.fromkeys(["2023.5", "x", "23/24", "3000000000", "1e999", None])),
         (parsing.flag, {"true": True, "True": True, "false": False, "False": False, "TRUE": None, "unknown": None}),
@@ -52,7 +53,12 @@ def test_literals_survive_quotes_and_backslashes(spark):
 
 @pytest.mark.parametrize(
     ("raw", "name"),
-    [("Taxa Alfabetização (%)", "taxa_alfabetizacao"), ("Nº do lote", "no_do_lote"), ("__A  b__", "a_b"), ("%", "column")],
+    [
+        ("Taxa Alfabetização (%)", "taxa_alfabetizacao"),
+        ("Nº do lote", "no_do_lote"),
+        ("__A  b__", "a_b"),
+        ("%", "column"),
+    ],
 )
 def test_header_names_are_plain_and_stable(raw, name):
     assert normalize_header(raw) == name == normalize_header(name)

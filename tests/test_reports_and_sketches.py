@@ -17,7 +17,8 @@ def test_the_report_has_every_fact_of_every_section(spark, data_dir):
     for row in sql_rows(data_dir, STATEMENTS["describe_numeric"]):
         subject = row.pop("column_name")
         assert {metric: facts["describe_numeric", subject, metric]["number"] for metric in row} == pytest.approx(row)
-    yearly_rows = [fact["number"] for (section, _, metric), fact in facts.items() if (section, metric) == ("overview", "row_count")]
+    overview = [fact for fact in facts.values() if fact["section"] == "overview"]
+    yearly_rows = [fact["number"] for fact in overview if fact["metric"] == "row_count"]
     assert sum(yearly_rows) == dataset.panel(spark, data_dir).count()
 
 
@@ -35,7 +36,9 @@ def test_quantile_estimates_are_within_a_thousandth(spark, data_dir):
 
 def test_distinct_estimates_are_close_and_ignore_redelivery(spark):
     events = spark.range(200_000).selectExpr(
-        "string(id) AS event_id", "IF(id % 3 = 0, ' 0', '') || (id % 50000) AS municipality_id", "IF(id < 9, NULL, 2026) AS year"
+        "string(id) AS event_id",
+        "IF(id % 3 = 0, ' 0', '') || (id % 50000) AS municipality_id",
+        "IF(id < 9, NULL, 2026) AS year",
     )
     columns = "scope", "year", "approx_municipalities", "approx_events"
     once = values_of(feed.distinct_coverage(events), *columns)

@@ -1,9 +1,11 @@
 """Tree models, cross-validation and the choice of a winner, on a made-up pattern that no line can separate."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from soletra.errors import TrainingError
 from soletra.modeling import classifiers, folds, interpretation, selection
@@ -70,17 +72,27 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_partitioned(train, data):
     assert chances(first, train) == pytest.approx(chances(second, train))
 
 
-def test_the_first_boosted_trees_are_the_smaller_model(spark, train, data):
-    shortened = classifiers.first_trees(spark, classifiers.fit(data, SMALL_ENSEMBLES["boosted"]), 2)
-    smaller = classifiers.fit(data, Setting("boosted", trees=2, max_depth=2, learning_rate=0.1))
-    assert chances(shortened, train) == pytest.approx(chances(smaller, train))
+def test_the_first_boosted_trees_are_the_smaller_model(train, data):
+    smaller = replace(SMALL_ENSEMBLES["boosted"], trees=2)
+    shortened, _ = classifiers.fit_variants(data, [smaller, SMALL_ENSEMBLES["boosted"]])
+    assert chances(shortened, train) == pytest.approx(chances(classifiers.fit(data, smaller), train))
 
 
-def test_the_first_trees_of_a_forest_vote_alone(spark, train, data):
-    model = classifiers.fit(data, SMALL_ENSEMBLES["forest"])
-    (features,) = data.preparation.transform(train).orderBy("row_no").select("features").first()
-    votes = [tree.predictProbability(features)[1] for tree in model.stages[-1].trees[:3]]
-    assert chances(classifiers.first_trees(spark, model, 3), train)[0] == pytest.approx(np.mean(votes))
+def test_the_first_trees_of_a_forest_vote_alone(train, data):
+    forest = SMALL_ENSEMBLES["forest"]
+    shortened, whole = classifiers.fit_variants(data, [replace(forest, trees=3), forest])
+    (features,) = whole.transform(train).orderBy("row_no").select("features").first()
+    votes = [tree.predictProbability(features)[1] for tree in whole.stages[-1].trees[:3]]
+    assert chances(shortened, train)[0] == pytest.approx(np.mean(votes))
+
+
+def test_each_c_reaches_its_own_optimum_even_on_separable_rows(train):
+    separable = train.withColumn("label", (train[PARTICIPATION] > 90).cast("int")).dropna(subset=["label"])
+    settings = selection.parameter_grid("logistic", c_value=(0.01, 100.0))
+    rows = separable.orderBy("row_no").toPandas()
+    for setting, model in zip(settings, classifiers.fit_variants(whole_training_set(separable), settings), strict=True):
+        exact = exact_models.probabilities(rows, rows, setting.c_value)
+        assert chances(model, separable) == pytest.approx(list(exact), abs=1e-5)
 
 
 def test_one_label_is_not_enough_for_every_family(train):
@@ -104,8 +116,8 @@ def test_each_fold_is_predicted_from_the_others_alone(train):
         exact.append(exact_models.f1_score(held_out["label"], chance > 0.5))
     candidates = {name: CANDIDATES[name] for name in ("majority", "logistic")}
     board = by_key(selection.CrossValidation(train).scoreboard(candidates), "candidate")
-    assert (board["logistic"]["cv_f1"], board["logistic"]["cv_f1_std"]) == pytest.approx((np.mean(exact), np.std(exact)))
-    majority = board["majority"]
+    logistic, majority = board["logistic"], board["majority"]
+    assert (logistic["cv_f1"], logistic["cv_f1_std"]) == pytest.approx((np.mean(exact), np.std(exact)))
     assert [majority[name] for name in ("cv_f1", "cv_balanced_accuracy", "rank_no", "folds")] == [0, 0.5, 2, 5]
 
 
@@ -126,8 +138,13 @@ def test_the_leader_is_tuned_and_the_winner_saved(spark, train, folder):
 
 
 def test_ensembles_of_two_sizes_share_their_fits(train, folder, monkeypatch):
-    fitted = []
-    monkeypatch.setattr(selection, "fit", lambda data, setting: fitted.append(setting.trees) or classifiers.fit(data, setting))
+    fitted, fit_forest = [], RandomForestClassifier.fit
+
+    def counting(learner, rows):
+        fitted.append(learner.getNumTrees())
+        return fit_forest(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counting)
     grid = selection.parameter_grid("forest", trees=(2, 4), max_depth=(3,))
     board = rows_of(selection.grid_search(selection.CrossValidation(train, folds.stratified_folds), grid, folder))
     assert fitted[:-1] == [4] * 5 and fitted[-1] == board[0]["trees"]

@@ -82,7 +82,8 @@ def test_folds_ignore_order_and_partitioning(spark, assign):
 
 def test_preparation_learns_from_the_train_year_alone(spark):
     rate, steady = "municipality_target_participation_rate", "state_target_participation_rate"
-    train = [labelled(2023, region="Sul", state_name="d'Oeste ${x}", **{rate: value, steady: 0.1}) for value in (1.0, 2.0, 4.0, 10.0)]
+    shared = {"region": "Sul", "state_name": "d'Oeste ${x}", steady: 0.1}
+    train = [labelled(2023, **shared, **{rate: value}) for value in (1.0, 2.0, 4.0, 10.0)]
     others = labelled(2023, region="Sul"), labelled(2024, region="Norte", state_name="new", **{rate: 99.0, steady: 2.1})
     rows = split.temporal_split(panel_of(spark, *train, *others))
     matrix = by_key(whole_training_set(split.train_rows(rows)).preparation.matrix(rows, "row_no"), "row_no", "feature")
