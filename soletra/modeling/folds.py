@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soletra.operators.joins import lookup_join
 from soletra.operators.ranking import with_row_number
 
 FOLDS = 5
@@ -17,7 +18,7 @@ def group_folds(rows: DataFrame, group: str = "municipality_id", folds: int = FO
     """
     groups = rows.groupBy(group).agg(F.expr("count(*) AS _size"), F.expr(f"xxhash64({group}, {SEED}) AS _draw"))
     dealt = with_row_number(groups, "_turn", [F.desc("_size"), "_draw", group])
-    return rows.join(dealt.selectExpr(group, f"int((_turn - 1) % {folds}) AS fold"), group)
+    return lookup_join(rows, dealt.selectExpr(group, f"int((_turn - 1) % {folds}) AS fold"), [group])
 
 
 def stratified_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

@@ -6,11 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from soletra.session import slice_rows
 from soletra.storage import checkpointed
 
-SLICE_ROWS_SETTING = "spark.soletra.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
-
 Ordering = Sequence[Column | str]
 
 
@@ -21,14 +19,14 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Ordering, amoun
     only after checking that the largest group is small. Otherwise the sorted rows are cut into slices of
     even size, each slice sums its own rows, and the groups that cross a cut get their offsets by a join.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    limit = slice_rows(rows.sparkSession)
     whole = checkpointed(rows.withColumn("_slice", F.lit(0)))
     size = whole.groupBy(*group).count().selectExpr("max(count) AS largest", "sum(count) AS rows").first()
-    if (size.largest or 0) <= slice_rows:
+    if (size.largest or 0) <= limit:
         return _sum_within_slices(whole, group, order, amounts).drop("_slice")
 
     # The cuts come from a sample, so they are pinned before two branches of the plan depend on them.
-    slices = math.ceil(size.rows / slice_rows)
+    slices = math.ceil(size.rows / limit)
     sliced = checkpointed(whole.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
     corrected = {}
     for amount in amounts:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from soletra.errors import require_columns
 from soletra.functions.parsing import identifier, text_literals
+from soletra.operators.joins import lookup_join
 from soletra.schema import KEY, RATE_RANGE, STATE_CODES
 
 log = logging.getLogger(__name__)
@@ -146,8 +147,7 @@ class UniqueKey(KeyCheck):
         )
 
     def failing_rows(self, table: DataFrame) -> DataFrame:
-        key = F.struct(*self.columns)
-        return table.join(self.findings(table).select(key.alias("_key")), key == F.col("_key"), "left_semi")
+        return lookup_join(table, self.findings(table), self.columns, "left_semi")
 
 
 class KnownIds(KeyCheck):
@@ -158,8 +158,9 @@ class KnownIds(KeyCheck):
     def __init__(self, column: str, directory: DataFrame | None):
         self.columns = [column]
         self.description = f"Every {column} is in the directory"
-        self._known = None if directory is None else directory.select(column).dropna()
-        self.skipped = self._known is None or self._known.isEmpty()
+        ids = None if directory is None else directory.select(column).dropna()
+        self.skipped = ids is None or ids.isEmpty()
+        self._known = None if self.skipped else ids.distinct()
         if self.skipped:
             log.warning("%s is skipped: there are no directory ids to compare %s with", self.name, column)
 
@@ -173,11 +174,11 @@ class KnownIds(KeyCheck):
         return self.findings(table).selectExpr("coalesce(sum(failed_rows), 0) AS failed_rows", f"{details} AS details")
 
     def failing_rows(self, table: DataFrame) -> DataFrame:
-        return table.where("false") if self.skipped else table.join(self._known.distinct(), self.columns, "left_anti")
+        return table.where("false") if self.skipped else lookup_join(table, self._known, self.columns, "left_anti")
 
     def passing_rows(self, table: DataFrame) -> DataFrame:
         """The table's rows that meet the rule."""
-        return table if self.skipped else table.join(self._known.distinct(), self.columns, "left_semi")
+        return table if self.skipped else lookup_join(table, self._known, self.columns, "left_semi")
 
 
 def standard_checks(directory: DataFrame | None) -> list[Check]:

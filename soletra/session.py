@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SLICE_ROWS_SETTING = "spark.soletra.sliceRows"
 # Also applied to a session that someone else has built, unless its owner has set them.
 RUNTIME_DEFAULTS = {
     # Fused code over all of Silver's columns takes the JIT so long to compile that it ran five times slower.
@@ -25,8 +26,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming batches and cross-validation folds run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Joins here often follow an aggregation on the same key; split hot partitions even then.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,6 +44,11 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """How many rows of one group a single task may get before an operator splits the group."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, "250000"))
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

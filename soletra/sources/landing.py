@@ -11,7 +11,7 @@ from soletra.sources.json_events import event_fields, with_json
 from soletra.sources.sinks import write_table
 
 _ENDINGS = ("json", "ndjson", "jsonl")
-_DATE_FOLDER = r"(?:^|/)dt=(\d{4}-\d\d-\d\d)/"
+_DATE_FOLDER = r"/dt=(\d{4}-\d\d-\d\d)/"
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each non-blank line its landing date `dt`, whether it is `corrupt`, and its event fields."""
     parsed = with_json(lines.where(f"{trimmed('line')} != ''"), "line").selectExpr(
         "*",
-        f"try_cast(regexp_extract(file_path, r'{_DATE_FOLDER}') AS DATE) AS dt",
+        f"try_cast(regexp_extract('/' || file_path, r'{_DATE_FOLDER}') AS DATE) AS dt",
         "json_kind IS DISTINCT FROM 'object' AS corrupt",
     )
     return event_fields(parsed, *lines.columns, "dt", "corrupt")

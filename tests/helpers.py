@@ -1,7 +1,8 @@
 """Small tables for tests, and comparison of results without regard to row order."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -42,6 +43,12 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def by_key(frame, *key):
     rows = rows_of(frame)
     keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}

@@ -6,9 +6,9 @@ import pytest
 
 from soletra.analysis import queries as analysis
 from soletra.modeling import queries as modeling
-from soletra.operators.ranking import SLICE_ROWS_SETTING
 from soletra.plans import queries as plans
 from soletra.schema import MEASURES, PANEL, TARGET_BAND
+from soletra.session import SLICE_ROWS_SETTING
 from soletra.sources import dataset
 from tests.helpers import NAN, panel_rows, settings, write_parquet
 from tests.test_sql_equivalents import check_against_sql
@@ -52,6 +52,7 @@ def skewed(tmp_path_factory):
         "gold_time_evolution",
         "label_by_median",
         "feature_matrix",
+        "lag1_pairs",
         "lag1_regression_study",
         "lag1_target_classification",
         "lag1_rolling_backtest",

@@ -11,10 +11,11 @@ from soletra.operators import classification
 from soletra.operators.correlation import linear_relation, pairwise_correlations
 from soletra.operators.dedup import first_per_key
 from soletra.operators.distribution import box_plots, histograms, summarize_values
-from soletra.operators.ranking import SLICE_ROWS_SETTING, running_totals, with_row_number
+from soletra.operators.joins import lookup_join, many_to_many_join
+from soletra.operators.ranking import running_totals, with_row_number
 from soletra.schema import DOUBLE, LONG, TEXT, table_schema
-from soletra.session import small_frame
-from tests.helpers import by_key, rows_of, settings, values_of
+from soletra.session import SLICE_ROWS_SETTING, small_frame
+from tests.helpers import by_key, plan_of, rows_of, settings, values_of
 
 VALUES = table_schema(id=LONG, group=TEXT, value=DOUBLE)
 
@@ -98,6 +99,27 @@ def test_first_per_key_takes_a_whole_row_and_equates_nulls(spark):
     assert values_of(firsts, "group", "id", "value", "copies") == [(None, 1, None, 2), ("a", 3, 2.0, 1)]
 
 
+def test_a_many_to_many_join_loses_and_doubles_nothing(sliced):
+    left = frame_of(sliced, {"hot": [1.0] * 20, "cold": [2.0], "left only": [3.0] * 9, None: [4.0] * 9})
+    right = frame_of(sliced, {"hot": [5.0] * 10, "cold": [6.0], None: [7.0] * 9}).selectExpr("group", "id AS other")
+    joined = many_to_many_join(left, right, "group")
+    assert values_of(joined, "*") == values_of(left.join(right, "group"), "*")
+
+
+def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key", "sha(string(id)) AS text")
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, tiny_partitions):
+        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+        assert sum(row["count"] for row in joined.collect()) == 10_000**2 + 20_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_a_constant_side_has_no_correlation(spark):
     rows = frame_of(spark, {"tied": [0.1] * 30}).repartition(7)
     assert values_of(linear_relation(rows, [], "value", "id"), "correlation", "slope", "intercept") == [(None,) * 3]
