@@ -1,11 +1,13 @@
 """Which measures move with the rate, and with each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soletra.operators.correlation import linear_relation, pairwise_correlations
 from soletra.operators.ranking import summary_rank
-from soletra.operators.reshape import long_form, with_blank_row
+from soletra.operators.reshape import as_array, by_position, name_at
 from soletra.schema import LEVEL_COLUMNS, MEASURES
 
 MATRIX_COLUMNS = (
@@ -18,19 +20,17 @@ MATRIX_COLUMNS = (
 )
 
 
-def correlation_matrix(panel: DataFrame) -> DataFrame:
-    """Pearson's correlation between each two of the main measures."""
-    return pairwise_correlations(panel, MATRIX_COLUMNS)
+def correlation_matrix(panel: DataFrame, columns: Sequence[str] = MATRIX_COLUMNS) -> DataFrame:
+    """Pearson's correlation between each two columns, by default the main measures."""
+    return pairwise_correlations(panel, columns)
 
 
 def level_rate_correlation(panel: DataFrame) -> DataFrame:
     """Each level's mean share, and its correlation with the rate over rows that have all nine levels."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in LEVEL_COLUMNS)
-    shares = with_blank_row(panel.select("literacy_rate", *LEVEL_COLUMNS)).selectExpr(
-        f"IF({complete}, literacy_rate, NULL) AS rate",
-        f"posexplode(array({', '.join(LEVEL_COLUMNS)})) AS (level_no, share)",
-    )
-    related = linear_relation(shares, ["level_no"], "share", "rate", F.expr("avg(share) AS mean_share"))
+    packed = as_array(panel, LEVEL_COLUMNS, [f"IF({complete}, literacy_rate, NULL) AS rate"], never_empty=True)
+    shares = by_position(packed).withColumnRenamed("position", "level_no")
+    related = linear_relation(shares, ["level_no"], "value", "rate", F.expr("avg(value) AS mean_share"))
     extremes = {"most_negative": F.asc_nulls_last("correlation"), "most_positive": F.desc_nulls_last("correlation")}
     defined = F.col("correlation").isNotNull()
     return related.selectExpr("level_no", "mean_share", "pair_count AS complete_rows", "correlation").withColumns(
@@ -41,6 +41,9 @@ def level_rate_correlation(panel: DataFrame) -> DataFrame:
 def rate_leakage_screen(panel: DataFrame) -> DataFrame:
     """Every measure by how closely it tracks the rate. One near the top would hand a model its answer."""
     others = [measure for measure in MEASURES if measure != "literacy_rate"]
-    values = long_form(with_blank_row(panel.selectExpr(*MEASURES)), others, ["literacy_rate"])
-    rank = summary_rank(F.abs("correlation").desc_nulls_last(), "column_name")
-    return linear_relation(values, ["column_name"], "value", "literacy_rate").withColumn("rank_no", rank)
+    values = by_position(as_array(panel, others, ["literacy_rate"], never_empty=True))
+    return (
+        linear_relation(values, ["position"], "value", "literacy_rate")
+        .selectExpr(f"{name_at(others)} AS column_name", "pair_count", "correlation", "slope", "intercept")
+        .withColumn("rank_no", summary_rank(F.abs("correlation").desc_nulls_last(), "column_name"))
+    )

@@ -1,5 +1,7 @@
 """How the measures of a panel are distributed. All quantiles are exact."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from soletra.analysis.profile import by_dimension
 from soletra.functions.parsing import text_literals
 from soletra.operators.distribution import box_plots, histograms, summarize_values
 from soletra.operators.ranking import summary_rank
-from soletra.operators.reshape import long_form
+from soletra.operators.reshape import as_array, by_position, long_form
 from soletra.schema import LEVEL_COLUMNS, MEASURES, TARGET_BAND
 
 # The main measures and the number of bins that each is drawn with.
@@ -22,9 +24,10 @@ HISTOGRAM_BINS = {
 def describe_numeric(panel: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, quartiles and extremes of the year and of every measure."""
     columns = ["year", *MEASURES]
-    names = panel.sparkSession.sql(f"SELECT explode(array({text_literals(columns)})) AS column_name")
+    names = panel.sparkSession.sql(f"SELECT posexplode(array({text_literals(columns)})) AS (position, column_name)")
+    summaries = summarize_values(by_position(as_array(panel, columns)), ["position"])
     statistics = "mean", "std", "min_value", "q1", "median", "q3", "max_value"
-    return names.join(summarize_values(long_form(panel, columns), ["column_name"]), "column_name", "left").selectExpr(
+    return names.join(summaries, "position", "left").selectExpr(
         "column_name", "coalesce(value_count, 0) AS value_count", *statistics
     )
 
@@ -39,9 +42,9 @@ def rate_stats_by_group(panel: DataFrame) -> DataFrame:
     )
 
 
-def numeric_histograms(panel: DataFrame) -> DataFrame:
-    """Equal-width histograms of the main measures."""
-    return histograms(long_form(panel, list(HISTOGRAM_BINS)), "column_name", HISTOGRAM_BINS)
+def numeric_histograms(panel: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> DataFrame:
+    """Equal-width histograms of the columns that `bins` names, by default the main measures."""
+    return histograms(long_form(panel, list(bins)), "column_name", bins)
 
 
 def box_plot_statistics(panel: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Where municipalities and states stand against their targets, and who needs support first."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ def target_trajectory(panel: DataFrame) -> DataFrame:
     return panel.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({names})")
 
 
-def target_attainment(panel: DataFrame, target: str = LABEL_TARGET) -> DataFrame:
-    """The share of rows that reach a municipal target: overall, and by year, region and state."""
+def target_attainment(
+    panel: DataFrame, target: str = LABEL_TARGET, dimensions: Sequence[str] = ("year", "region", "state_name")
+) -> DataFrame:
+    """The share of rows that reach a municipal target: overall, and per category of each dimension."""
     labelled = label_by_target(panel, target).selectExpr("*", "'all' AS `all`")
-    grouped = by_dimension(labelled, [target, "literacy_rate", "label"], ["all", "year", "region", "state_name"])
+    grouped = by_dimension(labelled, [target, "literacy_rate", "label"], ["all", *dimensions])
     reached = F.expr("sum(label) AS reached")
     related = linear_relation(grouped, ["dimension", "category"], target, "literacy_rate", reached)
     return related.where("category IS NOT NULL").selectExpr(

@@ -51,7 +51,8 @@ _LOCATIONS = {
 
 
 def _backtest(args: Namespace) -> split.Backtest:
-    return split.Backtest(args.train_year, args.test_year, args.target)
+    given = {field.name: getattr(args, field.name) for field in fields(split.Backtest) if field.name in args}
+    return split.Backtest(**given)
 
 
 def _panel(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -224,6 +225,9 @@ def build_parser() -> argparse.ArgumentParser:
     years.add_argument("--train-year", type=int, default=split.DEFAULT_BACKTEST.train_year)
     years.add_argument("--test-year", type=int, default=split.DEFAULT_BACKTEST.test_year)
     years.add_argument("--target", default=split.DEFAULT_BACKTEST.target, help="the column that a rate must reach")
+    labels = argparse.ArgumentParser(add_help=False, parents=[years])
+    labels.add_argument("--labelling", choices=split.LABELLINGS, default=split.DEFAULT_BACKTEST.labelling)
+    labels.add_argument("--threshold", type=float, help="the rate for threshold labelling; by default the median")
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--every", help="run for good at an interval such as '1 minute', instead of catching up")
     pace.add_argument("--files-per-batch", type=int, default=runner.MAX_FILES_PER_BATCH)
@@ -253,12 +257,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--fallback", nargs="*", default=(), help="further places to look for Silver")
     command("explore", _explore, "silver", "output")
 
-    command("split", _split, "silver", "splits", shared=[years])
-    command("train", _train, "silver", "splits", "model", shared=[years])
+    command("split", _split, "silver", "splits", shared=[labels])
+    command("train", _train, "silver", "splits", "model", shared=[labels])
     command("evaluate", _evaluate, "splits", "model", "reports")
     command("score", _score, "silver", "model", "output")
     command("lag-study", _lag_study, "silver", shared=[years])
-    command("raw-to-model", _raw_to_model, "bronze", "landing", "output", shared=[years])
+    command("raw-to-model", _raw_to_model, "bronze", "landing", "output", shared=[labels])
 
     command("stream-land", _stream_land, "records", "landing", "state", shared=[pace])
     command("stream-deliveries", _stream_deliveries, "records", "state", shared=[pace])

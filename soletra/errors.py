@@ -11,6 +11,10 @@ class JobError(Exception):
     """A job stopped for a reason that its operator can act on."""
 
 
+class InvalidRequestError(JobError, ValueError):
+    """A job was given parameters that make no sense."""
+
+
 class MissingInputError(JobError):
     """A required table, file or model is absent or holds no rows."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soletra.errors import require_columns
+from soletra.errors import InvalidRequestError, require_columns
 from soletra.operators.distribution import summarize_values
 from soletra.schema import RATE_RANGE, target_column
 
@@ -23,7 +23,7 @@ def label_by_threshold(panel: DataFrame, threshold: float | None = None) -> Data
     if threshold is None:
         threshold = summarize_values(panel.selectExpr("literacy_rate AS value"), ()).select("median").first()[0]
     elif threshold > RATE_RANGE[1]:
-        raise ValueError(f"the threshold is a percentage, not a test score: {threshold} is too high")
+        raise InvalidRequestError(f"the threshold is a percentage, not a test score: {threshold} is too high")
     return panel.withColumn("threshold", F.lit(threshold).cast("double")).selectExpr(
         "*", "IF(literacy_rate >= threshold, 1, 0) AS label"
     )

@@ -8,9 +8,9 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soletra.errors import TrainingError, require_columns
+from soletra.errors import InvalidRequestError, TrainingError, require_columns
 from soletra.modeling.features import FEATURES, REGION_CODE, column_verdicts
-from soletra.modeling.labels import LABEL_TARGET, label_by_target
+from soletra.modeling.labels import LABEL_TARGET, label_by_target, label_by_threshold
 from soletra.schema import DOUBLE, INT, KEY, LONG, PANEL, TEXT, table_schema
 from soletra.session import run_concurrently
 from soletra.sources.panel import find_panel
@@ -21,6 +21,7 @@ from soletra.sources.stamps import Stamp, fingerprint, produce_once
 log = logging.getLogger(__name__)
 
 TABLE_NAME = "training_split"
+LABELLINGS = ("target", "threshold")
 SIDES = ("train", "test")
 SPLIT = table_schema(
     row_no=LONG,
@@ -38,18 +39,27 @@ SPLIT = table_schema(
 
 @dataclass(frozen=True)
 class Backtest:
-    """The two years and the target column. A random split would let a model learn from the future, so it is refused."""
+    """The two years, and what a rate must reach to be labelled 1.
+
+    `labelling` is 'target', for the row's value in the `target` column, or 'threshold', for one percentage
+    that defaults to the median of all years. A random split would let a model learn from the future, so any
+    `strategy` other than 'temporal' is refused.
+    """
 
     train_year: int = 2023
     test_year: int = 2024
     target: str = LABEL_TARGET
+    labelling: str = "target"
+    threshold: float | None = None
     strategy: str = "temporal"
 
     def __post_init__(self):
         if self.strategy != "temporal":
-            raise ValueError(f"only a split by year is allowed, not {self.strategy!r}")
+            raise InvalidRequestError(f"only a split by year is allowed, not {self.strategy!r}")
+        if self.labelling not in LABELLINGS:
+            raise InvalidRequestError(f"unknown labelling {self.labelling!r}")
         if self.train_year >= self.test_year:
-            raise ValueError("the train year must come before the test year")
+            raise InvalidRequestError("the train year must come before the test year")
 
 
 DEFAULT_BACKTEST = Backtest()
@@ -70,8 +80,11 @@ def model_features(panel: DataFrame, *keep: str) -> DataFrame:
 def temporal_split(panel: DataFrame, backtest: Backtest = DEFAULT_BACKTEST) -> DataFrame:
     """The labelled rows of both years with their `split`, their municipality as the group, and the features."""
     side = f"IF(year = {backtest.train_year}, 'train', 'test') AS split"
-    labelled = label_by_target(_in_years(panel, backtest), backtest.target)
-    return model_features(labelled, "row_no", side, "municipality_id", "label")
+    if backtest.labelling == "target":
+        labelled = label_by_target(panel, backtest.target)
+    else:
+        labelled = label_by_threshold(panel, backtest.threshold)
+    return model_features(_in_years(labelled, backtest), "row_no", side, "municipality_id", "label")
 
 
 def train_rows(split: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def lay_out(rows: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame:
     """Partition and sort by a unique key, so that seeded sampling draws the same rows on any cluster.
 
-    A fit runs hundreds of short jobs, each paying for every task, so tasks grow with the root of the rows.
+    A fit runs hundreds of short jobs, each paying for every task, so tasks grow only with the root of the
+    rows until they hold a million each.
     """
-    return rows.repartition(math.isqrt(row_count // 5000) + 1, *key).sortWithinPartitions(*key)
+    tasks = max(math.isqrt(row_count // 5000), row_count // 1_000_000) + 1
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
 @dataclass

@@ -1,30 +1,31 @@
-"""Exact distinct counts of all columns of a table, through one shuffle of the distinct cells."""
+"""Exact distinct counts of all columns of a table; each column is read once, and only distinct cells are shuffled."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from soletra.operators.reshape import long_form, union_all, with_blank_row
+from soletra.operators.reshape import as_array, by_position, name_at, union_all
 
 
-def distinct_counts(table: DataFrame) -> DataFrame:
-    """Per column: the exact number of `distinct_values` besides null, whether it `has_nulls`, and its least value."""
-    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    textual = [column for column in table.columns if column not in numeric]
-    marked = with_blank_row(table.selectExpr("*", "true AS _is_row"))
-    cells = union_all(
-        [
-            long_form(marked, textual, ["_is_row"], value="text", kind="STRING"),
-            long_form(marked, numeric, ["_is_row"], value="number"),
-        ]
-    )
+def _count_values(table: DataFrame, columns: Sequence[str], kind: str, least: str) -> DataFrame:
+    cells = by_position(as_array(table, columns, ["true AS is_row"], kind, never_empty=True))
     return (
         cells.distinct()
-        .groupBy("column_name")
+        .groupBy(F.expr(f"{name_at(columns)} AS column_name"))
         .agg(
-            F.expr("count(text) + count(number) AS distinct_values"),
-            F.expr("count_if(_is_row AND text IS NULL AND number IS NULL) > 0 AS has_nulls"),
-            F.expr("min(text) AS least_text"),
-            F.expr("min(number) AS least_number"),
+            F.expr("count(value) AS distinct_values"),
+            F.expr("count_if(is_row AND value IS NULL) > 0 AS has_nulls"),
+            F.expr(f"min(value) AS {least}"),
         )
     )
+
+
+def distinct_counts(table: DataFrame) -> DataFrame:
+    """Per column: the exact number of `distinct_values` besides null, whether it `has_nulls`, and its least value."""
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    textual = [column for column in table.columns if column not in numeric]
+    return union_all(
+        [_count_values(table, textual, "STRING", "least_text"), _count_values(table, numeric, "DOUBLE", "least_number")]
+    )

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soletra.functions.parsing import identifier, text_literals
-from soletra.operators.reshape import with_blank_row
+from soletra.operators.reshape import as_array, name_at
 
 
 def linear_relation(rows: DataFrame, group: Sequence[str], x: str, y: str, *aggregates: Column) -> DataFrame:
@@ -33,20 +32,17 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
 
     Only one triangle is computed; the other mirrors it.
     """
-    values = ", ".join(f"double({identifier(column)})" for column in columns)
     triangle = (
-        with_blank_row(table.select(*columns))
-        .selectExpr(f"array({values}) AS cells")
+        as_array(table, columns, never_empty=True)
         .selectExpr("cells", "posexplode(cells) AS (a, x)")
         .selectExpr("a", "x", "posexplode(slice(cells, 1, a + 1)) AS (b, y)")
     )
-    names = f"array({text_literals(columns)})"
     return (
         linear_relation(triangle, ["a", "b"], "x", "y")
         .selectExpr("*", "explode(array_distinct(array(array(a, b), array(b, a)))) AS cell")
         .selectExpr(
-            f"{names}[cell[0]] AS column_a",
-            f"{names}[cell[1]] AS column_b",
+            f"{name_at(columns, 'cell[0]')} AS column_a",
+            f"{name_at(columns, 'cell[1]')} AS column_b",
             "pair_count",
             "IF(a = b, sign(correlation), correlation) AS correlation",
         )

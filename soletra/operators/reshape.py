@@ -18,6 +18,31 @@ def without_nan(table: DataFrame) -> DataFrame:
     return table.selectExpr(*columns)
 
 
+def as_array(
+    table: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), kind: str = "DOUBLE", never_empty: bool = False
+) -> DataFrame:
+    """The columns as one array `cells` of the given kind, beside the `keep` columns.
+
+    `never_empty` adds a row of nulls. Statistics ignore it, but it gives every column a group in an empty table.
+    """
+    values = ", ".join(f"CAST({identifier(column)} AS {kind})" for column in columns)
+    packed = table.selectExpr(*keep, f"CAST(array({values}) AS ARRAY<{kind}>) AS cells")
+    if not never_empty:
+        return packed
+    blank = table.sparkSession.sql(f"SELECT array_repeat(CAST(NULL AS {kind}), {len(columns)}) AS cells")
+    return packed.unionByName(blank, allowMissingColumns=True)
+
+
+def by_position(packed: DataFrame) -> DataFrame:
+    """One row per cell of `as_array` rows, with its `position` and `value`; positions group faster than names."""
+    return packed.selectExpr("*", "posexplode(cells) AS (position, value)").drop("cells")
+
+
+def name_at(columns: Sequence[str], position: str = "position") -> str:
+    """Expression for the name of the column at a position."""
+    return f"string(array({text_literals(columns)})[{position}])"
+
+
 def long_form(
     table: DataFrame,
     columns: Sequence[str],
@@ -27,16 +52,8 @@ def long_form(
     kind: str = "DOUBLE",
 ) -> DataFrame:
     """One row per input row and column, with the column's name and its value as `kind`; nulls stay."""
-    values = ", ".join(f"CAST({identifier(column)} AS {kind})" for column in columns)
-    return table.selectExpr(
-        *keep, f"posexplode(CAST(array({values}) AS ARRAY<{kind}>)) AS (_position, {value})"
-    ).selectExpr(*keep, f"string(array({text_literals(columns)})[_position]) AS {name}", value)
-
-
-def with_blank_row(table: DataFrame) -> DataFrame:
-    """Add one row of nulls. Statistics ignore it, but it gives every column a group even if the table is empty."""
-    blank = table.sparkSession.sql(f"SELECT NULL AS {identifier(table.columns[0])}")
-    return table.unionByName(blank, allowMissingColumns=True)
+    cells = as_array(table, columns, keep, kind).selectExpr(*keep, f"posexplode(cells) AS (position, {value})")
+    return cells.selectExpr(*keep, f"{name_at(columns)} AS {name}", value)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

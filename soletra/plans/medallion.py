@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from soletra.errors import JOB_FAILURES, JobError, headline
+from soletra.errors import JOB_FAILURES, InvalidRequestError, JobError, headline
 from soletra.plans import bronze, gold, silver
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def run_medallion(spark: SparkSession, lake: Lake, stages: Collection[str] = STA
     """Run the chosen stages in their natural order, stopping at the first failure."""
     unknown = set(stages) - set(STAGES)
     if unknown:
-        raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
+        raise InvalidRequestError(f"unknown stages: {', '.join(sorted(unknown))}")
     jobs = {
         "ingest": lambda: bronze.require_complete(bronze.ingest_folder(spark, lake.sources, lake.bronze)),
         "silver": lambda: silver.build_from_layers(spark, lake.bronze, lake.landing, lake.silver, lake.reports),

@@ -80,14 +80,16 @@ def _checked_header(text: str) -> list[str]:
 
 def _chunks(file: dict, with_records: bool) -> Iterator[_Chunk]:
     try:
-        text, file["encoding"] = _decode(file["file_name"], file.pop("content"))
+        text, encoding = _decode(file["file_name"], file.pop("content"))
         header = _checked_header(text)
     except (csv.Error, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield _Chunk({**file, "problem": str(error)}, 0, [None])
         return
-    file["column_names"] = [normalize_header(name) for name in header]
-    for number, records in enumerate(itertools.batched(_records(text) if with_records else [header], _BATCH_RECORDS)):
-        yield _Chunk(file, number * _BATCH_RECORDS, records)
+    yield _Chunk({**file, "encoding": encoding, "column_names": list(map(normalize_header, header))}, 0, [header])
+    if with_records:
+        padded = (record + [""] * (len(header) - len(record)) for record in itertools.islice(_records(text), 1, None))
+        for number, records in enumerate(itertools.batched(padded, _BATCH_RECORDS)):
+            yield _Chunk(file, 1 + number * _BATCH_RECORDS, records)
 
 
 def _to_arrow(chunks: Sequence[_Chunk], schema: pa.Schema) -> pa.RecordBatch:
@@ -117,8 +119,9 @@ def _parse(batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_records: b
 def parse_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     """One row per record of every file whose name contains `.csv`, beside the file's other columns.
 
-    Record 0 is the header, and `column_names` its normalized form. An unreadable file has only record 0,
-    with the reason in `problem`. Files are spread over tasks by size first, as parsing outweighs moving them.
+    Record 0 is the header; it alone has the `encoding` and the normalized `column_names`. Short records are
+    padded with empty cells. An unreadable file has only record 0, with the reason in `problem`. Files are
+    first spread evenly over tasks, as parsing outweighs moving them.
     """
     schema = StructType([*files.drop("content").schema, *_PARSED])
     parse = partial(_parse, schema=to_arrow_schema(schema), with_records=with_records)
@@ -130,8 +133,8 @@ def text_cells(files: DataFrame) -> DataFrame:
     return (
         parse_files(files.select("file_id", "file_name", "content"))
         .where("record_no > 0")
-        .selectExpr("file_id", "record_no", "cells", "explode(sequence(1, size(column_names))) AS column_no")
-        .selectExpr("file_id", "record_no", "column_no", f"{null_if_marker('get(cells, column_no - 1)')} AS cell")
+        .selectExpr("file_id", "record_no", "posexplode(cells) AS (position, cell)")
+        .selectExpr("file_id", "record_no", "position + 1 AS column_no", f"{null_if_marker('cell')} AS cell")
     )
 
 

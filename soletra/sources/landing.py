@@ -26,7 +26,7 @@ def archive_lines(files: DataFrame) -> DataFrame:
     """The numbered lines of JSON Lines files held in a table, spread evenly over tasks however large one file is."""
     return (
         files.where(rf"file_path RLIKE r'(?i)\.({'|'.join(_ENDINGS)})\z'")
-        .selectExpr("file_id", "file_path", r"posexplode(split(content, '\r?\n')) AS (position, line)")
+        .selectExpr("file_id", "file_path", r"posexplode(split(content, '\n')) AS (position, line)")
         .selectExpr("file_id", "file_path", "position + 1L AS line_no", "line")
         .hint("rebalance")
     )

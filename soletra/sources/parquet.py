@@ -11,7 +11,10 @@ from soletra.session import RUNTIME_DEFAULTS, set_defaults
 from soletra.sources.translation import ENGLISH_NAMES
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader for a path that must exist. Every job starts here, so this is also where a session gets its defaults."""
+    if not storage.exists(spark, path):
+        raise MissingInputError(f"no table at {path}")
     set_defaults(spark, RUNTIME_DEFAULTS)
     return spark.read
 
@@ -22,12 +25,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     Files of separate loads may omit columns; those come back as typed nulls, and partition columns get
     their declared type from the paths. An empty folder gives no rows.
     """
-    try:
-        table = _reader(spark).schema(schema).parquet(path)
-    except AnalysisException as error:
-        if storage.exists(spark, path):
-            raise
-        raise MissingInputError(f"no table at {path}") from error
+    table = _reader(spark, path).schema(schema).parquet(path)
     return table if table.columns == schema.names else table.selectExpr(*schema.names)
 
 
@@ -37,11 +35,11 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     Silver's columns, in either language, keep their declared type even where only the paths hold them.
     """
     try:
-        table = _reader(spark).option("mergeSchema", True).parquet(path)
+        table = _reader(spark, path).option("mergeSchema", True).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        raise MissingInputError(f"no table at {path}") from error
+        raise MissingInputError(f"no files at {path}") from error
     declared = {field.name: field.dataType for field in PANEL}
     schema = StructType(
         [

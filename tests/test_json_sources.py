@@ -6,12 +6,13 @@ from pathlib import Path
 from soletra.schema import EVENT, LANDING_FILE
 from soletra.session import small_frame
 from soletra.sources import landing
-from tests.helpers import by_key, values_of
+from tests.helpers import rows_of, values_of
 
 
 def parsed(spark, lines):
     file = {"file_id": 1, "file_path": "x/dt=2026-03-02/retry/a.JSON", "content": "\r\n".join(lines)}
-    return by_key(landing.parse_lines(landing.archive_lines(small_frame(spark, [file], LANDING_FILE))), "line")
+    rows = rows_of(landing.parse_lines(landing.archive_lines(small_frame(spark, [file], LANDING_FILE))))
+    return {lines[row["line_no"] - 1]: row for row in rows}
 
 
 def test_only_a_lone_object_is_well_formed(spark):

@@ -19,6 +19,8 @@ def labelled(year, rate=50.0, **features):
 def test_a_threshold_is_a_percentage_and_keeps_unrated_rows(spark):
     panel = panel_of(spark, {"literacy_rate": 61.0}, {"literacy_rate": 62.0}, {})
     assert values_of(labels.label_by_threshold(panel, 62), "row_no", "label") == [(1, 0), (2, 1), (3, 0)]
+    by_median = split.temporal_split(panel, split.Backtest(labelling="threshold"))
+    assert values_of(by_median, "row_no", "label") == [(1, 0), (2, 1), (3, 0)]
     with pytest.raises(ValueError, match="percentage"):
         labels.label_by_threshold(panel, 743)
 
