@@ -1,4 +1,4 @@
-"""Tree models, cross-validation and the choice of a winner, on a made-up pattern that no line can separate."""
+"""Tree models, cross-validation and the choice of a winner, mostly on a made-up pattern that no line can separate."""
 
 import random
 from dataclasses import replace
@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from soletra.errors import TrainingError
-from soletra.modeling import classifiers, folds, interpretation, selection
+from soletra.modeling import classifiers, folds, interpretation, queries, selection
 from soletra.modeling.classifiers import CANDIDATES, Setting
 from soletra.modeling.split import SPLIT
 from soletra.modeling.training_set import whole_training_set
@@ -66,6 +66,13 @@ def test_trees_generalize_and_survive_storage(spark, data, setting, folder):
     assert sum(row["importance"] for row in importances) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("query", [queries.forest_classifier, queries.boosted_classifier])
+def test_full_size_ensembles_beat_chance_in_the_test_year(spark, data_dir, query):
+    sides = query(spark, data_dir).toPandas().groupby("split")
+    areas = {side: exact_models.area_under_curve(rows["label"], rows["probability"]) for side, rows in sides}
+    assert areas["train"] > 0.65 and areas["test"] > 0.6
+
+
 def test_a_forest_does_not_depend_on_how_its_rows_are_partitioned(train, data):
     reordered = whole_training_set(train.orderBy("region").repartition(5))
     first, second = (classifiers.fit(rows, SMALL_ENSEMBLES["forest"]) for rows in (data, reordered))
