@@ -216,7 +216,8 @@ def linear_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the Bronze tables and events to a trained model and its test-year predictions."""
     inputs = [dataset.path(data_dir, name) for name in (*dataset.BATCH_TABLES, "measurement_events")]
-    tables, events = clean_tables(dataset_bronze(spark, data_dir)), dataset.optional_events(spark, data_dir)
+    tables = clean_tables(dataset_bronze(spark, data_dir))
+    events = dataset.optional_table(spark, data_dir, "measurement_events")
     folder = storage.scratch_folder(spark, "raw-to-model")
     return run_raw_to_model(spark, tables, events, fingerprint(spark, *inputs), folder)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soletra.session import slice_rows
+from soletra.session import MAX_TASKS, slice_rows
 from soletra.storage import checkpointed
 
 
@@ -39,5 +39,5 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     dealt = lookup_join(left, heavy, [key], "left").withColumn("_block", F.pmod(F.hash(*left.columns), block_count))
     copied = lookup_join(right, heavy, [key], "left")
     copied = copied.withColumn("_block", F.explode(F.sequence(F.lit(0), block_count - 1)))
-    tasks = max(tasks, left.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(min(tasks, MAX_TASKS), left.sparkSession.sparkContext.defaultParallelism)
     return dealt.repartition(tasks, key, "_block").join(copied, [key, "_block"]).drop("_blocks", "_block")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soletra.session import slice_rows
+from soletra.session import MAX_TASKS, slice_rows
 from soletra.storage import checkpointed
 
 Ordering = Sequence[Column | str]
@@ -26,14 +26,14 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Ordering, amoun
         return _sum_within_slices(whole, group, order, amounts).drop("_slice")
 
     # The cuts come from a sample, so they are pinned before two branches of the plan depend on them.
-    slices = math.ceil(size.rows / limit)
+    slices = min(math.ceil(size.rows / limit), MAX_TASKS)
     sliced = checkpointed(whole.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
     corrected = {}
     for amount in amounts:
         corrected[f"{amount}_upto"] = F.expr(f"{amount}_upto + coalesce(_carry.{amount}_before, 0)")
         corrected[f"{amount}_total"] = F.expr(f"coalesce(_carry.{amount}_total, {amount}_total)")
     return (
-        _sum_within_slices(sliced.repartition(slices, "_slice"), group, order, amounts)
+        _sum_within_slices(sliced.repartitionById(slices, "_slice"), group, order, amounts)
         .withColumn("_piece", F.struct("_slice", *group))
         .join(F.broadcast(_carries(sliced, group, amounts)), "_piece", "left")
         .withColumns(corrected)

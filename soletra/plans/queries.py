@@ -92,7 +92,8 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, gate and write Silver from the Bronze tables and events, and return it as stored."""
     folder = storage.scratch_folder(spark, "silver")
     tables = cleaning.clean_tables(bronze.dataset_bronze(spark, data_dir))
-    silver.build_silver(tables, dataset.optional_events(spark, data_dir), folder, f"{folder}/reports")
+    events = dataset.optional_table(spark, data_dir, "measurement_events")
+    silver.build_silver(tables, events, folder, f"{folder}/reports")
     return silver.read_silver(spark, folder)
 
 

@@ -19,12 +19,11 @@ _GATED_LOAD = table_schema(load_name=TEXT, total_rows=LONG, failed_checks=TEXT,
 
 
 def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return directory_ids(dataset.table(spark, data_dir, "municipality_directory"))
+    return directory_ids(dataset.optional_table(spark, data_dir, "municipality_directory"))
 
 
 def _checks(spark: SparkSession, data_dir: str) -> list[Check]:
-    present = storage.exists(spark, dataset.path(data_dir, "municipality_directory"))
-    return standard_checks(_directory(spark, data_dir) if present else None)
+    return standard_checks(_directory(spark, data_dir))
 
 
 def _stored_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The Spark session, and the few things that jobs do with it besides running DataFrames."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -11,18 +12,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_ROWS_SETTING = "spark.soletra.sliceRows"
+# However large the data, no operator asks for more tasks than this; its slices grow instead.
+MAX_TASKS = 20_000
 # Also applied to a session that someone else has built, unless its owner has set them.
 RUNTIME_DEFAULTS = {
-    # Fused code over all of Silver's columns takes the JIT so long to compile that it ran five times slower.
+    # Fused code over all of Silver's columns takes the JIT so long to compile that it can be five times slower.
     "spark.sql.codegen.maxFields": "32",
     # Parsing files and opening a writer per partition cost far more per byte than Spark's default assumes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
-SETTINGS = {
-    **RUNTIME_DEFAULTS,
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming batches and cross-validation folds run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -33,8 +33,10 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; the master defaults to what `spark-submit` names."""
-    builder = SparkSession.builder.appName("soletra").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("soletra").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, {**RUNTIME_DEFAULTS, "spark.sql.session.timeZone": "UTC"})
+    return spark
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
@@ -44,6 +46,22 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may get before an operator splits the group."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, "250000"))

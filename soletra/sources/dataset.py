@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from soletra import storage
 from soletra.operators.reshape import without_nan
 from soletra.schema import DOWNLOAD_FILE, EVENT, LANDING_FILE, PANEL, STREAM_RECORD
+from soletra.session import empty_frame
 from soletra.sources import deliveries
 from soletra.sources.parquet import read_declared
 
@@ -42,7 +43,7 @@ def panel(spark: SparkSession, folder: str) -> DataFrame:
     return without_nan(table(spark, folder, "literacy_panel"))
 
 
-def optional_events(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The dataset's landed events, if it has any."""
-    present = storage.exists(spark, path(folder, "measurement_events"))
-    return table(spark, folder, "measurement_events") if present else None
+def optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that jobs can do without: if the dataset lacks it, it has its columns and no rows."""
+    present = storage.exists(spark, path(folder, name))
+    return table(spark, folder, name) if present else empty_frame(spark, SCHEMAS[name])

@@ -28,6 +28,6 @@ def csv_header_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the landing files as a typed event, with corrupt lines flagged and quarantined."""
-    lines = landing.archive_lines(dataset.table(spark, data_dir, "landing_files"))
+    lines = landing.archive_lines(dataset.optional_table(spark, data_dir, "landing_files"))
     scanned = landing.scan_lines(lines, f"{storage.scratch_folder(spark, 'landing-scan')}/corrupt_lines")
     return scanned.select("file_id", "line_no", "dt", "corrupt", *EVENT.names)

@@ -1,6 +1,9 @@
 """Named queries that replay a dataset's feed through a streaming job and return what the job has stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from soletra import storage
 from soletra.plans import bronze, cleaning, gold, silver
@@ -8,12 +11,15 @@ from soletra.sources import dataset, landing
 from soletra.sources.parquet import read_declared
 from soletra.sources.sinks import write_partitioned
 from soletra.streaming import events, monitors, records
-from soletra.streaming.runner import catch_up, replay
+from soletra.streaming.runner import backfill
 from soletra.streaming.silver_upsert import upsert_silver
 
+_EVENTS, _RECORDS = "measurement_events", "stream_records"
+
 
-def _feed(spark: SparkSession, data_dir: str, name: str = "measurement_events") -> DataFrame:
-    return replay(spark, dataset.path(data_dir, name), dataset.SCHEMAS[name])
+def _replay(spark: SparkSession, data_dir: str, name: str, job: Callable[..., DataStreamWriter], *arguments) -> None:
+    """Run `job(stream, *arguments)` over one of the dataset's feeds."""
+    backfill(spark, dataset.path(data_dir, name), dataset.SCHEMAS[name], lambda stream: job(stream, *arguments))
 
 
 def _municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +28,7 @@ def _municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(spark: SparkSession, data_dir: str) -> str:
     folder = storage.scratch_folder(spark, "landing")
-    catch_up(records.land_records(_feed(spark, data_dir, "stream_records"), f"{folder}/streaming", folder))
+    _replay(spark, data_dir, _RECORDS, records.land_records, f"{folder}/streaming", folder)
     return folder
 
 
@@ -40,21 +46,21 @@ def stream_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received, written and error counts per delivery."""
     folder = storage.scratch_folder(spark, "deliveries")
-    catch_up(records.count_deliveries(_feed(spark, data_dir, "stream_records"), folder))
+    _replay(spark, data_dir, _RECORDS, records.count_deliveries, folder)
     return records.delivery_counts(spark, folder).read()
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the feed exactly once."""
     folder = storage.scratch_folder(spark, "unique-events")
-    catch_up(events.deduplicate_events(_feed(spark, data_dir), folder))
+    _replay(spark, data_dir, _EVENTS, events.deduplicate_events, folder)
     return events.unique_events(spark, folder).read()
 
 
 def stream_latest_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest event per municipality and year."""
     folder = storage.scratch_folder(spark, "latest")
-    catch_up(events.track_latest(_feed(spark, data_dir), folder))
+    _replay(spark, data_dir, _EVENTS, events.track_latest, folder)
     return events.latest_measurements(spark, folder).read()
 
 
@@ -62,7 +68,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, started from the batch tables and then kept current batch by batch."""
     folder = storage.scratch_folder(spark, "silver-upsert")
     tables = cleaning.clean_tables(bronze.dataset_bronze(spark, data_dir))
-    catch_up(upsert_silver(_feed(spark, data_dir), tables, folder, folder))
+    _replay(spark, data_dir, _EVENTS, upsert_silver, tables, folder, folder)
     return silver.read_silver(spark, folder)
 
 
@@ -72,14 +78,14 @@ def stream_state_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     states = cleaning.clean_states(dataset.table(spark, data_dir, "state_directory"))
     targets = cleaning.clean_targets(dataset.table(spark, data_dir, "state_targets"), "state")
     municipalities = _municipalities(spark, data_dir)
-    catch_up(monitors.track_state_progress(_feed(spark, data_dir), municipalities, states, targets, folder))
+    _replay(spark, data_dir, _EVENTS, monitors.track_state_progress, municipalities, states, targets, folder)
     return monitors.read_state_progress(spark, folder)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected events per day and sender."""
     folder = storage.scratch_folder(spark, "feed-quality")
-    catch_up(monitors.monitor_quality(_feed(spark, data_dir), _municipalities(spark, data_dir), folder))
+    _replay(spark, data_dir, _EVENTS, monitors.monitor_quality, _municipalities(spark, data_dir), folder)
     return monitors.feed_quality(spark, folder).read()
 
 

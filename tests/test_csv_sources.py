@@ -13,10 +13,10 @@ from soletra.functions.parsing import MISSING_MARKERS
 from soletra.plans import bronze
 from soletra.plans.queries import bronze_ingest
 from soletra.schema import DOWNLOAD_FILE
-from soletra.session import small_frame
+from soletra.session import overridden, small_frame
 from soletra.sources import csv_bytes, dataset, deliveries, queries
 from soletra.sources.csv_files import read_source_csv
-from tests.helpers import by_key, rows_of, settings, values_of
+from tests.helpers import by_key, rows_of, values_of
 
 READABLE = {
     "plain.csv": b"a,b\n1, x \n\n1, x \nNA,\"n/a\"\nshort\n",
@@ -179,6 +179,6 @@ def test_damaged_files_on_storage_are_refused(spark, folder, name):
 
 def test_a_file_split_among_tasks_keeps_its_order(spark, folder):
     Path(folder, "large.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(1, 3001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         found = values_of(read_source_csv(spark, f"{folder}/large.csv"), "line_no", "n")
     assert found == [(number, str(number)) for number in range(1, 3001)]

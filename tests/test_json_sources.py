@@ -5,7 +5,7 @@ from pathlib import Path
 
 from soletra.schema import EVENT, LANDING_FILE
 from soletra.session import small_frame
-from soletra.sources import landing
+from soletra.sources import landing, queries
 from tests.helpers import rows_of, values_of
 
 
@@ -64,3 +64,4 @@ def test_absent_and_empty_folders_have_no_events(spark, folder):
     for name in ("absent", "empty"):
         events = landing.landed_events(spark, f"{folder}/{name}", f"{folder}/bad")
         assert events.isEmpty() and set(EVENT.names) <= set(events.columns)
+    assert queries.landed_jsonl_scan(spark, folder).collect() == []

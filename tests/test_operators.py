@@ -14,15 +14,15 @@ from soletra.operators.distribution import box_plots, histograms, summarize_valu
 from soletra.operators.joins import lookup_join, many_to_many_join
 from soletra.operators.ranking import running_totals, with_row_number
 from soletra.schema import DOUBLE, LONG, TEXT, table_schema
-from soletra.session import SLICE_ROWS_SETTING, small_frame
-from tests.helpers import by_key, plan_of, rows_of, settings, values_of
+from soletra.session import SLICE_ROWS_SETTING, overridden, small_frame
+from tests.helpers import by_key, plan_of, rows_of, values_of
 
 VALUES = table_schema(id=LONG, group=TEXT, value=DOUBLE)
 
 
 @pytest.fixture(params=[1_000_000, 7], ids=["one_slice", "many_slices"])
 def sliced(spark, request):
-    with settings(spark, {SLICE_ROWS_SETTING: str(request.param)}):
+    with overridden(spark, {SLICE_ROWS_SETTING: str(request.param)}):
         yield spark
 
 
@@ -114,7 +114,7 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with settings(spark, tiny_partitions):
+    with overridden(spark, tiny_partitions):
         joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
         assert sum(row["count"] for row in joined.collect()) == 10_000**2 + 20_000
         assert "skew=true" in plan_of(joined)

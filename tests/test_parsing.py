@@ -7,8 +7,8 @@ import pytest
 from soletra.functions import parsing
 from soletra.functions.headers import normalize_header
 from soletra.schema import TEXT, table_schema
-from soletra.session import small_frame
-from tests.helpers import rows_of, settings
+from soletra.session import overridden, small_frame
+from tests.helpers import rows_of
 
 
 def read_all(spark, reader, texts):
@@ -38,7 +38,7 @@ def test_readers(spark, reader, expected):
 def test_instants_do_not_depend_on_the_session_zone(spark, zone):
     spellings = ["2026-03-02T01:00:00.5Z", "2026-03-02 01:00:00.500000", "2026-03-01T22:00:00.5000009-03:00"]
     unreadable = ["ontem", "", "17/03/2026 10:05", "2026-02-30T10:00:00Z", "2026-03-02", "2026-03-02T25:00:00", None]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with overridden(spark, {"spark.sql.session.timeZone": zone}):
         instants = read_all(spark, parsing.instant, spellings + unreadable)
         dates = read_all(spark, lambda text: parsing.utc_date(parsing.instant(text)), spellings)
     moment = datetime(2026, 3, 2, 1, 0, 0, 500000, UTC)
