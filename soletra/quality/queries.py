@@ -22,7 +22,7 @@ def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory_ids(dataset.optional_table(spark, data_dir, "municipality_directory"))
 
 
-def _checks(spark: SparkSession, data_dir: str) -> list[Check]:
+def _rules(spark: SparkSession, data_dir: str) -> list[Check]:
     return standard_checks(_directory(spark, data_dir))
 
 
@@ -33,7 +33,7 @@ def _stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stored panel with the five checks and save the report, whether it passes or not."""
     panel = read_panel(spark, dataset.path(data_dir, "literacy_panel"))
-    validation = report.validate(panel, "literacy_panel", _checks(spark, data_dir))
+    validation = report.validate(panel, "literacy_panel", _rules(spark, data_dir))
     validation.save(spark, storage.scratch_folder(spark, "quality-reports"))
     return validation.to_frame(spark)
 
@@ -41,12 +41,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_failure_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten panel rows that fail each check, in the order of loading."""
     columns = ["row_no", *KEY, "state_code", "literacy_rate"]
-    return report.failure_samples(dataset.panel(spark, data_dir), _checks(spark, data_dir), columns)
+    return report.failure_samples(dataset.panel(spark, data_dir), _rules(spark, data_dir), columns)
 
 
 def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the panel to the gate as stored and after repair, and tell what each attempt published."""
-    panel, checks = dataset.panel(spark, data_dir), _checks(spark, data_dir)
+    panel, checks = dataset.panel(spark, data_dir), _rules(spark, data_dir)
     folder = storage.scratch_folder(spark, "gated-loads")
     loads = {
         "as_stored": lambda: panel,
