@@ -1,12 +1,10 @@
 """Running totals and row numbers over groups of any size."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from soletra.session import MAX_TASKS, slice_rows
 from soletra.storage import checkpointed
 
 Ordering = Sequence[Column | str]
@@ -15,57 +13,38 @@ Ordering = Sequence[Column | str]
 def running_totals(rows: DataFrame, group: Sequence[str], order: Ordering, amounts: Sequence[str]) -> DataFrame:
     """Add `<amount>_upto`, the sum through each row in `order`, and `<amount>_total`, the sum over its group.
 
-    `order` must not tie within a group. A window would put each group into one task, so it is used as is
-    only after checking that the largest group is small. Otherwise the sorted rows are cut into slices of
-    even size, each slice sums its own rows, and the groups that cross a cut get their offsets by a join.
+    `order` must not tie within a group. A window would put each group into one task. Instead a range shuffle
+    cuts the sorted rows into even slices, each slice sums its own rows, and the groups that cross a cut get
+    their offsets by a join. The cuts come from a sample, so the slices are pinned before the plan forks.
     """
-    limit = slice_rows(rows.sparkSession)
-    whole = checkpointed(rows.withColumn("_slice", F.lit(0)))
-    size = whole.groupBy(*group).count().selectExpr("max(count) AS largest", "sum(count) AS rows").first()
-    if (size.largest or 0) <= limit:
-        return _sum_within_slices(whole, group, order, amounts).drop("_slice")
-
-    # The cuts come from a sample, so they are pinned before two branches of the plan depend on them.
-    slices = min(math.ceil(size.rows / limit), MAX_TASKS)
-    sliced = checkpointed(whole.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
-    corrected = {}
+    sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    piece = Window.partitionBy("_slice", *group).orderBy(*order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums, corrected = {"_opens": F.row_number().over(piece) == 1}, {}
     for amount in amounts:
+        sums |= {f"{amount}_upto": F.sum(amount).over(so_far), f"{amount}_total": F.sum(amount).over(_whole(piece))}
         corrected[f"{amount}_upto"] = F.expr(f"{amount}_upto + coalesce(_carry.{amount}_before, 0)")
         corrected[f"{amount}_total"] = F.expr(f"coalesce(_carry.{amount}_total, {amount}_total)")
-    return (
-        _sum_within_slices(sliced.repartitionById(slices, "_slice"), group, order, amounts)
-        .withColumn("_piece", F.struct("_slice", *group))
-        .join(F.broadcast(_carries(sliced, group, amounts)), "_piece", "left")
-        .withColumns(corrected)
-        .drop("_slice", "_piece", "_carry")
-    )
+    summed = checkpointed(sliced.withColumns(sums)).withColumn("_piece", F.struct("_slice", *group))
+    carried = summed.join(F.broadcast(_carries(summed.where("_opens"), group, amounts)), "_piece", "left")
+    return carried.withColumns(corrected).drop("_slice", "_opens", "_piece", "_carry")
 
 
-def _sum_within_slices(sliced: DataFrame, group: Sequence[str], order: Ordering, amounts: Sequence[str]) -> DataFrame:
-    piece = Window.partitionBy("_slice", *group).orderBy(*order)
-    frames = {
-        "upto": piece.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "total": piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    return sliced.withColumns(
-        {f"{amount}_{name}": F.sum(amount).over(frame) for amount in amounts for name, frame in frames.items()}
-    )
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _carries(sliced: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def _carries(pieces: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Offsets of the groups that cross a cut: at most two rows per slice, its first group and its last."""
-    pieces = sliced.groupBy("_slice", *group).agg(*(F.sum(amount).alias(amount) for amount in amounts))
     across = Window.partitionBy(*group).orderBy("_slice")
-    frames = {
-        "before": across.rowsBetween(Window.unboundedPreceding, -1),
-        "total": across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    sums = [F.sum(amount).over(frame).alias(f"{amount}_{name}") for amount in amounts for name, frame in frames.items()]
-    return (
-        pieces.withColumns({"_carry": F.struct(*sums), "_pieces": F.count("*").over(frames["total"])})
-        .where("_pieces > 1")
-        .select(F.struct("_slice", *group).alias("_piece"), "_carry")
-    )
+    frames = {"before": across.rowsBetween(Window.unboundedPreceding, -1), "total": _whole(across)}
+    sums = [
+        F.sum(f"{amount}_total").over(frame).alias(f"{amount}_{name}")
+        for amount in amounts
+        for name, frame in frames.items()
+    ]
+    counted = pieces.select("_piece", F.struct(*sums).alias("_carry"), F.count("*").over(_whole(across)).alias("_n"))
+    return counted.where("_n > 1").drop("_n")
 
 
 def with_row_number(rows: DataFrame, name: str, order: Ordering, group: Sequence[str] = ()) -> DataFrame:

@@ -12,12 +12,18 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from soletra.schema import PANEL
-from soletra.session import build_session, small_frame
+from soletra.session import SLICE_ROWS_SETTING, build_session, small_frame
 from soletra.sources import dataset, deliveries
 
 NAN = float("nan")
 # Means rounded to two decimals may fall either way at a tie, depending on the order of summation.
 ROUNDED = {"avg_literacy_rate", "gap", "rate"}
+# Settings under which even a few rows are cut into many slices, as a large table would be.
+MANY_SLICES = {
+    SLICE_ROWS_SETTING: "7",
+    "spark.sql.shuffle.partitions": "19",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def local_session():

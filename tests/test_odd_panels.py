@@ -8,9 +8,9 @@ from soletra.analysis import queries as analysis
 from soletra.modeling import queries as modeling
 from soletra.plans import queries as plans
 from soletra.schema import MEASURES, PANEL, TARGET_BAND
-from soletra.session import SLICE_ROWS_SETTING, overridden
+from soletra.session import overridden
 from soletra.sources import dataset
-from tests.helpers import NAN, panel_rows, write_parquet
+from tests.helpers import MANY_SLICES, NAN, panel_rows, write_parquet
 from tests.test_sql_equivalents import check_against_sql
 
 
@@ -60,7 +60,7 @@ def skewed(tmp_path_factory):
     ],
 )
 def test_a_hot_key_cut_into_slices_changes_nothing(spark, skewed, name):
-    with overridden(spark, {SLICE_ROWS_SETTING: "20" if "lag1" in name or "queue" in name else "100"}):
+    with overridden(spark, MANY_SLICES):
         check_against_sql(spark, skewed, name)
 
 

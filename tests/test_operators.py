@@ -14,15 +14,15 @@ from soletra.operators.distribution import box_plots, histograms, summarize_valu
 from soletra.operators.joins import lookup_join, many_to_many_join
 from soletra.operators.ranking import running_totals, with_row_number
 from soletra.schema import DOUBLE, LONG, TEXT, table_schema
-from soletra.session import SLICE_ROWS_SETTING, overridden, small_frame
-from tests.helpers import by_key, plan_of, rows_of, values_of
+from soletra.session import overridden, small_frame
+from tests.helpers import MANY_SLICES, by_key, plan_of, rows_of, values_of
 
 VALUES = table_schema(id=LONG, group=TEXT, value=DOUBLE)
 
 
-@pytest.fixture(params=[1_000_000, 7], ids=["one_slice", "many_slices"])
+@pytest.fixture(params=[{}, MANY_SLICES], ids=["one_slice", "many_slices"])
 def sliced(spark, request):
-    with overridden(spark, {SLICE_ROWS_SETTING: str(request.param)}):
+    with overridden(spark, request.param):
         yield spark
 
 
