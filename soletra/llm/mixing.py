@@ -18,6 +18,8 @@ from soletra.storage import staged
 
 MAX_DOMAINS = 512
 WORD_BUCKETS = 4096
+# Naive Bayes would be certain of every long text, so a text counts as one of these numbers of independent words.
+EVIDENCE_WORDS = (1, 2, 4, 8, 16, 32)
 _STEPS_PER_STAGING = 6
 
 
@@ -26,14 +28,12 @@ class MixSettings:
     """How documents are assigned to domains and sampled.
 
     `column` holds the labels. A document's own label is believed with probability `trust` before its text is
-    read; 0 leaves it all to the text. A text weighs as at most `evidence_words` independent words, which keeps
-    naive Bayes from being certain of every long one. No document is used more than `max_rate` times on average.
+    read; 0 leaves it all to the text. No document is used more than `max_rate` times on average.
     Without `total_tokens`, the mix is as large as the corpus, or 95% of what the scarcest domain allows.
     """
 
     column: str = "source"
     trust: float = 0.9
-    evidence_words: int = 20
     max_rate: float = 4.0
     total_tokens: float | None = None
     tolerance: float = 1e-3
@@ -45,6 +45,16 @@ class MixSettings:
             raise InvalidRequestError("trust must be at least 0 and below 1, and max_rate must be positive")
 
 
+@dataclass(frozen=True)
+class DomainClassifier:
+    """`evidence` has, for each of at most `WORD_BUCKETS` word buckets and each domain, the log of how much likelier
+    the bucket is there than overall. A text weighs as at most `evidence_words` words."""
+
+    domains: Sequence[str]
+    evidence: DataFrame
+    evidence_words: int
+
+
 def tempered_weights(documents: DataFrame, column: str = "source", exponent: float = 0.5) -> dict[str, float]:
     """Weights that flatten a corpus: each label's bytes of text to the given power. Null labels get none."""
     sizes = documents.groupBy(F.col(column).cast("string").alias("label")).agg(F.sum(F.octet_length(whole_text())))
@@ -67,15 +77,10 @@ def _word_buckets(rows: DataFrame) -> DataFrame:
     return words.withColumn("bucket", bucket).drop("text", "word")
 
 
-def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str], column: str = "source") -> DataFrame:
-    """Per word `bucket`, its `evidence`: for each domain, the log of how much likelier it is there than overall.
-
-    All rows labelled with one of the domains are counted. Counts are smoothed towards the overall ones, so a
-    domain without examples has no evidence for or against it. The table has at most `WORD_BUCKETS` rows.
-    """
-    examples = labelled.select(_domain_number(column, domains), whole_text().alias("text")).where("domain >= 0")
-    counted = _word_buckets(examples).groupBy("bucket", "domain").agg(F.count("bucket").alias("words"))
-    counts = staged(counted.where("words > 0"), "domain-words")
+def _bucket_evidence(examples: DataFrame, domain_count: int) -> DataFrame:
+    """Counts are smoothed towards the overall ones, so a domain without examples has no evidence either way."""
+    words = _word_buckets(examples.select("domain", "text")).where("word <> ''")
+    counts = staged(words.groupBy("bucket", "domain").agg(F.count("*").alias("words")), "domain-words")
     totals = dict(counts.groupBy("domain").sum("words").collect())
     by_bucket = counts.groupBy("bucket").agg(
         F.expr("map_from_entries(collect_list(struct(domain, words))) AS words"),
@@ -83,34 +88,62 @@ def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str], column: s
     )
     ratios = (
         f"ln((coalesce(words[{at}], 0) / share + {WORD_BUCKETS}) / {totals.get(at, 0) + WORD_BUCKETS})"
-        for at in range(len(domains))
+        for at in range(domain_count)
     )
     return by_bucket.selectExpr("bucket", f"array({', '.join(ratios)}) AS evidence")
 
 
-def domain_posteriors(
-    documents: DataFrame, classifier: DataFrame, domains: Sequence[str], settings: MixSettings = MixSettings()
-) -> DataFrame:
-    """Per row `doc_id`, `text_hash`, `n_tokens`, which counts its words, and `posteriors` in the order of `domains`."""
-    labelled = settings.column in documents.columns
-    own = _domain_number(settings.column, domains) if labelled else F.lit(-1).alias("domain")
-    words = _word_buckets(texts(documents, text_hash(), own)).join(F.broadcast(classifier), "bucket", "left")
-    sums = ", ".join(f"coalesce(sum(evidence[{at}]), 0)" for at in range(len(domains)))
-    summed = words.groupBy("doc_id", "text_hash", "domain").agg(
+def _text_evidence(rows: DataFrame, by_bucket: DataFrame, domain_count: int) -> DataFrame:
+    """Per distinct row, how often it `repeats`, its `n_tokens` and the `evidence` of all its words for each domain."""
+    words = _word_buckets(rows).join(F.broadcast(by_bucket), "bucket", "left")
+    sums = ", ".join(f"coalesce(sum(evidence[{at}]), 0) / count_if(place = 0)" for at in range(domain_count))
+    return words.groupBy("doc_id", "text_hash", "domain").agg(
         F.expr("int(count_if(place = 0)) AS repeats"),
         F.expr("count(bucket) DIV count_if(place = 0) AS n_tokens"),
         F.expr(f"CAST(array({sums}) AS ARRAY<DOUBLE>) AS evidence"),
     )
-    prior = f"IF(at = domain, {settings.trust}D, 0) + {(1 - settings.trust) / max(len(domains), 1)}D"
-    damping = f"repeats * greatest(1, n_tokens / {settings.evidence_words})"
+
+
+def _with_odds(summed: DataFrame, prior: str, evidence_words: int | str) -> DataFrame:
+    """Add the `odds` of each domain against the likeliest, and their `total`; `prior` may use the domain `at`."""
+    logits = f"transform(evidence, (own, at) -> ln({prior}) + own / greatest(1, n_tokens / {evidence_words}))"
     return (
-        summed.withColumn("logits", F.expr(f"transform(evidence, (total, at) -> ln({prior}) + total / ({damping}))"))
+        summed.withColumn("logits", F.expr(logits))
         .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))"))
-        .withColumn("total", F.expr("explode_outer(array_repeat(aggregate(odds, 0D, (a, b) -> a + b), repeats))"))
-        .selectExpr("doc_id", "text_hash", "n_tokens", "transform(odds, own -> own / total) AS posteriors")
+        .withColumn("total", F.expr("aggregate(odds, 0D, (a, b) -> a + b)"))
     )
 
 
+def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str], column: str = "source") -> DomainClassifier:
+    """Learn from all rows that are labelled with one of the domains.
+
+    Nine tenths of the texts are counted. The others choose how much a text weighs, by the likelihood of their
+    labels, so texts that say little about their domain get soft posteriors.
+    """
+    examples = texts(labelled, text_hash(), _domain_number(column, domains)).where("domain >= 0")
+    held_out = F.col("text_hash") % 10 == 0
+    by_bucket = _bucket_evidence(examples.where(~held_out), len(domains))
+    summed = _text_evidence(examples.where(held_out), by_bucket, len(domains))
+    trials = _with_odds(summed.withColumn("weight", F.explode(F.lit(list(EVIDENCE_WORDS)))), "1", "weight")
+    losses = dict.fromkeys(EVIDENCE_WORDS, 0.0)
+    surprise = F.expr("avg(ln(total / greatest(odds[domain], 1e-9)))")
+    for weight, _, loss in sorted(trials.groupBy("weight", "domain").agg(surprise).collect()):
+        losses[weight] += loss
+    return DomainClassifier(domains, by_bucket, min(losses, key=losses.get))
+
+
+def domain_posteriors(
+    documents: DataFrame, classifier: DomainClassifier, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """Per row `doc_id`, `text_hash`, `n_tokens`, which counts its words, and its `posteriors`, one per domain."""
+    domains, labelled = classifier.domains, settings.column in documents.columns
+    own = _domain_number(settings.column, domains) if labelled else F.lit(-1).alias("domain")
+    summed = _text_evidence(texts(documents, text_hash(), own), classifier.evidence, len(domains))
+    prior = f"IF(at = domain, {settings.trust}D, 0) + {(1 - settings.trust) / max(len(domains), 1)}D"
+    per_row = "explode_outer(array_repeat(transform(odds, own -> own / total), repeats)) AS posteriors"
+    return _with_odds(summed, prior, classifier.evidence_words).selectExpr("doc_id", "text_hash", "n_tokens", per_row)
+
+
 def expected_tokens(rated: DataFrame, domain_count: int) -> list[float]:
     """The tokens that each domain can expect from rows with `n_tokens`, `posteriors` and a sampling `rate`."""
     shares = rated.selectExpr("rate * n_tokens AS tokens", "posexplode(posteriors) AS (domain, share)")
@@ -165,7 +198,7 @@ def mixing_plan(
         raise InvalidRequestError(f"give at most {MAX_DOMAINS} weights, none negative and not all zero")
     domains, shares = list(weights), [weight / sum(weights.values()) for weight in weights.values()]
     classifier = fit_domain_classifier(documents if labelled is None else labelled, domains, settings.column)
-    rated = fit_rates(domain_posteriors(documents, classifier, domains, settings), shares, settings)
+    rated = fit_rates(domain_posteriors(documents, classifier, settings), shares, settings)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(settings.seed)), 11) / float(1 << 53)
     return rated.withColumns(
