@@ -123,10 +123,11 @@ def shared_passages(pairs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFr
     """Where the texts of each pair (pair_id, left, right) agree: `left_start`, `right_start` and `length`.
 
     A passage is a chain of common anchors that touch or overlap and are shifted alike. A k-mer that repeats within
-    a text is matched at its first place. Any common stretch of 2k - s characters holds an anchor.
+    a text is matched at its first place. Any common stretch of 2k - s characters holds an anchor. Null texts,
+    and those shorter than k, share nothing.
     """
     both = F.array(whole_text("left"), whole_text("right"))
-    sides = pairs.select("pair_id", F.posexplode(both).alias("side", "text"))
+    sides = pairs.select("pair_id", F.posexplode(both).alias("side", "text")).where(F.length("text") >= syncmers.k)
     places = F.expr("min(IF(side = 0, position, NULL)) AS here"), F.expr("min(IF(side = 1, position, NULL)) AS there")
     anchors = sides.select("pair_id", "side", F.inline_outer(syncmers.anchors(F.col("text"))))
     common = anchors.groupBy("pair_id", "hash").agg(*places).selectExpr("pair_id", "here", "there - here AS shift")
