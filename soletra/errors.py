@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -31,6 +31,11 @@ class TrainingError(JobError):
 JOB_FAILURES = (JobError, PySparkException, Py4JJavaError)
 
 
+def is_bad_input(error: Exception) -> bool:
+    """Whether a failure lies in what was read, such as an absent table or a damaged file, and not in the cluster."""
+    return isinstance(error, JobError | AnalysisException) or "FAILED_READ_FILE" in str(error)
+
+
 def headline(error: Exception) -> str:
     """The first line of an error's message, without any stack trace or query plan."""
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

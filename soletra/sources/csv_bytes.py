@@ -1,15 +1,16 @@
 """CSV files that arrive as rows of a table, with their `file_name` and their bytes in `content`.
 
 Spark's CSV source reads paths, not binary cells, and SQL cannot unpack gzip, so each task decodes its own
-files with the standard library. Large files on storage are better read by `soletra.sources.csv_files`.
+files with the standard library, once and as a stream.
+Large files on storage are better read by `soletra.sources.csv_files`.
 """
 
+import codecs
 import csv
 import gzip
 import io
 import itertools
 import logging
-import re
 import sys
 import zlib
 from collections.abc import Iterator, Sequence
@@ -25,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 import soletra
+from soletra import storage
 from soletra.functions.headers import normalize_header
 from soletra.functions.parsing import null_if_marker
 from soletra.schema import LONG, TEXT, table_schema
@@ -42,54 +44,70 @@ _BATCH_RECORDS = 10_000
 _END, _BARE_RETURN = "\ud800", "\ud801"
 
 
+class ParsedFiles(NamedTuple):
+    """Both tables have the columns of the files, but for their content.
+
+    `headers` has one row per file, with either its `problem` or its `encoding`, header `cells` and normalized
+    `column_names`. `records` has the `record_no` and `cells` of the readable files; short records are padded.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+
+
 class _Chunk(NamedTuple):
     file: dict
     first_record_no: int
     records: Sequence[list[str] | None]
 
 
-def _decode(file_name: str, content: bytes) -> tuple[str, str]:
-    raw = gzip.decompress(content) if file_name.endswith(".gz") else content
-    try:
-        return raw.decode("utf-8-sig"), "utf-8"
-    except UnicodeDecodeError:
-        return raw.decode(LATIN_1), LATIN_1
+class _Lines:
+    """A file's lines with one character per byte; `is_utf8` tells at their end how the bytes are to be read."""
+
+    def __init__(self, file_name: str, content: bytes):
+        self._bytes = gzip.open(io.BytesIO(content)) if file_name.endswith(".gz") else io.BytesIO(content)
+        self.is_utf8 = True
 
+    def __iter__(self) -> Iterator[str]:
+        first = self._bytes.readline().removeprefix(codecs.BOM_UTF8)
+        for line in itertools.chain([first], self._bytes):
+            self.is_utf8 = self.is_utf8 and (line.isascii() or line.decode(errors="ignore").encode() == line)
+            text = line.decode(LATIN_1)
+            yield text.replace("\r", _BARE_RETURN, text.count("\r") - text.endswith("\r\n"))
+        yield from ("\n", _END)
 
-def _records(text: str) -> Iterator[list[str]]:
+
+def _records(lines: _Lines) -> Iterator[list[str]]:
     """The non-empty records. An open quote swallows the end mark, which is how it is noticed."""
     csv.field_size_limit(sys.maxsize)
-    text, bare_returns = re.subn("\r(?!\n)", _BARE_RETURN, text)
-    for record in filter(None, csv.reader(io.StringIO(f"{text}\n{_END}"))):
-        if record[0] == _END:
+    for record in filter(None, csv.reader(lines)):
+        if record == [_END]:
             return
-        yield [cell.replace(_BARE_RETURN, "\r") for cell in record] if bare_returns else record
-    raise csv.Error("a quote is never closed")
-
-
-def _checked_header(text: str) -> list[str]:
-    """The header, after one pass has shown that the whole file can be read."""
-    records = _records(text)
-    header = next(records, None)
-    if header is None:
-        raise csv.Error("there is no header")
-    if max(map(len, records), default=0) > len(header):
-        raise csv.Error("a record is longer than the header")
-    return header
+        if record[-1].endswith(_END):
+            raise csv.Error("a quote is never closed")
+        yield [cell.replace(_BARE_RETURN, "\r") for cell in record] if _BARE_RETURN in "".join(record) else record
 
 
 def _chunks(file: dict, with_records: bool) -> Iterator[_Chunk]:
+    """A file's records as they are read, still undecoded, and then record 0 with the header or the problem."""
+    lines = _Lines(file["file_name"], file.pop("content"))
+    records = _records(lines)
     try:
-        text, encoding = _decode(file["file_name"], file.pop("content"))
-        header = _checked_header(text)
+        header = next(records, None)
+        if header is None:
+            raise csv.Error("there is no header")
+        for number, some in enumerate(itertools.batched(records, _BATCH_RECORDS)):
+            if max(map(len, some)) > len(header):
+                raise csv.Error("a record is longer than the header")
+            if with_records:
+                padded = [record + [""] * (len(header) - len(record)) for record in some]
+                yield _Chunk(file, 1 + number * _BATCH_RECORDS, padded)
     except (csv.Error, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield _Chunk({**file, "problem": str(error)}, 0, [None])
         return
+    encoding = "utf-8" if lines.is_utf8 else LATIN_1
+    header = [name.encode(LATIN_1).decode(encoding) for name in header]
     yield _Chunk({**file, "encoding": encoding, "column_names": list(map(normalize_header, header))}, 0, [header])
-    if with_records:
-        padded = (record + [""] * (len(header) - len(record)) for record in itertools.islice(_records(text), 1, None))
-        for number, records in enumerate(itertools.batched(padded, _BATCH_RECORDS)):
-            yield _Chunk(file, 1 + number * _BATCH_RECORDS, records)
 
 
 def _to_arrow(chunks: Sequence[_Chunk], schema: pa.Schema) -> pa.RecordBatch:
@@ -116,32 +134,37 @@ def _parse(batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_records: b
         yield _to_arrow(pending, schema)
 
 
-def parse_files(files: DataFrame, with_records: bool = True) -> DataFrame:
-    """One row per record of every file whose name contains `.csv`, beside the file's other columns.
-
-    Record 0 is the header; it alone has the `encoding` and the normalized `column_names`. Short records are
-    padded with empty cells. An unreadable file has only record 0, with the reason in `problem`. Files are
-    first spread evenly over tasks, as parsing outweighs moving them.
-    """
+def _read_once(files: DataFrame, with_records: bool) -> DataFrame:
+    """Files are first spread evenly over tasks, as parsing outweighs moving them."""
     schema = StructType([*files.drop("content").schema, *_PARSED])
     parse = partial(_parse, schema=to_arrow_schema(schema), with_records=with_records)
     return files.where("contains(file_name, '.csv')").hint("rebalance").mapInArrow(parse, schema)
 
 
-def text_cells(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, *partition_by: str) -> ParsedFiles:
+    """Parse every file whose name contains `.csv`, into scratch space that is partitioned by the given columns.
+
+    Only the end of a file tells its encoding and whether it is whole, so its records are settled by a join.
+    """
+    rows = storage.staged(_read_once(files, with_records=True), "parsed-files", *partition_by)
+    headers = rows.where("record_no = 0").drop("record_no")
+    readable = headers.where("problem IS NULL").select("file_id", "encoding")
+    as_utf8 = "IF(length(cell) = octet_length(cell), cell, string(encode(cell, 'ISO-8859-1')))"
+    cells = f"IF(encoding = '{LATIN_1}', cells, transform(cells, cell -> {as_utf8})) AS cells"
+    records = rows.where("record_no > 0").drop("encoding").join(readable, "file_id")
+    return ParsedFiles(headers, records.selectExpr(*files.drop("content").columns, "record_no", cells))
+
+
+def text_cells(parsed: ParsedFiles) -> DataFrame:
     """One row per data record and header column; markers and the missing end of a short record are null."""
-    return (
-        parse_files(files.select("file_id", "file_name", "content"))
-        .where("record_no > 0")
-        .selectExpr("file_id", "record_no", "posexplode(cells) AS (position, cell)")
-        .selectExpr("file_id", "record_no", "position + 1 AS column_no", f"{null_if_marker('cell')} AS cell")
-    )
+    cells = parsed.records.selectExpr("file_id", "record_no", "posexplode_outer(cells) AS (position, cell)")
+    return cells.selectExpr("file_id", "record_no", "position + 1 AS column_no", f"{null_if_marker('cell')} AS cell")
 
 
 def header_names(files: DataFrame) -> DataFrame:
     """One row per header field of each readable file, with its column name and whether another field shares it."""
     return (
-        parse_files(files.select("file_id", "file_name", "content"), with_records=False)
+        _read_once(files.select("file_id", "file_name", "content"), with_records=False)
         .selectExpr("*", "posexplode(column_names) AS (position, column_name)")
         .selectExpr(
             "file_id",
@@ -153,14 +176,14 @@ def header_names(files: DataFrame) -> DataFrame:
     )
 
 
-def irregular_files(parsed: DataFrame) -> DataFrame:
-    """The files among `parse_files` rows that are unreadable or had to be read as Latin-1."""
-    return parsed.where(f"record_no = 0 AND (problem IS NOT NULL OR encoding = '{LATIN_1}')").selectExpr(
+def irregular_files(parsed: ParsedFiles) -> DataFrame:
+    """The files that are unreadable or had to be read as Latin-1."""
+    return parsed.headers.where(f"problem IS NOT NULL OR encoding = '{LATIN_1}'").selectExpr(
         "file_id", "file_name", "coalesce('unreadable: ' || problem, 'read as Latin-1') AS finding"
     )
 
 
-def warn_of_irregular_files(parsed: DataFrame) -> None:
+def warn_of_irregular_files(parsed: ParsedFiles) -> None:
     """Log how many files are unreadable or not UTF-8, with an example of each kind."""
     kinds = irregular_files(parsed).groupBy(F.expr("substring_index(finding, ':', 1) AS kind"))
     for found in kinds.agg(F.expr("count(*) AS files"), F.expr("min(struct(*)) AS example")).collect():

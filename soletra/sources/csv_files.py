@@ -1,15 +1,21 @@
-"""CSV on storage, of any size: one file, plain or gzip, or a folder of parts that share a header."""
+"""CSV on storage, of any size: one file, plain or gzip, or a folder of parts that share a header.
 
-from pyspark.sql import DataFrame, Row, SparkSession
+Spark's CSV source skips lines of blanks, ends a line at a lone CR, overlooks a quote that is never closed, and
+reads a file with line breaks inside quotes in one task. So lines are read as text, and split by expressions.
+"""
 
-from soletra.errors import JobError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from soletra import storage
+from soletra.errors import JOB_FAILURES, JobError, headline, is_bad_input
 from soletra.functions.headers import normalize_header
 from soletra.functions.parsing import identifier, null_if_marker
-from soletra.operators.ranking import with_row_number
-from soletra.schema import TEXT, table_schema
+from soletra.operators.ranking import running_totals, with_row_number
 
-_QUOTED = '"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_TO_CLOSING_QUOTE = '(?:[^"]++|"")*+'
+_CLOSED_FIELD = f'(?:"{_TO_CLOSING_QUOTE}"|(?!"))[^,]*+'
+_ENDS_INSIDE_QUOTES = rf'^(?:{_CLOSED_FIELD},)*+"{_TO_CLOSING_QUOTE}\z'
 # Spark reads a quoted empty string as null unless null is given a spelling that never occurs.
 _NEVER_A_VALUE = "\x00null\x00"
 
@@ -18,47 +24,95 @@ class UnreadableFileError(JobError):
     """A CSV file cannot be turned into a table."""
 
 
-def _inspect(spark: SparkSession, path: str) -> Row:
-    """What the CSV reader must know beforehand, from one parallel pass over the raw lines."""
+def _ends_inside_quotes(text: str) -> str:
+    return f"""(contains({text}, '"') AND {text} RLIKE r'{_ENDS_INSIDE_QUOTES}')"""
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's undecoded `text` without its LF, and a `position` that sorts in file order."""
+    position = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS row)"
+    try:
+        lines = spark.read.text(path, lineSep="\n").selectExpr(f"{position} AS position", "value AS text")
+        return storage.staged(lines, "csv-lines")
+    except JOB_FAILURES as error:
+        if not is_bad_input(error):
+            raise
+        raise UnreadableFileError(f"{path}: {headline(error)}") from error
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines that belong to one record, without any task reading the file from its start.
+
+    A line either decides by itself whether it ends inside quotes, or keeps or flips the state it began in. The
+    state after it is thus the parity of the flips since the last line that decided.
+    """
+    from_outside, from_inside = _ends_inside_quotes("text"), _ends_inside_quotes("""concat('"', text)""")
+    effects = lines.selectExpr(
+        "*", "position.file_name", f"int({from_outside}) AS flip", f"int({from_outside} = {from_inside}) AS decides"
+    )
+    stretches = running_totals(effects, ["file_name"], ["position"], ["decides"])
+    states = running_totals(stretches, ["file_name", "decides_upto"], ["position"], ["flip"])
+    ends = running_totals(states.selectExpr("*", "1 - flip_upto % 2 AS ends"), ["file_name"], ["position"], ["ends"])
+    text = F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n') AS text")
+    records = ends.groupBy("file_name", F.expr("ends_upto - ends")).agg(F.min("position").alias("position"), text)
+    return storage.staged(records.select("position", "text"), "csv-records")
+
+
+def _cells(record: str) -> str:
+    """Expression for a record's fields. Whatever follows a closing quote is taken as it is."""
+    inner, rest = (f"""regexp_extract(field, r'(?s)^"({_TO_CLOSING_QUOTE})"(.*)', {part})""" for part in (1, 2))
+    unquoted = f"""IF(startswith(field, '"'), concat(replace({inner}, r'""', '"'), {rest}), field)"""
+    fields = f"regexp_extract_all(concat({record}, ','), r'({_CLOSED_FIELD}),')"
+    return f"""IF(contains({record}, '"'), transform({fields}, field -> {unquoted}), split({record}, ','))"""
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The `position` and `cells` of each record that is not empty, and whether it `is_open` at the end of its file."""
+    lines = _lines(spark, path)
+    is_utf8, spans_lines = lines.selectExpr("every(is_valid_utf8(text))", f"any({_ends_inside_quotes('text')})").first()
+    decoded = lines if is_utf8 else lines.withColumn("text", F.expr("decode(binary(text), 'ISO-8859-1')"))
+    records = _joined_lines(decoded) if spans_lines else decoded
     return (
-        spark.read.text(path)
-        .selectExpr(
-            "every(is_valid_utf8(value)) AS is_utf8",
-            f"""any(contains(value, '"') AND value RLIKE r'{_ENDS_INSIDE_QUOTES}') AS spans_lines""",
-            """sum(regexp_count(value, '"')) AS quotes""",
-        )
-        .first()
+        records.withColumn("text", F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+        .where("text != ''")
+        .selectExpr("position", f"{_cells('text')} AS cells", f"{_ends_inside_quotes('text')} AS is_open")
     )
 
 
+def _column_names(parts: DataFrame, path: str) -> list[str]:
+    """The normalized header, unless the summary of the file's parts shows that it cannot be read."""
+    header, last_header, widest, is_open = parts.selectExpr(
+        "min(first.cells)", "max(first.cells)", "max(widest)", "any(is_open)"
+    ).first()
+    names = [normalize_header(name) for name in header or ()]
+    problems = {
+        "a quote is never closed": is_open,
+        "there is no header": not names,
+        "its parts have different headers": header != last_header,
+        "a record is longer than the header": names and widest > len(names),
+        f"headers collide in {','.join(names)}": len(set(names)) < len(names),
+    }
+    for problem, applies in problems.items():
+        if applies:
+            raise UnreadableFileError(f"{path}: {problem}")
+    return names
+
+
 def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read every column as text under its normalized name, with markers as null and a `line_no` for file order.
 
-    Text that is not UTF-8 throughout is read as Latin-1. A file is split among tasks unless it is
-    compressed or has line breaks inside quotes. A record longer than the header fails the action that reads it.
+    Text that is not UTF-8 throughout is read as Latin-1. A file is split among tasks unless it is compressed.
+    The whole file is checked here, so a damaged one raises `UnreadableFileError` before anything is written.
     """
-    found = _inspect(spark, path)
-    if found.spans_lines and found.quotes % 2:
-        raise UnreadableFileError(f"{path}: a quote is never closed")
-    encoding = "UTF-8" if found.is_utf8 else "ISO-8859-1"
-    dialect = {"escape": '"', "multiLine": bool(found.spans_lines), "encoding": encoding}
-    header = spark.read.csv(path, **dialect).first()
-    if header is None:
-        raise UnreadableFileError(f"{path}: there is no header")
-    names = [normalize_header(name or "") for name in header]
-    if len(set(names)) < len(names):
-        raise UnreadableFileError(f"{path}: headers collide in {','.join(names)}")
-
-    schema = table_schema(**dict.fromkeys(names, TEXT), _irregular=TEXT)
-    fields = f"""regexp_count(regexp_replace(_irregular, r'(?<=^|,){_QUOTED}"', ''), ',') + 1"""
-    records = spark.read.csv(path, schema, header=True, columnNameOfCorruptRecord="_irregular", **dialect).where(
-        f"IF({fields} > {len(names)}, raise_error('a record is longer than the header'), true)"
-    )
-    cells = [f"{null_if_marker(identifier(name))} AS {identifier(name)}" for name in names if name != "line_no"]
+    records = _records(spark, path)
+    summary = "min(struct(position, cells)) AS first", "max(size(cells)) AS widest", "any(is_open) AS is_open"
+    parts = storage.staged(records.groupBy("position.file_name").agg(*map(F.expr, summary)), "csv-headers")
+    names = _column_names(parts, path)
+    cells = [f"{null_if_marker(f'get(cells, {at})')} AS {identifier(name)}" for at, name in enumerate(names)]
+    rows = records.join(parts.select("first.position"), "position", "anti").selectExpr("position AS _position", *cells)
     if "line_no" in names:
-        return records.selectExpr("try_cast(line_no AS BIGINT) AS line_no", *cells)
-    position = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()) AS _position"
-    return with_row_number(records.selectExpr(position, *cells), "line_no", ["_position"]).drop("_position")
+        return rows.withColumn("line_no", F.expr("try_cast(line_no AS BIGINT)")).drop("_position")
+    return with_row_number(rows, "line_no", ["_position"]).drop("_position")
 
 
 def read_text_export(spark: SparkSession, path: str) -> DataFrame:

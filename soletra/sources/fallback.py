@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from soletra.errors import JOB_FAILURES, MissingInputError, headline, require_columns
+from soletra.errors import JOB_FAILURES, MissingInputError, headline, is_bad_input, require_columns
 from soletra.functions.parsing import flag, number, trimmed, whole_number
 from soletra.schema import BOOLEAN, DOUBLE, INT, LONG
 
@@ -31,7 +31,7 @@ class LoadedTable:
 
 
 def first_with_rows(what: str, sources: Mapping[str, Callable[[], DataFrame]]) -> LoadedTable:
-    """Try the sources in order and take the first that can be read and is not empty."""
+    """Try the sources in order and take the first that can be read and is not empty; cluster failures stop it."""
     passed_over = {}
     for source, load in sources.items():
         try:
@@ -41,6 +41,8 @@ def first_with_rows(what: str, sources: Mapping[str, Callable[[], DataFrame]]) -
                 return LoadedTable(rows, source, passed_over)
             passed_over[source] = "it has no rows"
         except JOB_FAILURES as error:
+            if not is_bad_input(error):
+                raise
             passed_over[source] = headline(error)
         log.info("%s: passed over %s: %s", what, source, passed_over[source])
     raise MissingInputError(f"no source has rows for {what}: {passed_over}")

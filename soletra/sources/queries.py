@@ -16,9 +16,9 @@ def source_file_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_text_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable CSV download as text; unreadable and Latin-1 files are logged."""
-    files = dataset.table(spark, data_dir, "download_files")
-    csv_bytes.warn_of_irregular_files(csv_bytes.parse_files(files, with_records=False))
-    return csv_bytes.text_cells(files)
+    parsed = csv_bytes.parse_files(dataset.table(spark, data_dir, "download_files").drop("folder"))
+    csv_bytes.warn_of_irregular_files(parsed)
+    return csv_bytes.text_cells(parsed)
 
 
 def csv_header_normalization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,22 @@
 """CSV deliveries, as bytes in a table and as files on storage. The damaged files are made up for these tests."""
 
 import gzip
+import random
 import zlib
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from soletra.errors import JOB_FAILURES
 from soletra.functions.headers import normalize_header
 from soletra.functions.parsing import MISSING_MARKERS
 from soletra.plans import bronze
 from soletra.plans.queries import bronze_ingest
 from soletra.schema import DOWNLOAD_FILE
-from soletra.session import overridden, small_frame
+from soletra.session import overridden, run_concurrently, small_frame
 from soletra.sources import csv_bytes, dataset, deliveries, queries
-from soletra.sources.csv_files import read_source_csv
-from tests.helpers import by_key, rows_of, values_of
+from soletra.sources.csv_files import UnreadableFileError, read_source_csv
+from tests.helpers import MANY_SLICES, by_key, rows_of, values_of
 
 READABLE = {
     "plain.csv": b"a,b\n1, x \n\n1, x \nNA,\"n/a\"\nshort\n",
@@ -24,6 +24,10 @@ READABLE = {
     "latin.csv": "Região,b\nback\\,5\" tall\nçã,\"\"".encode("latin-1"),
     "breaks.csv.gz": gzip.compress(b'a,b\n"two\n\nlines",2\n3,4\n'),
     "header_only.csv": b"a,b\n",
+    "inch_then_break.csv": b'a,b\n5" pipe,1\n"x\ny",2\n',
+    "blanks.csv": b"a,b\n1,2\n  \n3,4\n",
+    "bare_return.csv": b"a,b\n1,x\ry\n",
+    "lone_quotes.csv": b'\r\n"a\nb",c\r\n"\r\n""\n","\n"\n"x"y"z,\n""\n',
 }
 UNREADABLE = {
     "empty.csv": b"",
@@ -31,6 +35,8 @@ UNREADABLE = {
     "cut.csv.gz": gzip.compress(b"a,b\n" + b"1,2\n" * 99)[:-9],
     "not_packed.csv.gz": b"a,b\n1,2\n",
     "open_quote.csv": b'a,b\n1,"never closed\n2,3\n',
+    "inch_then_open_quote.csv": b'a,b\n5" pipe,1\n2,"open\n3,4\n5,6\n',
+    "only_a_quote.csv": b'a\n"',
     "long.csv": b"a,b\n1,2\n1,2,\n",
 }
 
@@ -97,11 +103,11 @@ def stored_files(data_dir):
 
 def test_odd_files_in_a_table(spark):
     many = b"a\n" + b"".join(b"%d\n" % number for number in range(25_000))
-    others = {"bare_return.csv": b"a\nx\ry\n", "wide.csv": b"a\n" + b"x" * 200_000, "many.csv": many}
+    others = {"wide.csv": b"a\n" + b"x" * 200_000, "many.csv": many}
     files = downloads(READABLE | UNREADABLE | others | {"notes.txt": b"a\n1\n"})
-    frame = small_frame(spark, files, DOWNLOAD_FILE)
-    assert cells_found(csv_bytes.text_cells(frame)) == cells_by_hand(files)
-    irregular = csv_bytes.irregular_files(csv_bytes.parse_files(frame))
+    parsed = csv_bytes.parse_files(small_frame(spark, files, DOWNLOAD_FILE))
+    assert cells_found(csv_bytes.text_cells(parsed)) == cells_by_hand(files)
+    irregular = csv_bytes.irregular_files(parsed)
     assert set(by_key(irregular, "file_name")) == {"latin.csv", *UNREADABLE}
 
 
@@ -162,19 +168,57 @@ def test_the_short_stem_wins_and_rivals_are_logged(spark, caplog):
     assert "several files match" in caplog.text
 
 
+def check_on_storage(spark, path, content):
+    path.write_bytes(content)
+    header, records = read_by_hand(path.name, content) or ([], [])
+    names = [normalize_header(raw) for raw in header]
+    if names and len(set(names)) == len(names):
+        found = values_of(read_source_csv(spark, str(path)), "line_no", *names)
+        assert found == [(line_no, *record) for line_no, record in enumerate(records, 1)]
+    else:
+        with pytest.raises(UnreadableFileError):
+            read_source_csv(spark, str(path))
+
+
 @pytest.mark.parametrize("name", READABLE)
 def test_files_on_storage_read_like_their_bytes(spark, folder, name):
-    Path(folder, name).write_bytes(READABLE[name])
-    header, records = read_by_hand(name, READABLE[name])
-    found = values_of(read_source_csv(spark, f"{folder}/{name}"), "line_no", *map(normalize_header, header))
-    assert found == [(line_no, *record) for line_no, record in enumerate(records, 1)]
+    assert read_by_hand(name, READABLE[name])
+    check_on_storage(spark, Path(folder, name), READABLE[name])
+
+
+def test_each_kind_of_download_reads_alike_from_storage(spark, folder, stored_files):
+    def kind(file):
+        table = read_by_hand(file["file_name"], file["content"])
+        return file["file_name"][-3:], b"\r\n" in file["content"], table and ("\\n" in str(table), not table[1])
+
+    def check(file):
+        check_on_storage(spark, Path(folder, f"{file['file_id']}-{file['file_name']}"), file["content"])
+
+    run_concurrently(spark, check, {kind(file): file for file in stored_files if ".csv" in file["file_name"]}.values())
+
+
+def test_line_breaks_inside_quotes_may_cross_tasks(spark, folder):
+    draw = random.Random(0)
+    cells = ['"a\n\nb"', '"\n"', '5" x', '"""\n,"""', '",\n""\n"x"', "plain", "", '""']
+    text = "a,b\n" + "".join(",".join(draw.choices(cells, k=2)) + "\n" for _ in range(500))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700", **MANY_SLICES}):
+        check_on_storage(spark, Path(folder, "broken_lines.csv"), text.encode())
+    assert len(read_by_hand("broken_lines.csv", text.encode())[1]) == 500
+
+
+def test_a_failed_ingest_leaves_the_earlier_table(spark, folder):
+    Path(folder, "in").mkdir()
+    for content, status in ((b"line_no,sigla\n1,RO\n", "written"), (b"line_no,sigla\n1,BA\n2,SE,x\n", "failed")):
+        Path(folder, "in/sigla_uf.csv").write_bytes(content)
+        assert by_key(bronze.ingest_folder(spark, f"{folder}/in", folder), "table_name")["states"]["status"] == status
+        assert values_of(bronze.read_bronze(spark, folder)[deliveries.STATES], "sigla") == [("RO",)]
 
 
 @pytest.mark.parametrize("name", UNREADABLE)
 def test_damaged_files_on_storage_are_refused(spark, folder, name):
     Path(folder, name).write_bytes(UNREADABLE[name])
-    with pytest.raises(JOB_FAILURES):
-        read_source_csv(spark, f"{folder}/{name}").collect()
+    with pytest.raises(UnreadableFileError):
+        read_source_csv(spark, f"{folder}/{name}")
 
 
 def test_a_file_split_among_tasks_keeps_its_order(spark, folder):
