@@ -14,7 +14,15 @@ from pyspark.sql.types import StructType
 SLICE_ROWS_SETTING = "spark.soletra.sliceRows"
 # However large the data, no operator asks for more tasks than this; its slices grow instead.
 MAX_TASKS = 20_000
-# Also applied to a session that someone else has built, unless its owner has set them.
+# No event is ever too late here, so state has no watermark to bound it and must be free to outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Tuning that no result depends on. Only `build_session` applies it, and only where `spark-submit` has not.
 RUNTIME_DEFAULTS = {
     # Fused code over all of Silver's columns takes the JIT so long to compile that it can be five times slower.
     "spark.sql.codegen.maxFields": "32",
@@ -35,15 +43,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session with the library's settings; the master defaults to what `spark-submit` names."""
     builder = SparkSession.builder.appName("soletra").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, {**RUNTIME_DEFAULTS, "spark.sql.session.timeZone": "UTC"})
+    defaults = {**RUNTIME_DEFAULTS, **STATE_ON_DISK, "spark.sql.session.timeZone": "UTC"}
+    for name, value in left_open(spark, defaults).items():
+        spark.conf.set(name, value)
     return spark
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply the runtime settings that the session's owner has not chosen a value for."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the runtime settings that the session's owner has not chosen a value for."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

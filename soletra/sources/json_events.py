@@ -4,52 +4,52 @@ from pyspark.sql import DataFrame
 
 from soletra.functions.parsing import number, whole_number
 from soletra.schema import DOUBLE, EVENT, INT
-from soletra.session import set_defaults
 
 # The field under which the landing job keeps a record's place in the stream.
 SEQUENCE_FIELD = "_sequence_number"
 
-# Integers beyond 64 bits are parsed as decimals of 19 or more digits.
-_INTEGER_KINDS = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER_READERS = {INT: whole_number, DOUBLE: number}
 
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
-    """Add the parsed `_json` and `json_kind`: 'object', 'null', 'other', or null unless `text` is one JSON value.
+    """Add `json_kind`: 'object', 'null', 'other', or null unless `text` is exactly one JSON value.
 
     Spark's parsers stop after the first value and ignore what follows it. The text is therefore parsed as
     the first element of an array whose second is the text's own hash: only a lone value leaves the hash there.
     """
-    set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     seal = f"string(xxhash64({text}))"
+    sealed = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'ARRAY<STRING>', {_STRICT})"
     opening = rf"left(btrim({text}, ' \t\r\n'), 1)"
-    return rows.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS _json").selectExpr(
-        "*",
-        f"""CASE WHEN try_variant_get(_json, '$[1]', 'string') = {seal} THEN
-            CASE {opening} WHEN '{{' THEN 'object' WHEN 'n' THEN 'null' ELSE 'other' END
-        END AS json_kind""",
-    )
+    kind = f"CASE {opening} WHEN '{{' THEN 'object' WHEN 'n' THEN 'null' ELSE 'other' END"
+    return rows.selectExpr("*", f"CASE WHEN get({sealed}, 1) = {seal} THEN {kind} END AS json_kind")
 
 
-def _text_field(value: str) -> str:
-    kind = f"schema_of_variant({value})"
-    return f"IF({kind} = 'STRING' OR {kind} RLIKE r'{_INTEGER_KINDS}', try_cast({value} AS STRING), NULL)"
+def _text_field(text: str, name: str) -> str:
+    """A JSON string as it is and an integer as its digits. Numbers beyond 64 bits are read again, as written."""
+    kind = f"schema_of_variant(_raw.{name})"
+    written = f"from_json({text}, '{name} STRING').{name}"
+    return rf"""CASE
+        WHEN {kind} IN ('STRING', 'BIGINT') THEN try_cast(_raw.{name} AS STRING)
+        WHEN {kind} RLIKE '^(DECIMAL|DOUBLE)' THEN regexp_substr({written}, r'^-?\d+$')
+    END"""
 
 
-def event_fields(parsed: DataFrame, *keep: str) -> DataFrame:
-    """The `keep` columns of `with_json` rows, the landed `sequence_number` and the typed event fields.
+def event_fields(parsed: DataFrame, text: str, *keep: str) -> DataFrame:
+    """The `keep` columns of `with_json` rows, the landed `sequence_number` and the typed event fields of `text`.
 
-    A field that is absent or of the wrong kind is null, without affecting the others.
+    A field that is absent or of the wrong kind is null, without affecting the others. Of a repeated key, the
+    last value counts.
     """
     raw, as_text, typed = [f"{SEQUENCE_FIELD} BIGINT"], [], []
     for field in EVENT:
         name, read_number = field.name, _NUMBER_READERS.get(field.dataType)
         raw.append(f"{name} {'STRING' if read_number else 'VARIANT'}")
-        as_text.append(f"_raw.{name}" if read_number else f"{_text_field(f'_raw.{name}')} AS {name}")
+        as_text.append(f"_raw.{name}" if read_number else f"{_text_field(text, name)} AS {name}")
         typed.append(f"{read_number(name)} AS {name}" if read_number else name)
-    fields = f"try_variant_get(IF(json_kind = 'object', _json, NULL), '$[0]', 'STRUCT<{', '.join(raw)}>') AS _raw"
+    fields = f"from_json(IF(json_kind = 'object', {text}, NULL), '{', '.join(raw)}') AS _raw"
     return (
-        parsed.selectExpr(*keep, fields)
+        parsed.selectExpr("*", fields)
         .selectExpr(*keep, f"_raw.{SEQUENCE_FIELD} AS sequence_number", *as_text)
         .selectExpr(*keep, "sequence_number", *typed)
     )

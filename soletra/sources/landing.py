@@ -15,9 +15,9 @@ _DATE_FOLDER = r"/dt=(\d{4}-\d\d-\d\d)/"
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The `file_path` and `line` of JSON Lines files at any depth, including the text parts of the landing job."""
+    """The `file_path` and `line` of JSON Lines files at any depth."""
     any_case = ["*." + "".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in _ENDINGS]
-    names = "{" + ",".join([*any_case, "part-*.txt"]) + "}"
+    names = "{" + ",".join(any_case) + "}"
     lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     return lines.selectExpr("_metadata.file_path", "value AS line")
 
@@ -39,7 +39,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"try_cast(regexp_extract('/' || file_path, r'{_DATE_FOLDER}') AS DATE) AS dt",
         "json_kind IS DISTINCT FROM 'object' AS corrupt",
     )
-    return event_fields(parsed, *lines.columns, "dt", "corrupt")
+    return event_fields(parsed, "line", *lines.columns, "dt", "corrupt")
 
 
 def scan_lines(lines: DataFrame, quarantine: str) -> DataFrame:

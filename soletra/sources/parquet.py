@@ -7,15 +7,13 @@ from pyspark.sql.types import StructField, StructType
 from soletra import storage
 from soletra.errors import MissingInputError
 from soletra.schema import PANEL
-from soletra.session import RUNTIME_DEFAULTS, set_defaults
 from soletra.sources.translation import ENGLISH_NAMES
 
 
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader for a path that must exist. Every job starts here, so this is also where a session gets its defaults."""
+    """A reader for a path that must exist."""
     if not storage.exists(spark, path):
         raise MissingInputError(f"no table at {path}")
-    set_defaults(spark, RUNTIME_DEFAULTS)
     return spark.read
 
 

@@ -1,5 +1,6 @@
 """Paths, small text files and scratch space, on any file system that Hadoop can reach."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -37,6 +38,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def change_endings(spark: SparkSession, folder: str, pattern: str, old: str, new: str) -> None:
+    """Rename the files below the folder that match the glob pattern followed by the `old` ending."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    files, matching = _locate(spark, f"{literal}/{pattern}{old}")
+    for status in files.globStatus(matching) or ():
+        path = status.getPath().toString()
+        if not files.rename(status.getPath(), _locate(spark, path.removesuffix(old) + new)[1]):
+            raise JobError(f"{path} could not be renamed")
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files at or under the path."""
     files, location = _locate(spark, path)

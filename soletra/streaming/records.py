@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from soletra import storage
 from soletra.schema import BOOLEAN, LONG, TEXT, table_schema
 from soletra.session import run_concurrently, small_frame
 from soletra.sources.json_events import SEQUENCE_FIELD, with_json
@@ -73,14 +74,17 @@ def batch_counts(spark: SparkSession, job_folder: str) -> AppendTable:
 def land_records(records: DataFrame, landing_folder: str, job_folder: str) -> DataStreamWriter:
     """Land valid records as JSON Lines under `dt=<UTC arrival date>`, and quarantine the rest.
 
-    Each batch of each job has a subfolder of its own, which a replay of that batch replaces.
+    Each batch of each job has a subfolder of its own, which a replay of that batch replaces. Payloads are
+    written as text, so that they stay unchanged, and readers see the files once they have their `.json` ending.
     """
     spark = records.sparkSession
     quarantine, count_log = rejected_records(spark, job_folder), batch_counts(spark, job_folder)
 
     def write_lines(valid: DataFrame, batch_id: int) -> None:
-        writer = _landed_lines(valid, f"{job_id(spark, job_folder)}-{batch_id}").write.partitionBy("dt", "batch")
+        batch_name = f"{job_id(spark, job_folder)}-{batch_id}"
+        writer = _landed_lines(valid, batch_name).write.partitionBy("dt", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(landing_folder)
+        storage.change_endings(spark, landing_folder, f"dt=*/batch={batch_name}/part-*", ".txt", ".json")
 
     def land(decoded: DataFrame, batch_id: int) -> None:
         decoded.persist()

@@ -18,7 +18,7 @@ def parsed(spark, lines):
 def test_only_a_lone_object_is_well_formed(spark):
     objects = ["{}", ' {"year": 1} ', '{"year": 1, "year": 2}']
     others = ['{"year": 1} x', '{"year": 1}{}', '{"year": 1},2', '{"year": 1}]', '{"year": 1', '[{"year": 1}]', "null"]
-    others += ["7", "{'year': 1}", '{"year": NaN}', '{"year": 1,}']
+    others += ["7", "{'year': 1}", '{"year": NaN}', '{"year": 1,}', '{"a": "\t"}', '{"a": [{"b": "\\x"}]}', '{"a": 01}']
     rows = parsed(spark, [" \t", "", *objects, *others])
     corrupt = {line: row["corrupt"] for line, row in rows.items()}
     assert corrupt == dict.fromkeys(objects, False) | dict.fromkeys(others, True)
@@ -30,6 +30,7 @@ def test_only_a_lone_object_is_well_formed(spark):
 def test_each_field_is_typed_by_itself(spark):
     cases = {
         "municipality_id": {'" 007"': " 007", "7": "7", "1" * 25: "1" * 25, "7.0": None, "true": None, "[7]": None},
+        "state_code": {"-" + "9" * 45: "-" + "9" * 45, "1e45": None, "7e0": None, '{"a": 1, "a": 2}': None},
         "source": {'"revis\\u00e3o"': "revisão", '"true"': "true", '{"a": 1}': None, "null": None},
         "year": {"2026": 2026, "2026.0": 2026, '" 2026 "': 2026, "2026.5": None, '"x"': None, "true": None},
         "literacy_percentage": {
@@ -37,7 +38,7 @@ def test_each_field_is_typed_by_itself(spark):
             **dict.fromkeys(['"61,5"', '"NaN"', "1e999"]),
         },
     }
-    lines = {(name, text): f'{{"event_id": "e", "{name}": {text}}}' for name, texts in cases.items() for text in texts}
+    lines = {(name, text): f'{{"{name}": {text}, "event_id": "e"}}' for name, texts in cases.items() for text in texts}
     rows = parsed(spark, list(lines.values()))
     for (name, text), line in lines.items():
         assert (rows[line][name], rows[line]["event_id"]) == (cases[name][text], "e"), line
