@@ -4,17 +4,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from soletra import storage
 from soletra.errors import MissingInputError, TrainingError
@@ -25,13 +20,17 @@ from soletra.modeling.training_set import TrainingSet
 
 # The deepest tree that Spark ML can grow; it stands for "no limit".
 DEEPEST_TREE = 30
+DEFAULT_SPLIT_BINS = 64
 _CERTAIN_LOG_ODDS = 40.0
-_SPLIT_CANDIDATES = 64
 
 
 @dataclass(frozen=True)
 class Setting:
-    """A family and its parameters; those that the family does not use, and an unlimited depth, are None."""
+    """A family and its parameters; those that the family does not use, and an unlimited depth, are None.
+
+    Trees split a numeric input only at the borders of `split_bins` quantile bins, by default `DEFAULT_SPLIT_BINS`.
+    With as many bins as the input has values, every split point is tried.
+    """
 
     family: str
     c_value: float | None = None
@@ -39,11 +38,15 @@ class Setting:
     max_depth: int | None = None
     min_leaf_rows: int | None = None
     learning_rate: float | None = None
+    split_bins: int | None = None
 
     @property
     def shared_fit(self) -> "Setting":
-        """What settings must agree in to share a fit: all but C and the number of trees."""
-        return replace(self, c_value=None, trees=None)
+        """What settings must agree in to share a fit: all but C and the rounds of boosting.
+
+        The first rounds of boosting are exactly the shorter fit. The first trees of a forest are not.
+        """
+        return replace(self, c_value=None, trees=None if self.family == "boosted" else self.trees)
 
     def __str__(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in asdict(self).items() if value is not None)
@@ -95,48 +98,52 @@ def _fit_majority(data: TrainingSet, settings: Sequence[Setting]) -> list[Pipeli
 def _fit_logistic(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
     _require_both_labels(data)
     c_values = [setting.c_value for setting in settings]
-    lines = logistic.fit_lines(data.weighted(merge_copies=True), len(data.preparation.input_names), c_values)
+    lines = logistic.fit_lines(data.weighted(data.examples), len(data.preparation.input_names), c_values)
     return [PipelineModel([data.preparation, LinearScorer(line[0], line[1:])]) for line in lines]
 
 
 def _fit_tree(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
-    return _grow(DecisionTreeClassifier(weightCol="weight"), data, settings)
+    """Spark ML's classifier merges sibling leaves that favour the same label, and its regressor does not.
+
+    On a 0/1 label the variance is half the Gini impurity, so both split alike, and a leaf's mean is its share of 1.
+    """
+    learner = DecisionTreeRegressor(weightCol="weight", predictionCol="probability")
+    return [_tree_pipeline(data, _grow(learner, data, settings[0]))] * len(settings)
 
 
 def _fit_forest(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
-    trees = max(setting.trees for setting in settings)
-    return _grow(RandomForestClassifier(numTrees=trees, weightCol="weight", cacheNodeIds=True), data, settings)
+    learner = RandomForestRegressor(weightCol="weight", predictionCol="probability", cacheNodeIds=True)
+    learner.setNumTrees(settings[0].trees).setFeatureSubsetStrategy("sqrt")
+    return [_tree_pipeline(data, _grow(learner, data, settings[0]))] * len(settings)
 
 
 def _fit_boosted(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
     _require_both_labels(data)
-    trees = max(setting.trees for setting in settings)
-    return _grow(GBTClassifier(maxIter=trees, stepSize=settings[0].learning_rate, weightCol="copies"), data, settings)
+    rounds, spark = max(setting.trees for setting in settings), data.rows.sparkSession
+    learner = GBTClassifier(maxIter=rounds, stepSize=settings[0].learning_rate, weightCol="copies")
+    longest = _grow(learner.setProbabilityCol("class_probabilities"), data, settings[0])
+    return [_tree_pipeline(data, _first_rounds(spark, longest, setting.trees)) for setting in settings]
 
 
-def _grow(learner: Estimator, data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
-    """Fit a tree learner once. It needs the single rows only if it resamples them or counts them in its leaves."""
-    learner.setMaxDepth(settings[0].max_depth or DEEPEST_TREE).setMinInstancesPerNode(settings[0].min_leaf_rows or 1)
-    learner.setMaxBins(_SPLIT_CANDIDATES).setSeed(SEED).setProbabilityCol("class_probabilities")
-    needs_rows = isinstance(learner, RandomForestClassifier) or learner.getMinInstancesPerNode() > 1
-    fitted = learner.fit(data.vectors(merge_copies=not needs_rows))
-    return [
-        PipelineModel([data.preparation, InputVector(), _first_trees(data.rows.sparkSession, fitted, setting.trees)])
-        for setting in settings
-    ]
+def _grow(learner: Estimator, data: TrainingSet, setting: Setting) -> Transformer:
+    """Fit a tree learner. It needs the single rows only if it resamples them or counts them in its leaves."""
+    learner.setMaxDepth(setting.max_depth or DEEPEST_TREE).setMinInstancesPerNode(setting.min_leaf_rows or 1)
+    learner.setMaxBins(setting.split_bins or DEFAULT_SPLIT_BINS).setSeed(SEED)
+    needs_rows = isinstance(learner, RandomForestRegressor) or learner.getMinInstancesPerNode() > 1
+    return learner.fit(data.vectors(merge_copies=not needs_rows))
 
 
-def _first_trees(spark: SparkSession, model: Transformer, count: int | None) -> Transformer:
-    """The ensemble of a model's first trees. PySpark has no call for this, so the JVM class is built directly."""
-    if count is None or count == model.getNumTrees:
+def _tree_pipeline(data: TrainingSet, trees: Transformer) -> PipelineModel:
+    return PipelineModel([data.preparation, InputVector(len(data.preparation.input_names)), trees])
+
+
+def _first_rounds(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model after so many rounds of boosting. PySpark has no call for this, so the JVM class is built directly."""
+    if count == model.getNumTrees:
         return model
-    fitted = model._to_java()
-    build = getattr(spark._jvm.org.apache.spark.ml.classification, type(model).__name__)
-    if isinstance(model, GBTClassificationModel):
-        shortened = build(model.uid, fitted.trees()[:count], fitted.treeWeights()[:count])
-    else:
-        shortened = build(model.uid, fitted.trees()[:count], model.numFeatures, model.numClasses)
-    return type(model)(shortened).setProbabilityCol(model.getProbabilityCol())
+    fitted, build = model._to_java(), spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    shortened = build(model.uid, fitted.trees()[:count], fitted.treeWeights()[:count])
+    return GBTClassificationModel(shortened).setProbabilityCol(model.getProbabilityCol())
 
 
 _LEARNERS = {
@@ -164,13 +171,20 @@ def fit(data: TrainingSet, setting: Setting) -> PipelineModel:
     return fit_variants(data, [setting])[0]
 
 
+def score_prepared(model: PipelineModel, prepared: DataFrame, *keep: str) -> DataFrame:
+    """Like `score`, for rows that the model's preparation has already been applied to, with their `keep` columns."""
+    for stage in model.stages[1:]:
+        prepared = stage.transform(prepared)
+    if isinstance(model.stages[-1], LinearScorer):
+        prepared = prepared.selectExpr("*", "1 / (1 + exp(-log_odds)) AS probability")
+    elif isinstance(model.stages[-1], GBTClassificationModel):
+        prepared = prepared.withColumn("probability", vector_to_array("class_probabilities")[1])
+    return prepared.selectExpr(*keep, "probability", "int(probability > 0.5) AS prediction")
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the `probability` of label 1, and a `prediction` of 1 where it exceeds one half."""
-    scored = model.transform(rows)
-    linear = isinstance(model.stages[-1], LinearScorer)
-    probability = F.expr("1 / (1 + exp(-log_odds))") if linear else vector_to_array("class_probabilities")[1]
-    chances = scored.select(*rows.columns, probability.alias("probability"))
-    return chances.selectExpr("*", "int(probability > 0.5) AS prediction")
+    return score_prepared(model, model.stages[0].transform(rows), *rows.columns)
 
 
 def save_model(model: PipelineModel, folder: str) -> None:

@@ -1,6 +1,7 @@
 """Which columns a model may see. Only what is known before a year's assessment qualifies."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,14 @@ from soletra.functions.parsing import text_literals
 from soletra.operators.cardinality import distinct_counts
 from soletra.schema import LEVEL_COLUMNS, TARGET_BAND, TARGET_LEVELS, TARGET_YEARS, target_column
 
+
+class FeatureSet(NamedTuple):
+    """The columns that a model reads."""
+
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+
+
 CATEGORICAL_FEATURES = ("state_name", "region")
 NUMERIC_FEATURES = (
     "municipality_target_participation_rate",
@@ -17,6 +26,7 @@ NUMERIC_FEATURES = (
     "region_code",
 )
 FEATURES = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
+MODEL_FEATURES = FeatureSet(NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 REGION_CODE = f"{region_code('region')} AS region_code"
 
 IDENTIFIERS = ("municipality_id", "year", "municipality_name", "source")

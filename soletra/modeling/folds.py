@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soletra.errors import InvalidRequestError
 from soletra.operators.joins import lookup_join
 from soletra.operators.ranking import with_row_number
 
@@ -16,6 +17,8 @@ def group_folds(rows: DataFrame, group: str = "municipality_id", folds: int = FO
     Groups are dealt out in turn, largest first and shuffled within a size. Unlike a hash of the id, this
     leaves no fold empty while groups remain, and two folds never differ by more than the largest group.
     """
+    if folds < 2:
+        raise InvalidRequestError("cross-validation needs at least two folds")
     groups = rows.groupBy(group).agg(F.expr("count(*) AS _size"), F.expr(f"xxhash64({group}, {SEED}) AS _draw"))
     dealt = with_row_number(groups, "_turn", [F.desc("_size"), "_draw", group])
     return lookup_join(rows, dealt.selectExpr(group, f"int((_turn - 1) % {folds}) AS fold"), [group])

@@ -38,7 +38,7 @@ def _with_expected_change(histories: DataFrame, example_count: int) -> DataFrame
     )
     preparation = learn_preparations(examples, {0: example_count}, _HISTORY, _PLACE)[0]
     learner = LinearRegression(solver="normal", regParam=1 / example_count, standardization=False)
-    model = learner.fit(InputVector().transform(preparation.transform(examples)))
+    model = learner.fit(InputVector(len(preparation.input_names)).transform(preparation.transform(examples)))
     change = on_line(number_array([model.intercept, *model.coefficients.toArray()]))
     return preparation.transform(histories).selectExpr(*histories.columns, f"{change} AS expected_change")
 

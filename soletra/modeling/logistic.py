@@ -2,7 +2,7 @@
 
 States determine regions and state targets, so the inputs are collinear. Spark ML's L-BFGS then needs 50 to
 100 passes over the rows for each value of C. Newton's method reaches the optimum in about six, and any
-number of C values share those passes.
+number of C values share those passes. Only the Hessian's cells that some row touches are ever held.
 """
 
 import json
@@ -16,17 +16,20 @@ from soletra.errors import TrainingError
 from soletra.modeling.preparation import on_line
 from soletra.storage import checkpointed
 
-MAX_PASSES = 100
+MAX_PASSES = 1000
 # Convergence is quadratic, so a last step of this size leaves an error near its square.
 _LAST_STEP = 1e-3
 
 
-def _loss_and_derivatives(rows: DataFrame, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each line's weighted log loss, gradient and Hessian. A row adds only to the cells of its terms."""
-    each_line = F.posexplode(F.from_json(F.lit(json.dumps(lines.tolist())), "array<array<double>>"))
+def _derivative_cells(rows: DataFrame, lines: np.ndarray) -> np.ndarray:
+    """Per line and touched cell (i, j) of its Hessian's lower triangle: line, i, j, loss, slope and curvature.
+
+    The weighted log loss is that of cell (0, 0), and the gradient lies on the diagonal.
+    """
+    own_line = f"from_json('{json.dumps(lines.tolist())}', 'array<array<double>>')[model]"
     cells = (
-        rows.select("*", each_line.alias("model", "line"))
-        .selectExpr("model", f"{on_line('line')} AS log_odds", *rows.columns)
+        rows.selectExpr("*", f"explode(sequence(0, {len(lines) - 1})) AS model")
+        .selectExpr("model", f"{on_line(own_line)} AS log_odds", *rows.columns)
         .selectExpr(
             "model",
             "array_prepend(terms, struct(0 AS position, 1D AS value)) AS with_intercept",
@@ -34,21 +37,29 @@ def _loss_and_derivatives(rows: DataFrame, lines: np.ndarray) -> tuple[np.ndarra
             "weight * (1 / (1 + exp(-log_odds)) - label) AS slope",
             "weight / (2 + 2 * cosh(log_odds)) AS curvature",
         )
-        .selectExpr("*", "inline(with_intercept) AS (i, x_i)")
-        .selectExpr("*", "inline(with_intercept) AS (j, x_j)")
-        .where("j <= i")
-        .groupBy("model", "i", "j")
-        .agg(F.expr("sum(loss)"), F.expr("sum(slope * x_i)"), F.expr("sum(curvature * x_i * x_j)"))
+        .selectExpr("*", "posexplode(with_intercept) AS (place, i)")
+        .selectExpr("*", "explode(slice(with_intercept, 1, place + 1)) AS j")
+        .groupBy("model", "i.position", "j.position")
+        .agg(F.expr("sum(loss)"), F.expr("sum(slope * i.value)"), F.expr("sum(curvature * i.value * j.value)"))
     )
-    models, size = lines.shape
-    losses, gradients, hessians = np.zeros(models), np.zeros((models, size)), np.zeros((models, size, size))
-    for model, i, j, loss, slope, curvature in cells.collect():
-        hessians[model, i, j] = hessians[model, j, i] = curvature
-        if i == j:
-            gradients[model, i] = slope
-        if i == 0:
-            losses[model] = loss
-    return losses, gradients, hessians
+    return np.array(sorted(cells.collect()))
+
+
+def _solve(i: np.ndarray, j: np.ndarray, cells: np.ndarray, penalty: np.ndarray, goal: np.ndarray) -> np.ndarray:
+    """Solve (H + diag(penalty)) x = goal by conjugate gradients, from the cells of the lower triangle of H."""
+    diagonal, others = penalty + np.bincount(i, cells * (i == j), len(goal)), cells * (i != j)
+    solution, residual, direction = np.zeros(len(goal)), goal, goal / diagonal
+    first = size = residual @ direction
+    for _ in range(10 * len(goal)):
+        if size <= first * 1e-20:
+            break
+        image = diagonal * direction + np.bincount(i, others * direction[j], len(goal))
+        image += np.bincount(j, others * direction[i], len(goal))
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        previous, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / previous * direction
+    return solution
 
 
 def fit_lines(examples: DataFrame, input_count: int, c_values: Sequence[float]) -> np.ndarray:
@@ -61,14 +72,17 @@ def fit_lines(examples: DataFrame, input_count: int, c_values: Sequence[float])
     lines, steps, objectives = np.zeros_like(penalties), np.zeros_like(penalties), np.full(len(c_values), np.inf)
     for _ in range(MAX_PASSES):
         trials = lines + steps
-        for model, (loss, gradient, hessian) in enumerate(zip(*_loss_and_derivatives(rows, trials), strict=True)):
-            trial, penalty = trials[model], penalties[model]
-            objective = loss + penalty @ trial**2 / 2
+        cells = _derivative_cells(rows, trials)
+        for model, (trial, penalty) in enumerate(zip(trials, penalties, strict=True)):
+            own = cells[cells[:, 0] == model]
+            (i, j), (losses, slopes, curvatures) = own[:, 1:3].T.astype(int), own[:, 3:].T
+            objective = losses[0] + penalty @ trial**2 / 2
             if objective > objectives[model]:
                 steps[model] /= 2
             else:
                 lines[model], objectives[model] = trial, objective
-                steps[model] = -np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * trial)
+                gradient = np.bincount(i, slopes * (i == j), len(trial)) + penalty * trial
+                steps[model] = -_solve(i, j, curvatures, penalty, gradient)
         if np.abs(steps).max() < _LAST_STEP:
             return lines + steps
     raise TrainingError(f"the logistic fit did not converge in {MAX_PASSES} passes")

@@ -6,31 +6,40 @@ exact median and the population deviation, and learns them for all cross-validat
 
 import json
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from operator import call
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from soletra.errors import TrainingError
 from soletra.operators.distribution import summarize_values
 from soletra.operators.reshape import long_form
 from soletra.session import run_concurrently
 
 MISSING_CATEGORY = "missing"
+# A model holds all the categories that it has seen, so their number is checked before they are gathered.
+MAX_CATEGORIES = 100_000
 
 
 def _text_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
-def _indicators(slot: str, size: int) -> str:
-    """An array with 1 at the slot, counted from 1; slot 0 stands for an unseen value and gives all zeros."""
-    return f"IF({slot} = 0, array_repeat(0D, {size}), array_insert(array_repeat(0D, {size - 1}), int({slot}), 1D))"
+def _slot(text: Column, values: Sequence[str]) -> Column:
+    """The text's place among the values, from 1, or 0. Spark searches a map linearly, so they are hashed into many."""
+    buckets = [{} for _ in values]
+    for slot, value in enumerate(values, 1):
+        buckets[zlib.crc32(value.encode()) % len(values)][value] = slot
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+    return F.coalesce(table[F.crc32(text.cast("binary")) % len(values)][text], F.lit(0))
 
 
 def number_array(values: Iterable[float]) -> str:
@@ -44,10 +53,10 @@ def on_line(line: str) -> str:
 
 
 class FeaturePreparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds a model's inputs, the scaled numbers followed by the indicators, in a dense and a sparse form.
+    """Adds a model's inputs, the scaled numbers followed by the indicators, as sparse `terms`.
 
-    `inputs` has every value. `terms` has one `position`, counted from 1, and `value` per feature, so its
-    size does not grow with the categories; an unseen category has the value 0.
+    There is one term per feature, with a `position` counted from 1 and a `value`, so the work per row does
+    not grow with the categories. An unseen category has the value 0.
     """
 
     scaling = Param(Params._dummy(), "scaling", "per numeric feature, its fill value, mean and scale")
@@ -74,20 +83,15 @@ class FeaturePreparation(Transformer, DefaultParamsReadable, DefaultParamsWritab
             f"(coalesce(nanvl(double({feature}), NULL), double('{fill}')) - double('{mean}')) / double('{scale}')"
             for feature, (fill, mean, scale) in self.getOrDefault(self.scaling).items()
         ]
-        blocks, terms = [f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)"], list(enumerate(numbers, 1))
-        slots, offset = {}, len(numbers)
+        slots, terms, offset = {}, list(enumerate(numbers, 1)), len(numbers)
         for feature, values in self.getOrDefault(self.categories).items():
             slot = f"_{feature}_slot"
-            slots[slot] = F.array_position(_text_array(values), F.expr(f"coalesce({feature}, '{MISSING_CATEGORY}')"))
-            blocks.append(_indicators(slot, len(values)))
+            slots[slot] = _slot(F.expr(f"coalesce({feature}, '{MISSING_CATEGORY}')"), values)
             terms.append((f"{offset} + greatest({slot}, 1)", f"sign({slot})"))
             offset += len(values)
         sparse = ", ".join(f"struct(int({position}) AS position, {value} AS value)" for position, value in terms)
-        return rows.withColumns(slots).selectExpr(
-            *rows.columns,
-            f"concat({', '.join(blocks)}) AS inputs",
-            f"CAST(array({sparse}) AS ARRAY<STRUCT<position INT, value DOUBLE>>) AS terms",
-        )
+        typed = f"CAST(array({sparse}) AS ARRAY<STRUCT<position INT, value DOUBLE>>) AS terms"
+        return rows.withColumns(slots).selectExpr(*rows.columns, typed)
 
     def matrix(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The inputs in long form: each row's scaled numbers, and only those of its indicators that are 1."""
@@ -101,10 +105,19 @@ class FeaturePreparation(Transformer, DefaultParamsReadable, DefaultParamsWritab
 
 
 class InputVector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the `inputs` as the vector `features`. Spark ML rejects an empty one, so that becomes a single zero."""
+    """Adds the `terms` as the sparse vector `features`. Spark ML rejects an empty one, so that is a single zero."""
+
+    size = Param(Params._dummy(), "size", "the number of inputs")
+
+    def __init__(self, size: int = 0):
+        super().__init__()
+        self._set(size=max(size, 1))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("features", array_to_vector(F.expr("IF(size(inputs) = 0, array(0D), inputs)")))
+        # No SQL function builds a sparse vector, but one can be read from the JSON of its stored form.
+        fields = "transform(terms, term -> term.position - 1) AS indices, terms.value AS values"
+        stored = F.expr(f"to_json(array(struct(0 AS type, {self.getOrDefault(self.size)} AS size, {fields})))")
+        return rows.withColumn("features", F.from_json(stored, ArrayType(VectorUDT()))[0])
 
 
 def _scaling(summary: Row | None, rows: int) -> list[float] | None:
@@ -128,8 +141,14 @@ def learn_preparations(
     """
     numbers = long_form(examples, numeric, ["scope", "copies"], name="feature")
     texts = long_form(examples, categorical, ["scope"], name="feature", kind="STRING")
-    passes = lambda: summarize_values(numbers, ["scope", "feature"], "copies").collect(), texts.distinct().collect
+    most = MAX_CATEGORIES * len(rows_per_scope)
+    passes = (
+        lambda: summarize_values(numbers, ["scope", "feature"], "copies").collect(),
+        texts.distinct().limit(most + 1).collect,
+    )
     number_rows, text_rows = run_concurrently(examples.sparkSession, call, passes)
+    if len(text_rows) > most:
+        raise TrainingError(f"{', '.join(categorical)} have over {MAX_CATEGORIES} different values; clean them first")
     summaries = {(row.scope, row.feature): row for row in number_rows}
     seen = defaultdict(set)
     for row in text_rows:

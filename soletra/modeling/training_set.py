@@ -1,30 +1,30 @@
 """Training rows as the learners need them: encoded, weighted, and laid out the same way in every run."""
 
 import math
-import threading
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soletra.modeling.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from soletra.modeling.features import MODEL_FEATURES, FeatureSet
 from soletra.modeling.preparation import FeaturePreparation, InputVector, learn_preparations
 from soletra.storage import checkpointed
 
-# Declaring both classes saves each fit a pass over the labels, and holds even if one class is absent.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+FIT_TASKS_SETTING = "spark.soletra.fitTasks"
 
 
-def lay_out(rows: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame:
-    """Partition and sort by a unique key, so that seeded sampling draws the same rows on any cluster.
+def lay_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition and sort by a unique key, so that seeded sampling depends on nothing but the number of tasks.
 
-    A fit runs hundreds of short jobs, each paying for every task, so tasks grow only with the root of the
-    rows until they hold a million each.
+    That number is the session's `spark.soletra.fitTasks`. By default it is a quarter of the cores, since several
+    fits run side by side; set it to get the same forests and clusters on clusters of different sizes.
     """
-    tasks = max(math.isqrt(row_count // 5000), row_count // 1_000_000) + 1
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    spark = rows.sparkSession
+    tasks = spark.conf.get(FIT_TASKS_SETTING, None) or math.ceil(spark.sparkContext.defaultParallelism / 4)
+    return rows.repartition(int(tasks), *key).sortWithinPartitions(*key)
 
 
 @dataclass
@@ -37,34 +37,32 @@ class TrainingSet:
     label_rows: Counter
     preparation: FeaturePreparation
     _vectors: dict[bool, DataFrame] = field(default_factory=dict, init=False)
-    _lock: threading.Lock = field(default_factory=threading.Lock, init=False)
+    _locks: tuple[Lock, Lock] = field(default_factory=lambda: (Lock(), Lock()), init=False)
 
-    def weighted(self, merge_copies: bool) -> DataFrame:
-        """The prepared inputs, `label`, `copies`, and the `weight` that gives each label the same total.
-
-        A learner that only adds up weights may take the merged examples, which are far fewer in a large table.
-        """
-        if merge_copies:
-            rows = lay_out(self.examples, self.example_count, self.examples.columns)
-        else:
-            rows = lay_out(self.rows.selectExpr("*", "1L AS copies"), self.label_rows.total(), ["row_no"])
+    def weighted(self, rows: DataFrame) -> DataFrame:
+        """The prepared `terms`, `label` and `copies` of rows, and the `weight` that gives each label the same total."""
         share = self.label_rows.total() / len(self.label_rows)
         weight = f"copies * {share}D / IF(label = 1, {self.label_rows[1]}, {self.label_rows[0]}) AS weight"
-        return self.preparation.transform(rows).selectExpr("inputs", "terms", "label", "copies", weight)
+        return self.preparation.transform(rows).selectExpr("terms", "label", "copies", weight)
 
     def vectors(self, merge_copies: bool) -> DataFrame:
-        """The weighted rows with `features` for Spark ML, computed once for all the fits that share this set."""
-        with self._lock:
+        """The weighted rows with `features` for Spark ML, computed once for all the fits that share this set.
+
+        A learner that only adds up weights may take the merged examples, which are far fewer in a large table.
+        """
+        with self._locks[merge_copies]:
             if merge_copies not in self._vectors:
-                rows = InputVector().transform(self.weighted(merge_copies))
-                label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-                self._vectors[merge_copies] = checkpointed(rows.select("features", label, "copies", "weight"))
+                single = self.rows.selectExpr("*", "1L AS copies")
+                rows = lay_out(self.examples, self.examples.columns) if merge_copies else lay_out(single, ["row_no"])
+                with_vectors = InputVector(len(self.preparation.input_names)).transform(self.weighted(rows))
+                self._vectors[merge_copies] = checkpointed(with_vectors.drop("terms"))
             return self._vectors[merge_copies]
 
 
-def training_sets(rows: DataFrame, folds: int) -> list[TrainingSet]:
+def training_sets(rows: DataFrame, folds: int, features: FeatureSet = MODEL_FEATURES) -> list[TrainingSet]:
     """For each `fold` of the rows a set of all the other folds, and last the set of all rows."""
-    examples = checkpointed(rows.groupBy(*FEATURES, "label", "fold").agg(F.expr("count(*) AS copies")))
+    equal_rows = rows.groupBy(*features.categorical, *features.numeric, "label", "fold")
+    examples = checkpointed(equal_rows.agg(F.expr("count(*) AS copies")))
     scoped = examples.selectExpr("*", f"explode(array_remove(sequence(0, {folds}), fold)) AS scope")
     label_rows, example_counts = defaultdict(Counter), Counter()
     per_label = scoped.groupBy("scope", "label").agg(F.sum("copies"), F.count("*"))
@@ -72,7 +70,7 @@ def training_sets(rows: DataFrame, folds: int) -> list[TrainingSet]:
         label_rows[scope][label] = row_count
         example_counts[scope] += example_count
     sizes = {scope: label_rows[scope].total() for scope in range(folds + 1)}
-    preparations = learn_preparations(scoped, sizes, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    preparations = learn_preparations(scoped, sizes, features.numeric, features.categorical)
     return [
         TrainingSet(
             rows.where(f"fold != {scope}"),

@@ -5,14 +5,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from py4j.protocol import Py4JJavaError
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
-from soletra.errors import TrainingError
-from soletra.modeling import classifiers, folds, interpretation, queries, selection
+from soletra.errors import InvalidRequestError, TrainingError
+from soletra.modeling import classifiers, folds, interpretation, preparation, queries, selection
 from soletra.modeling.classifiers import CANDIDATES, Setting
 from soletra.modeling.split import SPLIT
-from soletra.modeling.training_set import whole_training_set
-from soletra.session import small_frame
+from soletra.modeling.training_set import FIT_TASKS_SETTING, lay_out, whole_training_set
+from soletra.session import overridden, small_frame
 from tests import exact_models
 from tests.helpers import by_key, rows_of, values_of
 
@@ -85,12 +86,35 @@ def test_the_first_boosted_trees_are_the_smaller_model(train, data):
     assert chances(shortened, train) == pytest.approx(chances(classifiers.fit(data, smaller), train))
 
 
-def test_the_first_trees_of_a_forest_vote_alone(train, data):
-    forest = SMALL_ENSEMBLES["forest"]
-    shortened, whole = classifiers.fit_variants(data, [replace(forest, trees=3), forest])
-    (features,) = whole.transform(train).orderBy("row_no").select("features").first()
-    votes = [tree.predictProbability(features)[1] for tree in whole.stages[-1].trees[:3]]
-    assert chances(shortened, train)[0] == pytest.approx(np.mean(votes))
+@pytest.mark.parametrize(("setting", "error"), [(CANDIDATES["tree"], 1e-9), (Setting("forest", trees=20), 0.05)])
+def test_leaves_that_favour_the_same_label_keep_their_own_shares(spark, setting, error):
+    shares = [0.1, 0.4, 0.6, 0.9]
+    rows = [{"row_no": at, "label": int(at // 4 < 100 * shares[at % 4]), PARTICIPATION: at % 4} for at in range(400)]
+    table = small_frame(spark, rows, SPLIT)
+    assert chances(classifiers.fit(whole_training_set(table), setting), table)[:4] == pytest.approx(shares, abs=error)
+
+
+def test_a_bin_for_every_value_gives_pure_leaves(spark):
+    labels = random.Random(0).choices([0, 1], k=200)
+    table = small_frame(spark, [{"row_no": at, "label": labels[at], PARTICIPATION: at} for at in range(200)], SPLIT)
+    coarse, fine = (classifiers.fit(whole_training_set(table), Setting("tree", split_bins=n)) for n in (None, 200))
+    assert chances(coarse, table) != pytest.approx(labels) == chances(fine, table)
+
+
+def test_the_tasks_of_a_fit_are_a_setting(spark, train):
+    with overridden(spark, {FIT_TASKS_SETTING: "5"}):
+        assert lay_out(train, ["row_no"]).selectExpr("spark_partition_id()").distinct().count() == 5
+
+
+def test_thousands_of_categories_are_fitted_and_too_many_refused(spark, monkeypatch):
+    rows = [{"row_no": at, "label": at % 2, "state_name": f"spelling {at % 6000}"} for at in range(12_000)]
+    table = small_frame(spark, rows, SPLIT).repartition(4)
+    found = np.array(chances(classifiers.fit(whole_training_set(table), CANDIDATES["logistic"]), table))
+    # At the optimum, a category's weight equals the summed residuals of its two rows.
+    assert np.log(found / (1 - found)) == pytest.approx(2 * (np.arange(12_000) % 2 - found), abs=1e-4)
+    monkeypatch.setattr(preparation, "MAX_CATEGORIES", 5000)
+    with pytest.raises(TrainingError, match="different values"):
+        whole_training_set(table)
 
 
 def test_each_c_reaches_its_own_optimum_even_on_separable_rows(train):
@@ -144,15 +168,33 @@ def test_the_leader_is_tuned_and_the_winner_saved(spark, train, folder):
     assert classifiers.load_model(spark, folder).stages[-1].depth == 2
 
 
-def test_ensembles_of_two_sizes_share_their_fits(train, folder, monkeypatch):
-    fitted, fit_forest = [], RandomForestClassifier.fit
+def test_every_forest_of_a_grid_is_fitted_and_scores_as_it_does_alone(train, folder, monkeypatch):
+    grid = selection.parameter_grid("forest", trees=(2, 4), max_depth=(3,))
+    (alone,) = rows_of(selection.CrossValidation(train, folds.stratified_folds).scoreboard({"small": grid[0]}))
+    fitted, fit_forest = [], RandomForestRegressor.fit
 
     def counting(learner, rows):
         fitted.append(learner.getNumTrees())
         return fit_forest(learner, rows)
 
-    monkeypatch.setattr(RandomForestClassifier, "fit", counting)
-    grid = selection.parameter_grid("forest", trees=(2, 4), max_depth=(3,))
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting)
     board = rows_of(selection.grid_search(selection.CrossValidation(train, folds.stratified_folds), grid, folder))
-    assert fitted[:-1] == [4] * 5 and fitted[-1] == board[0]["trees"]
+    assert sorted(fitted[:-1]) == [2] * 5 + [4] * 5 and fitted[-1] == board[0]["trees"]
     assert [row["best"] for row in board] == [True, False] and board[0]["cv_f1"] >= board[1]["cv_f1"] > 0.5
+    assert [row["cv_f1"] for row in board if row["trees"] == 2] == [alone["cv_f1"]]
+
+
+def test_a_failure_of_the_cluster_stops_the_selection(spark, train, folder, monkeypatch):
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *_: spark._jvm.java.util.Optional.empty().get())
+    with pytest.raises(Py4JJavaError):
+        selection.train_and_select(train, folder, {name: CANDIDATES[name] for name in ("tree", "majority")}, folds=2)
+
+
+def test_folds_and_metric_can_be_chosen(train, folder):
+    candidates = {"majority": CANDIDATES["majority"], "tree": Setting("tree", max_depth=2)}
+    mostly_reached, grids = train.withColumn("label", 1 - train["label"]), {"tree": [candidates["tree"]]}
+    comparison = selection.train_and_select(mostly_reached, folder, candidates, grids, folds=2, metric="recall")
+    assert values_of(comparison.where("selected"), "candidate", "folds", "cv_recall") == [("majority", 2, 1)]
+    for wrong in ({"metric": "luck"}, {"folds": 1}):
+        with pytest.raises(InvalidRequestError):
+            selection.train_and_select(train, folder, **wrong)
