@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from soletra.session import MAX_TASKS, slice_rows
 from soletra.storage import checkpointed
 
+# Half a million short keys take about 50 MB in a join's hash table.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def key_filter(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the keys of `rows`.
+
+    The rows are counted. If they are few, their keys are broadcast and the table is not shuffled; otherwise it is.
+    """
+    keys = rows.select(*key)
+    wanted = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return lambda table: table.join(wanted, list(key), "semi")
+
 
 def lookup_join(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key; null keys equal each other.

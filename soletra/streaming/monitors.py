@@ -7,16 +7,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from soletra import storage
 from soletra.functions.indicator import own_year_target
 from soletra.functions.parsing import utc_date
+from soletra.operators.joins import key_filter
 from soletra.plans import silver
 from soletra.plans.cleaning import clean_events
 from soletra.schema import DATE, DOUBLE, INT, LONG, TEXT, table_schema
-from soletra.session import empty_frame, run_concurrently
-from soletra.sources.parquet import read_declared
-from soletra.sources.sinks import write_summary
-from soletra.streaming.events import latest_measurements, newest_per_key
+from soletra.session import run_concurrently
+from soletra.streaming.events import newest_per_key
 from soletra.streaming.runner import for_each_batch
 from soletra.streaming.tables import KeyedTable
 
+_STATE_YEAR = ["state_code", "year"]
+_REPORTED = table_schema(state_code=TEXT, year=INT, municipality_id=TEXT, literacy_rate=DOUBLE)
 _PROGRESS = table_schema(
     state_code=TEXT, year=INT, municipalities=LONG, avg_literacy_rate=DOUBLE, literacy_target=DOUBLE, gap=DOUBLE
 )
@@ -30,10 +31,14 @@ _TALLIES = {
 _FEED_QUALITY = table_schema(event_date=DATE, source=TEXT, **dict.fromkeys(_TALLIES, LONG))
 
 
+def state_progress(spark: SparkSession, job_folder: str) -> KeyedTable:
+    """The table behind `read_state_progress`; a state and year that has lost all its rates stays with a count of 0."""
+    return KeyedTable(spark, f"{job_folder}/state_progress", _PROGRESS, _STATE_YEAR)
+
+
 def read_state_progress(spark: SparkSession, job_folder: str) -> DataFrame:
     """The view that `track_state_progress` keeps."""
-    path = f"{job_folder}/state_progress"
-    return read_declared(spark, path, _PROGRESS) if storage.exists(spark, path) else empty_frame(spark, _PROGRESS)
+    return state_progress(spark, job_folder).read().where("municipalities > 0")
 
 
 def track_state_progress(
@@ -41,8 +46,8 @@ def track_state_progress(
 ) -> DataStreamWriter:
     """After each batch, refresh every state's mean reported rate beside its target; the lookups are cleaned tables.
 
-    The view is recomputed from one row per municipality and year, never from the events, so a newer
-    event simply takes its predecessor's place in the mean.
+    Only the states and years that a batch touches are recomputed, from one rate per municipality and never from
+    the events, so a newer event simply takes its predecessor's place in the mean.
     """
     spark = events.sparkSession
     lookups = (
@@ -51,19 +56,21 @@ def track_state_progress(
         state_targets.selectExpr("state_code", "year", f"{own_year_target('state')} AS literacy_target"),
     )
     places, listed_states, targets = run_concurrently(spark, lambda rows: storage.staged(rows, "lookup"), lookups)
-    latest = latest_measurements(spark, job_folder)
+    rates = KeyedTable(spark, f"{job_folder}/reported_rates", _REPORTED, [*_STATE_YEAR, "municipality_id"])
 
-    def refresh(changes: DataFrame, batch_id: int) -> None:
-        latest.upsert(changes, batch_id)
+    def refresh(winners: DataFrame, batch_id: int) -> None:
+        with storage.staging(winners, "winners") as changes:
+            placed = silver.with_place(changes, key_filter(changes, ["municipality_id"])(places), listed_states)
+            valid_rate = F.expr(f"IF(outcome = '{silver.KEPT}', literacy_rate, NULL)")
+            rates.upsert(placed.where("state_is_listed").withColumn("literacy_rate", valid_rate), batch_id)
         progress = (
-            silver.with_place(latest.read(), places, listed_states)
-            .where(f"outcome = '{silver.KEPT}'")
-            .groupBy("state_code", "year")
-            .agg(F.expr("count(*) AS municipalities"), F.expr("avg(literacy_rate) AS avg_literacy_rate"))
-            .join(targets, ["state_code", "year"], "left")
+            rates.read(narrow=key_filter(rates.changed_in(batch_id), _STATE_YEAR))
+            .groupBy(*_STATE_YEAR)
+            .agg(F.expr("count(literacy_rate) AS municipalities"), F.expr("avg(literacy_rate) AS avg_literacy_rate"))
+            .join(targets, _STATE_YEAR, "left")
             .selectExpr("*", "avg_literacy_rate - literacy_target AS gap")
         )
-        write_summary(progress, f"{job_folder}/state_progress", ["state_code", "year"])
+        state_progress(spark, job_folder).upsert(progress, batch_id)
 
     return for_each_batch(newest_per_key(events), job_folder, refresh)
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from soletra import storage
-from soletra.plans import bronze, cleaning, gold, silver
+from soletra.plans import bronze, cleaning, silver
+from soletra.plans.medallion import Lake
 from soletra.sources import dataset, landing
-from soletra.sources.parquet import read_declared
-from soletra.sources.sinks import write_partitioned
 from soletra.streaming import events, monitors, records
-from soletra.streaming.runner import backfill
+from soletra.streaming.hybrid import records_to_gold
+from soletra.streaming.runner import backfill, replay
 from soletra.streaming.silver_upsert import upsert_silver
 
 _EVENTS, _RECORDS = "measurement_events", "stream_records"
@@ -91,10 +91,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_records_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """From encoded records through landing and a gated Silver to the target comparison, with each row's source."""
-    folder = storage.scratch_folder(spark, "hybrid")
+    root = storage.scratch_folder(spark, "hybrid")
+    feed = replay(spark, dataset.path(data_dir, _RECORDS), dataset.SCHEMAS[_RECORDS])
     tables = cleaning.clean_tables(bronze.dataset_bronze(spark, data_dir))
-    silver.build_silver(tables, stream_landing(spark, data_dir), folder, f"{folder}/reports")
-    comparison = gold.target_vs_result(silver.read_silver(spark, folder), "source")
-    path = f"{folder}/{gold.TARGET_VS_RESULT.name}"
-    write_partitioned(comparison, path)
-    return read_declared(spark, path, comparison.schema)
+    return records_to_gold(feed, tables, Lake.under(root), f"{root}/job")
