@@ -1,6 +1,7 @@
 """From Bronze text to typed tables with English names and normalized keys.
 
-Lookup tables keep the first line of each key, whole, and tell in `copies` how many lines the key had.
+Lookup tables keep the first line of each key, whole, and tell in `copies` how many lines the key had. Tables
+with a `delivery` column keep it, and are cleaned, merged and joined within each delivery.
 """
 
 from collections.abc import Sequence
@@ -31,9 +32,14 @@ _TARGET_KEYS = {"municipality": KEY, "state": ("state_code", "year"), "national"
 _IN_MUNICIPAL_NETWORK = f"{trimmed('rede')} = '{MUNICIPAL_NETWORK}'"
 
 
+def within_delivery(table: DataFrame, *key: str) -> list[str]:
+    """The key, led by `delivery` if the table keeps several deliveries apart."""
+    return ["delivery", *key] if "delivery" in table.columns else [*key]
+
+
 def _first_lines(raw: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
-    rows = raw.selectExpr("line_no", *(_KEY_COLUMNS[name] for name in key), *columns)
-    return first_per_key(rows, key, ["line_no"], F.expr("count(*) AS copies")).drop("line_no")
+    rows = raw.selectExpr(*within_delivery(raw, "line_no"), *(_KEY_COLUMNS[name] for name in key), *columns)
+    return first_per_key(rows, within_delivery(raw, *key), ["line_no"], F.expr("count(*) AS copies")).drop("line_no")
 
 
 def clean_states(raw: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def clean_targets(raw: DataFrame, level: str) -> DataFrame:
 def clean_results(raw: DataFrame) -> DataFrame:
     """The municipal network's official results; repeated keys and invalid values stay for the merge to judge."""
     return raw.where(_IN_MUNICIPAL_NETWORK).selectExpr(
-        "line_no",
+        *within_delivery(raw, "line_no"),
         *(_KEY_COLUMNS[name] for name in KEY),
         *(f"{number(source)} AS {name}" for name, source in RESULT_MEASURES.items()),
         f"'{OFFICIAL_SOURCE}' AS source",

@@ -13,8 +13,9 @@ EXTREMES_SHOWN = 15
 
 
 def _in_latest_year(rows: DataFrame, having: str = "true") -> DataFrame:
-    """The rows of the last year that has any row meeting `having`; the subquery also prunes partitions."""
-    return rows.where(F.col("year") == rows.where(having).selectExpr("max(year)").scalar())
+    """The rows of the last year that has any row meeting `having`. It is looked up once, and reaches every scan."""
+    (latest,) = rows.where(having).selectExpr("max(year)").first()
+    return rows.where(F.col("year") == latest)
 
 
 def state_target_gap(comparison: DataFrame) -> DataFrame:
@@ -47,14 +48,17 @@ def state_ranking(indicator: DataFrame) -> DataFrame:
 
 
 def top_and_bottom(indicator: DataFrame, count: int = EXTREMES_SHOWN) -> DataFrame:
-    """The highest and the lowest municipal rates of the latest year; ties go to the row loaded first."""
+    """The highest and the lowest municipal rates of the latest year.
+
+    In a panel, ties go to the row loaded first. Gold has no order of loading, so there they go by state, id and label.
+    """
+    ties = ["row_no"] if "row_no" in indicator.columns else ["state_code", "municipality_id", "label"]
     label = "concat(municipality_name, ' (', state_code, ')') AS label"
-    rated = _in_latest_year(indicator).where("literacy_rate IS NOT NULL")
-    rated = rated.selectExpr("row_no", "year", "municipality_id", label, "literacy_rate")
+    rated = _in_latest_year(indicator).where("literacy_rate IS NOT NULL").selectExpr("*", label)
     sides = {"top": F.desc("literacy_rate"), "bottom": F.asc("literacy_rate")}
     return union_all(
         [
-            top_rows(rated, count, [order, "row_no"]).selectExpr(
+            top_rows(rated, count, [order, *map(F.asc_nulls_last, ties)]).selectExpr(
                 f"'{side}' AS side", "rank_no", "year", "municipality_id", "label", "literacy_rate"
             )
             for side, order in sides.items()

@@ -40,7 +40,7 @@ _RESULT = {
 
 
 def municipality_indicator(panel: DataFrame) -> DataFrame:
-    """Rates and proficiency levels with place names. `row_no` stays, so rankings can break ties by load order."""
+    """Rates and proficiency levels with place names."""
     return panel.selectExpr(*MUNICIPALITY_INDICATOR.schema.names)
 
 
@@ -103,9 +103,7 @@ class GoldTable:
 MUNICIPALITY_INDICATOR = GoldTable(
     "municipality_indicator",
     municipality_indicator,
-    table_schema(
-        **_RESULT, avg_portuguese_score=DOUBLE, source=TEXT, **dict.fromkeys(LEVEL_COLUMNS, DOUBLE), row_no=LONG
-    ),
+    table_schema(**_RESULT, avg_portuguese_score=DOUBLE, source=TEXT, **dict.fromkeys(LEVEL_COLUMNS, DOUBLE)),
     value_column="literacy_rate",
 )
 TARGET_VS_RESULT = GoldTable(
@@ -139,12 +137,16 @@ TIME_EVOLUTION = GoldTable(
 GOLD_TABLES = (MUNICIPALITY_INDICATOR, TARGET_VS_RESULT, TIME_EVOLUTION)
 
 
+def write_gold(panel: DataFrame, gold_folder: str) -> None:
+    """Replace the three tables by those of the panel."""
+    run_concurrently(panel.sparkSession, lambda table: table.write(panel, gold_folder), GOLD_TABLES)
+
+
 def build_gold(spark: SparkSession, silver_location: str, gold_folder: str) -> None:
     """Publish the three tables from a stored Silver table, which must have rows."""
     stored = find_panel(spark, silver_location).rows
     require_columns(stored, [*KEY, "state_code"])
-    panel = with_all_columns(stored, PANEL)
-    run_concurrently(spark, lambda table: table.write(panel, gold_folder), GOLD_TABLES)
+    write_gold(with_all_columns(stored, PANEL), gold_folder)
 
 
 def describe_gold(spark: SparkSession, gold_folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from soletra import storage
-from soletra.plans import bronze, cleaning, dashboard, export, gold, repair, serving, silver
+from soletra.plans import bronze, cleaning, dashboard, delivery_silver, export, gold, repair, serving, silver
+from soletra.plans.medallion import Lake
 from soletra.schema import KEY
 from soletra.sources import dataset
 from soletra.sources.sinks import write_partitioned
@@ -97,6 +98,14 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read_silver(spark, folder)
 
 
+def bronze_delivery_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every downloaded delivery to its own Silver rows; one that stops on the way has a single row of status."""
+    lake = Lake.under(storage.scratch_folder(spark, "deliveries"))
+    statuses = delivery_silver.publish_deliveries(dataset.table(spark, data_dir, "download_files"), lake)
+    published = delivery_silver.read_published(spark, lake.silver)
+    return statuses.join(published, "delivery", "left").withColumnRenamed("delivery", "folder")
+
+
 def silver_export_translated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the panel under Portuguese names, and return it as stored."""
     folder = storage.scratch_folder(spark, "export")
@@ -108,12 +117,12 @@ def partition_rerun_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a partitioned copy of the panel, and tell which partitions had to be rewritten."""
     path = f"{storage.scratch_folder(spark, 'repair')}/panel"
     write_partitioned(dataset.table(spark, data_dir, "literacy_panel"), path)
-    return repair.repair_partitions(spark, path)
+    return repair.repair_partitions(spark, path).drop("avg_rate_before")
 
 
 def gold_municipality_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rates and levels per municipality and year, and return them as stored."""
-    return _published(spark, data_dir, gold.MUNICIPALITY_INDICATOR).drop("row_no")
+    return _published(spark, data_dir, gold.MUNICIPALITY_INDICATOR)
 
 
 def gold_target_vs_result(spark: SparkSession, data_dir: str) -> DataFrame:

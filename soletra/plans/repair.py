@@ -1,4 +1,4 @@
-"""Repair of a partitioned panel that repeated loads have doubled."""
+"""Repair of partitioned tables that repeated loads have doubled."""
 
 import logging
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from soletra import storage
 from soletra.errors import require_columns
-from soletra.functions.parsing import null_if_nan
+from soletra.functions.parsing import identifier, null_if_nan
 from soletra.operators.dedup import last_loaded
 from soletra.operators.reshape import union_all
+from soletra.plans import gold
+from soletra.plans.silver import read_silver
 from soletra.schema import PARTITIONING
+from soletra.session import run_concurrently
+from soletra.sources.panel import SILVER_TABLE, as_panel
 from soletra.sources.parquet import read_declared, read_stored
 from soletra.sources.sinks import in_partitions, partitions_of, write_partitioned
 
@@ -20,10 +24,14 @@ _PLACED_KEY = (*PARTITIONING, "municipality_id")
 # Readers of the table skip folders whose name starts with an underscore.
 _RECOVERY = "_repair"
 _RECOVERED = "_RECOVERED"
+_MEAN = f"avg({null_if_nan('literacy_rate')})"
 
 
 def repair_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """Keep each municipality's latest load within every year and state, and report per partition.
+    """Remove what repeated loads have left in a table that is partitioned by year and state, and report per partition.
+
+    With a `row_no`, each municipality keeps its latest load. Without one, as in Silver and Gold, loads cannot be
+    told apart, so one of each set of equal rows stays, and rows that differ all do.
 
     Only partitions that hold repeats are rewritten. Swapping a partition's files is not atomic, so the
     surviving rows are first saved inside the table's folder; a run that finds such rows left by a stopped
@@ -36,14 +44,18 @@ def repair_partitions(spark: SparkSession, path: str) -> DataFrame:
     ]
     rescued = [read_stored(spark, folder) for folder in leftovers]
     stored = read_declared(spark, path, rescued[0].schema) if rescued else read_stored(spark, path)
-    require_columns(stored, ["row_no", "literacy_rate", *_PLACED_KEY])
-    table = union_all([stored, *rescued]).dropDuplicates(["row_no", *_PLACED_KEY]) if rescued else stored
+    require_columns(stored, ["literacy_rate", *_PLACED_KEY])
+    table, numbered = stored, "row_no" in stored.columns
+    for rows in rescued:
+        table = table.unionByName(rows.select(*table.columns).subtract(table))
 
-    counts = F.expr("count(*) AS rows_before"), F.expr("count(DISTINCT struct(municipality_id)) AS municipalities")
-    before = storage.checkpointed(table.groupBy(*PARTITIONING).agg(*counts))
-    affected = partitions_of(before.where("rows_before > municipalities")).union(*map(partitions_of, rescued))
+    identity = "municipality_id" if numbered else ", ".join(map(identifier, table.columns))
+    counts = "count(*) AS rows_before", f"count(DISTINCT struct({identity})) AS kept", f"{_MEAN} AS avg_rate_before"
+    before = storage.checkpointed(table.groupBy(*PARTITIONING).agg(*map(F.expr, counts)))
+    affected = partitions_of(before.where("rows_before > kept")).union(*map(partitions_of, rescued))
     if affected:
-        survivors = last_loaded(in_partitions(table, affected), _PLACED_KEY)
+        doubled = in_partitions(table, affected)
+        survivors = last_loaded(doubled, _PLACED_KEY) if numbered else doubled.distinct()
         with storage.recovery_folder(spark, f"{path}/{_RECOVERY}") as saved:
             survivors.select(*table.columns).write.parquet(saved)
             write_partitioned(read_declared(spark, saved, table.schema), path, keep_other_partitions=True)
@@ -54,8 +66,21 @@ def repair_partitions(spark: SparkSession, path: str) -> DataFrame:
     after = (
         read_declared(spark, path, table.schema)
         .groupBy(F.struct(*PARTITIONING).alias("partition"))
-        .agg(F.expr("count(*) AS rows_after"), F.expr(f"avg({null_if_nan('literacy_rate')}) AS avg_rate_after"))
+        .agg(F.expr("count(*) AS rows_after"), F.expr(f"{_MEAN} AS avg_rate_after"))
     )
     return before.join(after, F.struct(*PARTITIONING) == F.col("partition")).selectExpr(
-        *PARTITIONING, "rows_before", "rows_after", "rows_after < rows_before AS rewritten", "avg_rate_after"
+        *PARTITIONING,
+        *("rows_before", "rows_after", "rows_after < rows_before AS rewritten", "avg_rate_before", "avg_rate_after"),
     )
+
+
+def repair_layers(spark: SparkSession, silver_folder: str, gold_folder: str) -> DataFrame:
+    """Repair Silver and both partitioned Gold tables, and rebuild the time series from the repaired Silver.
+
+    Bronze is not needed. The report is that of `repair_partitions`, by `table_name`.
+    """
+    paths = {table.name: f"{gold_folder}/{table.name}" for table in gold.GOLD_TABLES if table.partition_by}
+    paths["silver"] = f"{silver_folder}/{SILVER_TABLE}"
+    reports = run_concurrently(spark, lambda path: repair_partitions(spark, path), paths.values())
+    gold.TIME_EVOLUTION.write(as_panel(read_silver(spark, silver_folder)), gold_folder)
+    return union_all([report.selectExpr(f"'{name}' AS table_name", "*") for name, report in zip(paths, reports)])

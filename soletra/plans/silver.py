@@ -1,7 +1,8 @@
 """Silver: one validated measurement per municipality and year, with its place and its targets."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from operator import call
 
@@ -14,7 +15,7 @@ from soletra.functions.indicator import is_percentage
 from soletra.operators.dedup import duplicate_counts, first_per_key
 from soletra.operators.reshape import union_all
 from soletra.plans.bronze import read_bronze
-from soletra.plans.cleaning import CleanTables, clean_events, clean_tables
+from soletra.plans.cleaning import CleanTables, clean_events, clean_tables, within_delivery
 from soletra.quality.checks import standard_checks
 from soletra.quality.gate import enforce
 from soletra.quality.report import Validation
@@ -55,7 +56,8 @@ def merge_measurements(results: DataFrame, events: DataFrame) -> DataFrame:
     if "sequence_number" in events.columns:
         order.append("sequence_number")
     counts = F.expr("count_if(NOT is_event) AS batch_rows"), F.expr("count_if(is_event) AS event_rows")
-    return first_per_key(candidates, KEY, order, *counts).drop("is_event", "line_no", "event_time", "sequence_number")
+    winners = first_per_key(candidates, within_delivery(results, *KEY), order, *counts)
+    return winners.drop("is_event", "line_no", "event_time", "sequence_number")
 
 
 def outcome(rules: Iterable[str] = DROP_RULES) -> str:
@@ -63,13 +65,15 @@ def outcome(rules: Iterable[str] = DROP_RULES) -> str:
     return f"CASE {' '.join(f'WHEN {DROP_RULES[rule]} THEN {rule!r}' for rule in rules)} ELSE '{KEPT}' END"
 
 
+def _look_up(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
+    return rows.join(lookup.drop("copies"), within_delivery(lookup, *key), "left")
+
+
 def with_place(measurements: DataFrame, municipalities: DataFrame, states: DataFrame) -> DataFrame:
     """Add the directory's names and state, never the one a sender claims, and each row's `outcome`."""
-    return (
-        measurements.join(municipalities.drop("copies"), "municipality_id", "left")
-        .join(states.selectExpr("state_code", "true AS state_is_listed"), "state_code", "left")
-        .selectExpr("*", f"{outcome()} AS outcome")
-    )
+    listed = states.selectExpr(*within_delivery(states, "state_code"), "true AS state_is_listed")
+    placed = _look_up(_look_up(measurements, municipalities, "municipality_id"), listed, "state_code")
+    return placed.selectExpr("*", f"{outcome()} AS outcome")
 
 
 def integrate(measurements: DataFrame, tables: CleanTables) -> DataFrame:
@@ -78,18 +82,25 @@ def integrate(measurements: DataFrame, tables: CleanTables) -> DataFrame:
     Municipal targets come first because they are already partitioned like the measurements. The lookups by
     state and year are left to Spark, which broadcasts them after measuring their size.
     """
-    with_targets = measurements.join(tables.municipality_targets.drop("copies"), list(KEY), "left")
+    with_targets = _look_up(measurements, tables.municipality_targets, *KEY)
     return (
         with_place(with_targets, tables.municipalities, tables.states)
-        .join(tables.state_targets.drop("copies"), ["state_code", "year"], "left")
-        .join(tables.state_results.drop("copies"), ["state_code", "year"], "left")
-        .join(tables.national_targets.drop("copies"), "year", "left")
+        .transform(_look_up, tables.state_targets, "state_code", "year")
+        .transform(_look_up, tables.state_results, "state_code", "year")
+        .transform(_look_up, tables.national_targets, "year")
     )
 
 
+def judge(tables: CleanTables, events: DataFrame | None) -> DataFrame:
+    """Every merged measurement with Silver's columns, its `outcome` and how many rows competed for its key."""
+    cleaned_events = clean_events(empty_frame(tables.results.sparkSession, EVENT) if events is None else events)
+    integrated = integrate(merge_measurements(tables.results, cleaned_events), tables)
+    return integrated.selectExpr(*within_delivery(integrated, *SILVER.names), "outcome", "batch_rows", "event_rows")
+
+
 def kept_rows(integrated: DataFrame) -> DataFrame:
-    """The integrated rows that no rule drops, with exactly Silver's columns."""
-    return integrated.where(f"outcome = '{KEPT}'").selectExpr(*SILVER.names)
+    """The integrated rows that no rule drops, with only Silver's columns and any delivery."""
+    return integrated.where(f"outcome = '{KEPT}'").selectExpr(*within_delivery(integrated, *SILVER.names))
 
 
 def drop_audit(judged: DataFrame) -> DataFrame:
@@ -118,24 +129,37 @@ def _row_counts(judged: DataFrame, tables: CleanTables) -> dict[str, int]:
     return counts
 
 
-def build_silver(
-    tables: CleanTables, events: DataFrame | None, silver_folder: str, report_folder: str, allow_empty: bool = False
-) -> SilverRun:
-    """Merge, integrate, gate and write Silver. Nothing is written if a check fails or no row is left.
+def with_staged_lookups(tables: CleanTables) -> CleanTables:
+    """The tables with the two large lookups cleaned once, for jobs that join, count and check them."""
+    large = tables.municipalities, tables.municipality_targets
+    places, targets = run_concurrently(large[0].sparkSession, lambda rows: storage.staged(rows, "lookup"), large)
+    return tables._replace(municipalities=places, municipality_targets=targets)
+
+
+@contextmanager
+def gated_rows(
+    tables: CleanTables, events: DataFrame | None, report_folder: str
+) -> Iterator[tuple[DataFrame, dict[str, int], Validation]]:
+    """For the length of a block: Silver's rows, their counts by outcome and their validation, if the gate passes.
 
-    The joins run once, into scratch Parquet, so the gate judges exactly the rows that are then published.
+    The joins run once, into scratch Parquet, so the gate judges exactly the rows that the block publishes.
     """
-    spark = tables.results.sparkSession
-    cleaned_events = clean_events(empty_frame(spark, EVENT) if events is None else events)
-    integrated = integrate(merge_measurements(tables.results, cleaned_events), tables)
-    path, audit_columns = f"{silver_folder}/{SILVER_TABLE}", ("outcome", "batch_rows", "event_rows")
-    with storage.staging(integrated.selectExpr(*SILVER.names, *audit_columns), "silver") as judged:
+    tables = with_staged_lookups(tables)
+    with storage.staging(judge(tables, events), "silver") as judged:
         silver = kept_rows(judged)
         passes = (
             lambda: _row_counts(judged, tables),
             lambda: enforce(silver, SILVER_TABLE, standard_checks(tables.municipalities), report_folder),
         )
-        row_counts, validation = run_concurrently(spark, call, passes)
+        yield silver, *run_concurrently(judged.sparkSession, call, passes)
+
+
+def build_silver(
+    tables: CleanTables, events: DataFrame | None, silver_folder: str, report_folder: str, allow_empty: bool = False
+) -> SilverRun:
+    """Merge, integrate, gate and write Silver. Nothing is written if a check fails or no row is left."""
+    path = f"{silver_folder}/{SILVER_TABLE}"
+    with gated_rows(tables, events, report_folder) as (silver, row_counts, validation):
         if not (validation.total_rows or allow_empty):
             raise MissingInputError(f"no row is left for Silver: {row_counts}")
         write_partitioned(silver, path)

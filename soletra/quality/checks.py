@@ -118,6 +118,11 @@ class ValidCategories(RowCheck):
         example = f"min(IF({self.violation}, coalesce(string({identifier(column)}), 'null'), NULL))"
         self.details = f"coalesce('invalid values include ' || {example}, 'no invalid values')"
 
+    def invalid_values(self, table: DataFrame, *keep: str) -> DataFrame:
+        """Each distinct invalid `value` other than null, as text, beside the `keep` columns."""
+        shown = self.failing_rows(table).selectExpr(*keep, f"string({identifier(self.columns[0])}) AS value")
+        return shown.where("value IS NOT NULL").distinct()
+
     def findings(self, table: DataFrame) -> DataFrame:
         """Each invalid value with its rows and their share of the table."""
         require_columns(table, self.columns)
@@ -151,14 +156,17 @@ class UniqueKey(KeyCheck):
 
 
 class KnownIds(KeyCheck):
-    """Every id is in the same-named column of a directory. Without any directory id, the check is `skipped`."""
+    """Every id is in the same-named column of a directory. Without any directory id, the check is `skipped`.
+
+    With `within`, an id is known only in the rows that agree with its directory row in those columns.
+    """
 
     name = "referential_integrity"
 
-    def __init__(self, column: str, directory: DataFrame | None):
-        self.columns = [column]
+    def __init__(self, column: str, directory: DataFrame | None, within: Sequence[str] = ()):
+        self.columns = [*within, column]
         self.description = f"Every {column} is in the directory"
-        ids = None if directory is None else directory.select(column).dropna()
+        ids = None if directory is None else directory.select(*self.columns).dropna()
         self.skipped = ids is None or ids.isEmpty()
         self._known = None if self.skipped else ids.distinct()
         if self.skipped:
@@ -181,12 +189,15 @@ class KnownIds(KeyCheck):
         return table if self.skipped else lookup_join(table, self._known, self.columns, "left_semi")
 
 
-def standard_checks(directory: DataFrame | None) -> list[Check]:
-    """The rules that a literacy table must meet; `directory` has the clean `municipality_id` values."""
+def standard_checks(directory: DataFrame | None, within: Sequence[str] = ()) -> list[Check]:
+    """The rules that a literacy table must meet; `directory` has the clean `municipality_id` values.
+
+    Keys and ids are compared only among rows that agree in the columns `within`.
+    """
     return [
         NotNull([*KEY, "literacy_rate"]),
-        UniqueKey(KEY),
+        UniqueKey([*within, *KEY]),
         ValueRange("literacy_rate"),
         ValidCategories("state_code"),
-        KnownIds("municipality_id", directory),
+        KnownIds("municipality_id", directory, within),
     ]

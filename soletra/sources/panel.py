@@ -15,15 +15,21 @@ SILVER_TABLE = "literacy_indicator"
 EXPORT_TABLE = "indicador_alfabetizacao"
 
 
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read the table with English names, null in place of NaN, and a `row_no`.
+def as_panel(table: DataFrame) -> DataFrame:
+    """The table with a `row_no`.
 
-    A gated table holds each key once and has no order of loading, so a hash of the key identifies its rows.
+    Where it was stored without one, the order of loading is lost, and a hash of key and rate stands in for it.
+    Rows of one key that differ in their rate then have an arbitrary order, which is the same in every run.
     """
-    table = without_nan(translate(read_stored(spark, path), ENGLISH_NAMES))
     if "row_no" in table.columns or not set(KEY) <= set(table.columns):
         return table
-    return table.selectExpr(f"xxhash64({', '.join(KEY)}) AS row_no", "*")
+    identity = [column for column in (*KEY, "literacy_rate") if column in table.columns]
+    return table.selectExpr(f"xxhash64({', '.join(identity)}) AS row_no", "*")
+
+
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """Read the table with English names, null in place of NaN, and a `row_no`."""
+    return as_panel(without_nan(translate(read_stored(spark, path), ENGLISH_NAMES)))
 
 
 def find_panel(spark: SparkSession, *locations: str) -> LoadedTable:

@@ -29,8 +29,12 @@ def write_partitioned(
     """Write Parquet under `column=value` folders, each file sorted by `order`.
 
     Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-    With `keep_other_partitions`, only the partitions that `rows` has are replaced.
+    With `keep_other_partitions`, only the partitions that `rows` has are replaced. Empty text would be read
+    back from a folder's name as null, so it fails the write, before anything is replaced.
     """
+    for column in (name for name, kind in rows.dtypes if name in partition_by and kind == "string"):
+        refusal = F.raise_error(f"an empty {column} cannot name a partition")
+        rows = rows.withColumn(column, F.when(F.col(column) == "", refusal).otherwise(F.col(column)))
     (
         rows.hint("rebalance", *partition_by)
         .sortWithinPartitions(*partition_by, *order)

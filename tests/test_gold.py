@@ -5,11 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from soletra.errors import JobError, MissingColumnsError, MissingInputError
+from soletra.errors import JOB_FAILURES, JobError, MissingColumnsError, MissingInputError
 from soletra.plans import dashboard, export, gold, serving
 from soletra.schema import DOUBLE, INT, PANEL, TEXT, table_schema
 from soletra.sources.panel import find_panel, read_panel
 from soletra.sources.parquet import read_declared
+from soletra.sources.sinks import write_partitioned
 from soletra.sources.translation import PORTUGUESE_NAMES, translate
 from tests.helpers import NAN, data_files, panel_of, panel_rows, values_of, write_parquet
 
@@ -94,10 +95,18 @@ def test_a_text_export_gets_its_types_back(spark, folder):
     assert values_of(loaded.rows, "*") == [("state", 2024, "01", ' a,"b"\r\nc', "", 3, 61.0, None, None, -2.0)]
 
 
-def test_ties_at_the_extremes_go_to_the_row_loaded_first(spark, built):
-    extremes = dashboard.top_and_bottom(gold.MUNICIPALITY_INDICATOR.read(spark, built), count=1)
-    found = values_of(extremes, "side", "municipality_id", "label")
-    assert found == [("bottom", "0000003", None), ("top", "0000003", None)]
+def test_ties_at_the_extremes_go_to_the_row_loaded_first_and_in_gold_to_the_lowest_id(spark, built):
+    panel, stored = read_panel(spark, f"{built}/silver.parquet"), gold.MUNICIPALITY_INDICATOR.read(spark, built)
+    for table, winner in ((panel, "0000003"), (stored, "0000001")):
+        found = values_of(dashboard.top_and_bottom(table, count=1), "side", "municipality_id", "label")
+        assert found == [("bottom", winner, None), ("top", winner, None)]
+
+
+def test_an_empty_partition_value_is_refused_and_the_stored_table_stays(spark, folder):
+    write_partitioned(panel_of(spark, {}), folder)
+    with pytest.raises(JOB_FAILURES, match="empty state_code"):
+        write_partitioned(panel_of(spark, {}, {"state_code": ""}), folder)
+    assert values_of(read_declared(spark, folder, PANEL), "state_code") == [("RO",)]
 
 
 def test_loads_with_different_columns_read_as_one_table(spark, folder):

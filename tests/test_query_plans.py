@@ -12,6 +12,7 @@ from soletra.schema import PANEL
 from soletra.sources import queries as sources
 from soletra.sources.parquet import read_declared
 from soletra.sources.sinks import in_partitions, partitions_of, write_partitioned
+from soletra.streaming import queries as streaming
 from tests.helpers import panel_of, plan_of
 
 
@@ -44,7 +45,7 @@ def test_the_merge_reduces_each_key_before_its_only_shuffle(spark, data_dir):
 
 def test_extremes_are_found_without_a_full_sort(spark, data_dir):
     plan = plan_of(plans.municipality_top_bottom(spark, data_dir))
-    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan and plan.count("ReadSchema") == 2
 
 
 def test_a_list_of_partitions_prunes_the_others(spark, folder):
@@ -52,3 +53,12 @@ def test_a_list_of_partitions_prunes_the_others(spark, folder):
     write_partitioned(panel, folder)
     chosen = in_partitions(read_declared(spark, folder, PANEL), partitions_of(panel.where("row_no > 1")))
     assert "PartitionFilters: [array_contains" in plan_of(chosen) and chosen.count() == 2
+
+
+def test_queries_leave_the_settings_of_a_session_alone(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    before = session.conf.getAll
+    for query in (plans.state_ranking, sources.landed_jsonl_scan, streaming.stream_latest_measurement):
+        query(session, data_dir).collect()
+    assert session.conf.getAll == before

@@ -2,8 +2,10 @@
 
 import pytest
 
-from soletra.plans import repair
+from soletra.plans import gold, repair
+from soletra.plans.silver import read_silver
 from soletra.schema import PANEL, PARTITIONING
+from soletra.sources.panel import SILVER_TABLE
 from soletra.sources.parquet import read_declared
 from soletra.sources.sinks import write_partitioned, write_table
 from tests.helpers import data_files, panel_of, values_of
@@ -19,8 +21,8 @@ def doubled(spark, folder):
 def test_only_partitions_with_repeats_are_rewritten(spark, doubled):
     untouched = data_files(f"{doubled}/year=2024/state_code=BA")
     assert values_of(repair.repair_partitions(spark, doubled), "*") == [
-        (2024, "BA", 1, 1, False, None),
-        (2024, "RO", 3, 2, True, 70.0),
+        (2024, "BA", 1, 1, False, None, None),
+        (2024, "RO", 3, 2, True, 60.0, 70.0),
     ]
     assert data_files(f"{doubled}/year=2024/state_code=BA") == untouched
     repaired = data_files(doubled)
@@ -43,3 +45,15 @@ def test_a_repair_stopped_while_swapping_files_loses_nothing(spark, doubled, mon
     recovered = data_files(doubled)
     repair.repair_partitions(spark, doubled)
     assert data_files(doubled) == recovered
+
+
+def test_layers_without_load_numbers_lose_only_equal_rows(spark, folder):
+    rows = panel_of(spark, *[{"literacy_rate": 50.0}] * 3, {"literacy_rate": 70.0}, {}, {}, {"state_code": "BA"})
+    write_partitioned(rows.drop("row_no"), f"{folder}/{SILVER_TABLE}")
+    gold.build_gold(spark, folder, folder)
+    untouched = data_files(f"{folder}/target_vs_result/year=2024/state_code=BA")
+    report = values_of(repair.repair_layers(spark, folder, folder).drop("table_name"), "*")
+    assert report == [(2024, "BA", 1, 1, False, None, None)] * 3 + [(2024, "RO", 6, 3, True, 55, 60)] * 3
+    assert values_of(read_silver(spark, folder), "literacy_rate") == [(None,), (None,), (50.0,), (70.0,)]
+    assert values_of(gold.TIME_EVOLUTION.read(spark, folder), "avg_literacy_rate") == [(None,), (60.0,), (60.0,)]
+    assert data_files(f"{folder}/target_vs_result/year=2024/state_code=BA") == untouched
