@@ -1,9 +1,12 @@
 """Named analysis queries over a dataset's panel and event feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from soletra import storage
-from soletra.analysis import correlations, distributions, feed, profile, report, targets
+from soletra.analysis import comparisons, correlations, distributions, feed, profile, report, targets
+from soletra.plans import cleaning, silver
 from soletra.sources import dataset
 
 
@@ -105,3 +108,20 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of municipalities and events in the feed."""
     return feed.distinct_coverage(dataset.table(spark, data_dir, "measurement_events"))
+
+
+def state_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's official rate beside the mean of its municipalities' Silver rows, year by year."""
+    table = partial(dataset.table, spark, data_dir)
+    events = cleaning.clean_events(dataset.optional_table(spark, data_dir, "measurement_events"))
+    merged = silver.merge_measurements(cleaning.clean_results(table("municipality_results")), events)
+    places = cleaning.clean_municipalities(table("municipality_directory"))
+    judged = silver.with_place(merged, places, cleaning.clean_states(table("state_directory")))
+    official = cleaning.clean_state_results(dataset.optional_table(spark, data_dir, "state_results"))
+    return comparisons.reconcile_states(judged.where(f"outcome = '{silver.KEPT}'"), official)
+
+
+def school_network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school networks by coverage, stability and distance from the national target."""
+    names = "municipality_results", "municipality_directory", "national_targets"
+    return comparisons.compare_networks(*(dataset.table(spark, data_dir, name) for name in names))

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from soletra.analysis.report import write_report
 from soletra.errors import JobError
-from soletra.modeling import evaluation, lag, selection, split
+from soletra.modeling import evaluation, folds, lag, selection, split, target_chance
 from soletra.modeling.workflow import run_raw_to_model
-from soletra.plans import bronze, dashboard, export, gold, medallion, repair, serving, silver
+from soletra.plans import bronze, dashboard, delivery_silver, export, gold, medallion, refresh, repair, serving, silver
 from soletra.plans.cleaning import CleanTables, clean_tables, directory_ids
 from soletra.quality.checks import standard_checks
 from soletra.quality.gate import enforce
@@ -25,6 +25,7 @@ from soletra.sources.parquet import read_declared, read_stored
 from soletra.sources.sinks import write_summary, write_table
 from soletra.sources.stamps import fingerprint
 from soletra.streaming import events, monitors, records, runner
+from soletra.streaming.hybrid import records_to_gold
 from soletra.streaming.silver_upsert import upsert_silver
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,11 @@ def _backtest(args: Namespace) -> split.Backtest:
     return split.Backtest(**given)
 
 
+def _lake(args: Namespace) -> medallion.Lake:
+    moved = {field.name: getattr(args, field.name) for field in fields(medallion.Lake) if getattr(args, field.name)}
+    return replace(medallion.Lake.under(args.root), **moved)
+
+
 def _panel(spark: SparkSession, args: Namespace) -> DataFrame:
     return find_panel(spark, args.silver).rows
 
@@ -99,8 +105,21 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, Silver and Gold in turn, stopping at the first failure."""
-    moved = {field.name: getattr(args, field.name) for field in fields(medallion.Lake) if getattr(args, field.name)}
-    medallion.run_medallion(spark, replace(medallion.Lake.under(args.root), **moved), args.stages)
+    medallion.run_medallion(spark, _lake(args), args.stages)
+
+
+def _publish_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Take each delivery in a table of downloaded files through Bronze and the gate to its own Silver rows."""
+    files = read_declared(spark, args.downloads, DOWNLOAD_FILE)
+    delivery_silver.require_published(delivery_silver.publish_deliveries(files, _lake(args), args.delivery))
+
+
+def _refresh_year(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild one year of Silver and Gold from Bronze and the landed events, and count what changed."""
+    lake = _lake(args)
+    landed = landed_events(spark, lake.landing, f"{lake.reports}/corrupt_lines")
+    changes = refresh.refresh_year(clean_tables(bronze.read_bronze(spark, lake.bronze)), landed, args.year, lake)
+    return changes.groupBy("change_type").count()
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -114,6 +133,11 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return repair.repair_partitions(spark, args.table).where("rewritten")
 
 
+def _repair_layers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove the copies that an appending run has left in Silver and Gold."""
+    return repair.repair_layers(spark, args.silver, args.gold).where("rewritten")
+
+
 def _register(spark: SparkSession, args: Namespace) -> DataFrame:
     """Register Gold in the catalog and rank the states by their mean rate."""
     serving.register_gold(spark, args.gold, args.database)
@@ -144,8 +168,15 @@ def _split(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare and tune the classifiers on the train year, and save the winner."""
     split.prepare_split(spark, args.silver, args.splits, _backtest(args), required_sides=["train"])
-    comparison = selection.train_and_select(split.train_rows(split.read_split(spark, args.splits)), args.model)
-    return comparison.select("candidate", "params", "cv_f1", "fit_seconds", "selected")
+    train = split.train_rows(split.read_split(spark, args.splits))
+    comparison = selection.train_and_select(train, args.model, folds=args.folds, metric=args.metric)
+    return comparison.select("candidate", "params", f"cv_{args.metric}", "fit_seconds", "selected")
+
+
+def _target_chance(spark: SparkSession, args: Namespace) -> None:
+    """Choose a model, and write each municipality's chance of reaching next year's target."""
+    chances = target_chance.target_chances(_panel(spark, args), args.model, args.folds, args.metric)
+    write_table(chances, f"{args.output}/target_chances")
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -176,6 +207,12 @@ def _stream_land(spark: SparkSession, args: Namespace) -> DataStreamWriter:
     return records.land_records(_record_stream(spark, args), args.landing, args.state)
 
 
+def _stream_to_gold(spark: SparkSession, args: Namespace) -> None:
+    """Land the stream records that have arrived, then rebuild Silver and the comparison with the targets."""
+    lake, feed = _lake(args), runner.folder_stream(spark, args.records, STREAM_RECORD)
+    records_to_gold(feed, clean_tables(bronze.read_bronze(spark, lake.bronze)), lake, args.state)
+
+
 def _stream_deliveries(spark: SparkSession, args: Namespace) -> DataStreamWriter:
     """Count received, written and discarded records per delivery."""
     return records.count_deliveries(_record_stream(spark, args), args.state)
@@ -228,6 +265,13 @@ def build_parser() -> argparse.ArgumentParser:
     labels = argparse.ArgumentParser(add_help=False, parents=[years])
     labels.add_argument("--labelling", choices=split.LABELLINGS, default=split.DEFAULT_BACKTEST.labelling)
     labels.add_argument("--threshold", type=float, help="the rate for threshold labelling; by default the median")
+    choice = argparse.ArgumentParser(add_help=False)
+    choice.add_argument("--folds", type=int, default=folds.FOLDS, help="folds of the cross-validation")
+    choice.add_argument("--metric", choices=selection.METRICS, default="f1", help="the score that picks the winner")
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--root", required=True, help=_LOCATIONS["root"])
+    for layer in fields(medallion.Lake):
+        lake.add_argument(f"--{layer.name}", help=f"{_LOCATIONS[layer.name]}, if not below the root")
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--every", help="run for good at an interval such as '1 minute', instead of catching up")
     pace.add_argument("--files-per-batch", type=int, default=runner.MAX_FILES_PER_BATCH)
@@ -239,14 +283,16 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("silver", _silver, "bronze", "landing", "silver", "reports")
     options.add_argument("--delivery", help="use only this delivery's Bronze rows")
     command("gold", _gold, "silver", "gold")
-    options = command("run", _run, "root")
+    options = command("run", _run, shared=[lake])
     options.add_argument("--stages", nargs="+", choices=medallion.STAGES, default=medallion.STAGES)
-    for layer in fields(medallion.Lake):
-        options.add_argument(f"--{layer.name}", help=f"{_LOCATIONS[layer.name]}, if not below the root")
+    options = command("publish-deliveries", _publish_deliveries, "downloads", shared=[lake])
+    options.add_argument("--delivery", help="take only this delivery")
+    command("refresh-year", _refresh_year, shared=[lake]).add_argument("--year", type=int, required=True)
     options = command("validate", _validate, "table", "reports")
     options.add_argument("--directory", help="the municipality directory; without it ids are not checked")
     options.add_argument("--name", default=SILVER_TABLE, help="the table's name in the report")
     command("repair", _repair, "table")
+    command("repair-layers", _repair_layers, "silver", "gold")
     options = command("register", _register, "gold")
     options.add_argument("--database", default="literacy_gold")
     options.add_argument("--year", type=int, default=serving.PUBLISHED_YEAR)
@@ -258,13 +304,15 @@ def build_parser() -> argparse.ArgumentParser:
     command("explore", _explore, "silver", "output")
 
     command("split", _split, "silver", "splits", shared=[labels])
-    command("train", _train, "silver", "splits", "model", shared=[labels])
+    command("train", _train, "silver", "splits", "model", shared=[labels, choice])
+    command("target-chance", _target_chance, "silver", "model", "output", shared=[choice])
     command("evaluate", _evaluate, "splits", "model", "reports")
     command("score", _score, "silver", "model", "output")
     command("lag-study", _lag_study, "silver", shared=[years])
     command("raw-to-model", _raw_to_model, "bronze", "landing", "output", shared=[labels])
 
     command("stream-land", _stream_land, "records", "landing", "state", shared=[pace])
+    command("stream-to-gold", _stream_to_gold, "records", "state", shared=[lake])
     command("stream-deliveries", _stream_deliveries, "records", "state", shared=[pace])
     command("stream-dedup", _stream_dedup, "events", "state", shared=[feed])
     command("stream-latest", _stream_latest, "events", "state", shared=[feed])

@@ -4,9 +4,9 @@ from soletra.functions.parsing import text_literals
 from soletra.schema import RATE_RANGE, REGIONS, TARGET_YEARS, target_column
 
 
-def own_year_target(level: str) -> str:
-    """The level's target for the row's own year; null for years that have no target column."""
-    choices = " ".join(f"WHEN {year} THEN {target_column(level, year)}" for year in TARGET_YEARS)
+def own_year_target(level: str, years_ahead: int = 0) -> str:
+    """The level's target for the row's own year, or a later one; null for years that have no target column."""
+    choices = " ".join(f"WHEN {year - years_ahead} THEN {target_column(level, year)}" for year in TARGET_YEARS)
     return f"CASE year {choices} END"
 
 

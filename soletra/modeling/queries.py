@@ -17,6 +17,7 @@ from soletra.modeling import (
     pairs,
     selection,
     split,
+    target_chance,
 )
 from soletra.modeling.classifiers import CANDIDATES, CHOSEN, Setting
 from soletra.modeling.training_set import whole_training_set
@@ -265,3 +266,8 @@ def clusters_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_year_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's forecast rate for the year after the latest."""
     return forecast.forecast_next_year(dataset.panel(spark, data_dir))
+
+
+def next_year_target_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose and save a model, and give each municipality's chance of reaching next year's target."""
+    return target_chance.target_chances(dataset.panel(spark, data_dir), storage.scratch_folder(spark, "target-chance"))
