@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from soletra.errors import require_columns
+from soletra.functions.parsing import identifier
 from soletra.session import small_frame
 from soletra.sources import dataset
 from soletra.storage import staged, staging
@@ -50,7 +51,7 @@ def repeat_rows(documents: DataFrame, decisions: DataFrame, merge_repeats: bool
     key, copies, place = (free_name(documents, name) for name in ("_key", "_copies", "_place"))
     rows = documents.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()))
     if merge_repeats:
-        others = F.to_json(F.struct(*(documents[at] for at, name in enumerate(documents.columns) if name != "text")))
+        others = F.to_json(F.struct(*(identifier(name) for name in documents.columns if name != "text")))
         first = F.row_number().over(Window.partitionBy(key).orderBy(others))
         rows = rows.withColumn(place, first).where(F.col(place) == 1)
     wanted = decisions.where("copies > 0").select(F.struct("doc_id", "text_hash").alias(key), "copies")

@@ -2,7 +2,7 @@
 
 A naive Bayes classifier, counted from a labelled table, gives every document a posterior over the domains.
 Projected gradient descent then finds a sampling rate per document at which the expected tokens of each domain
-meet its target. All of it is DataFrame code: the driver holds one number per domain, and nothing is ever
+meet its target. All of it is DataFrame code: only one number per domain is collected, and nothing is ever
 grouped by domain before it has been summed, so a dominant source is no burden.
 """
 

@@ -125,7 +125,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, block_size
     """Links (a, b) that connect the same fingerprints as all pairs within `max_distance` bits would.
 
     Blocks hold about `block_size` fingerprints; fewer if cores would be idle, and more only beyond `MAX_TASKS`
-    blocks. The driver sees three numbers per block.
+    blocks. Only the root of each block is collected.
     """
     rows, cores = fingerprints.count(), fingerprints.sparkSession.sparkContext.defaultParallelism
     count = min(max(math.ceil(rows / block_size), cores), MAX_TASKS)

@@ -13,7 +13,7 @@ DOCUMENT = table_schema(doc_id=LONG, text=TEXT, source=TEXT)
 # Names that the operators give their own working and result columns.
 CLASHING = (
     "spans _spans sections fingerprint text_hash label score margin domain rate copies _copies _key _place word"
-    " bucket piece start length ids offset anchors kept n_words anomaly component_id part log"
+    " bucket piece start length ids offset anchors kept n_words anomaly component_id part log with.dot"
 ).split()
 ODD_TEXTS = [
     None,
@@ -21,8 +21,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two  Words",
-    "no break space   ÄÖÜ ß 漢字 😀😀 é\x00\x1c end\n\n",
-    "﻿same line\nsame line\r\nsame line\n \n \nsame line",
+    "no\xa0break\u2003space \xa0 ÄÖÜ ß 漢字 😀😀 e\u0301\x00\x1c end\n\n",
+    "\ufeffsame line\nsame line\r\nsame line\n \n \nsame line",
     "a b c a b c a b d # * | <x> it's  'll\n\n\n <|endoftext|>  <|endoftext|>x",
     "x" * 20_000,
 ]

@@ -58,7 +58,7 @@ def test_the_template_and_its_loss_spans(spark):
 
 def test_hostile_turns_read_back_across_parts(spark):
     draw = random.Random(1)
-    parts = ["<", "|", "\\", ">", "\n", "$1", "%", "+", "😀", "﻿", chat.TURN_START, chat.TURN_END, "assistant"]
+    parts = ["<", "|", "\\", ">", "\n", "$1", "%", "+", "😀", "\ufeff", chat.TURN_START, chat.TURN_END, "assistant"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(300)] + ODD_TEXTS[1:]
     turns = [(draw.choice(["assistant", "user", draw.choice(texts[:300])]), text) for text in texts]
     transcripts = chat.format_chats(log_of(spark, [(1, at, 0, 0, "message", *one) for at, one in enumerate(turns)]), 50)

@@ -19,7 +19,8 @@ WEIGHTS = {"web": 2, "books": 2, "code": 1}
 def corpus(spark):
     """One dominant source; the last 20 documents are unlabelled, and the very last is half books and half code."""
     sources = (["web"] * 7 + ["books"] * 2 + ["code"]) * 60
-    rows = [(at, prose(40 + at % 47, at, DIALECTS[name]), name if at < 581 else None) for at, name in enumerate(sources)]
+    texts = [prose(40 + at % 47, at, DIALECTS[name]) for at, name in enumerate(sources)]
+    rows = zip(range(600), texts, sources[:581] + [None] * 19)
     return documents_of(spark, [*rows, (600, "the x1", None)])
 
 

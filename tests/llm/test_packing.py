@@ -96,7 +96,8 @@ def test_no_rows_only_full_pieces_and_impossible_ones(spark, no_documents):
 
 
 def test_all_stored_documents(spark, data_dir, tokenizer):
-    placed, rows = rows_of(queries.packed_sequences(spark, data_dir)), stored_rows(data_dir, "documents", "doc_id", "text")
+    placed = rows_of(queries.packed_sequences(spark, data_dir))
+    rows = stored_rows(data_dir, "documents", "doc_id", "text")
     expected = [(*head, zlib.crc32(ids)) for row in rows for *head, ids in pieces_by_hand(tokenizer, *row, 2048)]
     names = "doc_id", "piece", "start", "length", "ids_crc32"
     assert in_order(map(row.get, names) for row in placed) == in_order(expected)

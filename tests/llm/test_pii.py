@@ -45,7 +45,7 @@ def scanned(spark, texts):
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
     parts = ["4111 1111 1111 1111", "378282246310005", "a.b@c.de", "10.0.0.255", "+1 (202) 555-0143", "256", "0000007"]
-    parts += [*"@.-+_ ()\n1x", " ", " ", "😀", "é", "﻿", "9" * 12]
+    parts += [*"@.-+_ ()\n1x", " ", " ", "😀", "é", "\ufeff", "9" * 12]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400)]
     for text, row in zip(texts, scanned(spark, texts)):
         assert [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["base"]] == base_spans(text)

@@ -92,7 +92,8 @@ def test_odd_rows(odd_documents):
 @pytest.mark.parametrize("size", [1, 5])
 def test_other_shingle_lengths(spark, size):
     texts = [prose(words, words) for words in (0, 1, 2, 4, 5, 6, 40)]
-    found = values_of(simhash.simhash_fingerprints(documents_of(spark, enumerate(texts)), size), "doc_id", "fingerprint")
+    documents = documents_of(spark, enumerate(texts))
+    found = values_of(simhash.simhash_fingerprints(documents, size), "doc_id", "fingerprint")
     assert [code % 2**64 for _, code in found] == [fingerprint_by_hand(text, size) for text in texts]
 
 

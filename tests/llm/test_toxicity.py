@@ -56,7 +56,8 @@ def test_the_kernel_equals_its_definition_and_its_folded_form():
 
 
 def test_insults_are_recognized_with_gaps_and_inserted_characters(spark, model):
-    spellings = ["NITWIT!", "n.i.t.w.i.t", "i d i o t", "idiiot", "id1iot", "dundrhead", "bl*ckhead", "bufxfoon", "nitwwit"]
+    spellings = ["NITWIT!", "n.i.t.w.i.t", "i d i o t", "dundrhead", "bl*ckhead"]
+    spellings += ["idiiot", "id1iot", "bufxfoon", "nitwwit"]
     rude = [f"{prose(7, at)} {spelling} {prose(2, at)}" for at, spelling in enumerate(spellings, 1000)]
     assert flagged(spark, model, rude + [prose(10, at) for at in range(1000, 1100)]) == rude
 
