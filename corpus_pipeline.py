@@ -4,12 +4,14 @@ Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage befor
 dataset folder. All but the last return the columns of the documents.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from soletra.llm import mixing, pii, quality_rules, simhash
 from soletra.llm.corpus import read_table
 from soletra.llm.queries import packing_manifest
-from soletra.storage import staged
+from soletra.storage import staged, staging
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +49,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents, with Parquet in the shared scratch space between them."""
+    """Apply the stages to the dataset's documents.
+
+    Each result is written as Parquet in the shared scratch space, and is removed once the next one is complete.
+    """
+    *early_stages, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    with ExitStack() as stored:
+        for name, stage in early_stages:
+            with stored.pop_all():
+                docs = stored.enter_context(staging(stage(spark, docs, sf_dir), name))
+        return staged(last_stage(spark, docs, sf_dir), last_name)
