@@ -42,9 +42,9 @@ class Setting:
 
     @property
     def shared_fit(self) -> "Setting":
-        """What settings must agree in to share a fit: all but C and the rounds of boosting.
+        """What settings must agree in to share a fit: all but C and the number of boosted trees.
 
-        The first rounds of boosting are exactly the shorter fit. The first trees of a forest are not.
+        The first boosted trees are exactly the shorter fit. The first trees of a forest are not.
         """
         return replace(self, c_value=None, trees=None if self.family == "boosted" else self.trees)
 
@@ -119,10 +119,10 @@ def _fit_forest(data: TrainingSet, settings: Sequence[Setting]) -> list[Pipeline
 
 def _fit_boosted(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
     _require_both_labels(data)
-    rounds, spark = max(setting.trees for setting in settings), data.rows.sparkSession
-    learner = GBTClassifier(maxIter=rounds, stepSize=settings[0].learning_rate, weightCol="copies")
+    most, spark = max(setting.trees for setting in settings), data.rows.sparkSession
+    learner = GBTClassifier(maxIter=most, stepSize=settings[0].learning_rate, weightCol="copies")
     longest = _grow(learner.setProbabilityCol("class_probabilities"), data, settings[0])
-    return [_tree_pipeline(data, _first_rounds(spark, longest, setting.trees)) for setting in settings]
+    return [_tree_pipeline(data, _first_trees(spark, longest, setting.trees)) for setting in settings]
 
 
 def _grow(learner: Estimator, data: TrainingSet, setting: Setting) -> Transformer:
@@ -137,8 +137,8 @@ def _tree_pipeline(data: TrainingSet, trees: Transformer) -> PipelineModel:
     return PipelineModel([data.preparation, InputVector(len(data.preparation.input_names)), trees])
 
 
-def _first_rounds(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model after so many rounds of boosting. PySpark has no call for this, so the JVM class is built directly."""
+def _first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model of the first boosted trees. PySpark has no call for this, so the JVM class is built directly."""
     if count == model.getNumTrees:
         return model
     fitted, build = model._to_java(), spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
