@@ -5,6 +5,7 @@ That depends on nothing outside the k-mer, so a passage has the same anchors whe
 row are at most k - s characters apart, and about 2 / (k - s + 1) of all k-mers are anchors.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,54 +31,104 @@ class Syncmers:
         if self.s < 1 or not 2 <= self.k - self.s <= 255:
             raise InvalidRequestError("s must be positive, and k must exceed it by 2 to 255")
 
-    def _hash(self, points: Column, position: Column) -> Column:
-        return F.xxhash64(F.substring(points, position * CODE_POINT_BYTES + 1, self.k * CODE_POINT_BYTES))
-
     def _in_block(self, points: Column, first: Column, last: Column) -> Column:
-        """The positions from `first` to `last` at which a closed syncmer starts."""
-        edge, width = self.k - self.s, CODE_POINT_BYTES
-        offsets = F.sequence(first * width + 1, (last + edge) * width + 1, F.lit(width))
-        ranks = F.transform(offsets, lambda at: F.xxhash64(F.substring(points, at, self.s * width)))
-
-        def closed(rank: Column, inner: Column) -> Column:
-            starts = F.sequence(F.lit(0), last - first)
-            chosen = F.filter(starts, lambda at: F.least(rank[at], rank[at + edge]) <= inner[at + 1])
-            return F.transform(chosen, lambda at: at + first)
-
-        return let(ranks, lambda rank: let(_window_minima(rank, edge - 1), lambda inner: closed(rank, inner)))
+        """The positions from `first` to `last` at which a closed syncmer starts.
 
-    def _positions(self, points: Column) -> Column:
+        S-mers are ranked in groups. The k-mers that start in one group all contain the next few groups, their core,
+        so most of them are ruled out by group minima alone. Within a group all places are constants, because
+        Spark interprets array functions and pays for every lambda call and every sum in them.
+        """
+        edge, width = self.k - self.s, CODE_POINT_BYTES
+        size = min(max(edge // 4, 1), 8)
+        core, reach = range(1, edge // size), -(-edge // size)
+
+        def ranked(part: Column) -> Column:
+            return F.array(*(F.xxhash64(F.substring(part, at * width + 1, self.s * width)) for at in range(size)))
+
+        def closed_starts(ranks: Column, bound: Column, origin: Column) -> Column:
+            starts = []
+            for at in range(size):
+                fringe = [ranks[inner] for inner in range(at, at + edge) if inner // size not in core]
+                is_least = F.least(ranks[at], ranks[at + edge]) <= _least(fringe)
+                starts.append(F.when(((ranks[at] <= bound) | (ranks[at + edge] <= bound)) & is_least, origin + at))
+            return F.array(*starts)
+
+        def search(groups: Column, minima: Column) -> Column:
+            def in_group(group: Column, bound: Column) -> Column:
+                hopeful = F.least(minima[group], minima[group + core.stop], minima[group + reach]) <= bound
+                ranks, origin = F.flatten(F.slice(groups, group + 1, reach + 1)), first + group * size
+                return F.when(hopeful, let(ranks, lambda near: closed_starts(near, bound, origin))).otherwise(F.array())
+
+            def bounded(group: Column) -> Column:
+                return let(_least([minima[group + step] for step in core]), lambda bound: in_group(group, bound))
+
+            found = F.flatten(F.transform(F.sequence(F.lit(0), F.size(groups) - reach - 1), bounded))
+            return F.filter(F.array_distinct(found), lambda position: position <= last)
+
+        offsets = F.sequence(first * width + 1, (last + reach * size) * width + 1, F.lit(size * width))
+        parts = F.transform(offsets, lambda offset: F.substring(points, offset, (size + self.s - 1) * width))
+        return let(
+            F.transform(parts, ranked),
+            lambda groups: let(F.transform(groups, F.array_min), lambda minima: search(groups, minima)),
+        )
+
+    def _anchors(self, points: Column, known: Column, first: Column) -> Column:
+        """The `known` anchors, followed by those from the position `first` on."""
         last = (F.length(points) / CODE_POINT_BYTES).cast("int") - self.k
 
-        def in_block(first: Column) -> Column:
-            return self._in_block(points, first, F.least(first + BLOCK_KMERS - 1, last))
+        def anchor(position: Column) -> Column:
+            kmer = F.substring(points, position * CODE_POINT_BYTES + 1, self.k * CODE_POINT_BYTES)
+            return F.struct(position.alias("position"), F.xxhash64(kmer).alias("hash"))
+
+        def in_block(start: Column) -> Column:
+            return F.transform(self._in_block(points, start, F.least(start + BLOCK_KMERS - 1, last)), anchor)
 
-        found = F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK_KMERS)), in_block)))
-        return let(found, lambda positions: F.when(F.size(positions) > 0, positions).otherwise(F.lit([0])))
+        blocks = F.when(first <= last, F.sequence(first, last, F.lit(BLOCK_KMERS))).otherwise(F.array())
+        found = F.concat(known, F.flatten(F.transform(blocks, in_block)))
+        return let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(F.array(anchor(F.lit(0)))))
 
     def anchors(self, text: Column) -> Column:
         """The `position`, from zero, and the `hash` of each closed syncmer, in order. Ties with an edge count.
 
         A text too short to have one, a null or empty one included, is anchored by its first k-mer or all it has.
         """
+        return let(_points(text), lambda points: self._anchors(points, F.array(), F.lit(0)))
+
+    def revised_anchors(self, text: Column, earlier_text: Column, earlier_anchors: Column) -> Column:
+        """Exactly `anchors(text)`, for a text whose earlier version has been anchored already.
+
+        Anchors do not depend on their context, so those within the start that both versions share are taken over.
+        """
+
+        def before(position: Column) -> Column:
+            return F.filter(earlier_anchors, lambda anchor: anchor.position < position)
+
+        def revise(points: Column, shared: Column) -> Column:
+            # A lone anchor may be the stand-in of a short text.
+            first = F.when(F.size(earlier_anchors) > 1, F.greatest(shared - self.k + 1, F.lit(0))).otherwise(0)
+            return let(first, lambda at: self._anchors(points, before(at), at))
+
+        versions = F.array(_points(text), _points(earlier_text))
+        return let(versions, lambda both: revise(both[0], _shared_start(both[0], both[1])))
+
 
-        def anchors(points: Column) -> Column:
-            def anchor(position: Column) -> Column:
-                return F.struct(position.alias("position"), self._hash(points, position).alias("hash"))
+def _points(text: Column) -> Column:
+    return code_points(F.coalesce(text, F.lit("")))
 
-            return F.transform(self._positions(points), anchor)
 
-        return let(code_points(F.coalesce(text, F.lit(""))), anchors)
+def _least(values: Sequence[Column]) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
 
 
-def _window_minima(values: Column, width: int) -> Column:
-    """For each place the least of the `width` values from there on, by doubling the covered stretch."""
-    shifts = [min(1 << power, width - (1 << power)) for power in range((width - 1).bit_length())]
+def _shared_start(left: Column, right: Column) -> Column:
+    """How many code points two texts have in common at their start, found by halving."""
 
-    def widen(minima: Column, shift: Column) -> Column:
-        return F.zip_with(minima, F.slice(minima, shift + 1, F.size(minima)), lambda here, there: F.least(here, there))
+    def advance(shared: Column, step: Column) -> Column:
+        here, there = (F.substring(side, shared + 1, step) for side in (left, right))
+        return F.when((step <= F.length(left) - shared) & (here == there), shared + step).otherwise(shared)
 
-    return F.aggregate(F.lit(shifts).cast("array<int>"), values, widen)
+    steps = F.lit([CODE_POINT_BYTES << power for power in reversed(range(29))])
+    return (F.aggregate(steps, F.lit(0), advance) / CODE_POINT_BYTES).cast("int")
 
 
 def fingerprint(anchors: Column) -> Column:

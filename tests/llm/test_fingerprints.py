@@ -1,5 +1,6 @@
 """Closed syncmers agree with their definition, and match passages wherever those stand."""
 
+import random
 import re
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from soletra.llm import fingerprints
 from soletra.llm.fingerprints import Syncmers
 from tests.helpers import plan_of, rows_of, values_of
-from tests.llm.helpers import in_order, odd_rows, prose
+from tests.llm.helpers import documents_of, in_order, odd_rows, prose
 
 
 def signed_hash(text):
@@ -19,15 +20,16 @@ def signed_hash(text):
 
 def anchors_by_hand(text, k, s):
     ranks = [signed_hash(text[at : at + s]) for at in range(len(text) - s + 1)]
-    closed = [at for at in range(len(text) - k + 1) if min(ranks[at : at + k - s + 1]) in (ranks[at], ranks[at + k - s])]
+    windows = (ranks[at : at + k - s + 1] for at in range(len(text) - k + 1))
+    closed = [at for at, window in enumerate(windows) if min(window) in (window[0], window[-1])]
     return [(at, signed_hash(text[at : at + k])) for at in closed or [0]]
 
 
 def pairs_of(spark, *pairs):
-    return spark.createDataFrame([(at, *pair) for at, pair in enumerate(pairs)], "pair_id int, left string, right string")
+    return documents_of(spark, [(at, *pair) for at, pair in enumerate(pairs)]).toDF("pair_id", "left", "right")
 
 
-@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(9, 2), Syncmers(3, 1)], ids=str)
+@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(12, 2), Syncmers(3, 1)], ids=str)
 def test_anchors_of_odd_rows(odd_documents, syncmers):
     found = rows_of(fingerprints.fingerprint_documents(odd_documents, syncmers))
     anchors = [(row["doc_id"], [tuple(anchor.values()) for anchor in row["anchors"]]) for row in found]
@@ -39,6 +41,15 @@ def test_anchors_of_odd_rows(odd_documents, syncmers):
         assert max(steps)[0] <= syncmers.k - syncmers.s
 
 
+def test_a_revised_text_has_the_anchors_it_would_have_alone(spark):
+    draw, syncmers = random.Random(0), Syncmers(9, 2)
+    parts = ["", "😀", "ab", prose(2, 1), prose(4, 2), prose(30, 3), prose(900, 4)]
+    versions = [(start + draw.choice(parts), start + draw.choice(parts)) for start in parts for _ in range(12)]
+    pairs = pairs_of(spark, *versions, (None, "x"), ("x", None)).withColumn("known", syncmers.anchors(F.col("left")))
+    revised = syncmers.revised_anchors(F.col("right"), F.col("left"), F.col("known"))
+    assert set(values_of(pairs, revised == syncmers.anchors(F.col("right")))) == {(True,)}
+
+
 def test_likeness_follows_the_shared_part(spark):
     text, other = prose(800, 1)[:4000], prose(800, 2)[:4000]
     cases = {
