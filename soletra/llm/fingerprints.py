@@ -85,12 +85,13 @@ class Syncmers:
 
         blocks = F.when(first <= last, F.sequence(first, last, F.lit(BLOCK_KMERS))).otherwise(F.array())
         found = F.concat(known, F.flatten(F.transform(blocks, in_block)))
-        return let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(F.array(anchor(F.lit(0)))))
+        stand_in = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(points).alias("hash")))
+        return let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(stand_in))
 
     def anchors(self, text: Column) -> Column:
         """The `position`, from zero, and the `hash` of each closed syncmer, in order. Ties with an edge count.
 
-        A text too short to have one, a null or empty one included, is anchored by its first k-mer or all it has.
+        A text too short to have one, a null or empty one included, gets one stand-in: the hash of all of it.
         """
         return let(_points(text), lambda points: self._anchors(points, F.array(), F.lit(0)))
 

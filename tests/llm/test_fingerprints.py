@@ -22,7 +22,7 @@ def anchors_by_hand(text, k, s):
     ranks = [signed_hash(text[at : at + s]) for at in range(len(text) - s + 1)]
     windows = (ranks[at : at + k - s + 1] for at in range(len(text) - k + 1))
     closed = [at for at, window in enumerate(windows) if min(window) in (window[0], window[-1])]
-    return [(at, signed_hash(text[at : at + k])) for at in closed or [0]]
+    return [(at, signed_hash(text[at : at + k])) for at in closed] or [(0, signed_hash(text))]
 
 
 def pairs_of(spark, *pairs):
