@@ -1,8 +1,8 @@
 """CSV files that arrive as rows of a table, with their `file_name` and their bytes in `content`.
 
 Spark's CSV source reads paths, not binary cells, and SQL cannot unpack gzip, so each task decodes its own
-files with the standard library, once and as a stream.
-Large files on storage are better read by `soletra.sources.csv_files`.
+files with the standard library, once and as a stream. Large files on storage are better read by
+`soletra.sources.csv_files`.
 """
 
 import codecs
