@@ -10,6 +10,7 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from soletra import storage
 from soletra.errors import MissingInputError, TrainingError
@@ -22,6 +23,8 @@ from soletra.modeling.training_set import TrainingSet
 DEEPEST_TREE = 30
 DEFAULT_SPLIT_BINS = 64
 _CERTAIN_LOG_ODDS = 40.0
+# A smaller gain is the floating-point error of a weighted variance, and would split nodes that are already pure.
+_LEAST_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -107,12 +110,12 @@ def _fit_tree(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineMo
 
     On a 0/1 label the variance is half the Gini impurity, so both split alike, and a leaf's mean is its share of 1.
     """
-    learner = DecisionTreeRegressor(weightCol="weight", predictionCol="probability")
+    learner = DecisionTreeRegressor(weightCol="weight", predictionCol="leaf_share")
     return [_tree_pipeline(data, _grow(learner, data, settings[0]))] * len(settings)
 
 
 def _fit_forest(data: TrainingSet, settings: Sequence[Setting]) -> list[PipelineModel]:
-    learner = RandomForestRegressor(weightCol="weight", predictionCol="probability", cacheNodeIds=True)
+    learner = RandomForestRegressor(weightCol="weight", predictionCol="leaf_share", cacheNodeIds=True)
     learner.setNumTrees(settings[0].trees).setFeatureSubsetStrategy("sqrt")
     return [_tree_pipeline(data, _grow(learner, data, settings[0]))] * len(settings)
 
@@ -128,7 +131,7 @@ def _fit_boosted(data: TrainingSet, settings: Sequence[Setting]) -> list[Pipelin
 def _grow(learner: Estimator, data: TrainingSet, setting: Setting) -> Transformer:
     """Fit a tree learner. It needs the single rows only if it resamples them or counts them in its leaves."""
     learner.setMaxDepth(setting.max_depth or DEEPEST_TREE).setMinInstancesPerNode(setting.min_leaf_rows or 1)
-    learner.setMaxBins(setting.split_bins or DEFAULT_SPLIT_BINS).setSeed(SEED)
+    learner.setMaxBins(setting.split_bins or DEFAULT_SPLIT_BINS).setMinInfoGain(_LEAST_GAIN).setSeed(SEED)
     needs_rows = isinstance(learner, RandomForestRegressor) or learner.getMinInstancesPerNode() > 1
     return learner.fit(data.vectors(merge_copies=not needs_rows))
 
@@ -176,10 +179,13 @@ def score_prepared(model: PipelineModel, prepared: DataFrame, *keep: str) -> Dat
     for stage in model.stages[1:]:
         prepared = stage.transform(prepared)
     if isinstance(model.stages[-1], LinearScorer):
-        prepared = prepared.selectExpr("*", "1 / (1 + exp(-log_odds)) AS probability")
+        probability = F.expr("1 / (1 + exp(-log_odds))")
     elif isinstance(model.stages[-1], GBTClassificationModel):
-        prepared = prepared.withColumn("probability", vector_to_array("class_probabilities")[1])
-    return prepared.selectExpr(*keep, "probability", "int(probability > 0.5) AS prediction")
+        probability = vector_to_array("class_probabilities")[1]
+    else:
+        probability = F.expr("least(greatest(leaf_share, 0D), 1D)")
+    chances = prepared.withColumn("probability", probability)
+    return chances.selectExpr(*keep, "probability", "int(probability > 0.5) AS prediction")
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ SEARCHES_TREE_GRIDS = (queries.grid_search_trees, queries.model_train_select)
 def checked(query, spark, data_dir):
     result, (key, columns) = query(spark, data_dir), SHAPES[query]
     assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == columns
-    assert by_key(result, *key.split(", "))
+    rows = by_key(result, *key.split(", ")).values()
+    assert rows and all(0 <= row.get("probability", 0) <= 1 for row in rows)
     return result
 
 
