@@ -1,9 +1,20 @@
-"""Token ids and token spans of whole texts, by a byte-level BPE file of the `tokenizers` library."""
+"""Token ids and token spans of whole texts, by a byte-level BPE file of the `tokenizers` library.
 
+The ids are exactly that library's, at about a tenth of its cost. No token reaches across the start of a word, so
+each distinct word of a batch is encoded once. Ordinary words are merged by `tiktoken`, which keeps no alignments,
+provided that the file's merges are ones for which the two libraries must agree.
+"""
+
+import json
 import os
+import re
+from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
@@ -13,14 +24,31 @@ from soletra.errors import InvalidRequestError
 from soletra.llm.batches import as_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Each distinct word of a batch is encoded once, so larger batches are faster.
-ENCODE_BYTES = 1 << 24
+ENCODE_BYTES = 1 << 23
 _WORDS_PER_CALL = 512
+# How a byte-level tokenizer splits text before it merges.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A blank and a short word in Latin, Greek or Cyrillic, whose classes are the same in all recent Unicode versions.
+_ORDINARY_WORD = r"^ [\x{0}-\x{4FF}]{0,63}[!-~\x{A1}-\x{4FF}]$"
 # The last but one UTF-8 byte of each white-space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-# A tokenizer, and the number of bytes that each of its ids stands for.
-Vocabulary = tuple[Tokenizer, np.ndarray]
+# The `tokenizer`, its faster `twin` or None, a pattern of its `added` tokens, and the `sizes` of tokens in bytes.
+Vocabulary = SimpleNamespace
+
+
+def _twin(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same merges by rank, if ids follow the order of the merges and each merged token encodes to itself."""
+    model = json.loads(tokenizer.to_str())["model"]
+    ids, merged = model["vocab"], ["".join(pair) for pair in model.get("merges", ())]
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = dict(enumerate(sorted(set(range(0x100)) - set(visible)), 0x100))
+    tokens = [*map(chr, [*visible, *byte_of]), *merged]
+    in_order = merged and all(token in ids for token in tokens) and all(ids[a] < ids[b] for a, b in pairwise(merged))
+    if not in_order or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        return None
+    ranks = {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
+    return tiktoken.Encoding("twin", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -39,7 +67,9 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadc
     sizes = np.zeros(max(ids.values()) + 1, np.int32)
     for token, number in ids.items():
         sizes[number] = len(token.encode() if number in added else token)
-    return spark.sparkContext.broadcast((tokenizer, sizes))
+    pattern = "|".join(re.escape(token.content) for token in added.values()) or "^$"
+    vocabulary = Vocabulary(tokenizer=tokenizer, twin=_twin(tokenizer), added=pattern, sizes=sizes)
+    return spark.sparkContext.broadcast(vocabulary)
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -52,25 +82,32 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.LargeListArray:
-    """For each text exactly the ids of `tokenizer.encode(text, add_special_tokens=False)`.
+def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.LargeListArray:
+    """The ids of each word. Many are encoded in one call; where one's ids end follows from their sizes."""
+    is_ordinary, has_added = (pc.match_substring_regex(words, kind) for kind in (_ORDINARY_WORD, vocabulary.added))
+    by_twin = pc.and_not(is_ordinary, has_added).to_numpy(zero_copy_only=False) & (vocabulary.twin is not None)
+    order = np.argsort(~by_twin, kind="stable")
+    ordinary, others = np.split(words.take(order).to_numpy(zero_copy_only=False), [by_twin.sum()])
+    parts = [np.empty(0, np.uint32)]
+    if len(ordinary):
+        parts.append(vocabulary.twin.encode_to_numpy("".join(ordinary), disallowed_special=()))
+    for start in range(0, len(others), _WORDS_PER_CALL):
+        some = others[start : start + _WORDS_PER_CALL].tolist()
+        (encoding,) = vocabulary.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        parts.append(np.array(encoding.ids, np.uint32))
+    ids = np.concatenate(parts)
+    byte_ends = np.cumsum(vocabulary.sizes[ids], dtype=np.int64)
+    firsts = np.searchsorted(byte_ends, as_bytes(words.take(order))[1], side="right")
+    return pa.LargeListArray.from_arrays(firsts, ids).take(np.argsort(order, kind="stable"))
 
-    No token reaches across the start of a word, so a word that repeats is looked up instead of being merged again.
-    """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, sizes = vocabulary
+
+def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.LargeListArray:
+    """For each text exactly the ids of `tokenizer.encode(text, add_special_tokens=False)`."""
     data, text_bounds = as_bytes(texts)
     bounds = _word_bounds(data, text_bounds)
     words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
     coded = words.dictionary_encode()
-    parts = [np.empty(0, np.uint32)]
-    for start in range(0, len(coded.dictionary), _WORDS_PER_CALL):
-        some = coded.dictionary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-        parts.append(np.array(encoding.ids, np.uint32))
-    ids = np.concatenate(parts)
-    firsts = np.searchsorted(np.cumsum(sizes[ids], dtype=np.int64), as_bytes(coded.dictionary)[1], side="right")
-    by_word = pa.LargeListArray.from_arrays(firsts, ids).take(coded.indices)
+    by_word = _encode_words(vocabulary, coded.dictionary).take(coded.indices)
     return pa.LargeListArray.from_arrays(by_word.offsets.take(np.searchsorted(bounds, text_bounds)), by_word.values)
 
 
@@ -79,7 +116,7 @@ def token_spans(vocabulary: Vocabulary, texts: pa.Array, ids: pa.LargeListArray)
 
     A token that holds only some bytes of a character spans that whole character.
     """
-    sizes = vocabulary[1][ids.flatten().to_numpy()]
+    sizes = vocabulary.sizes[ids.flatten().to_numpy()]
     byte_ends = np.cumsum(sizes, dtype=np.int64)
     characters_begun = np.cumsum(as_bytes(texts)[0] & 0xC0 != 0x80)
     return characters_begun[byte_ends - sizes] - 1, characters_begun[byte_ends - 1]

@@ -1,5 +1,6 @@
 """Token ids, spans and their attribution agree with the tokenizer's own encoding of each whole text."""
 
+import json
 import os
 import random
 from collections import defaultdict
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from soletra.errors import InvalidRequestError
 from soletra.llm import queries, token_counts, tokenization
 from tests.helpers import plan_of, rows_of, values_of
-from tests.llm.helpers import ODD_TEXTS, in_order, odd_rows, stored_rows
+from tests.llm.helpers import ODD_TEXTS, in_order, odd_rows, prose, stored_rows
 
 DECIDING_CHARACTER = {"first": lambda a, b: a, "middle": lambda a, b: (a + b) // 2, "last": lambda a, b: b - 1}
 
@@ -24,7 +25,8 @@ def counted_by_hand(offsets, start, end, rule="middle"):
 
 def test_ids_and_spans_of_awkward_texts(spark, tokenizer):
     draw = random.Random(0)
-    parts = [*" \n\t'sa1.é漢😀\x85\xa0    　\x1c\x7f", *[" "] * 6, "'ll", "the", "<|endoftext|>"]
+    parts = [*" \n\t'sa1.é漢😀\x85\xa0\u1680\u2003\u2028\u205f\u3000\x1c\x7f"]
+    parts += [*[" "] * 6, "'ll", "the", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)] + ODD_TEXTS[1:]
     vocabulary, column = tokenization.broadcast_vocabulary(spark).value, pa.array(["skipped", *texts])[1:]
     expected = [tokenizer.encode(text, add_special_tokens=False) for text in texts]
@@ -36,6 +38,22 @@ def test_ids_and_spans_of_awkward_texts(spark, tokenizer):
     assert tokenization.encode(vocabulary, pa.array(["", ""])).to_pylist() == [[], []]
 
 
+def test_every_character_of_ordinary_words_is_split_alike(spark, tokenizer):
+    texts = [f"x a{one}b 1{one}2 .{one}{one}'s {one}" for one in map(chr, range(1400))]
+    vocabulary = tokenization.broadcast_vocabulary(spark).value
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert vocabulary.twin and tokenization.encode(vocabulary, pa.array(texts)).to_pylist() == expected
+
+
+def test_merges_out_of_order_are_left_to_the_tokenizer(spark, tokenizer, tmp_path):
+    stored = json.loads(tokenizer.to_str())
+    stored["model"]["merges"][:300] = stored["model"]["merges"][299::-1]
+    (tmp_path / "shuffled.json").write_text(json.dumps(stored))
+    vocabulary, text = tokenization.broadcast_vocabulary(spark, str(tmp_path / "shuffled.json")).value, prose(500, 0)
+    expected = vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenization.encode(vocabulary, pa.array([text])).to_pylist() == [expected] != [tokenizer.encode(text).ids]
+
+
 @pytest.mark.parametrize("rule", DECIDING_CHARACTER)
 def test_overlapping_open_and_empty_sections_of_odd_rows(odd_documents, tokenizer, rule):
     bounds = [(None, 5), (5, 23), (23, None), (2, 3), (7, 7), (9, 4), (-4, 10**7)]
