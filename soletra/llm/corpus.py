@@ -54,7 +54,9 @@ def repeat_rows(documents: DataFrame, decisions: DataFrame, merge_repeats: bool
         others = F.to_json(F.struct(*(identifier(name) for name in documents.columns if name != "text")))
         first = F.row_number().over(Window.partitionBy(key).orderBy(others))
         rows = rows.withColumn(place, first).where(F.col(place) == 1)
-    wanted = decisions.where("copies > 0").select(F.struct("doc_id", "text_hash").alias(key), "copies")
+    # With a hash that may be null on one side only, the keys would be cast and the texts shuffled a second time.
+    same_type = F.struct("doc_id", F.coalesce("text_hash", F.lit(0)).alias("text_hash"))
+    wanted = decisions.where("copies > 0").select(same_type.alias(key), "copies")
     repeated = rows.join(wanted.withColumnRenamed("copies", copies), key)
     return repeated.withColumn(place, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, place)
 

@@ -9,10 +9,11 @@ import xxhash
 
 from soletra.llm import queries, simhash
 from soletra.llm.components import connected_components
+from soletra.llm.corpus import read_table, repeat_rows
 from soletra.llm.gray_index import GrayIndex, with_gray_rank
 from soletra.schema import LONG, table_schema
-from soletra.session import small_frame
-from tests.helpers import values_of
+from soletra.session import overridden, small_frame
+from tests.helpers import plan_of, values_of
 from tests.llm.helpers import documents_of, in_order, odd_rows, prose, stored_rows, words_of
 
 
@@ -97,6 +98,14 @@ def test_other_shingle_lengths(spark, size):
     assert [code % 2**64 for _, code in found] == [fingerprint_by_hand(text, size) for text in texts]
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, data_dir):
+    documents = read_table(spark, data_dir, "documents")
+    decisions = documents.selectExpr("doc_id", "n_chars AS text_hash", "1 AS copies")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(repeat_rows(documents, decisions, merge_repeats=True))
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
+
+
 def test_an_empty_table(no_documents):
     assert simhash.drop_near_duplicates(no_documents).collect() == []
 
