@@ -17,6 +17,8 @@ from soletra.llm.corpus import repeat_rows, text_hash, texts, whole_text
 from soletra.storage import staged
 
 MAX_DOMAINS = 512
+# The domain of every label that has none of its own, if the weights name it.
+OTHER_DOMAIN = "(other)"
 WORD_BUCKETS = 4096
 # Naive Bayes would be certain of every long text, so a text counts as one of these numbers of independent words.
 EVIDENCE_WORDS = (1, 2, 4, 8, 16, 32)
@@ -55,19 +57,32 @@ class DomainClassifier:
     evidence_words: int
 
 
-def tempered_weights(documents: DataFrame, column: str = "source", exponent: float = 0.5) -> dict[str, float]:
-    """Weights that flatten a corpus: each label's bytes of text to the given power. Null labels get none."""
-    sizes = documents.groupBy(F.col(column).cast("string").alias("label")).agg(F.sum(F.octet_length(whole_text())))
-    found = sizes.where("label IS NOT NULL").orderBy("label").limit(MAX_DOMAINS + 1).collect()
-    if len(found) > MAX_DOMAINS:
-        raise InvalidRequestError(f"{column} has over {MAX_DOMAINS} values; group them into domains first")
-    return {label: size**exponent for label, size in found if size}
+def tempered_weights(
+    documents: DataFrame, column: str = "source", exponent: float = 0.5, max_domains: int = MAX_DOMAINS
+) -> dict[str, float]:
+    """Weights that flatten a corpus: each label's bytes of text to the given power. Null labels get none.
+
+    Of more than `max_domains` labels, the smallest form `OTHER_DOMAIN`, which gets the sum of their weights.
+    Among labels of the same size, the first by name keep their own domain.
+    """
+    if max_domains < 1:
+        raise InvalidRequestError("a mix needs at least one domain")
+    by_label = documents.groupBy(F.col(column).cast("string").alias("label"))
+    sizes = by_label.agg(F.sum(F.octet_length(whole_text())).alias("size")).where("label IS NOT NULL AND size > 0")
+    largest = sizes.orderBy(F.desc("size"), "label").limit(max_domains + 1).collect()
+    if len(largest) <= max_domains:
+        return {label: size**exponent for label, size in sorted(largest)}
+    own = {label: size**exponent for label, size in sorted(largest[: max_domains - 1]) if label != OTHER_DOMAIN}
+    (rest,) = sizes.where(~F.col("label").isin(list(own))).agg(F.sum(F.pow("size", exponent))).first()
+    return own | {OTHER_DOMAIN: rest}
 
 
 def _domain_number(column: str, domains: Sequence[str]) -> Column:
-    """The place of a row's label among the domains, from 0; -1 if it is null or none of them."""
-    place = F.array_position(F.lit(list(domains)).cast("array<string>"), F.col(column).cast("string"))
-    return (F.coalesce(place, F.lit(0)) - 1).alias("domain")
+    """The place among the domains, from 0, of a row's label or else of `OTHER_DOMAIN`; -1 for neither or for null."""
+    names, label = list(domains), F.col(column).cast("string")
+    place = F.nullif(F.array_position(F.lit(names).cast("array<string>"), label), F.lit(0)) - 1
+    unnamed = names.index(OTHER_DOMAIN) if OTHER_DOMAIN in names else -1
+    return F.coalesce(place, F.when(label.isNotNull(), unnamed), F.lit(-1)).alias("domain")
 
 
 def _word_buckets(rows: DataFrame) -> DataFrame:
@@ -190,9 +205,10 @@ def mixing_plan(
 
     `weights` maps each domain to its target, in any unit. The classifier learns from `labelled`, by default the
     documents themselves. `copies` is the rate rounded up or down by a hash of id and text, so it is the same in
-    every run and for repeated rows. A null or unknown label leaves the posteriors to the text, and a null or empty
-    text to the label; ties go to the domain named first. Without any domain or any word, every rate is 1. An empty
-    table gives no rows, and other columns are ignored.
+    every run and for repeated rows. An unknown label stands for `OTHER_DOMAIN` if that has a weight. Otherwise it
+    leaves the posteriors to the text, as a null label does, and a null or empty text leaves them to the label; ties
+    go to the domain named first. Without any domain or any word, every rate is 1. An empty table gives no rows, and
+    other columns are ignored.
     """
     if len(weights) > MAX_DOMAINS or (weights and (min(weights.values()) < 0 or not any(weights.values()))):
         raise InvalidRequestError(f"give at most {MAX_DOMAINS} weights, none negative and not all zero")

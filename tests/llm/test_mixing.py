@@ -46,6 +46,22 @@ def test_without_repeats_the_mixed_corpus_has_the_target_shares(corpus):
     assert len({row["doc_id"] for row in mixed}) == len(mixed) > 250
 
 
+def test_a_long_tail_of_sources_is_pooled_with_all_its_weight(spark):
+    rows = [(at, prose(30, at, DIALECTS["code"]), f"site{at}") for at in range(mixing.MAX_DOMAINS + 50)]
+    rows += [(-at, prose(30, at, DIALECTS["web"]), "web") for at in range(1, 200)]
+    documents = documents_of(spark, rows)
+    tail = sum(len(text) ** 0.5 for _, text, source in rows if source != "web")
+    web = sum(len(text) for _, text, source in rows if source == "web") ** 0.5
+    many, two = mixing.tempered_weights(documents), mixing.tempered_weights(documents, max_domains=2)
+    assert len(many) == mixing.MAX_DOMAINS and sum(many.values()) == pytest.approx(web + tail)
+    assert two == pytest.approx({"web": web, mixing.OTHER_DOMAIN: tail})
+
+    plan = rows_of(mixing.mixing_plan(documents, two))
+    assert len(plan) == len(rows) and all((row["domain"] == "web") == (row["doc_id"] < 0) for row in plan)
+    reached = expected_tokens(plan)
+    assert reached[0] / reached.sum() == pytest.approx(web / (web + tail), abs=1e-3)
+
+
 def test_targets_out_of_reach_get_the_least_squares_rates(spark):
     posteriors, tokens, targets = np.array([[0.9, 0.1], [0.4, 0.6]]), np.array([100, 50]), np.array([10, 90])
     rows = spark.sql("VALUES (100, array(0.9D, 0.1D)), (50, array(0.4D, 0.6D)) AS t(n_tokens, posteriors)")
