@@ -19,7 +19,7 @@ from soletra.llm.expressions import code_points, let, running, text_between
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
-_MESSAGE = ("conv_id", "turn", "message_id")
+TURNS_PER_PART = 256
 
 
 def escape(text: Column) -> Column:
@@ -32,55 +32,100 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final `role` and `text` of each message (conv_id, turn, message_id) that has not been withdrawn.
+def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a row's `turn` lies in; null for a null turn."""
+    if turns_per_part < 1:
+        raise InvalidRequestError("a part needs at least one turn")
+    return F.floor(F.col("turn") / turns_per_part)
 
-    The log is partitioned by conversation and message, so no task needs all of a long conversation, and events
-    that were delivered more than once are merged before the shuffle. Ties in `seq` are settled in the order of
-    `EVENT_KINDS` and then by content; a null `seq` comes first. Null keys equal each other, null texts are empty,
-    and the role is the last one given, or empty. Events of a null or unknown kind, and other columns, are ignored.
-    """
-    require_columns(events, [*_MESSAGE, "seq", "kind", "role", "text"])
-    rank = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind"))
-    event = F.struct("seq", rank.alias("rank"), "kind", "role", whole_text().alias("text"))
-    logs = events.where(rank > 0).groupBy(*_MESSAGE).agg(F.sort_array(F.collect_set(event)).alias("log"))
 
-    restart = F.array_max(F.transform("log", lambda one, at: F.when(one.kind != "delta", at).otherwise(0)))
-    current = logs.withColumn("current", F.slice("log", restart + 1, F.size("log")))
-    role = F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit(""))
-    standing = current.where(F.col("current")[0].kind != "delete")
-    return standing.select(*_MESSAGE, role.alias("role"), F.array_join("current.text", "").alias("text"))
+def _final_message(history: Column) -> Column:
+    """What the sorted events of one message leave of it, or null if it is withdrawn."""
+    role = F.coalesce(F.try_element_at(F.array_compact(history.role), F.lit(-1)), F.lit(""))
+    restart = F.array_max(F.transform(history, lambda one, at: F.when(one.kind != "delta", at).otherwise(0)))
 
+    def message(current: Column) -> Column:
+        first, text = current[0], F.array_join(current.text, "")
+        fields = first.turn.alias("turn"), first.message_id.alias("message_id"), role.alias("role"), text.alias("text")
+        return F.when(first.kind != "delete", F.struct(*fields))
 
-def render(messages: DataFrame, turns_per_part: int = 256, trained_role: str = "assistant") -> DataFrame:
-    """Transcripts as (conv_id, part, text, loss_spans); the parts of a conversation in order make up all of it.
+    return let(F.slice(history, restart + 1, F.size(history)), message)
 
-    A turn is `TURN_START`, the URL-encoded role, a line break, the escaped text and `TURN_END`. `loss_spans`
-    holds the (start, end), in code points, of each text of the trained role. A part covers `turns_per_part` turn
-    numbers, which bounds a row however long the conversation is. Messages without a turn form a last, null part.
-    """
-    if turns_per_part < 1:
-        raise InvalidRequestError("a part needs at least one turn")
-    head = F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n"))
-    trained = F.col("role").eqNullSafe(trained_role)
-    turn = F.struct("turn", "message_id", head.alias("head"), escape(whole_text()).alias("body"), trained.alias("loss"))
-    parts = messages.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
+
+def _final_messages(log: Column) -> Column:
+    """The standing messages of a sorted log, in which the events of each message lie together."""
+
+    def start(one: Column, at: Column) -> Column:
+        before = F.get(log, at - 1)
+        continues = (at > 0) & one.turn.eqNullSafe(before.turn) & one.message_id.eqNullSafe(before.message_id)
+        return F.when(~continues, at)
+
+    def fold(starts: Column) -> Column:
+        def message(first: Column, at: Column) -> Column:
+            end = F.coalesce(F.get(starts, at + 1), F.size(log))
+            return let(F.slice(log, first + 1, end - first), _final_message)
+
+        return F.array_compact(F.transform(starts, message))
+
+    return let(F.array_compact(F.transform(log, start)), fold)
+
+
+def _folded_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per `conv_id` and `part`, the final `messages` in order; a part in which none stands gives no row."""
+    require_columns(events, ["conv_id", "turn", "message_id", "seq", "kind", "role", "text"])
+    rank = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind"))
+    event = F.struct("turn", "message_id", "seq", rank.alias("rank"), "kind", "role", whole_text().alias("text"))
+    parts = events.where(rank > 0).groupBy("conv_id", part_number(turns_per_part).alias("part"))
+    logs = parts.agg(F.sort_array(F.collect_set(event)).alias("log"))
+    unless_empty = F.filter(F.array(_final_messages(F.col("log"))), lambda messages: F.size(messages) > 0)
+    return logs.select("conv_id", "part", F.explode(unless_empty).alias("messages"))
+
+
+def _rendered_parts(parts: DataFrame, trained_role: str) -> DataFrame:
     turns = F.col("turns")
 
+    def marked(message: Column) -> Column:
+        head = F.concat(F.lit(TURN_START), F.url_encode(message.role), F.lit("\n"))
+        trained = message.role == trained_role
+        return F.struct(head.alias("head"), escape(message.text).alias("body"), trained.alias("loss"))
+
     def loss_span(reached: Column, at: Column) -> Column:
         end = reached - len(TURN_END)
         return F.when(turns[at].loss, F.struct((end - F.length(turns[at].body)).alias("start"), end.alias("end")))
 
     ends = running(F.transform(turns, lambda one: F.length(one.head) + F.length(one.body) + len(TURN_END)))
     text = F.array_join(F.transform(turns, lambda one: F.concat(one.head, one.body, F.lit(TURN_END))), "")
-    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
+    return parts.withColumn("turns", F.transform("messages", marked)).select(
         "conv_id", "part", text.alias("text"), F.array_compact(F.transform(ends, loss_span)).alias("loss_spans")
     )
 
 
-def format_chats(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """Fold an event log into final messages and render them; an empty log gives no rows."""
-    return render(fold_events(events), turns_per_part)
+def fold_events(events: DataFrame) -> DataFrame:
+    """The final `role` and `text` of each message (conv_id, turn, message_id) that has not been withdrawn.
+
+    The log is partitioned by conversation and `part_number`, so no task needs all of a long conversation, and events
+    that were delivered more than once are merged before the shuffle. Ties in `seq` are settled in the order of
+    `EVENT_KINDS` and then by content; a null `seq` comes first. Null keys equal each other, null texts are empty,
+    and the role is the last one given, or empty. Events of a null or unknown kind, and other columns, are ignored.
+    """
+    return _folded_parts(events, TURNS_PER_PART).select("conv_id", F.inline("messages"))
+
+
+def render(messages: DataFrame, turns_per_part: int = TURNS_PER_PART, trained_role: str = "assistant") -> DataFrame:
+    """Transcripts as (conv_id, part, text, loss_spans); the parts of a conversation in order make up all of it.
+
+    A turn is `TURN_START`, the URL-encoded role, a line break, the escaped text and `TURN_END`. `loss_spans`
+    holds the (start, end), in code points, of each text of the trained role. A part covers `turns_per_part` turn
+    numbers, which bounds a row however long the conversation is. Messages without a turn form a last, null part.
+    """
+    message = F.struct("turn", "message_id", whole_text("role").alias("role"), whole_text().alias("text"))
+    parts = messages.groupBy("conv_id", part_number(turns_per_part).alias("part"))
+    return _rendered_parts(parts.agg(F.sort_array(F.collect_list(message)).alias("messages")), trained_role)
+
+
+def format_chats(events: DataFrame, turns_per_part: int = TURNS_PER_PART, trained_role: str = "assistant") -> DataFrame:
+    """What `render` makes of `fold_events`, in a single shuffle of the log; an empty log gives no rows."""
+    return _rendered_parts(_folded_parts(events, turns_per_part), trained_role)
 
 
 def parse_turns(transcript: Column) -> Column:

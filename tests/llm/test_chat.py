@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from soletra.llm import chat
 from soletra.schema import LONG, TEXT, table_schema
 from soletra.session import small_frame
-from tests.helpers import plan_of, values_of
+from tests.helpers import by_key, plan_of, values_of
 from tests.llm.helpers import ODD_TEXTS, with_clashing_columns
 
 EVENT = table_schema(conv_id=LONG, turn=LONG, message_id=LONG, seq=LONG, kind=TEXT, role=TEXT, text=TEXT)
@@ -41,6 +41,16 @@ def test_a_shuffled_and_redelivered_log_folds_like_a_replay_in_order(spark):
     assert found == sorted((*key, text) for key, text in standing.items() if text is not None)
 
 
+def test_formatting_equals_folding_and_rendering_but_shuffles_once(spark):
+    draw = random.Random(2)
+    keys = [(draw.choice([1, 2, None]), draw.choice([*range(9), None]), draw.choice([0, None])) for _ in range(400)]
+    said = [(draw.choice(chat.EVENT_KINDS), draw.choice(["user", "assistant", None])) for _ in keys]
+    log = log_of(spark, [(*key, seq, *said[seq], f"<|{seq}") for seq, key in enumerate(keys)])
+    formatted, stepwise = chat.format_chats(log, 4, "user"), chat.render(chat.fold_events(log), 4, "user")
+    assert len(re.findall(r"\) Exchange", plan_of(formatted))) == 1
+    assert by_key(formatted, "conv_id", "part") == by_key(stepwise, "conv_id", "part")
+
+
 def test_the_template_and_its_loss_spans(spark):
     events = [
         (1, 0, 0, 0, "message", "user", "Helo"),
