@@ -1,6 +1,6 @@
 """Quality rules: two fixed rules on counts of a text, and an isolation forest on the ratios of those counts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soletra.llm.batches import by_size, distinct, numbered, split_lines, split_words
-from soletra.llm.corpus import repeat_rows, text_hash, texts, with_labels
+from soletra.llm.batches import by_size, distinct, even_runs, numbered, split_lines, split_words
+from soletra.llm.corpus import text_hash, texts, whole_text, with_labels
 from soletra.llm.isolation_forest import IsolationForest
-from soletra.storage import staged
+from soletra.storage import staged, staging
 
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = (
@@ -25,16 +25,6 @@ COUNTS = (
     "n_upper_words",
     "n_letterless_words",
 )
-# What the forest sees, as part and whole. All are shares, so length alone never makes a text unusual.
-RATIOS = (
-    ("word_chars", "word_chars + 5 * n_words"),
-    ("n_symbols", "n_symbols + n_words"),
-    ("n_symbols", "word_chars"),
-    ("n_dup_lines", "n_dup_lines + n_lines"),
-    ("n_repeat_words", "n_repeat_words + n_words"),
-    ("n_upper_words", "n_words"),
-    ("n_letterless_words", "n_words"),
-)
 _THRESHOLD_STEPS = 1000
 
 
@@ -49,6 +39,10 @@ class RuleSettings:
     max_depth: int = 16
     seed: int = 42
 
+    def base_failed[Values: (Column, np.ndarray)](self, n_words: Values, n_repeat_words: Values) -> Values:
+        """Whether texts with these counts break one of the fixed rules."""
+        return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
+
 
 def _in_repeated_window(word: np.ndarray, owner: np.ndarray, kinds: int) -> np.ndarray:
     """Which words lie in a run of three that their text has more than once."""
@@ -86,8 +80,8 @@ def _counts(documents: pa.Array) -> list[np.ndarray]:
     ]
 
 
-def rule_statistics(documents: DataFrame) -> DataFrame:
-    """Per row `doc_id`, `text_hash` and the `COUNTS` of its whole text, which are all 0 for a null or empty one.
+def rule_statistics(documents: DataFrame, *keep: str) -> DataFrame:
+    """Per row `doc_id`, `text_hash`, the `keep` columns and the `COUNTS` of its whole text; 0 for a null or empty one.
 
     Words are runs without ASCII white space, and only lines with a word count. `n_dup_lines` are those equal to
     an earlier line; `n_repeat_words` lie in a run of three words that occurs twice or more, the first time included.
@@ -95,29 +89,44 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
-            columns = [batch["doc_id"], batch["text_hash"], *_counts(batch["text"])]
-            yield pa.record_batch(columns, ["doc_id", "text_hash", *COUNTS])
+            carried = batch.drop_columns("text")
+            yield pa.record_batch([*carried.columns, *_counts(batch["text"])], [*carried.column_names, *COUNTS])
+
+    rows = texts(documents, text_hash(), *map(F.col, keep))
+    return rows.mapInArrow(count, rows.drop("text").withColumns(dict.fromkeys(COUNTS, F.lit(0).cast("long"))).schema)
+
 
-    schema = ", ".join(f"{name} long" for name in ("doc_id", "text_hash", *COUNTS))
-    return texts(documents, text_hash()).mapInArrow(count, schema)
+def _ratios(counts: Sequence[np.ndarray]) -> np.ndarray:
+    """What the forest sees of the `COUNTS`. All are shares, so length alone never makes a text unusual."""
+    words, word_chars, symbols, dup_lines, repeat_words, lines, upper_words, letterless_words = counts
+    shares = (
+        (word_chars, word_chars + 5 * words),
+        (symbols, symbols + words),
+        (symbols, word_chars),
+        (dup_lines, dup_lines + lines),
+        (repeat_words, repeat_words + words),
+        (upper_words, words),
+        (letterless_words, words),
+    )
+    return np.column_stack([part / np.maximum(whole, 1) for part, whole in shares])
 
 
-def _ratios() -> Column:
-    return F.array(*(F.expr(f"{part} / greatest({whole}, 1)") for part, whole in RATIOS)).alias("ratios")
+def _grow_forest(good: DataFrame, settings: RuleSettings) -> IsolationForest:
+    """A forest grown on a bounded draw of the good rows."""
+    drawn = good.select("text_hash", *COUNTS).distinct().orderBy("text_hash")
+    counts = np.array(drawn.limit(settings.trees * settings.rows_per_tree).drop("text_hash").collect(), np.int64)
+    points = _ratios(counts.reshape(-1, len(COUNTS)).T)
+    return IsolationForest(points, settings.trees, settings.rows_per_tree, settings.max_depth, settings.seed)
 
 
-def _anomaly(good: DataFrame, settings: RuleSettings) -> Column:
-    """The anomaly score by a forest grown on a bounded draw of the good rows."""
-    drawn = good.select("text_hash", _ratios()).distinct().orderBy("text_hash")
-    points = np.array([row.ratios for row in drawn.limit(settings.trees * settings.rows_per_tree).collect()])
-    shape = settings.trees, settings.rows_per_tree, settings.max_depth
-    forest = IsolationForest(points.reshape(-1, len(RATIOS)), *shape, settings.seed)
+def _anomaly(forest: IsolationForest) -> Column:
+    """The forest's score for rows of `rule_statistics`."""
 
     @F.arrow_udf("double")
-    def anomaly(ratios: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly(ratios.flatten().to_numpy().reshape(-1, len(RATIOS))))
+    def anomaly(counts: pa.Array) -> pa.Array:
+        return pa.array(forest.anomaly(_ratios(counts.flatten().to_numpy().reshape(-1, len(COUNTS)).T)))
 
-    return anomaly(_ratios())
+    return anomaly(F.array(*COUNTS))
 
 
 def calibrated_threshold(labelled: DataFrame) -> float:
@@ -136,6 +145,43 @@ def calibrated_threshold(labelled: DataFrame) -> float:
     return float(best[len(best) // 2] / _THRESHOLD_STEPS)
 
 
+@dataclass(frozen=True)
+class FittedRules:
+    """The fixed rules, a forest and its threshold: all that is needed to judge a text on its own."""
+
+    settings: RuleSettings
+    forest: IsolationForest
+    threshold: float
+
+    def keeps(self, column: str = "text") -> Column:
+        """Whether the text in that column is kept; false for a null one. It needs no join and no shuffle."""
+
+        @F.arrow_udf("boolean")
+        def kept(documents: pa.Array) -> pa.Array:
+            verdicts = np.zeros(len(documents), bool)
+            for run in even_runs(documents):
+                counts = dict(zip(COUNTS, _counts(documents[run]), strict=True))
+                usual = self.forest.anomaly(_ratios(list(counts.values()))) <= self.threshold
+                verdicts[run] = usual & ~self.settings.base_failed(counts["n_words"], counts["n_repeat_words"])
+            return pa.array(verdicts)
+
+        return kept(whole_text(column))
+
+
+def _fit(labelled: DataFrame, settings: RuleSettings) -> FittedRules:
+    """Learn from rows of `rule_statistics` that have a `label`."""
+    passing = labelled.where(~settings.base_failed(F.col("n_words"), F.col("n_repeat_words")))
+    forest = _grow_forest(passing.where("label = 1"), settings)
+    return FittedRules(settings, forest, calibrated_threshold(passing.withColumn("anomaly", _anomaly(forest))))
+
+
+def fit_rules(documents: DataFrame, labels: DataFrame, settings: RuleSettings = RuleSettings()) -> FittedRules:
+    """The rules that `quality_verdicts` applies, for which only the labelled documents have to be counted."""
+    labelled = with_labels(texts(documents), labels, "quality")
+    with staging(rule_statistics(labelled, "label"), "labelled-statistics") as counted:
+        return _fit(counted, settings)
+
+
 def quality_verdicts(documents: DataFrame, labels: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """`rule_statistics` with `base_failed`, the forest's `anomaly` score and `kept`, for each row of `documents`.
 
@@ -144,16 +190,13 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, settings: RuleSett
     threshold. A score equal to the threshold is kept. Without labels of both kinds only the base rules reject.
     Repeated rows and null ids give a row each, an empty table gives none, and other columns are ignored.
     """
-    failed = f"n_words < {settings.min_words} OR 100 * n_repeat_words > {settings.max_repeat_percent} * n_words"
-    counted = staged(rule_statistics(documents), "rule-statistics").withColumn("base_failed", F.expr(failed))
-    labelled = with_labels(counted.where("NOT base_failed"), labels, "quality")
-    anomaly = _anomaly(labelled.where("label = 1"), settings)
-    threshold = calibrated_threshold(labelled.withColumn("anomaly", anomaly))
-    kept = ~F.col("base_failed") & (F.col("anomaly") <= threshold)
-    return counted.withColumn("anomaly", anomaly).withColumn("kept", kept)
+    counted = staged(rule_statistics(documents), "rule-statistics")
+    rules = _fit(with_labels(counted, labels, "quality"), settings)
+    failed = settings.base_failed(F.col("n_words"), F.col("n_repeat_words"))
+    scored = counted.withColumns({"base_failed": failed, "anomaly": _anomaly(rules.forest)})
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= rules.threshold))
 
 
 def drop_rejected(documents: DataFrame, labels: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """The rows that `quality_verdicts` keeps, with all their columns."""
-    kept = quality_verdicts(documents, labels, settings).where("kept")
-    return repeat_rows(documents, kept.selectExpr("doc_id", "text_hash", "1 AS copies").distinct())
+    """The rows that `quality_verdicts` keeps, with all their columns. They are filtered where they are read."""
+    return documents.where(fit_rules(documents, labels, settings).keeps())

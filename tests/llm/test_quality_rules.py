@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 
 from soletra.llm import quality_rules, queries
+from soletra.llm.corpus import read_table
 from soletra.llm.isolation_forest import IsolationForest
-from tests.helpers import by_key, values_of
+from tests.helpers import by_key, plan_of, values_of
 from tests.llm.helpers import documents_of, in_order, labels_of, odd_rows, prose, stored_rows, words_of
 
 BASE = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -69,3 +70,10 @@ def test_all_stored_documents(spark, data_dir):
     assert not any(row["kept"] and row["base_failed"] for row in found.values())
     labels = [(found[doc_id], good) for doc_id, good in stored_rows(data_dir, "labels", "doc_id", "quality")]
     assert np.mean([row["kept"] == good for row, good in labels if not row["base_failed"] and good is not None]) > 0.99
+
+
+def test_filtering_agrees_with_the_verdicts_and_shuffles_nothing(spark, data_dir):
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    kept, verdicts = quality_rules.drop_rejected(documents, labels), quality_rules.quality_verdicts(documents, labels)
+    assert "Exchange" not in plan_of(kept)
+    assert values_of(kept, "doc_id") == values_of(verdicts.where("kept"), "doc_id")
