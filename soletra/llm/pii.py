@@ -85,6 +85,31 @@ class Recognizer:
     base: bool = False
 
 
+# The countries whose international account numbers (ISO 13616) have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_NATIONAL_IBANS = "|".join(
+    f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()
+)
+_ACCOUNT_WORDS = "iban|account|bank|konto|compte|cuenta|conta"
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|cartão|karte|carte|tarjeta"
 _PHONE_WORDS = "phone|tel|mobile|cell|call|fax|telefone|telefon|téléphone|teléfono"
 # Look-behinds and possessive repeats change no match of the base kinds. They keep the search linear, and the
@@ -101,15 +126,14 @@ RECOGNIZERS = (
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.7, _CARD_WORDS, passes_luhn, True),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, _PHONE_WORDS, _has_phone_length, True),
     Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        0.9,
-        "iban|account|bank|konto|compte|cuenta|conta",
-        passes_mod97,
+        "iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", 0.9, _ACCOUNT_WORDS, passes_mod97
     ),
     Recognizer("cpf", r"\b[0-9]{3}(\.?)[0-9]{3}\1[0-9]{3}-?[0-9]{2}\b", 0.4, "cpf|taxpayer", passes_mod11),
     Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.3, "ssn|social security", _could_be_issued),
-    # Cards and phones in their usual layout, which the base patterns miss when another number stands next to them.
+    # Accounts, cards and phones in their usual layout. The patterns above run on into a number or a word in
+    # capitals that stands next to them, and their validators then reject the whole.
+    Recognizer("iban", rf"(?=[A-Z]{{2}}[0-9])\b(?:{_NATIONAL_IBANS})\b", 0.9, _ACCOUNT_WORDS, passes_mod97),
+    Recognizer("pan", r"\b3[0-9]{3}([ -]?)[0-9]{6}\1[0-9]{4,5}\b", 0.6, _CARD_WORDS, passes_luhn),
     Recognizer("pan", r"\b[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b", 0.6, _CARD_WORDS, passes_luhn),
     Recognizer("tel", r"\+[0-9]{1,3} \([0-9]{2,4}\) [0-9]{3,5}-[0-9]{4}\b", 0.6, _PHONE_WORDS),
     Recognizer("localtel", r"(?:\([0-9]{2,3}\) ?|\b[0-9]{3}[ .-])[0-9]{3,5}[ .-][0-9]{4}\b", 0.3, _PHONE_WORDS),

@@ -73,6 +73,19 @@ def test_validators_and_context_decide_the_further_kinds(spark):
     assert found == [masked or text for text, masked in cases.items()]
 
 
+def test_accounts_and_cards_are_found_whatever_follows_them(spark):
+    cases = {
+        "ES91 2100 0418 4502 0005 1332 BIC ABCDESBB": "[IBAN] BIC ABCDESBB",
+        "BE68539007547034 250 EUR": "[IBAN] 250 EUR",
+        "BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32": "[IBAN] [IBAN]",
+        "BE69 5390 0754 7034 BIC ABCDBEBB": None,
+        "3782 822463 10005 12/27": "[PAN] 12/27",
+        "3782 822463 10007 12/27": None,
+    }
+    for (text, masked), row in zip(cases.items(), scanned(spark, cases)):
+        assert (row["redacted_text"], len(row["spans"])) == (masked or text, (masked or "").count("["))
+
+
 def test_context_moves_the_score_of_a_base_span_but_never_drops_it(spark):
     found = scanned(spark, ["Server 1.2.3.4", "see 1.2.3.4", "version 1.2.3.4"])
     assert [span["score"] for row in found for span in row["spans"]] == pytest.approx([0.95, 0.6, 0.25])
