@@ -109,10 +109,14 @@ def _bucket_evidence(examples: DataFrame, domain_count: int) -> DataFrame:
 
 
 def _text_evidence(rows: DataFrame, by_bucket: DataFrame, domain_count: int) -> DataFrame:
-    """Per distinct row, how often it `repeats`, its `n_tokens` and the `evidence` of all its words for each domain."""
-    words = _word_buckets(rows).join(F.broadcast(by_bucket), "bucket", "left")
+    """Per distinct row, how often it `repeats`, its `n_tokens` and the `evidence` of all its words for each domain.
+
+    Equal rows are merged only within the partition they came from, so no task has to restore more than it read.
+    """
+    words = _word_buckets(rows.withColumn("origin", F.spark_partition_id()))
+    words = words.join(F.broadcast(by_bucket), "bucket", "left")
     sums = ", ".join(f"coalesce(sum(evidence[{at}]), 0) / count_if(place = 0)" for at in range(domain_count))
-    return words.groupBy("doc_id", "text_hash", "domain").agg(
+    return words.groupBy("doc_id", "text_hash", "domain", "origin").agg(
         F.expr("int(count_if(place = 0)) AS repeats"),
         F.expr("count(bucket) DIV count_if(place = 0) AS n_tokens"),
         F.expr(f"CAST(array({sums}) AS ARRAY<DOUBLE>) AS evidence"),
@@ -230,4 +234,4 @@ def mix_documents(
 ) -> DataFrame:
     """The mixed corpus: each row with all its columns, as often as `mixing_plan` says."""
     plan = mixing_plan(documents, weights, labelled, settings)
-    return repeat_rows(documents, plan.select("doc_id", "text_hash", "copies").distinct())
+    return repeat_rows(documents, plan.groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies")))

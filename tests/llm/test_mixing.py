@@ -80,6 +80,15 @@ def test_odd_rows(corpus, odd_documents):
     assert {(row["domain"], *row["posteriors"]) for row in plan if not row["n_tokens"]} == {("web", *[0.25] * 4)}
 
 
+def test_a_row_that_repeats_across_partitions_counts_each_time(spark, corpus):
+    repeated = spark.range(0, 300, 1, 4).selectExpr("bigint(NULL)", "'the ing er'", "'books'")
+    plan = rows_of(mixing.mixing_plan(corpus.union(repeated), WEIGHTS, corpus))
+    copies = [row for row in plan if row["doc_id"] is None]
+    assert len(copies) == 300 and {(row["n_tokens"], row["copies"]) for row in copies} == {(3, copies[0]["copies"])}
+    reached = expected_tokens(plan)
+    assert reached / reached.sum() == pytest.approx([0.4, 0.4, 0.2], abs=1e-3)
+
+
 def test_without_any_source_or_row_nothing_changes(odd_documents, no_documents):
     for table in (odd_documents, no_documents):
         assert values_of(mixing.mix_documents(table, mixing.tempered_weights(table)), "*") == values_of(table, "*")
