@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from soletra.analysis.profile import by_dimension
 from soletra.functions.parsing import text_literals
 from soletra.operators.distribution import box_plots, histograms, summarize_values
-from soletra.operators.ranking import summary_rank
+from soletra.operators.ranking import running_totals
 from soletra.operators.reshape import as_array, by_position, long_form
 from soletra.schema import LEVEL_COLUMNS, MEASURES, TARGET_BAND
+from soletra.storage import checkpointed
 
 # The main measures and the number of bins that each is drawn with.
 HISTOGRAM_BINS = {
@@ -35,10 +36,12 @@ def describe_numeric(panel: DataFrame) -> DataFrame:
 def rate_stats_by_group(panel: DataFrame) -> DataFrame:
     """The rate per region, state and target band, with each dimension's five lowest and highest means marked."""
     rates = by_dimension(panel.withColumnRenamed("literacy_rate", "value"), ["value"]).where("category IS NOT NULL")
-    return summarize_values(rates, ["dimension", "category"]).select(
+    # A recomputed mean may differ in its last digit and fall into another slice, so the means are pinned first.
+    summaries = checkpointed(summarize_values(rates, ["dimension", "category"])).selectExpr("*", "1 AS place")
+    return running_totals(summaries, ["dimension"], ["mean", "category"], ["place"]).selectExpr(
         *("dimension", "category", "value_count", "mean", "median", "std", "min_value", "max_value"),
-        (summary_rank("mean", "category", within=["dimension"]) <= 5).alias("lowest_five"),
-        (summary_rank(F.desc("mean"), F.desc("category"), within=["dimension"]) <= 5).alias("highest_five"),
+        "place_upto <= 5 AS lowest_five",
+        "place_total - place_upto < 5 AS highest_five",
     )
 
 

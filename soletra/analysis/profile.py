@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from soletra.functions.indicator import region_code
 from soletra.functions.parsing import identifier, text_literals
 from soletra.operators.cardinality import distinct_counts
-from soletra.operators.ranking import summary_rank
+from soletra.operators.ranking import running_totals
 from soletra.operators.reshape import long_form
 from soletra.schema import LEVEL_COLUMNS, TARGET_BAND, TARGET_LEVELS, TARGET_YEARS, target_column
 
@@ -69,19 +69,25 @@ def column_cardinality(panel: DataFrame) -> DataFrame:
 
 
 def category_counts(panel: DataFrame) -> DataFrame:
-    """Rows and municipalities per category. Regions rank north to south, states by size and bands by name."""
+    """Rows and municipalities per category. Regions rank north to south, states by size and bands by name.
+
+    Rows without a category count only in the shares. Categories are free text, so there may be any number of them.
+    """
     order = (
+        F.isnull("category"),
         F.expr(f"IF(dimension = 'region', {region_code('category')}, NULL)").asc_nulls_last(),
         F.expr(f"IF(dimension = '{TARGET_BAND}', 0, -row_count)"),
         "category",
     )
-    return (
+    counts = (
         by_dimension(panel, ["municipality_id"])
         .groupBy("dimension", "category")
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT municipality_id) AS municipalities"))
-        .selectExpr("*", "row_count / sum(row_count) OVER (PARTITION BY dimension) AS share")
+    )
+    return (
+        running_totals(counts.selectExpr("*", "1 AS place"), ["dimension"], order, ["row_count", "place"])
         .where("category IS NOT NULL")
-        .withColumn("rank_no", summary_rank(*order, within=["dimension"]))
+        .selectExpr(*counts.columns, "row_count / row_count_total AS share", "int(place_upto) AS rank_no")
     )
 
 

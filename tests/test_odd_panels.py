@@ -44,6 +44,7 @@ def skewed(tmp_path_factory):
         "box_plot_statistics",
         "column_cardinality",
         "category_counts",
+        "rate_stats_by_group",
         "rate_leakage_screen",
         "support_priority_queue",
         "worsening_gap_watchlist",
@@ -75,6 +76,8 @@ def test_a_hot_key_cut_into_slices_changes_nothing(spark, skewed, name):
         (analysis.target_trajectory, 21),
         (analysis.numeric_histograms, 0),
         (analysis.null_profile, 0),
+        (analysis.category_counts, 0),
+        (analysis.rate_stats_by_group, 0),
         (analysis.support_priority_queue, 0),
         (modeling.split_class_balance, 4),
         (modeling.label_by_median, 0),

@@ -1,11 +1,13 @@
 """Properties of physical plans that matter on large tables and that no result would reveal."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from soletra.analysis import queries as analysis
 from soletra.modeling import queries as modeling
+from soletra.operators import ranking
 from soletra.plans import queries as plans
 from soletra.quality import queries as quality
 from soletra.schema import PANEL
@@ -29,8 +31,12 @@ def columns_read(frame):
         (analysis.category_counts, {"municipality_id", "region", "state_name", "municipality_target_literacy_level"}),
     ],
 )
-def test_one_scan_reads_only_the_needed_columns(spark, data_dir, query, columns):
-    assert columns_read(query(spark, data_dir)) == [columns]
+def test_one_scan_reads_only_the_needed_columns(spark, data_dir, monkeypatch, query, columns):
+    """A checkpoint hides the plan before it, so the scans of those plans are counted as well."""
+    pin = Mock(wraps=ranking.checkpointed)
+    monkeypatch.setattr(ranking, "checkpointed", pin)
+    frames = [query(spark, data_dir), *(call.args[0] for call in pin.call_args_list)]
+    assert [scan for frame in frames for scan in columns_read(frame)] == [columns]
 
 
 def test_the_years_of_a_split_reach_the_scan(spark, data_dir):
