@@ -107,16 +107,26 @@ def _routed(blocks: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _spanning_links(visits: Iterator[np.ndarray], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Links that connect whatever is near within one block, whose own codes come first: at most one per code."""
+    """Links that connect whatever is near within one block, whose own codes come first: at most one per code.
+
+    Uniting takes a pass over the whole block, so matches wait until there are as many as it has codes.
+    """
     members = next(visits)
     index, roots = GrayIndex(members), np.arange(len(members))
+    waiting, matches = [], 0
     for probes in chain([members], visits):
         for probe, leaf in index.search(probes, max_distance):
             matched, firsts, of_probe = np.unique(probe, return_index=True, return_inverse=True)
-            if (roots[leaf] != roots[leaf[firsts][of_probe]]).any():
-                roots = unite(roots, leaf, leaf[firsts][of_probe])
+            pairs = roots[np.stack([leaf, leaf[firsts][of_probe]])]
+            if (apart := pairs[0] != pairs[1]).any():
+                waiting.append(pairs[:, apart])
+                matches += apart.sum()
+            if matches >= len(members):
+                roots, waiting, matches = unite(roots, *np.hstack(waiting)), [], 0
             if probes is not members and len(matched):
                 yield pa.record_batch({"a": probes[matched], "b": members[roots[leaf[firsts]]]})
+    if waiting:
+        roots = unite(roots, *np.hstack(waiting))
     linked = roots != np.arange(len(members))
     yield pa.record_batch({"a": members[linked], "b": members[roots[linked]]})
 
