@@ -26,6 +26,20 @@ def by_size(batches: Iterable[pa.RecordBatch], size: int = WORK_BYTES) -> Iterat
             yield batch[run]
 
 
+def by_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of `size` rows and a last one with the rest."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            joined, rows = pa.concat_batches(held), rows % size
+            yield from (joined.slice(first, size) for first in range(0, len(joined) - rows, size))
+            held = [joined.slice(len(joined) - rows)]
+    if rows:
+        yield pa.concat_batches(held)
+
+
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the texts, and the position where each text starts followed by the total length."""
     wide = texts.cast(pa.large_binary())

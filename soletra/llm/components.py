@@ -1,9 +1,16 @@
 """Connected components, within one task and across a cluster."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soletra.llm.batches import by_rows
+from soletra.session import slice_rows
 from soletra.storage import staged
 
 
@@ -18,19 +25,38 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _offers(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """For each slice of `size` links and each node in it, the node with the lowest draw that the slice leads to."""
+    for links in by_rows(batches, size):
+        a, b, draw_a, draw_b = (column.to_numpy() for column in links.columns)
+        nodes, firsts, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+        draws = np.append(draw_a, draw_b)[firsts]
+        order = np.argsort(draws)
+        leaders = order[unite(np.arange(len(nodes)), *np.split(np.argsort(order)[ends], 2))]
+        yield pa.record_batch({"node": nodes[order], "leader": nodes[leaders], "draw": draws[leaders]})
+
+
+def _leaders(links: DataFrame, count: int, seed: int) -> DataFrame:
+    """For each `node` of `count` links, the best of its offers as `component`. A hub gets one offer per slice."""
+    size = slice_rows(links.sparkSession)
+    drawn = links.selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS draw_{end}" for end in "ab"))
+    sliced = drawn.coalesce(math.ceil(count / size))
+    offers = sliced.mapInArrow(partial(_offers, size=size), "node long, leader long, draw long")
+    return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("component"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` that is linked to another, its `component`, named by one of its nodes. Links are (a, b).
 
-    Randomized contraction: every node joins whichever of itself and its neighbours has the lowest hash, and the
-    links between the groups form the next graph. It shrinks by a constant share each time, also for long chains.
-    Hubs are reduced before any shuffle, and all joins are of the kind that adaptive execution can split.
+    Randomized contraction: tasks follow the links in slices of `slice_rows`, every node joins the node with the
+    lowest hash that any slice leads it to, and the links between the groups form the next graph. It shrinks by a
+    constant share each time, also for long chains, and what lies within one slice is settled at once. Hubs are
+    reduced before any shuffle, and all joins are of the kind that adaptive execution can split. Links with a null
+    end, and those of a node to itself, are ignored.
     """
-    links, contractions = staged(links.where("a <> b"), "links"), []
-    either_end = F.explode(F.array("a", "b"))
-    while not links.isEmpty():
-        priority = f"xxhash64(other, {len(contractions)})"
-        ends = links.withColumn("node", either_end).withColumn("other", either_end)
-        leaders = staged(ends.groupBy("node").agg(F.expr(f"min_by(other, {priority}) AS component")), "leaders")
+    links, contractions = staged(links.selectExpr("bigint(a) a", "bigint(b) b").where("a <> b"), "links"), []
+    while count := links.count():
+        leaders = staged(_leaders(links, count, seed=len(contractions)), "leaders")
         contractions.append(leaders)
         moved = links.join(leaders.toDF("a", "from_a"), "a").join(leaders.toDF("b", "from_b"), "b")
         between = moved.where("from_a <> from_b").selectExpr("least(from_a, from_b) a", "greatest(from_a, from_b) b")

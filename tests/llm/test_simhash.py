@@ -2,17 +2,20 @@
 
 import random
 import re
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from soletra.llm import queries, simhash
+from soletra.llm.batches import by_rows
 from soletra.llm.components import connected_components
 from soletra.llm.corpus import read_table, repeat_rows
 from soletra.llm.gray_index import GrayIndex, with_gray_rank
 from soletra.schema import LONG, table_schema
-from soletra.session import overridden, small_frame
+from soletra.session import SLICE_ROWS_SETTING, overridden, small_frame
 from tests.helpers import plan_of, values_of
 from tests.llm.helpers import documents_of, in_order, odd_rows, prose, stored_rows, words_of
 
@@ -73,9 +76,19 @@ def test_no_link_is_lost_between_blocks(spark, distance, block_size):
     assert [names.index(name) for name in names] == groups_by_hand(codes, distance)
 
 
-def test_a_long_chain_and_a_hub_are_one_component_each(spark):
+@pytest.mark.parametrize("slice_rows", ["40", "1000"])
+def test_a_long_chain_and_a_hub_are_one_component_each(spark, slice_rows):
     links = spark.range(600).selectExpr("id AS a", "IF(id < 300, id - 1, 1000) AS b")
-    assert values_of(connected_components(links).groupBy("component").count(), "count") == [(301,), (301,)]
+    links = links.union(spark.sql("VALUES (5, NULL), (NULL, 1000), (2000, 2000), (7, 6)")).repartition(5, "a")
+    with overridden(spark, {SLICE_ROWS_SETTING: slice_rows}):
+        components = connected_components(links)
+    assert values_of(components.groupBy("component").count(), "count") == [(301,), (301,)]
+
+
+@pytest.mark.parametrize("sizes", [[], [0], [3], [4, 4], [1, 0, 2, 14, 1, 5]])
+def test_slices_hold_every_row_once_and_are_bounded(sizes):
+    batches = [pa.record_batch({"n": np.arange(size) + sum(sizes[:at])}) for at, size in enumerate(sizes)]
+    assert [tuple(batch["n"].to_pylist()) for batch in by_rows(batches, 4)] == list(batched(range(sum(sizes)), 4))
 
 
 def test_odd_rows(odd_documents):
