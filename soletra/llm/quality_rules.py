@@ -26,6 +26,7 @@ COUNTS = (
     "n_letterless_words",
 )
 _THRESHOLD_STEPS = 1000
+_MIXER = np.int64(0x2545F4914F6CDD1D)
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,20 @@ class RuleSettings:
         return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
 
 
+def _suspect_windows(word: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where the runs of three words start that share a hash with another. Every repeated run is among them."""
+    starts, place_bits = np.flatnonzero(owner[:-2] == owner[2:]), len(word).bit_length()
+    hashes = owner[starts] * _MIXER
+    for step in range(3):
+        hashes = (hashes + word[starts + step]) * _MIXER
+    ordered = np.sort(hashes >> place_bits << place_bits | starts)
+    tied = np.flatnonzero(np.diff(ordered >> place_bits) == 0)
+    return ordered[distinct(np.append(tied, tied + 1))] & ((1 << place_bits) - 1)
+
+
 def _in_repeated_window(word: np.ndarray, owner: np.ndarray, kinds: int) -> np.ndarray:
-    """Which words lie in a run of three that their text has more than once."""
-    starts = np.flatnonzero(owner[:-2] == owner[2:])
+    """Which words lie in a run of three that their text has more than once. Suspects are compared word by word."""
+    starts = _suspect_windows(word, owner)
     window = owner[starts]
     for step in range(3):
         window, _ = numbered(window * kinds + word[starts + step])

@@ -4,6 +4,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from soletra.llm import quality_rules, queries
 from soletra.llm.corpus import read_table
@@ -35,6 +37,14 @@ def test_odd_rows_without_labels_meet_only_the_base_rules(spark, odd_documents,
     assert quality_rules.drop_rejected(no_documents, labels).collect() == []
 
 
+@pytest.mark.parametrize("mixer", [quality_rules._MIXER, 1, 0])
+def test_repeated_words_are_exact_however_many_hashes_collide(monkeypatch, mixer):
+    monkeypatch.setattr(quality_rules, "_MIXER", mixer)
+    texts = [prose(seed % 60, seed, ["a", "b"]) for seed in range(300)]
+    counts = dict(zip(quality_rules.COUNTS, quality_rules._counts(pa.array(texts))))
+    assert counts["n_repeat_words"].tolist() == [counted_by_hand(text)[4] for text in texts]
+
+
 def test_the_base_rules_at_their_limits(spark):
     names = [f"w{number}" for number in range(50)]
     texts = [names[:49], names, names[:45] + names[:15], names[:44] + names[:15]]
