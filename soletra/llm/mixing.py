@@ -23,6 +23,7 @@ WORD_BUCKETS = 4096
 # Naive Bayes would be certain of every long text, so a text counts as one of these numbers of independent words.
 EVIDENCE_WORDS = (1, 2, 4, 8, 16, 32)
 _STEPS_PER_STAGING = 6
+_LIKELIEST = "int(array_position(posteriors, array_max(posteriors))) - 1"
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class MixSettings:
     """How documents are assigned to domains and sampled.
 
     `column` holds the labels. A document's own label is believed with probability `trust` before its text is
-    read; 0 leaves it all to the text. No document is used more than `max_rate` times on average.
+    read; 0 ignores the label. No document is used more than `max_rate` times on average.
     Without `total_tokens`, the mix is as large as the corpus, or 95% of what the scarcest domain allows.
     """
 
@@ -85,6 +86,10 @@ def _domain_number(column: str, domains: Sequence[str]) -> Column:
     return F.coalesce(place, F.when(label.isNotNull(), unnamed), F.lit(-1)).alias("domain")
 
 
+def _doubles(values: Sequence[float]) -> str:
+    return f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS ARRAY<DOUBLE>)"
+
+
 def _word_buckets(rows: DataFrame) -> DataFrame:
     """One row per stretch between white space, with its `place` in the text and, if it is a word, its `bucket`."""
     words = rows.select("*", F.posexplode_outer(F.split("text", r"[ \t-\r]+")).alias("place", "word"))
@@ -101,11 +106,9 @@ def _bucket_evidence(examples: DataFrame, domain_count: int) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(domain, words))) AS words"),
         F.expr(f"sum(words) / {max(sum(totals.values()), 1)} AS share"),
     )
-    ratios = (
-        f"ln((coalesce(words[{at}], 0) / share + {WORD_BUCKETS}) / {totals.get(at, 0) + WORD_BUCKETS})"
-        for at in range(domain_count)
-    )
-    return by_bucket.selectExpr("bucket", f"array({', '.join(ratios)}) AS evidence")
+    sizes = _doubles([totals.get(at, 0) + WORD_BUCKETS for at in range(domain_count)])
+    ratios = f"transform({sizes}, (size, at) -> ln((coalesce(words[at], 0) / share + {WORD_BUCKETS}) / size))"
+    return by_bucket.selectExpr("bucket", f"{ratios} AS evidence")
 
 
 def _text_evidence(rows: DataFrame, by_bucket: DataFrame, domain_count: int) -> DataFrame:
@@ -126,9 +129,11 @@ def _text_evidence(rows: DataFrame, by_bucket: DataFrame, domain_count: int) ->
 def _with_odds(summed: DataFrame, prior: str, evidence_words: int | str) -> DataFrame:
     """Add the `odds` of each domain against the likeliest, and their `total`; `prior` may use the domain `at`."""
     logits = f"transform(evidence, (own, at) -> ln({prior}) + own / greatest(1, n_tokens / {evidence_words}))"
+    # Written inside the lambda, the maximum would be searched again for every domain.
+    odds = "zip_with(logits, array_repeat(array_max(logits), size(logits)), (logit, top) -> exp(logit - top))"
     return (
         summed.withColumn("logits", F.expr(logits))
-        .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))"))
+        .withColumn("odds", F.expr(odds))
         .withColumn("total", F.expr("aggregate(odds, 0D, (a, b) -> a + b)"))
     )
 
@@ -152,22 +157,39 @@ def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str], column: s
 
 
 def domain_posteriors(
-    documents: DataFrame, classifier: DomainClassifier, settings: MixSettings = MixSettings()
+    documents: DataFrame,
+    classifier: DomainClassifier,
+    settings: MixSettings = MixSettings(),
+    shares: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Per row `doc_id`, `text_hash`, `n_tokens`, which counts its words, and its `posteriors`, one per domain."""
+    """Per row `doc_id`, `text_hash`, `n_tokens`, which counts its words, and its `posteriors`, one per domain.
+
+    What the label leaves of the prior is spread by the target `shares`. Doubt then supplies the same fraction of
+    every target, and cannot stand in for the documents of a very small or a very large source. A domain without
+    a share gets an even part, so that its texts are still recognized.
+    """
     domains, labelled = classifier.domains, settings.column in documents.columns
     own = _domain_number(settings.column, domains) if labelled else F.lit(-1).alias("domain")
     summed = _text_evidence(texts(documents, text_hash(), own), classifier.evidence, len(domains))
-    prior = f"IF(at = domain, {settings.trust}D, 0) + {(1 - settings.trust) / max(len(domains), 1)}D"
-    per_row = "explode_outer(array_repeat(transform(odds, own -> own / total), repeats)) AS posteriors"
+    parts = [share or 1 / len(domains) for share in shares or [0] * len(domains)]
+    doubt = _doubles([(1 - settings.trust) * part / sum(parts) for part in parts])
+    prior = f"IF(domain < 0 AND n_tokens = 0, 1, IF(at = domain, {settings.trust}D, 0) + {doubt}[at])"
+    posteriors = "zip_with(odds, array_repeat(total, size(odds)), (own, whole) -> own / whole)"
+    per_row = f"explode_outer(array_repeat({posteriors}, repeats)) AS posteriors"
     return _with_odds(summed, prior, classifier.evidence_words).selectExpr("doc_id", "text_hash", "n_tokens", per_row)
 
 
-def expected_tokens(rated: DataFrame, domain_count: int) -> list[float]:
-    """The tokens that each domain can expect from rows with `n_tokens`, `posteriors` and a sampling `rate`."""
-    shares = rated.selectExpr("rate * n_tokens AS tokens", "posexplode(posteriors) AS (domain, share)")
-    totals = dict(shares.groupBy("domain").agg(F.expr("sum(tokens * share)")).collect())
-    return [totals.get(at, 0.0) for at in range(domain_count)]
+def _supplies(rated: DataFrame, domain_count: int, max_rate: float) -> list[list[float]]:
+    """Three lists by domain: its expected tokens, the tokens of the rows whose `home` it is, and how many more it
+    could expect with those rows at their highest rate."""
+    shares = rated.selectExpr("*", "posexplode(posteriors) AS (domain, share)")
+    sums = shares.groupBy("domain").agg(
+        F.expr("sum(rate * n_tokens * share)"),
+        F.expr("sum(IF(domain = home, rate * n_tokens, 0))"),
+        F.expr(f"sum(IF(domain = home, ({max_rate}D - rate) * n_tokens * share, 0))"),
+    )
+    found = {domain: values for domain, *values in sums.collect()}
+    return [[found[at][kind] if at in found else 0.0 for at in range(domain_count)] for kind in range(3)]
 
 
 def fit_rates(memberships: DataFrame, shares: Sequence[float], settings: MixSettings = MixSettings()) -> DataFrame:
@@ -176,27 +198,37 @@ def fit_rates(memberships: DataFrame, shares: Sequence[float], settings: MixSett
     This minimizes the sum of (expected - target)² / available over the domains. Measured per token, the gradient
     for a document is its posteriors times the domains' relative excesses, and a step of 1 is always safe. Each step
     is one aggregation and one projection of all rates. Targets out of reach get the least-squares compromise.
+
+    Rates start where they would end if every row belonged wholly to its likeliest domain, its home. The size of the
+    mix follows the rates, because thinning one domain also takes away what its rows gave to the others.
     """
-    rated = staged(memberships, "memberships").withColumn("rate", F.lit(1.0))
-    available = expected_tokens(rated, len(shares))
+    rated = staged(memberships.withColumn("home", F.expr(_LIKELIEST)), "memberships").withColumn("rate", F.lit(1.0))
+    available, at_home, _ = _supplies(rated, len(shares), settings.max_rate)
     if not any(available):
-        return rated.withColumn("rate", F.lit(min(1.0, settings.max_rate)))
-    reachable = [0.95 * settings.max_rate * has / share for has, share in zip(available, shares) if has and share]
-    total = min([sum(available), *reachable]) if settings.total_tokens is None else settings.total_tokens
-    rated, last_loss = rated.withColumn("rate", F.lit(float(min(total / sum(available), settings.max_rate)))), None
+        return rated.withColumn("rate", F.lit(min(1.0, settings.max_rate))).drop("home")
+    (corpus_tokens,) = rated.agg(F.sum("n_tokens")).first()
+
+    def size(most: Sequence[float]) -> float:
+        reachable = [0.95 * tokens / share for tokens, share, own in zip(most, shares, at_home) if own and share]
+        return min([corpus_tokens, *reachable]) if settings.total_tokens is None else settings.total_tokens
+
+    total = size([settings.max_rate * own for own in at_home])
+    starts = [min(share * total / own if own else 1.0, settings.max_rate) for share, own in zip(shares, at_home)]
+    rated, last_loss = rated.withColumn("rate", F.expr(f"{_doubles(starts)}[home]")), None
 
     for step in range(1, settings.max_steps + 1):
-        misses = [got - share * total for got, share in zip(expected_tokens(rated, len(shares)), shares)]
+        expected, _, spare = _supplies(rated, len(shares), settings.max_rate)
+        total = size([got + more for got, more in zip(expected, spare)])
+        misses = [got - share * total for got, share in zip(expected, shares)]
         excesses = [round(miss / has, 12) if has else 0.0 for miss, has in zip(misses, available)]
         loss = sum(miss * excess for miss, excess in zip(misses, excesses))
-        stalled = last_loss is not None and loss >= last_loss * (1 - settings.tolerance)
-        if stalled or sum(map(abs, misses)) <= settings.tolerance * total:
+        stalled = last_loss is not None and abs(loss - last_loss) <= last_loss * settings.tolerance
+        if stalled or all(abs(miss) <= settings.tolerance * total * (part or 1) for miss, part in zip(misses, shares)):
             break
-        listed = ", ".join(f"{excess!r}D" for excess in excesses)
-        gradient = f"aggregate(zip_with(posteriors, array({listed}), (p, e) -> p * e), 0D, (a, b) -> a + b)"
+        gradient = f"aggregate(zip_with(posteriors, {_doubles(excesses)}, (p, e) -> p * e), 0D, (a, b) -> a + b)"
         rated = rated.withColumn("rate", F.expr(f"least({settings.max_rate}D, greatest(0D, rate - {gradient}))"))
         rated, last_loss = rated if step % _STEPS_PER_STAGING else staged(rated, "rates"), loss
-    return rated
+    return rated.drop("home")
 
 
 def mixing_plan(
@@ -218,8 +250,8 @@ def mixing_plan(
         raise InvalidRequestError(f"give at most {MAX_DOMAINS} weights, none negative and not all zero")
     domains, shares = list(weights), [weight / sum(weights.values()) for weight in weights.values()]
     classifier = fit_domain_classifier(documents if labelled is None else labelled, domains, settings.column)
-    rated = fit_rates(domain_posteriors(documents, classifier, settings), shares, settings)
-    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
+    rated = fit_rates(domain_posteriors(documents, classifier, settings, shares), shares, settings)
+    likeliest = F.expr(_LIKELIEST)
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(settings.seed)), 11) / float(1 << 53)
     return rated.withColumns(
         {"domain": F.get(F.lit(domains).cast("array<string>"), likeliest), "copies": F.floor(F.col("rate") + chance)}

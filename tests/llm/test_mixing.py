@@ -28,6 +28,17 @@ def expected_tokens(plan):
     return sum(row["rate"] * row["n_tokens"] * np.array(row["posteriors"]) for row in plan)
 
 
+def alike_sources(spark, sizes):
+    """Sources with the given numbers of documents, whose texts do not tell them apart."""
+    sources = [f"site{at}" for at, size in enumerate(sizes) for _ in range(size)]
+    return documents_of(spark, [(at, "ba ko li", source) for at, source in enumerate(sources)])
+
+
+def source_rates(plan, sizes):
+    rates = [rate for _, rate in values_of(plan, "doc_id", "rate")]
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), rates) / sizes
+
+
 def test_unlabelled_documents_are_classified_and_the_targets_met(corpus):
     planned = mixing.mixing_plan(corpus, WEIGHTS, settings=MixSettings(trust=0))
     plan = by_key(planned, "doc_id")
@@ -62,6 +73,14 @@ def test_a_long_tail_of_sources_is_pooled_with_all_its_weight(spark):
     assert reached[0] / reached.sum() == pytest.approx(web / (web + tail), abs=1e-3)
 
 
+@pytest.mark.parametrize(("sizes", "max_rate"), [([200] * 20 + [1], 4), ([200] * 20 + [1], 1), ([900] + [1] * 450, 1)])
+def test_neither_a_tiny_nor_a_dominant_source_is_lost(spark, sizes, max_rate):
+    documents = alike_sources(spark, sizes)
+    plan = mixing.mixing_plan(documents, mixing.tempered_weights(documents), settings=MixSettings(max_rate=max_rate))
+    rates = source_rates(plan, sizes)
+    assert rates.min() > 0 and rates / rates[-1] == pytest.approx(np.power(sizes, -0.5), rel=0.01)
+
+
 def test_targets_out_of_reach_get_the_least_squares_rates(spark):
     posteriors, tokens, targets = np.array([[0.9, 0.1], [0.4, 0.6]]), np.array([100, 50]), np.array([10, 90])
     rows = spark.sql("VALUES (100, array(0.9D, 0.1D)), (50, array(0.4D, 0.6D)) AS t(n_tokens, posteriors)")
