@@ -31,7 +31,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the sources out until they weigh as the square roots of their sizes. Repeats would undo deduplication."""
-    return mixing.mix_documents(docs, mixing.tempered_weights(docs), settings=mixing.MixSettings(max_rate=1.0))
+    return mixing.mix_documents(docs, mixing.tempered_weight_table(docs), settings=mixing.MixSettings(max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,29 +2,38 @@
 
 A naive Bayes classifier, counted from a labelled table, gives every document a posterior over the domains.
 Projected gradient descent then finds a sampling rate per document at which the expected tokens of each domain
-meet its target. All of it is DataFrame code: only one number per domain is collected, and nothing is ever
+meet its target. All of it is DataFrame code: only a few numbers per domain are collected, and nothing is ever
 grouped by domain before it has been summed, so a dominant source is no burden.
+
+Any number of sources can have targets. Beyond `MAX_DOMAINS`, the lightest are one class to the classifier, and are
+told apart by their labels: a joined table splits the tokens of that class so that each of them gets its own share.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soletra.errors import InvalidRequestError
-from soletra.llm.corpus import repeat_rows, text_hash, texts, whole_text
+from soletra.errors import InvalidRequestError, require_columns
+from soletra.llm.corpus import MAX_BROADCAST_LABELS, repeat_rows, text_hash, texts, whole_text
+from soletra.schema import DOUBLE, TEXT, table_schema
+from soletra.session import small_frame
 from soletra.storage import staged
 
 MAX_DOMAINS = 512
 # The domain of every label that has none of its own, if the weights name it.
 OTHER_DOMAIN = "(other)"
+# The class of the sources that have a target each, but no class each.
+TAIL_DOMAIN = "(tail)"
 WORD_BUCKETS = 4096
 # Naive Bayes would be certain of every long text, so a text counts as one of these numbers of independent words.
 EVIDENCE_WORDS = (1, 2, 4, 8, 16, 32)
 _STEPS_PER_STAGING = 6
 _LIKELIEST = "int(array_position(posteriors, array_max(posteriors))) - 1"
 
+type Weights = Mapping[str, float] | DataFrame
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -58,24 +67,75 @@ class DomainClassifier:
     evidence_words: int
 
 
+def tempered_weight_table(documents: DataFrame, column: str = "source", exponent: float = 0.5) -> DataFrame:
+    """Rows (label, weight) that flatten a corpus: each label's bytes of text to the given power. Nulls get none."""
+    by_label = documents.groupBy(F.col(column).cast("string").alias("label"))
+    sizes = by_label.agg(F.sum(F.octet_length(whole_text())).alias("size")).where("label IS NOT NULL AND size > 0")
+    return sizes.select("label", F.pow("size", exponent).alias("weight"))
+
+
 def tempered_weights(
-    documents: DataFrame, column: str = "source", exponent: float = 0.5, max_domains: int = MAX_DOMAINS
+    documents: DataFrame, column: str = "source", exponent: float = 0.5, max_domains: int | None = None
 ) -> dict[str, float]:
-    """Weights that flatten a corpus: each label's bytes of text to the given power. Null labels get none.
+    """The `tempered_weight_table`, collected.
 
-    Of more than `max_domains` labels, the smallest form `OTHER_DOMAIN`, which gets the sum of their weights.
-    Among labels of the same size, the first by name keep their own domain.
+    If `max_domains` is given and there are more labels, the lightest form `OTHER_DOMAIN` and share one target.
     """
+    table = tempered_weight_table(documents, column, exponent)
+    if max_domains is None:
+        return dict(sorted(table.collect()))
     if max_domains < 1:
         raise InvalidRequestError("a mix needs at least one domain")
-    by_label = documents.groupBy(F.col(column).cast("string").alias("label"))
-    sizes = by_label.agg(F.sum(F.octet_length(whole_text())).alias("size")).where("label IS NOT NULL AND size > 0")
-    largest = sizes.orderBy(F.desc("size"), "label").limit(max_domains + 1).collect()
-    if len(largest) <= max_domains:
-        return {label: size**exponent for label, size in sorted(largest)}
-    own = {label: size**exponent for label, size in sorted(largest[: max_domains - 1]) if label != OTHER_DOMAIN}
-    (rest,) = sizes.where(~F.col("label").isin(list(own))).agg(F.sum(F.pow("size", exponent))).first()
-    return own | {OTHER_DOMAIN: rest}
+    return _heaviest(table, max_domains, OTHER_DOMAIN)[0]
+
+
+def _heaviest(weights: DataFrame, count: int, pool: str) -> tuple[dict[str, float], DataFrame | None]:
+    """At most `count` weights, and the rows, if any, that had to be summed as `pool` for that. Ties go by label."""
+    largest = weights.orderBy(F.col("label") != OTHER_DOMAIN, F.desc("weight"), "label").limit(count + 1).collect()
+    if len(largest) <= count:
+        return dict(sorted(largest)), None
+    own = dict(sorted([row for row in largest if row.label != pool][: count - 1]))
+    rest = weights.where(~F.col("label").isin(list(own)))
+    return own | {pool: rest.agg(F.sum("weight")).first()[0]}, rest
+
+
+def _classes(spark: SparkSession, weights: Weights) -> tuple[dict[str, float], DataFrame | None]:
+    """The weight of each class, and the rows (label, weight), if any, of the sources in `TAIL_DOMAIN`."""
+    if isinstance(weights, Mapping):
+        if weights and (min(weights.values()) < 0 or not any(weights.values())):
+            raise InvalidRequestError("give weights that are not negative and not all zero")
+        if len(weights) <= MAX_DOMAINS:
+            return dict(weights), None
+        rows = ({"label": label, "weight": float(weight)} for label, weight in weights.items())
+        weights = small_frame(spark, rows, table_schema(label=TEXT, weight=DOUBLE))
+    table = staged(weights.selectExpr("string(label) AS label", "double(weight) AS weight"), "weights")
+    checks = "count(*)", "count(DISTINCT IF(weight >= 0, label, NULL))", "max(weight)"
+    count, valid, highest = table.selectExpr(*checks).first()
+    if valid < count or highest == 0:
+        raise InvalidRequestError("give each label one weight, none negative and not all zero")
+    classes, tail = _heaviest(table, MAX_DOMAINS, TAIL_DOMAIN)
+    return classes, F.broadcast(tail) if tail is not None and count <= MAX_BROADCAST_LABELS else tail
+
+
+def _in_classes(documents: DataFrame, column: str, tail: DataFrame | None) -> DataFrame:
+    """The texts with the `label` of their class. Those of the tail keep their own label as `member`."""
+    label = F.col(column) if column in documents.columns else F.lit(None)
+    rows = texts(documents, label.cast("string").alias("label"))
+    if tail is None:
+        return rows.withColumn("member", F.lit(None).cast("string"))
+    members = rows.join(tail.selectExpr("label", "label AS member"), "label", "left")
+    return members.withColumn("label", F.when(F.isnull("member"), F.col("label")).otherwise(TAIL_DOMAIN))
+
+
+def _scaled_to_targets(memberships: DataFrame, tail: DataFrame) -> tuple[DataFrame, float]:
+    """Add the `scale`, at most 1, that puts the tail's sources in proportion; also weigh those that have words."""
+    rows = staged(memberships, "members")
+    sizes = rows.where("n_tokens > 0").groupBy("member").agg(F.sum("n_tokens").alias("tokens"))
+    sources = staged(sizes.join(tail.withColumnRenamed("label", "member"), "member"), "tail")
+    count, highest, weight = sources.selectExpr("count(*)", "max(weight / tokens)", "sum(weight)").first()
+    scales = sources.select("member", (F.expr("weight / tokens") / (highest or 1.0)).alias("scale"))
+    scaled = rows.join(F.broadcast(scales) if count <= MAX_BROADCAST_LABELS else scales, "member", "left")
+    return scaled.fillna({"scale": 1.0}), weight or 0.0
 
 
 def _domain_number(column: str, domains: Sequence[str]) -> Column:
@@ -86,6 +146,11 @@ def _domain_number(column: str, domains: Sequence[str]) -> Column:
     return F.coalesce(place, F.when(label.isNotNull(), unnamed), F.lit(-1)).alias("domain")
 
 
+def _shares(weights: Mapping[str, float]) -> list[float]:
+    total = sum(weights.values()) or 1
+    return [weight / total for weight in weights.values()]
+
+
 def _doubles(values: Sequence[float]) -> str:
     return f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS ARRAY<DOUBLE>)"
 
@@ -119,7 +184,7 @@ def _text_evidence(rows: DataFrame, by_bucket: DataFrame, domain_count: int) ->
     words = _word_buckets(rows.withColumn("origin", F.spark_partition_id()))
     words = words.join(F.broadcast(by_bucket), "bucket", "left")
     sums = ", ".join(f"coalesce(sum(evidence[{at}]), 0) / count_if(place = 0)" for at in range(domain_count))
-    return words.groupBy("doc_id", "text_hash", "domain", "origin").agg(
+    return words.groupBy(*rows.drop("text").columns, "origin").agg(
         F.expr("int(count_if(place = 0)) AS repeats"),
         F.expr("count(bucket) DIV count_if(place = 0) AS n_tokens"),
         F.expr(f"CAST(array({sums}) AS ARRAY<DOUBLE>) AS evidence"),
@@ -161,22 +226,24 @@ def domain_posteriors(
     classifier: DomainClassifier,
     settings: MixSettings = MixSettings(),
     shares: Sequence[float] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per row `doc_id`, `text_hash`, `n_tokens`, which counts its words, and its `posteriors`, one per domain.
 
     What the label leaves of the prior is spread by the target `shares`. Doubt then supplies the same fraction of
     every target, and cannot stand in for the documents of a very small or a very large source. A domain without
-    a share gets an even part, so that its texts are still recognized.
+    a share gets an even part, so that its texts are still recognized. The columns in `keep` are passed on.
     """
     domains, labelled = classifier.domains, settings.column in documents.columns
     own = _domain_number(settings.column, domains) if labelled else F.lit(-1).alias("domain")
-    summed = _text_evidence(texts(documents, text_hash(), own), classifier.evidence, len(domains))
+    summed = _text_evidence(texts(documents, text_hash(), own, *map(F.col, keep)), classifier.evidence, len(domains))
     parts = [share or 1 / len(domains) for share in shares or [0] * len(domains)]
     doubt = _doubles([(1 - settings.trust) * part / sum(parts) for part in parts])
     prior = f"IF(domain < 0 AND n_tokens = 0, 1, IF(at = domain, {settings.trust}D, 0) + {doubt}[at])"
     posteriors = "zip_with(odds, array_repeat(total, size(odds)), (own, whole) -> own / whole)"
     per_row = f"explode_outer(array_repeat({posteriors}, repeats)) AS posteriors"
-    return _with_odds(summed, prior, classifier.evidence_words).selectExpr("doc_id", "text_hash", "n_tokens", per_row)
+    weighed = _with_odds(summed, prior, classifier.evidence_words)
+    return weighed.selectExpr("doc_id", "text_hash", "n_tokens", per_row, *keep)
 
 
 def _supplies(rated: DataFrame, domain_count: int, max_rate: float) -> list[list[float]]:
@@ -186,7 +253,7 @@ def _supplies(rated: DataFrame, domain_count: int, max_rate: float) -> list[list
     sums = shares.groupBy("domain").agg(
         F.expr("sum(rate * n_tokens * share)"),
         F.expr("sum(IF(domain = home, rate * n_tokens, 0))"),
-        F.expr(f"sum(IF(domain = home, ({max_rate}D - rate) * n_tokens * share, 0))"),
+        F.expr(f"sum(IF(domain = home, ({max_rate}D * scale - rate) * n_tokens * share, 0))"),
     )
     found = {domain: values for domain, *values in sums.collect()}
     return [[found[at][kind] if at in found else 0.0 for at in range(domain_count)] for kind in range(3)]
@@ -201,11 +268,13 @@ def fit_rates(memberships: DataFrame, shares: Sequence[float], settings: MixSett
 
     Rates start where they would end if every row belonged wholly to its likeliest domain, its home. The size of the
     mix follows the rates, because thinning one domain also takes away what its rows gave to the others.
+    A column `scale` multiplies a row's start and steps, so that rows of one domain keep those proportions.
     """
-    rated = staged(memberships.withColumn("home", F.expr(_LIKELIEST)), "memberships").withColumn("rate", F.lit(1.0))
+    scale = F.col("scale") if "scale" in memberships.columns else F.lit(1.0)
+    rated = staged(memberships.withColumns({"home": F.expr(_LIKELIEST), "scale": scale, "rate": scale}), "memberships")
     available, at_home, _ = _supplies(rated, len(shares), settings.max_rate)
     if not any(available):
-        return rated.withColumn("rate", F.lit(min(1.0, settings.max_rate))).drop("home")
+        return rated.withColumn("rate", F.lit(min(1.0, settings.max_rate))).drop("home", "scale")
     (corpus_tokens,) = rated.agg(F.sum("n_tokens")).first()
 
     def size(most: Sequence[float]) -> float:
@@ -213,8 +282,8 @@ def fit_rates(memberships: DataFrame, shares: Sequence[float], settings: MixSett
         return min([corpus_tokens, *reachable]) if settings.total_tokens is None else settings.total_tokens
 
     total = size([settings.max_rate * own for own in at_home])
-    starts = [min(share * total / own if own else 1.0, settings.max_rate) for share, own in zip(shares, at_home)]
-    rated, last_loss = rated.withColumn("rate", F.expr(f"{_doubles(starts)}[home]")), None
+    starts = _doubles([share * total / own if own else total / corpus_tokens for share, own in zip(shares, at_home)])
+    rated, last_loss = rated.withColumn("rate", F.expr(f"least({settings.max_rate}D, scale * {starts}[home])")), None
 
     for step in range(1, settings.max_steps + 1):
         expected, _, spare = _supplies(rated, len(shares), settings.max_rate)
@@ -225,15 +294,15 @@ def fit_rates(memberships: DataFrame, shares: Sequence[float], settings: MixSett
         stalled = last_loss is not None and abs(loss - last_loss) <= last_loss * settings.tolerance
         if stalled or all(abs(miss) <= settings.tolerance * total * (part or 1) for miss, part in zip(misses, shares)):
             break
-        gradient = f"aggregate(zip_with(posteriors, {_doubles(excesses)}, (p, e) -> p * e), 0D, (a, b) -> a + b)"
-        rated = rated.withColumn("rate", F.expr(f"least({settings.max_rate}D, greatest(0D, rate - {gradient}))"))
+        move = f"scale * aggregate(zip_with(posteriors, {_doubles(excesses)}, (p, e) -> p * e), 0D, (a, b) -> a + b)"
+        rated = rated.withColumn("rate", F.expr(f"least({settings.max_rate}D, greatest(0D, rate - {move}))"))
         rated, last_loss = rated if step % _STEPS_PER_STAGING else staged(rated, "rates"), loss
-    return rated.drop("home")
+    return rated.drop("home", "scale")
 
 
 def mixing_plan(
     documents: DataFrame,
-    weights: Mapping[str, float],
+    weights: Weights,
     labelled: DataFrame | None = None,
     settings: MixSettings = MixSettings(),
 ) -> DataFrame:
@@ -245,22 +314,28 @@ def mixing_plan(
     leaves the posteriors to the text, as a null label does, and a null or empty text leaves them to the label; ties
     go to the domain named first. Without any domain or any word, every rate is 1. An empty table gives no rows, and
     other columns are ignored.
+
+    The weights may also be rows (label, weight), which are never collected whole. Of more than `MAX_DOMAINS`, the
+    lightest share the last of the posteriors, and a row of theirs that is likeliest there has its label as `domain`.
     """
-    if len(weights) > MAX_DOMAINS or (weights and (min(weights.values()) < 0 or not any(weights.values()))):
-        raise InvalidRequestError(f"give at most {MAX_DOMAINS} weights, none negative and not all zero")
-    domains, shares = list(weights), [weight / sum(weights.values()) for weight in weights.values()]
-    classifier = fit_domain_classifier(documents if labelled is None else labelled, domains, settings.column)
-    rated = fit_rates(domain_posteriors(documents, classifier, settings, shares), shares, settings)
-    likeliest = F.expr(_LIKELIEST)
+    examples = documents if labelled is None else labelled
+    require_columns(examples, [settings.column])
+    classes, tail = _classes(documents.sparkSession, weights)
+    classifier = fit_domain_classifier(_in_classes(examples, settings.column, tail), list(classes), "label")
+    rows = _in_classes(documents, settings.column, tail)
+    memberships = domain_posteriors(rows, classifier, replace(settings, column="label"), _shares(classes), ["member"])
+    if tail is not None:
+        memberships, classes[TAIL_DOMAIN] = _scaled_to_targets(memberships, tail)
+    rated = fit_rates(memberships, _shares(classes), settings)
+    likeliest = F.get(F.lit(list(classes)).cast("array<string>"), F.expr(_LIKELIEST))
+    domain = F.coalesce(F.when(likeliest == TAIL_DOMAIN, F.col("member")), likeliest)
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(settings.seed)), 11) / float(1 << 53)
-    return rated.withColumns(
-        {"domain": F.get(F.lit(domains).cast("array<string>"), likeliest), "copies": F.floor(F.col("rate") + chance)}
-    )
+    return rated.withColumns({"domain": domain, "copies": F.floor(F.col("rate") + chance)}).drop("member")
 
 
 def mix_documents(
     documents: DataFrame,
-    weights: Mapping[str, float],
+    weights: Weights,
     labelled: DataFrame | None = None,
     settings: MixSettings = MixSettings(),
 ) -> DataFrame:

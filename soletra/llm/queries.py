@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that the sources weigh as the square roots of their sizes."""
     documents = read_table(spark, data_dir, "documents")
-    plan = mixing.mixing_plan(documents, mixing.tempered_weights(documents))
+    plan = mixing.mixing_plan(documents, mixing.tempered_weight_table(documents))
     return plan.selectExpr("doc_id", "n_tokens", "domain", "array_max(posteriors) AS posterior", "rate", "copies")
 
 

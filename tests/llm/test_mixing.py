@@ -8,6 +8,7 @@ import pytest
 from soletra.errors import InvalidRequestError
 from soletra.llm import mixing, queries
 from soletra.llm.mixing import MixSettings
+from soletra.sources import dataset
 from tests.helpers import by_key, plan_of, rows_of, values_of
 from tests.llm.helpers import documents_of, in_order, odd_rows, prose, stored_rows, words_of
 
@@ -57,14 +58,14 @@ def test_without_repeats_the_mixed_corpus_has_the_target_shares(corpus):
     assert len({row["doc_id"] for row in mixed}) == len(mixed) > 250
 
 
-def test_a_long_tail_of_sources_is_pooled_with_all_its_weight(spark):
+def test_a_long_tail_of_sources_is_pooled_on_request_with_all_its_weight(spark):
     rows = [(at, prose(30, at, DIALECTS["code"]), f"site{at}") for at in range(mixing.MAX_DOMAINS + 50)]
     rows += [(-at, prose(30, at, DIALECTS["web"]), "web") for at in range(1, 200)]
     documents = documents_of(spark, rows)
     tail = sum(len(text) ** 0.5 for _, text, source in rows if source != "web")
     web = sum(len(text) for _, text, source in rows if source == "web") ** 0.5
     many, two = mixing.tempered_weights(documents), mixing.tempered_weights(documents, max_domains=2)
-    assert len(many) == mixing.MAX_DOMAINS and sum(many.values()) == pytest.approx(web + tail)
+    assert many.keys() == {source for *_, source in rows} and sum(many.values()) == pytest.approx(web + tail)
     assert two == pytest.approx({"web": web, mixing.OTHER_DOMAIN: tail})
 
     plan = rows_of(mixing.mixing_plan(documents, two))
@@ -81,6 +82,15 @@ def test_neither_a_tiny_nor_a_dominant_source_is_lost(spark, sizes, max_rate):
     assert rates.min() > 0 and rates / rates[-1] == pytest.approx(np.power(sizes, -0.5), rel=0.01)
 
 
+def test_every_source_of_a_long_tail_gets_its_own_share(spark, folder):
+    sizes = [9] * (mixing.MAX_DOMAINS + 20) + [4] * 40 + [1] * 80
+    alike_sources(spark, sizes).write.parquet(dataset.path(folder, "documents"))
+    plan = queries.source_mix(spark, folder)
+    reached, wanted = source_rates(plan, sizes) * sizes, np.sqrt(sizes)
+    assert reached / reached.sum() == pytest.approx(wanted / wanted.sum(), rel=0.01)
+    assert plan.select("domain").distinct().count() == len(sizes)
+
+
 def test_targets_out_of_reach_get_the_least_squares_rates(spark):
     posteriors, tokens, targets = np.array([[0.9, 0.1], [0.4, 0.6]]), np.array([100, 50]), np.array([10, 90])
     rows = spark.sql("VALUES (100, array(0.9D, 0.1D)), (50, array(0.4D, 0.6D)) AS t(n_tokens, posteriors)")
