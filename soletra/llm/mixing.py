@@ -41,7 +41,7 @@ class MixSettings:
 
     `column` holds the labels. A document's own label is believed with probability `trust` before its text is
     read; 0 ignores the label. No document is used more than `max_rate` times on average.
-    Without `total_tokens`, the mix is as large as the corpus, or 95% of what the scarcest domain allows.
+    Without `total_tokens`, the mix is as large as the corpus, or as the scarcest domain allows.
     """
 
     column: str = "source"
@@ -278,7 +278,7 @@ def fit_rates(memberships: DataFrame, shares: Sequence[float], settings: MixSett
     (corpus_tokens,) = rated.agg(F.sum("n_tokens")).first()
 
     def size(most: Sequence[float]) -> float:
-        reachable = [0.95 * tokens / share for tokens, share, own in zip(most, shares, at_home) if own and share]
+        reachable = [tokens / share for tokens, share, own in zip(most, shares, at_home) if own and share]
         return min([corpus_tokens, *reachable]) if settings.total_tokens is None else settings.total_tokens
 
     total = size([settings.max_rate * own for own in at_home])

@@ -91,6 +91,13 @@ def test_every_source_of_a_long_tail_gets_its_own_share(spark, folder):
     assert plan.select("domain").distinct().count() == len(sizes)
 
 
+@pytest.mark.parametrize(("sizes", "rates"), [([50], [1]), ([50, 50], [1, 1]), ([100, 25], [0.5, 1])])
+def test_no_more_is_sampled_away_than_the_weights_need(spark, sizes, rates):
+    documents = alike_sources(spark, sizes)
+    plan = mixing.mixing_plan(documents, mixing.tempered_weights(documents), settings=MixSettings(max_rate=1))
+    assert source_rates(plan, sizes) == pytest.approx(rates)
+
+
 def test_targets_out_of_reach_get_the_least_squares_rates(spark):
     posteriors, tokens, targets = np.array([[0.9, 0.1], [0.4, 0.6]]), np.array([100, 50]), np.array([10, 90])
     rows = spark.sql("VALUES (100, array(0.9D, 0.1D)), (50, array(0.4D, 0.6D)) AS t(n_tokens, posteriors)")
