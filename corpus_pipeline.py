@@ -7,10 +7,10 @@ dataset folder. All but the last return the columns of the documents.
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from soletra.llm import mixing, pii, quality_rules, simhash
+from soletra.llm import mixing, packing, pii, quality_rules, simhash
 from soletra.llm.corpus import read_table
-from soletra.llm.queries import packing_manifest
 from soletra.storage import staged, staging
 
 
@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 tokens."""
-    return packing_manifest(docs)
+    """Tokenize the documents and place their pieces, with token ids and checksum, in sequences of 2048 tokens."""
+    return packing.pack_pieces(packing.token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
