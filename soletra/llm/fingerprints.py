@@ -22,10 +22,11 @@ _ENTRY_DIGITS = 10
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The lengths of k-mers and of their inner substrings, in code points."""
+    """The lengths of k-mers and of their inner substrings, in code points, and a `finer` level for short texts."""
 
     k: int = 38
     s: int = 5
+    finer: "Syncmers | None" = None
 
     def __post_init__(self):
         if self.s < 1 or not 2 <= self.k - self.s <= 255:
@@ -113,6 +114,9 @@ class Syncmers:
         return let(versions, lambda both: revise(both[0], _shared_start(both[0], both[1])))
 
 
+GRADED_SYNCMERS = Syncmers(finer=Syncmers(8, 4, finer=Syncmers(3, 1)))
+
+
 def _points(text: Column) -> Column:
     return code_points(F.coalesce(text, F.lit("")))
 
@@ -146,13 +150,37 @@ def fingerprint(anchors: Column) -> Column:
     return let(anchors, spell)
 
 
+def _entries(spelt: Column) -> Column:
+    return F.regexp_extract_all(spelt, F.lit(f".{{{_ENTRY_DIGITS}}}"), 0)
+
+
+def _finer_fingerprint(text: Column, coarse: Syncmers) -> Column:
+    if coarse.finer is None:
+        return F.lit("")
+    certain = 2 * coarse.k - coarse.s
+    fraction = (4 * certain - F.length(F.coalesce(text, F.lit("")))) / (2 * certain)
+    entries = _entries(fingerprint(coarse.finer.anchors(text)))
+    kept = F.filter(entries, lambda entry: F.conv(F.substring(entry, -2, 2), 16, 10).cast("int") < 256 * fraction)
+    return F.when(fraction > 0, F.concat(F.array_join(kept, ""), _finer_fingerprint(text, coarse.finer))).otherwise("")
+
+
+def graded_fingerprint(text: Column, anchors: Column, syncmers: Syncmers = GRADED_SYNCMERS) -> Column:
+    """The `fingerprint` of a text's anchors, followed for a short text by that of the finer levels over all of it.
+
+    A level is certain to anchor only a stretch of 2k - s code points, so a text of up to twice that length has all
+    anchors of the next level too. Up to four times that length they thin out by hash, rather than end at once, so
+    that texts of similar length stay comparable.
+    """
+    return F.concat(fingerprint(anchors), _finer_fingerprint(text, syncmers))
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The Jaccard similarity of two fingerprints, from 0 to 1; null if either is null.
 
     Anchors match if they have the same k-mer at the same distance from the anchor before, so a shared passage
     counts wherever it has moved, while scattered k-mers do not.
     """
-    entries = F.array(*(F.regexp_extract_all(side, F.lit(f".{{{_ENTRY_DIGITS}}}"), 0) for side in (left, right)))
+    entries = F.array(_entries(left), _entries(right))
     return let(
         entries,
         lambda both: F.try_divide(
@@ -161,14 +189,15 @@ def likeness(left: Column, right: Column) -> Column:
     )
 
 
-def fingerprint_documents(documents: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
+def fingerprint_documents(documents: DataFrame, syncmers: Syncmers = GRADED_SYNCMERS) -> DataFrame:
     """Per row `doc_id`, the `anchors` of its whole text and its `fingerprint`. Nothing is shuffled.
 
     Equal texts have equal fingerprints, and a null text counts as empty. Repeated rows and null ids give a row
     each, an empty table gives none, and other columns are ignored.
     """
-    anchored = texts(documents).select("doc_id", syncmers.anchors(F.col("text")).alias("anchors"))
-    return anchored.withColumn("fingerprint", fingerprint(F.col("anchors")))
+    anchored = texts(documents).withColumn("anchors", syncmers.anchors(F.col("text")))
+    spelt = graded_fingerprint(F.col("text"), F.col("anchors"), syncmers)
+    return anchored.select("doc_id", "anchors", spelt.alias("fingerprint"))
 
 
 def shared_passages(pairs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:

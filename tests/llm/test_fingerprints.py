@@ -65,6 +65,17 @@ def test_likeness_follows_the_shared_part(spark):
     assert [value for _, value in found] == pytest.approx(list(cases.values()), abs=0.05)
 
 
+def test_a_short_text_is_like_its_edited_version_at_every_length(spark):
+    starts = [prose(100, length)[:length] for length in range(5, 300)]
+    versions = [(text, text[: -(len(text) // 4)].ljust(len(text), "#"), text + "#", text.upper()) for text in starts]
+    documents = documents_of(spark, enumerate(text for group in versions for text in group))
+    spelt = [value for _, value in values_of(fingerprints.fingerprint_documents(documents), "doc_id", "fingerprint")]
+    pairs = pairs_of(spark, *((spelt[at - at % 4], value) for at, value in enumerate(spelt)))
+    found = [value for _, value in values_of(pairs, "pair_id", fingerprints.likeness(F.col("left"), F.col("right")))]
+    edited, extended, unrelated = found[1::4], found[2::4], found[3::4]
+    assert min(edited) > 0.1 and min(extended[20:]) > 0.7 and max(unrelated) == 0
+
+
 def test_moved_passages_are_located(spark):
     first, second = prose(100, 1), prose(60, 2)
     left, right = f"{first}😀{second}", f"{prose(30, 3)}{second}#{prose(20, 4)}{first}"
