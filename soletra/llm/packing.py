@@ -3,11 +3,13 @@
 Pieces shorter than a sequence are dealt at random into shards of bounded size. Each shard is a bin-packing problem
 that several islands of a grouping genetic algorithm work on, as separate Spark groups. Between epochs a shuffle
 carries the best packing of each island to the next one in a ring. Only lengths take part; token ids stay on disk.
+The pieces of all sequences that the shards leave underfilled are pooled and packed again, while that saves any.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ _PACKINGS = "shard long, island int, place int, cost double, bins binary"
 
 @dataclass(frozen=True)
 class Evolution:
-    """The effort spent on packing. A shard of `shard_size` pieces wastes half a sequence on average by being apart."""
+    """The effort spent on packing. One task works on at most `shard_size` pieces at a time."""
 
     shard_size: int = 8192
     islands: int = 3
@@ -118,6 +120,49 @@ def _best_packings(shards: DataFrame, count: int, capacity: int, evolution: Evol
     return packings.groupBy("shard").agg(F.expr("min(struct(cost, island, bins)).bins AS bins"))
 
 
+def _pack_shards(ranked: DataFrame, count: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """Deal pieces (row, number, length) by `rank` into `count` shards; add `sequence_id`, `offset` and its `fill`."""
+    dealt = ranked.selectExpr("*", f"(rank - 1) % {max(count, 1)} AS shard", f"(rank - 1) DIV {max(count, 1)} AS slot")
+    members = F.expr("sort_array(collect_list(struct(slot, number, row, length))) AS members")
+    shards = staged(dealt.groupBy("shard").agg(members), "shards")
+    best = _best_packings(shards.selectExpr("shard", "members.length AS lengths"), count, capacity, evolution)
+
+    binned = shards.join(best, "shard").selectExpr("shard", "bins", "inline(members)")
+    binned = binned.selectExpr("shard", "substring(bins, int(slot) * 4 + 1, 4) AS bin", "row", "number", "length")
+    sequence = Window.partitionBy("shard", "bin").orderBy("number")
+    whole = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return binned.select(
+        "row",
+        "number",
+        "length",
+        F.min("number").over(sequence).alias("sequence_id"),
+        (F.sum("length").over(sequence) - F.col("length")).alias("offset"),
+        F.sum("length").over(whole).alias("fill"),
+    )
+
+
+def _pack_short(numbered: DataFrame, pieces: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """`_pack_shards`, repeated on the underfilled sequences until one shard holds them all or none is saved."""
+    count = math.ceil(pieces / evolution.shard_size)
+    placed = _pack_shards(numbered.withColumn("rank", F.col("number")), count, capacity, evolution)
+    placed, finished = staged(placed, "placed") if count > 1 else placed, []
+    while count > 1:
+        loose = placed.where(F.col("fill") < capacity)
+        pieces, sequences, tokens, large = loose.selectExpr(
+            "count(*)", "count_if(offset = 0)", "coalesce(sum(length), 0)", f"count_if(2 * length > {capacity})"
+        ).first()
+        if sequences <= max(-(-tokens // capacity), large):
+            break
+        pooled = loose.selectExpr("row", "number", "length", f"xxhash64(number, {len(finished)}) AS draw")
+        ranked, count = with_row_number(pooled, "rank", ["draw", "number"]), math.ceil(pieces / evolution.shard_size)
+        repacked = staged(_pack_shards(ranked, count, capacity, evolution), "placed")
+        if repacked.where("offset = 0").count() >= sequences:
+            break
+        finished.append(placed.where(F.col("fill") == capacity))
+        placed = repacked
+    return reduce(lambda rows, more: rows.union(more), finished, placed)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, evolution: Evolution = Evolution()) -> DataFrame:
     """The pieces (doc_id, piece, length, and any other columns) with their `sequence_id` and `offset` there.
 
@@ -136,18 +181,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, evolution: E
 
     sizes = pinned.selectExpr(f"{row} AS row", "bigint(length) AS length", "xxhash64(doc_id, piece) AS draw")
     numbered = with_row_number(sizes, "number", [F.col("length") == capacity, "draw", "length", "row"])
-    count = math.ceil(short / evolution.shard_size)
-    dealt = numbered.where(F.col("length") < capacity).selectExpr(
-        "*", f"(number - 1) % {max(count, 1)} AS shard", f"(number - 1) DIV {max(count, 1)} AS slot"
-    )
-    members = F.expr("sort_array(collect_list(struct(slot, number, row, length))) AS members")
-    shards = staged(dealt.groupBy("shard").agg(members), "shards")
-    best = _best_packings(shards.selectExpr("shard", "members.length AS lengths"), count, capacity, evolution)
-
-    binned = shards.join(best, "shard").selectExpr("shard", "bins", "inline(members)")
-    sequence = Window.partitionBy("shard", F.expr("substring(bins, int(slot) * 4 + 1, 4)")).orderBy("number")
-    offset = F.sum("length").over(sequence) - F.col("length")
-    shared = binned.select("row", F.min("number").over(sequence), offset)
+    placed = _pack_short(numbered.where(F.col("length") < capacity), short, capacity, evolution)
+    shared = placed.select("row", "sequence_id", "offset")
     alone = numbered.where(F.col("length") == capacity).selectExpr("row", "number", "0L")
     return pinned.join(shared.union(alone).toDF(row, "sequence_id", "offset"), row).drop(row)
 

@@ -87,6 +87,12 @@ def test_evolution_beats_best_fit_decreasing_however_the_rows_are_laid_out(spark
     assert in_order(row.values() for row in first) == in_order(row.values() for row in second)
 
 
+def test_the_underfilled_sequences_of_different_shards_are_packed_together(spark):
+    placed = rows_of(packing.pack_pieces(pieces_of(spark, [25] * 60), 100, Evolution(shard_size=5)))
+    assert sorted(row["doc_id"] for row in placed) == list(range(60))
+    assert count_valid_sequences(placed, 100) == 15
+
+
 def test_no_rows_only_full_pieces_and_impossible_ones(spark, no_documents):
     assert queries.packing_manifest(no_documents).collect() == []
     assert count_valid_sequences(rows_of(packing.pack_pieces(pieces_of(spark, [8, 8]), 8)), 8) == 2
