@@ -2,13 +2,34 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLOT_BITS = 22
+# A word may be as long as its text, so memory is bounded by the characters and the matches that are held at a time.
+_WINDOW_CHARACTERS = 1 << 14
+_MATCHES_AT_ONCE = 1 << 19
+
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _marked(words: pa.Array) -> tuple[str, np.ndarray]:
+    """All words in one string, each between two spaces, and how many characters each takes there."""
+    marked = "".join(pc.binary_join_element_wise(" ", words, " ", "").to_numpy(zero_copy_only=False))
+    return marked, pc.utf8_length(words).to_numpy() + 2
+
+
+def _matches(slots: np.ndarray, sorted_slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places at which the two arrays hold the same slot, in runs of about `_MATCHES_AT_ONCE`."""
+    low, high = (np.searchsorted(sorted_slots, slots, side) for side in ("left", "right"))
+    cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // _MATCHES_AT_ONCE)) + 1
+    for start, stop in pairwise([0, *cuts, len(slots)]):
+        counts = high[start:stop] - low[start:stop]
+        own = np.repeat(np.arange(start, stop), counts)
+        yield own, np.arange(len(own)) + np.repeat(high[start:stop] - np.cumsum(counts), counts)
 
 
 @dataclass(frozen=True)
@@ -24,18 +45,21 @@ class SubsequenceKernel:
     max_gaps: int = 2
     decay: float = 0.7
 
-    def _occurrences(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each way of choosing characters: the word and the slot of every occurrence, and their weight."""
-        marked = "".join(pc.binary_join_element_wise(" ", words, " ", "").to_numpy(zero_copy_only=False))
+    def _occurrences(
+        self, marked: str, owner: np.ndarray, starts: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        """For each way of choosing characters: the word and the slot of every occurrence, and their weight.
+
+        `owner` has the word of each character. Only occurrences that begin at the first `starts` characters count.
+        """
         characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-        owner = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
         mixed, by_place = characters + 1, []
         for _ in range(max(self.lengths)):
             mixed = (mixed ^ mixed >> 15) * np.uint32(0x9E3779B1)
             by_place.append(mixed >> (32 - SLOT_BITS))
         for span in range(min(self.lengths), max(self.lengths) + self.max_gaps + 1):
-            count = max(len(owner) - span + 1, 0)
-            within = owner[:count] == owner[span - 1 :]
+            count = min(max(len(owner) - span + 1, 0), starts)
+            within = owner[:count] == owner[span - 1 : span - 1 + count]
             word = owner[:count][within]
             for length in (length for length in self.lengths if 0 <= span - length <= self.max_gaps):
                 for inner in combinations(range(1, span - 1), length - 2):
@@ -52,25 +76,33 @@ class SubsequenceKernel:
                 squares += ways * self.decay ** (2 * gaps) * np.maximum(sizes - length - gaps + 1, 0)
         return 1 / np.sqrt(np.maximum(squares, 1))
 
-    def _entries(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word, slot and value of all occurrences: the words' sparse vectors in the kernel's feature space."""
-        found = [(word, slots, np.full(len(word), weight)) for word, slots, weight in self._occurrences(words)]
-        word, slots, values = map(np.concatenate, zip(*found))
-        return word, slots, values * self._scales(words)[word]
+    def _entries(self, words: pa.Array) -> Iterator[Entries]:
+        """Word, slot and value of the words' sparse vectors in the kernel's feature space, in parts that add up.
+
+        A part is sorted by slot and has each slot of a word once, however often the word repeats that subsequence.
+        """
+        marked, sizes = _marked(words)
+        ends, scales = np.cumsum(sizes), self._scales(words)
+        for first in range(0, len(marked), _WINDOW_CHARACTERS):
+            window = marked[first : first + _WINDOW_CHARACTERS + max(self.lengths) + self.max_gaps]
+            owner = np.searchsorted(ends, first + np.arange(len(window)), "right")
+            found = [
+                (slots.astype(np.int64) * len(words) + word, np.full(len(word), weight))
+                for word, slots, weight in self._occurrences(window, owner, _WINDOW_CHARACTERS)
+            ]
+            keys, weights = map(np.concatenate, zip(*found))
+            keys, entry = np.unique(keys, return_inverse=True)
+            slots, word = np.divmod(keys, len(words))
+            yield word, slots, np.bincount(entry, weights) * scales[word]
 
     def gram(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel between each word and each landmark."""
-        landmark, slots, values = self._entries(landmarks)
-        order, rows = np.argsort(slots, kind="stable"), []
-        for first in range(0, len(words), 256):
-            some = words[first : first + 256]
-            word, own_slots, own_values = self._entries(some)
-            low, high = (np.searchsorted(slots[order], own_slots, side) for side in ("left", "right"))
-            own = np.repeat(np.arange(len(word)), high - low)
-            other = order[np.arange(len(own)) + (high - np.cumsum(high - low))[own]]
-            cells = word[own] * len(landmarks) + landmark[other]
-            rows.append(np.bincount(cells, own_values[own] * values[other], len(some) * len(landmarks)))
-        return np.concatenate([[], *rows]).reshape(len(words), len(landmarks))
+        cells = np.zeros(len(words) * len(landmarks))
+        for landmark, slots, values in self._entries(landmarks):
+            for word, own_slots, own_values in self._entries(words):
+                for own, other in _matches(own_slots, slots):
+                    np.add.at(cells, word[own] * len(landmarks) + landmark[other], own_values[own] * values[other])
+        return cells.reshape(len(words), len(landmarks))
 
     def whitening(self, landmarks: pa.Array) -> np.ndarray:
         """The matrix that turns similarities to the landmarks into Nyström features: their Gram matrix to the -1/2."""
@@ -79,12 +111,15 @@ class SubsequenceKernel:
 
     def fold(self, landmarks: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """A weight per slot, with which `evaluate` equals `gram(words, landmarks) @ coefficients`."""
-        landmark, slots, values = self._entries(landmarks)
-        return np.bincount(slots, values * coefficients[landmark], 1 << SLOT_BITS).astype(np.float32)
+        folded = np.zeros(1 << SLOT_BITS)
+        for landmark, slots, values in self._entries(landmarks):
+            np.add.at(folded, slots, values * coefficients[landmark])
+        return folded.astype(np.float32)
 
     def evaluate(self, words: pa.Array, folded: np.ndarray) -> np.ndarray:
         """A weighted sum of each word's similarities to the landmarks, at a cost that their number does not raise."""
-        sums = np.zeros(len(words))
-        for word, slots, weight in self._occurrences(words):
+        marked, sizes = _marked(words)
+        sums, owner = np.zeros(len(words)), np.repeat(np.arange(len(words)), sizes)
+        for word, slots, weight in self._occurrences(marked, owner, len(marked)):
             sums += weight * np.bincount(word, folded.take(slots), len(words))
         return sums * self._scales(words)

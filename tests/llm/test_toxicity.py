@@ -1,6 +1,8 @@
 """The subsequence kernel, and what the machine recognizes. The rude texts are made up for these tests."""
 
 import random
+import string
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -9,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from soletra.llm import queries, toxicity
+from soletra.llm import queries, subsequence_kernel, toxicity
 from soletra.llm.subsequence_kernel import SubsequenceKernel
 from soletra.llm.toxicity import ToxicitySettings
 from tests.helpers import by_key, rows_of, values_of
@@ -55,6 +57,39 @@ def test_the_kernel_equals_its_definition_and_its_folded_form():
     assert np.allclose(features @ features[:5].T, exact[:, :5])
 
 
+@pytest.mark.parametrize(
+    "words",
+    [
+        ["ê" * 400, "ha" * 150],
+        [f"thesamelongbeginningofaword{at}" for at in range(100)],
+        ["".join(random.Random(0).choices(string.ascii_letters, k=50_000))],
+    ],
+    ids=["repetitive", "alike", "long"],
+)
+def test_the_kernel_takes_little_memory_whatever_the_words(words):
+    # The garbled words are made up for this test.
+    kernel = SubsequenceKernel()
+    tracemalloc.start()
+    try:
+        gram = kernel.gram(pa.array(words), pa.array(words))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6
+    folded = kernel.fold(pa.array(words), np.ones(len(words)))
+    assert np.allclose(kernel.evaluate(pa.array(words), folded), gram.sum(axis=1))
+
+
+@pytest.mark.parametrize("characters", [1, 7, 100])
+def test_no_subsequence_is_lost_or_doubled_between_windows(monkeypatch, characters):
+    monkeypatch.setattr(subsequence_kernel, "_WINDOW_CHARACTERS", characters)
+    monkeypatch.setattr(subsequence_kernel, "_MATCHES_AT_ONCE", 3)
+    kernel, words = SubsequenceKernel(), [*WORDS.to_pylist(), "na" * 10]
+    vectors = [subsequences_by_hand(word, kernel) for word in words]
+    exact = [[sum(weight * b[part] for part, weight in a.items()) for b in vectors] for a in vectors]
+    assert np.allclose(kernel.gram(pa.array(words), pa.array(words)), exact)
+
+
 def test_insults_are_recognized_with_gaps_and_inserted_characters(spark, model):
     spellings = ["NITWIT!", "n.i.t.w.i.t", "i d i o t", "dundrhead", "bl*ckhead"]
     spellings += ["idiiot", "id1iot", "bufxfoon", "nitwwit"]
