@@ -86,6 +86,24 @@ def test_the_first_boosted_trees_are_the_smaller_model(train, data):
     assert chances(shortened, train) == pytest.approx(chances(classifiers.fit(data, smaller), train))
 
 
+@pytest.mark.parametrize(("megabytes_per_pass", "grown"), [(256, [30]), (0, [30, 2, 4])])
+def test_shallower_forests_share_a_fit_where_that_gives_their_own_trees(data, monkeypatch, megabytes_per_pass, grown):
+    fitted, fit_forest = [], RandomForestRegressor.fit
+
+    def counting(learner, rows):
+        fitted.append(learner.getMaxDepth())
+        return fit_forest(learner.setMaxMemoryInMB(megabytes_per_pass), rows)
+
+    def trees_of(model):
+        return model.stages[-1].toDebugString.partition("\n")[2]
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting)
+    grid = selection.parameter_grid("forest", trees=(3,), max_depth=(2, None, 4))
+    together = [trees_of(model) for model in classifiers.fit_variants(data, grid)]
+    assert fitted == grown and len(set(together)) == 3
+    assert together == [trees_of(classifiers.fit(data, setting)) for setting in grid]
+
+
 @pytest.mark.parametrize(("setting", "error"), [(CANDIDATES["tree"], 1e-9), (Setting("forest", trees=20), 0.05)])
 def test_leaves_that_favour_the_same_label_keep_their_own_shares(spark, setting, error):
     shares = [0.1, 0.4, 0.6, 0.9]
