@@ -50,7 +50,7 @@ def _standardized(profiles: DataFrame) -> DataFrame | None:
         for trait, (mean, deviation) in zip(TRAITS, moments, strict=True)
     ]
     vector = array_to_vector(F.array(*(f"{trait}_z" for trait in TRAITS)))
-    points = lay_out(profiles, ["municipality_id"]).selectExpr("*", *scores)
+    points = lay_out(profiles, ["municipality_id"], count).selectExpr("*", *scores)
     return checkpointed(points.withColumn("features", vector))
 
 
