@@ -74,3 +74,9 @@ def test_the_weights_of_many_tasks_add_up_alike_in_any_order(spark, row_count):
     totals = {np.cumsum(np.random.default_rng(seed).permutation(weighted["weight"]))[-1] for seed in range(10)}
     assert totals == {float(sum(map(Fraction, weighted["weight"])))}
     assert list(weighted.groupby("label")["weight"].sum()) == pytest.approx([row_count / 2] * 2, rel=1e-9)
+
+
+def test_importances_come_from_a_forest_of_small_tasks(spark, panel_dir, largest_tasks):
+    (only,) = queries.forest_feature_importance(spark, panel_dir).collect()
+    assert tuple(only) == (1, "municipality_target_participation_rate", pytest.approx(1))
+    assert len(largest_tasks) == 1 and max(largest_tasks) < 1.5 * TASK_ROWS
