@@ -80,3 +80,9 @@ def test_importances_come_from_a_forest_of_small_tasks(spark, panel_dir, largest
     (only,) = queries.forest_feature_importance(spark, panel_dir).collect()
     assert tuple(only) == (1, "municipality_target_participation_rate", pytest.approx(1))
     assert len(largest_tasks) == 1 and max(largest_tasks) < 1.5 * TASK_ROWS
+
+
+def test_every_tree_family_gets_small_tasks_on_every_fold(spark, panel_dir, row_count, largest_tasks):
+    board = queries.cv_model_comparison(spark, panel_dir).collect()
+    assert [row.train_rows for row in board if row.cv_f1 is not None] == [row_count] * 5
+    assert len(largest_tasks) == 3 * 5 and max(largest_tasks) < 1.5 * TASK_ROWS
