@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from soletra.modeling import queries
 from soletra.modeling.classifiers import CANDIDATES
+from soletra.modeling.selection import GRIDS, parameter_grid
 from soletra.modeling.split import SPLIT
 from soletra.modeling.training_set import whole_training_set
 from soletra.schema import PANEL
@@ -86,3 +87,12 @@ def test_every_tree_family_gets_small_tasks_on_every_fold(spark, panel_dir, row_
     board = queries.cv_model_comparison(spark, panel_dir).collect()
     assert [row.train_rows for row in board if row.cv_f1 is not None] == [row_count] * 5
     assert len(largest_tasks) == 3 * 5 and max(largest_tasks) < 1.5 * TASK_ROWS
+
+
+def test_tuning_and_the_refit_of_the_winner_get_small_tasks(spark, panel_dir, largest_tasks, monkeypatch):
+    for family in ("logistic", "tree", "boosted"):
+        monkeypatch.setitem(CANDIDATES, family, CANDIDATES["majority"])
+    monkeypatch.setitem(GRIDS, "forest", parameter_grid("forest", trees=(3,), max_depth=(2,)))
+    (winner,) = queries.model_train_select(spark, panel_dir).where("selected").collect()
+    assert winner.family == "forest" and winner.cv_f1 > 0.9
+    assert len(largest_tasks) == 5 + 5 + 1 and max(largest_tasks) < 1.5 * TASK_ROWS
