@@ -1,4 +1,4 @@
-"""The tasks of a tree fit grow in number with its rows, and not in size."""
+"""The tasks of a tree fit grow in number with its rows and inputs, and not in size."""
 
 from dataclasses import replace
 from fractions import Fraction
@@ -47,6 +47,27 @@ def panel_dir(spark, folder, row_count):
     return folder
 
 
+@pytest.fixture
+def wide_panel_dir(spark, folder):
+    """Like `panel_dir`, but each train row has a made-up spelling of its state, which becomes an input of its own."""
+    rows = [
+        {
+            "row_no": at,
+            "municipality_id": f"{at:07}",
+            "year": 2023,
+            "state_code": "SP",
+            "state_name": f"spelling {at}",
+            "literacy_rate": float(at % 100),
+            "municipality_target_literacy_2024": 70.0,
+            "municipality_target_participation_rate": at % 100 + at / 1e6,
+        }
+        for at in range(1000)
+    ]
+    small_frame(spark, rows, PANEL).write.parquet(dataset.path(folder, "literacy_panel"))
+    with overridden(spark, {"spark.soletra.fitTaskRows": str(TASK_ROWS)}):
+        yield folder
+
+
 @pytest.fixture
 def largest_tasks(monkeypatch):
     """The rows in the largest task of each tree fit. The size of the trees has no bearing on it, so they are small."""
@@ -96,3 +117,8 @@ def test_tuning_and_the_refit_of_the_winner_get_small_tasks(spark, panel_dir, la
     (winner,) = queries.model_train_select(spark, panel_dir).where("selected").collect()
     assert winner.family == "forest" and winner.cv_f1 > 0.9
     assert len(largest_tasks) == 5 + 5 + 1 and max(largest_tasks) < 1.5 * TASK_ROWS
+
+
+def test_a_forest_over_many_inputs_gets_fewer_rows_per_task(spark, wide_panel_dir, largest_tasks):
+    assert queries.forest_feature_importance(spark, wide_panel_dir).count() == 20
+    assert len(largest_tasks) == 1 and max(largest_tasks) < TASK_ROWS / 2
