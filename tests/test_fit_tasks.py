@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from soletra.modeling import queries
+from soletra.modeling import queries, selection
 from soletra.modeling.classifiers import CANDIDATES
 from soletra.modeling.selection import GRIDS, parameter_grid
 from soletra.modeling.split import SPLIT
@@ -85,6 +85,27 @@ def largest_tasks(monkeypatch):
     return largest
 
 
+@pytest.fixture
+def forests_under_way(monkeypatch):
+    """How many forests are growing when each one of a cross-validation starts. Constants stand in for their rivals."""
+    counts, growing, fit_variants = [], [], selection.fit_variants
+
+    def counting(data, settings):
+        if settings[0].family != "forest":
+            return fit_variants(data, settings)
+        growing.append(data)
+        counts.append(len(growing))
+        models = fit_variants(data, settings)
+        growing.pop()
+        return models
+
+    monkeypatch.setattr(selection, "fit_variants", counting)
+    monkeypatch.setitem(CANDIDATES, "forest", replace(CANDIDATES["forest"], trees=2, max_depth=2))
+    for family in ("logistic", "tree", "boosted"):
+        monkeypatch.setitem(CANDIDATES, family, CANDIDATES["majority"])
+    return counts
+
+
 def test_a_forest_spreads_its_rows_over_enough_tasks(spark, panel_dir, row_count, largest_tasks):
     assert queries.forest_classifier(spark, panel_dir).count() == row_count + 100
     assert len(largest_tasks) == 1 and max(largest_tasks) < 1.5 * TASK_ROWS
@@ -122,3 +143,9 @@ def test_tuning_and_the_refit_of_the_winner_get_small_tasks(spark, panel_dir, la
 def test_a_forest_over_many_inputs_gets_fewer_rows_per_task(spark, wide_panel_dir, largest_tasks):
     assert queries.forest_feature_importance(spark, wide_panel_dir).count() == 20
     assert len(largest_tasks) == 1 and max(largest_tasks) < TASK_ROWS / 2
+
+
+def test_forests_that_fill_the_cores_wait_for_each_other(spark, panel_dir, forests_under_way):
+    best = queries.cv_model_comparison(spark, panel_dir).where("rank_no = 1").first()
+    assert best.candidate == "forest" and best.cv_f1 > 0.9
+    assert len(forests_under_way) == 5 and max(forests_under_way) <= 2
