@@ -149,3 +149,10 @@ def test_forests_that_fill_the_cores_wait_for_each_other(spark, panel_dir, fores
     best = queries.cv_model_comparison(spark, panel_dir).where("rank_no = 1").first()
     assert best.candidate == "forest" and best.cv_f1 > 0.9
     assert len(forests_under_way) == 5 and max(forests_under_way) <= 2
+
+
+def test_large_forests_also_wait_for_each_other_while_tuning(spark, panel_dir, forests_under_way, monkeypatch):
+    monkeypatch.setitem(GRIDS, "forest", parameter_grid("forest", trees=(3,), max_depth=(2,)))
+    (winner,) = queries.model_train_select(spark, panel_dir).where("selected").collect()
+    assert winner.family == "forest" and winner.cv_f1 > 0.9
+    assert len(forests_under_way) == 5 + 5 and max(forests_under_way[5:]) <= 2
